@@ -2,14 +2,14 @@
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.functions.instants import REPORTING_ZONE, local_date
-from reelgauge.functions.json_values import coerce_integer
 from reelgauge.functions.stats import on_scale
 from reelgauge.operators.cases import Cases
-from reelgauge.operators.replies import CALL_KEY, normalize_replies, parse_replies
+from reelgauge.operators.joins import join_lookup
+from reelgauge.operators.replies import CALL_KEY, coerce_answers, normalize_replies, parse_replies
 from reelgauge.rubric import INTEGER_COLUMNS, LEVELS, NOT_AVAILABLE, RATING_COLUMNS, SECONDS_TO_SURPRISE
 
 _ANSWER_CLASSES = ("n_absent", "n_declined", "n_unusable", "n_off_scale", "n_valid")
@@ -39,7 +39,13 @@ def rescoring_consistency(results: DataFrame) -> DataFrame:
     the sum of differences a value is added once per smaller and subtracted once per greater one.
     """
     cases = Cases(["rating"], RATING_COLUMNS)
-    counts = cases.stack(results, ["value"], keep=["video_id"]).dropna().groupBy("case_no", "video_id", "value").count()
+    rescored = join_lookup(
+        results.select("video_id", *RATING_COLUMNS),
+        results.groupBy("video_id").count().where("count > 1").select("video_id"),
+        ["video_id"],
+    )
+    values = cases.stack(rescored, ["value"], keep=["video_id"]).where("value IS NOT NULL")
+    counts = values.groupBy("case_no", "video_id", "value").count()
     video = "PARTITION BY case_no, video_id ORDER BY value"
     placed = counts.selectExpr(
         "*",
@@ -60,21 +66,15 @@ def rescoring_consistency(results: DataFrame) -> DataFrame:
     return cases.complete(ratings, ["n_videos", "n_pairs"])
 
 
-def _answer_class(value: Column, place: Column) -> Column:
-    """The place in ``_ANSWER_CLASSES`` of the raw value of the integer column at ``place``."""
-    text, number = value.cast("string"), coerce_integer(value)
-    is_seconds = place == INTEGER_COLUMNS.index(SECONDS_TO_SURPRISE)
-    in_range = F.when(is_seconds, number >= 0).otherwise(number.isin(*LEVELS))
-    return F.when(text.isNull(), 0).when(text == NOT_AVAILABLE, 1).when(in_range, 4).when(~in_range, 3).otherwise(2)
-
-
 def answer_field_quality(call_log: DataFrame) -> DataFrame:
     """Per numeric question, how many replies left it out, declined it, or gave an unusable or off-scale value."""
-    raw = F.expr(f"array({', '.join(f'json.{name}' for name in INTEGER_COLUMNS)})")
+    answers = ", ".join(f"struct(json.{column} AS text, {column} AS number)" for column in INTEGER_COLUMNS)
+    in_range = f"IF(place = {INTEGER_COLUMNS.index(SECONDS_TO_SURPRISE)}, answer.number >= 0, answer.number IN {LEVELS})"
+    class_no = f"""CASE WHEN answer.text IS NULL THEN 0 WHEN answer.text = '{NOT_AVAILABLE}' THEN 1
+                        WHEN answer.number IS NULL THEN 2 WHEN NOT {in_range} THEN 3 ELSE 4 END"""
     replies = (
-        parse_replies(call_log.where("status = 'ok'"))
-        .where("json_problem IS NULL")
-        .select(*CALL_KEY, F.transform(raw, _answer_class).alias("classes"))
+        coerce_answers(parse_replies(call_log.where("status = 'ok'")).where("json_problem IS NULL"))
+        .selectExpr(*CALL_KEY, f"transform(array({answers}), (answer, place) -> {class_no}) AS classes")
         .distinct()
     )
     fields = replies.selectExpr("posexplode(classes) AS (case_no, class)").groupBy("case_no").agg(

@@ -1,0 +1,308 @@
+"""The command line. A TABLE is a catalog name, or a Parquet location if it holds a ``/``."""
+
+import argparse
+import logging
+import pkgutil
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from reelgauge import queries, schemas
+from reelgauge.errors import InvalidInputError, ReelgaugeError
+from reelgauge.functions.instants import REPORTING_ZONE, in_utc
+from reelgauge.plans import metadata, nightly, refinement, report, star, validation
+from reelgauge.scoring.calls import CallPolicy, Scorer, Scoring
+from reelgauge.scoring.hosted import HostedModel
+from reelgauge.scoring.replay import REPLAY_POLICY, CallLogReplay, SweepReplay
+from reelgauge.scoring.requests import DEFAULT_PROMPTS, RequestTemplate, load_prompts
+from reelgauge.session import build_session
+from reelgauge.sources.inputs import read_table
+from reelgauge.sources.media import FolderStore, ListedStore, MediaStore
+from reelgauge.sources.warehouse import Warehouse
+from reelgauge.streaming.agreement import live_agreement
+from reelgauge.streaming.monitoring import call_health, scoring_delay
+from reelgauge.streaming.runner import StreamOptions, read_landed
+from reelgauge.streaming.scoring import clean_responses, score_new_media
+from reelgauge.streaming.sessions import scoring_sessions
+from reelgauge.streaming.tables import LiveTables
+from reelgauge.streaming.warehouse import fact_append, latest_metadata
+from reelgauge.validation.benchmarks import validation_set
+from reelgauge.validation.sweep import setting_templates
+
+log = logging.getLogger("reelgauge")
+
+_POLICY_OPTIONS = {"calls_per_second": float, "workers": int, "quota_wait": float, "pause": float, "save_every": int}
+
+
+class Commands:
+    """One public method per command; its docstring is the command's help."""
+
+    def __init__(self, spark: SparkSession, args: argparse.Namespace):
+        self.spark = spark
+        self.args = args
+
+    def nightly(self) -> None:
+        """Score the newest batch, append the answers and rebuild the star schema."""
+        scoring = self._scoring(self._template(), CallLogReplay)
+        nightly.score_latest_batch(self._store(), self._metadata(), self._warehouse(), scoring, self._run_at())
+
+    def backfill(self) -> None:
+        """Score the videos that have no stored result."""
+        scoring = self._scoring(self._template(), CallLogReplay)
+        nightly.backfill_unscored(self._store(), self._warehouse(), scoring, self._run_at())
+
+    def load_results(self) -> None:
+        """Append existing results and rebuild the star schema."""
+        results = self._table(self.args.results, schemas.RESULTS)
+        star.refresh_star(self._warehouse(), self._metadata(), results, self._run_at())
+
+    def recover(self) -> None:
+        """Finish the star schema of a run that stopped after storing its results."""
+        run_at = star.recover_star(self._warehouse(), self._metadata())
+        log.info(f"finished the run of {run_at.isoformat()}" if run_at else "no run is unfinished")
+
+    def load_feed(self) -> None:
+        """Load landed JSON metadata and merge it into the stored metadata and the fact table."""
+        store = metadata.MetadataStore(self.spark, self.args.warehouse)
+        if self.args.metadata and not store.current.exists():
+            metadata.import_metadata(store, self._metadata())
+        feed = metadata.read_landed_feed(self.spark, self.args.feed)
+        metadata.apply_feed(store, self._warehouse(), feed, self._run_at())
+
+    def report(self) -> None:
+        """Write the chart tables from the stored fact table, and show the summary."""
+        report.engagement_report(self._warehouse().fact.read(), self.args.out).show()
+
+    def validate(self) -> None:
+        """Score the human-rated videos under every setting, and show each setting's accuracy."""
+        videos, configs, scoring = self._sweep_inputs()
+        out = validation.ValidationLog(self.spark, self.args.out)
+        validation.validate_settings(videos, configs, out, scoring, self._run_at()).orderBy("mae").show()
+
+    def refine(self) -> None:
+        """Revise every setting's prompts until agreement with the humans stops improving."""
+        videos, _, scoring = self._sweep_inputs()
+        out = validation.ValidationLog(self.spark, self.args.out)
+        refinement.refine_prompts(videos, out, scoring, self._run_at()).orderBy("mae").show()
+
+    def query(self) -> None:
+        """Run a ready-made query over a folder of tables; show its first rows or write it all."""
+        rows = queries.catalog()[self.args.name](self.spark, self.args.data)
+        if self.args.out:
+            rows.write.parquet(self.args.out)
+        else:
+            rows.show()
+
+    def stream_media(self) -> StreamingQuery:
+        """Score videos as they land."""
+        args, scoring = self.args, self._scoring(self._template(), CallLogReplay)
+        landed = read_landed(self.spark, args.objects, schemas.MEDIA_FILES)
+        return score_new_media(landed, args.prefix, args.uri_root, scoring, *self._live())
+
+    def stream_replies(self) -> StreamingQuery:
+        """Clean model replies as they arrive."""
+        return clean_responses(self._calls(), *self._live())
+
+    def stream_health(self) -> StreamingQuery:
+        """Keep a table of call outcomes per ten minutes."""
+        return call_health(self._calls(), *self._live())
+
+    def stream_sessions(self) -> StreamingQuery:
+        """Keep a table of each batch's scoring sessions."""
+        return scoring_sessions(self._calls(), self.args.prefix, *self._live())
+
+    def stream_delays(self) -> StreamingQuery:
+        """Keep a table of how long each video waited for its answer."""
+        landed = read_landed(self.spark, self.args.objects, schemas.MEDIA_FILES)
+        return scoring_delay(landed, self._calls(), self.args.prefix, *self._live())
+
+    def stream_facts(self) -> StreamingQuery:
+        """Extend the fact table as results arrive."""
+        results = read_landed(self.spark, self.args.results, schemas.RESULTS)
+        return fact_append(results, self._metadata(), self._warehouse(), self._stream_options())
+
+    def stream_metadata(self) -> StreamingQuery:
+        """Keep a table of each video's most recently fetched metadata."""
+        return latest_metadata(read_landed(self.spark, self.args.feed, schemas.METADATA_FEED), *self._live())
+
+    def stream_agreement(self) -> StreamingQuery:
+        """Keep each setting's accuracy current as human labels arrive."""
+        labels = read_landed(self.spark, self.args.labels, schemas.HUMAN_LABELS)
+        return live_agreement(labels, self._table(self.args.ratings, schemas.VALIDATION_RATINGS), *self._live())
+
+    def _table(self, source: str, declared: StructType) -> DataFrame:
+        return read_table(self.spark, source, declared.names)
+
+    def _run_at(self) -> datetime:
+        run_at = self.args.run_at or datetime.now(UTC)
+        log.info("if this run stops, repeat the command with --run-at %s to finish it", run_at.isoformat())
+        return run_at
+
+    def _warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, self.args.warehouse, self.args.zone)
+
+    def _metadata(self) -> DataFrame:
+        if self.args.metadata:
+            return self._table(self.args.metadata, schemas.VIDEO_METADATA)
+        store = metadata.MetadataStore(self.spark, self.args.warehouse)
+        if not store.current.exists():
+            raise InvalidInputError("the warehouse holds no metadata yet; pass --metadata")
+        return store.as_metadata()
+
+    def _store(self) -> MediaStore:
+        args = self.args
+        if args.listing:
+            return ListedStore(read_table(self.spark, args.listing, ["path"]), f"{args.media.rstrip('/')}/", args.prefix)
+        return FolderStore(self.spark, args.media, args.prefix)
+
+    def _template(self) -> RequestTemplate:
+        args, prompts = self.args, DEFAULT_PROMPTS
+        if args.prompts:
+            prompts = load_prompts(read_table(self.spark, args.prompts)).get(args.prompt_version)
+            if not prompts:
+                raise InvalidInputError(f"{args.prompts}: no prompts of version {args.prompt_version}")
+        return RequestTemplate(prompts, args.temperature, args.top_p)
+
+    def _scoring(
+        self, template: RequestTemplate | Mapping[str, RequestTemplate], replay: Callable[[DataFrame], Scorer]
+    ) -> Scoring:
+        args, policy = self.args, CallPolicy()
+        if args.replay:
+            scorer, policy = replay(read_table(self.spark, args.replay)), REPLAY_POLICY
+        elif args.scorer:
+            scorer = pkgutil.resolve_name(args.scorer)()
+        else:
+            scorer = HostedModel(*args.hosted, key_variable=args.key_variable)
+        given = {name: getattr(args, name) for name in _POLICY_OPTIONS if getattr(args, name) is not None}
+        return Scoring(scorer, template, replace(policy, **given))
+
+    def _sweep_inputs(self) -> tuple[DataFrame, DataFrame, Scoring]:
+        args = self.args
+        configs = self._table(args.configs, schemas.SCORING_CONFIGS)
+        prompts, notes = self._table(args.prompts, schemas.RUBRIC_PROMPTS), self._table(args.notes, schemas.KNOWLEDGE_DOCS)
+        videos = validation_set(self._store().manifest(), self._table(args.labels, schemas.HUMAN_LABELS))
+        return videos, configs, self._scoring(setting_templates(configs, prompts, notes), SweepReplay)
+
+    def _calls(self) -> DataFrame:
+        return read_landed(self.spark, self.args.calls, schemas.CALL_LOG)
+
+    def _stream_options(self) -> StreamOptions:
+        return StreamOptions(self.args.checkpoint, self.args.interval, self.args.state_partitions)
+
+    def _live(self) -> tuple[LiveTables, StreamOptions]:
+        return LiveTables(self.spark, self.args.out), self._stream_options()
+
+
+def _instant(text: str) -> datetime:
+    return in_utc(datetime.fromisoformat(text))
+
+
+def _option(name: str, metavar: str, purpose: str, **details) -> argparse.ArgumentParser:
+    """An option that commands can share. It is required unless it has a default."""
+    shared = argparse.ArgumentParser(add_help=False)
+    shared.add_argument(name, metavar=metavar, help=purpose, required="default" not in details, **details)
+    return shared
+
+
+def _model_options() -> argparse.ArgumentParser:
+    shared = argparse.ArgumentParser(add_help=False)
+    source = shared.add_mutually_exclusive_group(required=True)
+    source.add_argument("--hosted", nargs=2, metavar=("URL", "MODEL"), help="a chat-completions endpoint")
+    source.add_argument("--scorer", metavar="MODULE:NAME", help="a callable that returns your own Scorer")
+    source.add_argument("--replay", metavar="TABLE", help="answer from recorded calls")
+    shared.add_argument("--key-variable", metavar="NAME", help="the executors' variable that holds the API key")
+    for name, kind in _POLICY_OPTIONS.items():
+        shared.add_argument(f"--{name.replace('_', '-')}", type=kind, metavar="N", help="see CallPolicy")
+    return shared
+
+
+def build_parser() -> argparse.ArgumentParser:
+    prefix = _option("--prefix", "TEXT", "the folder that holds the batches, ending in '/'", default="")
+    media = [
+        _option("--media", "URI", "the root of the media store"),
+        _option("--listing", "TABLE", "the store's object names, to use instead of listing it", default=None),
+        prefix,
+    ]
+    model = _model_options()
+    request = [
+        _option("--prompts", "TABLE", "prompts to use instead of the built-in ones", default=None),
+        _option("--prompt-version", "TEXT", "which version of those prompts", default=None),
+        _option("--temperature", "N", "sampling temperature", type=float, default=RequestTemplate.temperature),
+        _option("--top-p", "N", "nucleus sampling share", type=float, default=RequestTemplate.top_p),
+    ]
+    stored = [
+        _option("--warehouse", "FOLDER", "the root of the warehouse"),
+        _option("--zone", "ZONE", "the time zone of analysis dates", default=REPORTING_ZONE),
+    ]
+    posts = _option("--metadata", "TABLE", "video metadata; by default the warehouse's own", default=None)
+    run_at = _option("--run-at", "INSTANT", "the run's instant, with an offset; now by default", type=_instant, default=None)
+    out = _option("--out", "FOLDER", "where the tables go")
+    sweep = [
+        *media,
+        _option("--labels", "TABLE", "human labels"),
+        _option("--configs", "TABLE", "the model settings to try"),
+        _option("--prompts", "TABLE", "the versions of the prompts"),
+        _option("--notes", "TABLE", "background notes with embeddings"),
+        model,
+        out,
+        run_at,
+    ]
+    stream = [
+        _option("--checkpoint", "FOLDER", "where the stream saves its progress"),
+        _option("--interval", "TEXT", "keep running, such as '1 minute'; by default catch up and stop", default=None),
+        _option("--state-partitions", "N", "fixed by the first start", type=int, default=None),
+    ]
+    objects = _option("--objects", "FOLDER", "where listings of new objects land")
+    calls = _option("--calls", "FOLDER", "where the call log lands")
+    options = {
+        Commands.nightly: [*media, model, *request, *stored, posts, run_at],
+        Commands.backfill: [*media, model, *request, *stored, run_at],
+        Commands.load_results: [_option("--results", "TABLE", "the results to append"), *stored, posts, run_at],
+        Commands.recover: [*stored, posts],
+        Commands.load_feed: [_option("--feed", "FOLDER", "feed records as JSON lines"), *stored, posts, run_at],
+        Commands.report: [*stored, out],
+        Commands.validate: sweep,
+        Commands.refine: sweep,
+        Commands.query: [
+            _option("--name", "NAME", "the query", choices=sorted(queries.catalog())),
+            _option("--data", "FOLDER", "holds the tables as <name>.parquet"),
+            _option("--out", "FOLDER", "a new folder for the result", default=None),
+        ],
+        Commands.stream_media: [
+            objects, _option("--uri-root", "URI", "goes before object names"), prefix, model, *request, out, *stream
+        ],
+        Commands.stream_replies: [calls, out, *stream],
+        Commands.stream_health: [calls, out, *stream],
+        Commands.stream_sessions: [calls, prefix, out, *stream],
+        Commands.stream_delays: [objects, calls, prefix, out, *stream],
+        Commands.stream_facts: [_option("--results", "FOLDER", "where results land"), *stored, posts, *stream],
+        Commands.stream_metadata: [_option("--feed", "FOLDER", "where feed records land"), out, *stream],
+        Commands.stream_agreement: [
+            _option("--labels", "FOLDER", "where labels land"), _option("--ratings", "TABLE", "model ratings"), out, *stream
+        ],
+    }
+    parser = argparse.ArgumentParser(prog="reelgauge", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for method, shared in options.items():
+        name = method.__name__.replace("_", "-")
+        commands.add_parser(name, parents=shared, help=method.__doc__, description=method.__doc__).set_defaults(run=method)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. The exit status is 1 if its input is missing or unusable."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    log.setLevel(logging.INFO)
+    try:
+        stream = args.run(Commands(SparkSession.getActiveSession() or build_session(), args))
+        if stream:
+            stream.awaitTermination()
+    except ReelgaugeError as error:
+        log.error("%s", error)
+        return 1
+    return 0

@@ -28,9 +28,8 @@ def coerce_integer(value: Column) -> Column:
     other strings must spell a whole number. No range is enforced.
     """
     text = value.cast("string")
-    uncommon = (
+    return (
         F.when(F.schema_of_variant(value) != "STRING", value.try_cast("long"))
         .when(text.rlike(r"(?i)\A(?:true|false)\z"), text.try_cast("boolean").cast("long"))
         .otherwise(written_integer(text))
     )
-    return F.coalesce(unsigned_integer(text), uncommon)

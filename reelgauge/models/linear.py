@@ -1,10 +1,11 @@
 """Models that need only the covariances of a dozen columns: one pass in Spark, then a tiny matrix problem."""
 
-from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from reelgauge.operators.cases import Cases
 from reelgauge.operators.facts import Facts
 from reelgauge.rubric import RATING_COLUMNS
 from reelgauge.schemas import METRICS
+from reelgauge.session import ship_package
 from reelgauge.sources.inputs import small_frame
 
 
@@ -26,22 +28,36 @@ class Moments(NamedTuple):
 
 
 def moments_by_case(rows: DataFrame, columns: Sequence[str]) -> dict[int, Moments]:
-    """The moments of null-free ``columns`` for each ``case_no``."""
-    products = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(columns, 2))
-    fingerprint = f"xxhash64({', '.join(columns)})"
-    summaries = rows.groupBy("case_no").agg(
-        F.expr("count(*) AS n"),
-        F.expr(f"array({', '.join(f'sum({column})' for column in columns)}) AS sums"),
-        F.expr(f"array({products}) AS products"),
-        F.expr(f"min({fingerprint}) < max({fingerprint}) AS varies"),
+    """The moments of null-free ``columns`` for each ``case_no``.
+
+    Each batch contributes one small matrix product. As a hundred separate sums, the same work would
+    be too wide for Spark's code generation and several times slower.
+    """
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            case_nos = batch["case_no"].to_numpy()
+            values = np.column_stack([np.ones(len(batch)), *(batch[column].to_numpy() for column in columns)])
+            parts = {case_no: values[case_nos == case_no] for case_no in np.unique(case_nos)}
+            yield pa.RecordBatch.from_pylist([
+                {"case_no": case_no, "products": (part.T @ part).ravel(), "low": part.min(0), "high": part.max(0)}
+                for case_no, part in parts.items()
+            ])
+
+    ship_package(rows.sparkSession)
+    entries = (
+        rows.select("case_no", *columns)
+        .mapInArrow(products, "case_no int, products array<double>, low array<double>, high array<double>")
+        .selectExpr("case_no", "low", "high", "posexplode(products) AS (place, product)")
+        .groupBy("case_no", "place")
+        .agg(F.expr("sum(product) AS total"), F.expr("min(get(low, place)) < max(get(high, place)) AS varies"))
     )
     moments = {}
-    for case in summaries.collect():
-        upper = np.zeros((len(columns), len(columns)))
-        upper[np.triu_indices(len(columns))] = case.products
-        means = np.array(case.sums) / case.n
-        scatter = upper + np.triu(upper, 1).T - case.n * np.outer(means, means)
-        moments[case.case_no] = Moments(case.n, means, scatter, case.varies)
+    for case_no, matrix_entries in groupby(sorted(entries.collect()), lambda entry: entry.case_no):
+        _, _, totals, varies = zip(*matrix_entries)
+        gram = np.reshape(totals, (len(columns) + 1, -1))
+        n, means = gram[0, 0], gram[0, 1:] / gram[0, 0]
+        moments[case_no] = Moments(int(n), means, gram[1:, 1:] - n * np.outer(means, means), any(varies))
     return moments
 
 

@@ -3,6 +3,8 @@
 Features are stateless expressions, so the saved MLlib model is all that is needed to score new videos.
 """
 
+from statistics import median
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
@@ -20,26 +22,29 @@ _DURATION_KNOTS = (0, 10, 15, 20, 25, 30, 45)
 _USUAL_DURATION = 20
 
 _CORE = (UNEXPECTEDNESS, "log1p(greatest(user_followers, 0))", "double(user_followers IS NULL)")
+_RATINGS = tuple(f"IF({r} BETWEEN {LEVELS[0]} AND {LEVELS[-1]}, {r}, {median(LEVELS)})" for r in RATING_COLUMNS)
+_LENGTH = tuple(f"log1p(greatest(coalesce(duration, {_USUAL_DURATION}), {knot}))" for knot in _DURATION_KNOTS)
+_LANGUAGE = tuple(f"double(language_slot = {slot})" for slot in range(_LANGUAGE_SLOTS))
+
+# A saved model's features column tells which of these sets it was fitted on.
 _FEATURES = {
     "core_features": _CORE,
-    "all_features": (
-        *_CORE,
-        *(f"IF({r} BETWEEN {LEVELS[0]} AND {LEVELS[-1]}, {r}, {LEVELS[len(LEVELS) // 2]})" for r in RATING_COLUMNS),
-        *(f"log1p(greatest(coalesce(duration, {_USUAL_DURATION}), {knot}))" for knot in _DURATION_KNOTS),
-        *(f"double(pmod(xxhash64(lang), {_LANGUAGE_SLOTS}) = {slot})" for slot in range(_LANGUAGE_SLOTS)),
-    ),
+    "rubric_features": (*_CORE, *_RATINGS),
+    "all_features": (*_CORE, *_RATINGS, *_LENGTH, *_LANGUAGE),
 }
+_CANDIDATES = {"gaussian": ("core_features", "all_features"), "binomial": ("core_features", "rubric_features")}
 
 
 def video_features(facts: Facts, held_out_period: str = "2024") -> DataFrame:
     """One row per video. It is ``held_out`` if any of its posting times starts with ``held_out_period``."""
     is_new = F.coalesce(F.col("create_time_iso").startswith(held_out_period), F.lit(False))
-    videos = facts.derive(is_new=is_new).per_video(
+    slot = F.pmod(F.xxhash64("lang"), F.lit(_LANGUAGE_SLOTS))
+    videos = facts.derive(is_new=is_new, slot=slot).per_video(
         mean=[*RATING_COLUMNS, "user_followers", "duration", "video_plays"],
-        least=["lang"],
+        least=["slot"],
         greatest=["video_plays", "video_shares", "is_new"],
     )
-    return videos.withColumnsRenamed({"min_lang": "lang", "max_is_new": "held_out"})
+    return videos.withColumnsRenamed({"min_slot": "language_slot", "max_is_new": "held_out"})
 
 
 def _with_features(videos: DataFrame, name: str) -> DataFrame:
@@ -47,12 +52,12 @@ def _with_features(videos: DataFrame, name: str) -> DataFrame:
 
 
 def fit_model(training: DataFrame, family: str) -> GeneralizedLinearRegressionModel:
-    """Fit ``label`` on the core features and on all of them, and keep the model with the better AIC.
+    """Fit ``label`` on the core features and on a larger set, and keep the model with the better AIC.
 
     With few videos the extra features would only fit noise, and the small model wins.
     """
     scored = []
-    for name in _FEATURES:
+    for name in _CANDIDATES[family]:
         with cached(_with_features(training, name).select(name, "label")) as examples:
             model = GeneralizedLinearRegression(family=family, featuresCol=name, regParam=1e-3, tol=1e-3).fit(examples)
             scored.append((model.summary.aic, model))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelgauge.rubric import UNEXPECTEDNESS
 from reelgauge.schemas import PROFILE
+from reelgauge.scratch import materialize
 
 SLICE_SECONDS = 600
 
@@ -34,9 +35,9 @@ def profile_history(records: DataFrame) -> DataFrame:
     earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     series = _sliced_series(records.where("user_id IS NOT NULL"), "user_id", f"struct({', '.join(PROFILE)})")
     # Whether a slice's first record starts a version depends on the slice before it.
-    candidates = series.where("value IS DISTINCT FROM previous").selectExpr(
+    candidates = materialize(series.where("value IS DISTINCT FROM previous").selectExpr(
         "user_id", "slice", "fetched_at", "value", "previous IS NULL AS is_first"
-    )
+    ))
     slices = candidates.groupBy("user_id", "slice").agg(
         F.expr("min_by(value, fetched_at) AS first_value"),
         F.expr("max_by(value, fetched_at) AS last_value"),

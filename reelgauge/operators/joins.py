@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelgauge.sources.inputs import small_frame
 
-ROWS_PER_TASK = 500_000
+ROWS_PER_TASK = 250_000
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
 # Only this many of the largest keys are split. Any other key makes under a thousandth of the
@@ -90,9 +90,21 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Data
     return salted_join(rows, lookup, keys, find_hot_keys(rows, None, keys))
 
 
+def _fits_broadcast(rows: DataFrame) -> bool:
+    return rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= MAX_BROADCAST_BYTES
+
+
 def join_dimension(rows: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner-join a stored or cached lookup table: by broadcast if it measures small, else by salting."""
-    size = dimension.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    if size <= MAX_BROADCAST_BYTES:
+    if _fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), list(keys))
     return join_lookup(rows, dimension, keys)
+
+
+def prefilter(rows: DataFrame, partner: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Ahead of an inner join with a small ``partner``, drop the rows that cannot match, without a shuffle.
+
+    If the partner's keys measure too large to broadcast, ``rows`` is left for the join to sort out.
+    """
+    wanted = partner.select(*keys)
+    return rows.join(F.broadcast(wanted), list(keys), "left_semi") if _fits_broadcast(wanted) else rows

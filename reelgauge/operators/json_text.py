@@ -13,18 +13,19 @@ from pyspark.sql import functions as F
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 
-def with_json_object(rows: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
+def with_json_object(rows: DataFrame, text: str, keys: Sequence[str], read_as: str = "variant") -> DataFrame:
     """Parse the column ``text`` once, adding ``json`` and ``json_problem``.
 
-    ``json`` is a struct with one variant per top-level key in ``keys``; of repeated keys the last
-    wins. It is null unless the text is exactly one JSON object, and ``json_problem`` then says why:
-    ``not_object`` for other valid JSON, else ``bad_json``.
+    ``json`` is a struct with the top-level values of ``keys``; of repeated keys the last wins. Read
+    as ``string``, which is faster, a value that is no string gives its JSON text. The struct is null
+    unless the text is exactly one JSON object, and ``json_problem`` then says why: ``not_object``
+    for other valid JSON, else ``bad_json``.
     """
     # Repeated keys are valid JSON, and Spark offers no way to allow them for one expression only.
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = f"xxhash64({text})"
     sealed = f"""concat('{{"items":[{{"_seal":', {seal}, '}},', {text}, ',{{"_seal":', {seal}, '}}]}}')"""
-    item = ", ".join(f"{key}: variant" for key in (*keys, "_seal"))
+    item = ", ".join(f"{key}: {read_as}" for key in (*keys, "_seal"))
     parsed = F.from_json(F.expr(sealed), f"items array<struct<{item}>>, error string", _STRICT)
     is_object = f"""
         _parsed.error IS NULL AND get(_parsed.items, 1) IS NOT NULL

@@ -1,40 +1,48 @@
 """Turn a model's raw replies into the twelve typed answer columns. Works on streams too."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgauge.functions.json_values import coerce_integer, json_string
+from reelgauge.functions.integers import unsigned_integer
+from reelgauge.functions.json_values import coerce_integer
 from reelgauge.operators.json_text import with_json_object
-from reelgauge.rubric import ANSWER_COLUMNS, DESCRIPTION, INTEGER_COLUMNS, NOT_AVAILABLE
+from reelgauge.rubric import ANSWER_COLUMNS, DESCRIPTION, INTEGER_COLUMNS, LEVELS, NOT_AVAILABLE
 
 CALL_KEY = ["path", "attempt"]
 
 
 def parse_replies(calls: DataFrame) -> DataFrame:
-    """Add the raw answers of each ``response`` as ``json``, or the reason for none as ``json_problem``."""
-    return with_json_object(calls, "response", ANSWER_COLUMNS)
+    """Add the raw answers of each ``response`` as text in ``json``, or the reason for none as ``json_problem``."""
+    return with_json_object(calls, "response", ANSWER_COLUMNS, read_as="string")
 
 
-def with_answers(calls: DataFrame) -> DataFrame:
-    """Add ``json_problem`` and the answer columns, which are all null where there is a problem.
+def _integer_answer(text: Column, json_path: Column) -> Column:
+    # Nearly all answers are plain digits. Only the rest need a second look at the reply for their JSON type.
+    typed = F.try_variant_get(F.try_parse_json("response"), json_path, "variant")
+    return (
+        F.when(text.isin(*map(str, LEVELS)), text.cast("long"))
+        .when(text != NOT_AVAILABLE, F.coalesce(unsigned_integer(text), coerce_integer(typed)))
+    )
+
+
+def coerce_answers(parsed: DataFrame) -> DataFrame:
+    """Add the answer columns to parsed replies; they are all null where there is a ``json_problem``.
 
     An unusable number becomes null. A missing description becomes ``N/A``, and one that is not a
     string is kept as its JSON text.
     """
-    raw_integers = F.expr(f"array({', '.join(f'json.{name}' for name in INTEGER_COLUMNS)})")
-    raw_description = F.col(f"json.{DESCRIPTION}")
-    as_json_text = F.from_json("response", f"{DESCRIPTION} string")[DESCRIPTION]
-    description = (
-        F.when(F.isnotnull("json_problem"), None)
-        .when(raw_description.cast("string").isNull(), NOT_AVAILABLE)
-        .otherwise(F.coalesce(json_string(raw_description), as_json_text))
+    texts = F.expr(f"array({', '.join(f'json.{name}' for name in INTEGER_COLUMNS)})")
+    json_paths = F.expr(f"array({', '.join(repr(f'$.{name}') for name in INTEGER_COLUMNS)})")
+    answers = {name: f"_integers[{place}]" for place, name in enumerate(INTEGER_COLUMNS)}
+    answers[DESCRIPTION] = f"IF(json IS NULL, NULL, coalesce(json.{DESCRIPTION}, '{NOT_AVAILABLE}'))"
+    return parsed.withColumn("_integers", F.zip_with(texts, json_paths, _integer_answer)).selectExpr(
+        "* EXCEPT (_integers)", *(f"{answers[name]} AS {name}" for name in ANSWER_COLUMNS)
     )
-    cleaned = parse_replies(calls).withColumns(
-        {"_integers": F.transform(raw_integers, coerce_integer), DESCRIPTION: description}
-    )
-    answers = {name: f"_integers[{place}] AS {name}" for place, name in enumerate(INTEGER_COLUMNS)}
-    kept = (f"`{name}`" for name in calls.columns)
-    return cleaned.selectExpr(*kept, "json_problem", *(answers.get(name, name) for name in ANSWER_COLUMNS))
+
+
+def with_answers(calls: DataFrame) -> DataFrame:
+    """Add ``json_problem`` and the twelve typed answers of each ``response``."""
+    return coerce_answers(parse_replies(calls)).drop("json")
 
 
 def normalize_replies(call_log: DataFrame) -> DataFrame:

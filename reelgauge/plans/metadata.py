@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from reelgauge import schemas
 from reelgauge.operators.feed import accepted, newest_per_video, parse_feed, refused
-from reelgauge.operators.joins import join_dimension
+from reelgauge.operators.history import profile_history
+from reelgauge.operators.joins import prefilter
 from reelgauge.operators.star import fact_rows, with_metadata_key
 from reelgauge.plans.star import extend_languages
 from reelgauge.scratch import cached, materialize
@@ -82,6 +83,20 @@ def merge_fact_changes(warehouse: Warehouse, records: DataFrame, results: DataFr
     if not n_changes:
         return
     languages = extend_languages(warehouse, changes, run_at)
-    their_results = join_dimension(results, changes.select("video_id"), ["video_id"])
-    rows = fact_rows(changes, their_results, languages, run_at, warehouse.zone)
+    rows = fact_rows(changes, prefilter(results, changes, ["video_id"]), languages, run_at, warehouse.zone)
     warehouse.fact.replace_keys(changes, rows, f"changes-{fingerprint}-to-{warehouse.fact.version()}")
+
+
+def apply_feed(store: MetadataStore, warehouse: Warehouse, feed: DataFrame, run_at: datetime) -> None:
+    """Take a delivery all the way: load it, then bring metadata, profile history and fact table up to date.
+
+    The fact is amended from the merged metadata, so a delivery of stale records cannot set it back.
+    Every step can be repeated, so after a failure the same delivery is simply applied again.
+    """
+    load_feed(store, feed)
+    delivered = store.records.read().join(feed.select("record_id").distinct(), "record_id", "left_semi")
+    upsert_metadata(store, delivered)
+    store.profile_history.replace(profile_history(store.records.read()))
+    if warehouse.fact.exists():
+        newest = store.current.read().join(delivered.select("video_id").distinct(), "video_id", "left_semi")
+        merge_fact_changes(warehouse, newest, warehouse.results.read(), run_at)

@@ -1,19 +1,17 @@
 """Load results into the warehouse and rebuild the star schema from them."""
 
 import logging
-from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from reelgauge.errors import ReelgaugeError
 from reelgauge.operators import star
-from reelgauge.operators.joins import find_hot_keys
-from reelgauge.schemas import RESULTS, STAMPED_RESULTS
+from reelgauge.operators.joins import HotKey, find_hot_keys
+from reelgauge.schemas import STAMPED_RESULTS
 from reelgauge.scratch import cached
-from reelgauge.sources.inputs import conform
 from reelgauge.sources.tables import Table
-from reelgauge.sources.warehouse import Star, Warehouse, run_id_of
+from reelgauge.sources.warehouse import Warehouse, run_id_of
 
 log = logging.getLogger(__name__)
 
@@ -25,30 +23,46 @@ def append_stamped(results: DataFrame, path: str, loaded_at: datetime) -> Table:
     return table
 
 
-def rebuild_star(
-    warehouse: Warehouse,
-    posts: DataFrame,
-    results: DataFrame,
-    run_at: datetime,
-    tables: Collection[str] = Star._fields,
+def rebuild_dim_lang(warehouse: Warehouse, metadata: DataFrame, run_at: datetime) -> None:
+    """Replace the language dimension. The stored fact keeps the version that its keys belong to."""
+    warehouse.dim_lang.replace(star.language_dimension(metadata, run_at), run_id_of(run_at))
+
+
+def rebuild_dim_user(warehouse: Warehouse, metadata: DataFrame, run_at: datetime) -> None:
+    """Replace the creator dimension."""
+    warehouse.dim_user.replace(star.user_dimension(metadata, run_at), run_id_of(run_at))
+
+
+def rebuild_dim_video(
+    warehouse: Warehouse, posts: DataFrame, results: DataFrame, run_at: datetime, hot: list[HotKey] | None = None
 ) -> None:
-    """Replace the star tables, or some of them, under one timestamp. ``posts`` comes from ``checked_metadata``.
+    """Replace the video dimension. ``posts`` comes from ``checked_metadata``."""
+    warehouse.dim_video.replace(star.video_dimension(posts, results, run_at, hot), run_id_of(run_at))
 
-    The fact goes last and marks the build as finished. It always brings its own ``dim_lang``.
-    """
+
+def rebuild_fact(
+    warehouse: Warehouse, posts: DataFrame, results: DataFrame, run_at: datetime, hot: list[HotKey] | None = None
+) -> None:
+    """Replace the fact table, with the keys of the language dimension that the same run has stored."""
     run_id = run_id_of(run_at)
-    results = conform(results, RESULTS, "results")
+    if warehouse.dim_lang.version() != run_id:
+        rebuild_dim_lang(warehouse, posts, run_at)
+    rows = star.fact_rows(posts, results, warehouse.dim_lang.read(), run_at, warehouse.zone, hot)
+    warehouse.fact.replace(rows, run_id)
+
+
+def rebuild_star(warehouse: Warehouse, posts: DataFrame, run_at: datetime) -> None:
+    """Replace the four star tables from the stored results, under one timestamp.
+
+    ``posts`` comes from ``checked_metadata``. The fact goes last and marks the build as finished.
+    """
+    results = warehouse.results.read()
     hot = find_hot_keys(posts, results, ["video_id"])
-    if "dim_lang" in tables or "fact_video_analytics" in tables:
-        warehouse.dim_lang.replace(star.language_dimension(posts, run_at), run_id)
-    if "dim_user" in tables:
-        warehouse.dim_user.replace(star.user_dimension(posts, run_at), run_id)
-    if "dim_video" in tables:
-        warehouse.dim_video.replace(star.video_dimension(posts, results, run_at, hot), run_id)
-    if "fact_video_analytics" in tables:
-        languages = warehouse.dim_lang.read()
-        warehouse.fact.replace(star.fact_rows(posts, results, languages, run_at, warehouse.zone, hot), run_id)
-    log.info("%s replaced %s in %s", run_id, ", ".join(tables), warehouse.root)
+    rebuild_dim_lang(warehouse, posts, run_at)
+    rebuild_dim_user(warehouse, posts, run_at)
+    rebuild_dim_video(warehouse, posts, results, run_at, hot)
+    rebuild_fact(warehouse, posts, results, run_at, hot)
+    log.info("%s rebuilt the star in %s, splitting %d hot videos", run_id_of(run_at), warehouse.root, len(hot))
 
 
 def refresh_star(warehouse: Warehouse, metadata: DataFrame, new_results: DataFrame, run_at: datetime) -> None:
@@ -61,7 +75,7 @@ def refresh_star(warehouse: Warehouse, metadata: DataFrame, new_results: DataFra
     run_id = run_id_of(run_at)
     warehouse.results.append(new_results, run_id)
     if not warehouse.fact.has(run_id):
-        rebuild_star(warehouse, posts, warehouse.results.read(), run_at)
+        rebuild_star(warehouse, posts, run_at)
 
 
 def recover_star(warehouse: Warehouse, metadata: DataFrame) -> datetime | None:
@@ -72,7 +86,7 @@ def recover_star(warehouse: Warehouse, metadata: DataFrame) -> datetime | None:
     """
     run_at = warehouse.unfinished_run()
     if run_at:
-        rebuild_star(warehouse, star.checked_metadata(metadata), warehouse.results.read(), run_at)
+        rebuild_star(warehouse, star.checked_metadata(metadata), run_at)
     return run_at
 
 

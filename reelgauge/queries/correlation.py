@@ -6,7 +6,7 @@ from reelgauge.analysis import correlation, creators
 from reelgauge.analysis.engagement import video_points
 from reelgauge.operators.star import with_metadata_key
 from reelgauge.plans import report
-from reelgauge.plans.star import rebuild_star
+from reelgauge.plans.star import rebuild_fact
 from reelgauge.queries import sql
 from reelgauge.queries.dataset import RUN_AT, Dataset
 from reelgauge.queries.engagement import PEAK_DURATION_SQL
@@ -99,8 +99,7 @@ def engagement_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact table, write the chart tables from it, and summarise them per metric."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse(spark, data.output)
-    posts = with_metadata_key(data["video_metadata"])
-    rebuild_star(warehouse, posts, data["ai_results"], RUN_AT, ["fact_video_analytics"])
+    rebuild_fact(warehouse, with_metadata_key(data["video_metadata"]), data["ai_results"], RUN_AT)
     return report.engagement_report(warehouse.fact.read(), f"{data.output}/report")
 
 

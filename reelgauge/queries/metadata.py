@@ -6,7 +6,7 @@ from reelgauge.operators import history
 from reelgauge.plans import metadata
 from reelgauge.queries import sql
 from reelgauge.queries.dataset import MERGE_AT, Dataset
-from reelgauge.queries.warehouse import warehouse_with_table
+from reelgauge.queries.warehouse import warehouse_with_fact
 
 _NEWEST = f"""{sql.FEED_RECORDS},
 newest AS (
@@ -45,7 +45,7 @@ SELECT video_id, {sql.DETAIL_LIST}, NULL, NULL, 'kept' FROM posts ANTI JOIN newe
 def merge_fact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after only the rows of videos in the feed have been rebuilt."""
     data = Dataset(spark, data_dir)
-    warehouse = warehouse_with_table(data, "fact_video_analytics")
+    warehouse = warehouse_with_fact(data)
     metadata.merge_fact_changes(warehouse, data.feed_records, data["ai_results"], MERGE_AT)
     return warehouse.fact_with_lang()
 

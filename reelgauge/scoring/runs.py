@@ -31,9 +31,8 @@ def _chunks(pending: DataFrame, scoring: Scoring) -> Iterator[DataFrame]:
     if size is None:
         yield scoring.scorer.prepare(pending)
         return
-    numbered = with_surrogate_key(pending, work_key(pending), "chunk")
-    chunked = numbered.withColumn("chunk", F.expr(f"(chunk - 1) div {size}"))
-    staged = materialize(scoring.scorer.prepare(chunked).hint("rebalance", "chunk"), partition_by="chunk")
+    numbered = with_surrogate_key(scoring.scorer.prepare(pending), work_key(pending), "chunk")
+    staged = materialize(numbered.withColumn("chunk", F.expr(f"(chunk - 1) div {size}")), partition_by="chunk")
     for number in range(max(math.ceil(staged.count() / size), 1)):
         yield staged.where(f"chunk = {number}").drop("chunk")
 

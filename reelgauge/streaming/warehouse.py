@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelgauge.operators.feed import accepted, newest_record, parse_feed, refused
-from reelgauge.operators.joins import join_dimension
+from reelgauge.operators.joins import prefilter
 from reelgauge.operators.star import fact_rows, with_metadata_key
 from reelgauge.plans.star import extend_languages
 from reelgauge.sources.warehouse import Warehouse
@@ -24,7 +24,7 @@ def fact_append(results: DataFrame, metadata: DataFrame, warehouse: Warehouse, o
     posts = with_metadata_key(metadata)
 
     def store(arrived: DataFrame, load_id: str) -> None:
-        their_posts = join_dimension(posts, arrived.select("video_id").distinct(), ["video_id"])
+        their_posts = prefilter(posts, arrived, ["video_id"])
         warehouse.fact.append(fact_rows(their_posts, arrived, languages, datetime.now(UTC), warehouse.zone), load_id)
 
     return start_stream(results, options, store)
