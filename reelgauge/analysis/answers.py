@@ -9,11 +9,9 @@ from reelgauge.functions.instants import REPORTING_ZONE, local_date
 from reelgauge.functions.stats import on_scale
 from reelgauge.operators.cases import Cases
 from reelgauge.operators.joins import join_lookup
-from reelgauge.operators.replies import CALL_KEY, coerce_answers, normalize_replies, parse_replies
+from reelgauge.operators.replies import coerce_answers, normalize_replies, parse_replies, successful_calls
 from reelgauge.rubric import INTEGER_COLUMNS, LEVELS, NOT_AVAILABLE, RATING_COLUMNS, SECONDS_TO_SURPRISE
 
-_ANSWER_CLASSES = ("n_absent", "n_declined", "n_unusable", "n_off_scale", "n_valid")
-
 
 def rubric_correlations(results: DataFrame) -> DataFrame:
     """Pearson's correlation for each pair of ratings, over the results in which both are on the scale."""
@@ -68,20 +66,21 @@ def rescoring_consistency(results: DataFrame) -> DataFrame:
 
 def answer_field_quality(call_log: DataFrame) -> DataFrame:
     """Per numeric question, how many replies left it out, declined it, or gave an unusable or off-scale value."""
-    answers = ", ".join(f"struct(json.{column} AS text, {column} AS number)" for column in INTEGER_COLUMNS)
-    in_range = f"IF(place = {INTEGER_COLUMNS.index(SECONDS_TO_SURPRISE)}, answer.number >= 0, answer.number IN {LEVELS})"
-    class_no = f"""CASE WHEN answer.text IS NULL THEN 0 WHEN answer.text = '{NOT_AVAILABLE}' THEN 1
-                        WHEN answer.number IS NULL THEN 2 WHEN NOT {in_range} THEN 3 ELSE 4 END"""
-    replies = (
-        coerce_answers(parse_replies(call_log.where("status = 'ok'")).where("json_problem IS NULL"))
-        .selectExpr(*CALL_KEY, f"transform(array({answers}), (answer, place) -> {class_no}) AS classes")
-        .distinct()
-    )
-    fields = replies.selectExpr("posexplode(classes) AS (case_no, class)").groupBy("case_no").agg(
-        F.expr("count(*) AS n_replies"),
-        *(F.expr(f"count_if(class = {place}) AS {name}") for place, name in enumerate(_ANSWER_CLASSES)),
+    cases = Cases(["field"], [(column, f"json.{column}") for column in INTEGER_COLUMNS])
+    replies = coerce_answers(parse_replies(successful_calls(call_log)).where("json_problem IS NULL"))
+    in_range = f"IF(case_no = {INTEGER_COLUMNS.index(SECONDS_TO_SURPRISE)}, number >= 0, number IN {LEVELS})"
+    counts = {
+        "n_replies": "true",
+        "n_absent": "text IS NULL",
+        "n_declined": f"text = '{NOT_AVAILABLE}'",
+        "n_unusable": f"text <> '{NOT_AVAILABLE}' AND number IS NULL",
+        "n_off_scale": f"NOT {in_range}",
+        "n_valid": in_range,
+    }
+    fields = cases.stack(replies, ["number", "text"]).groupBy("case_no").agg(
+        *(F.expr(f"count_if({condition}) AS {name}") for name, condition in counts.items())
     )
-    return Cases(["field"], INTEGER_COLUMNS).complete(fields, ["n_replies", *_ANSWER_CLASSES])
+    return cases.complete(fields, list(counts))
 
 
 def rating_drift(call_log: DataFrame, zone: str = REPORTING_ZONE) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelgauge.functions.text import hashtags
+from reelgauge.functions.text import hashtags, lower_case
 from reelgauge.operators.facts import Facts
-from reelgauge.operators.joins import find_hot_keys, join_dimension, salted_join
+from reelgauge.operators.joins import find_frequent_keys, join_dimension, salted_join
 from reelgauge.rubric import DESCRIPTION, NOT_AVAILABLE, UNEXPECTEDNESS
 from reelgauge.scratch import materialize
 
@@ -37,15 +37,11 @@ def hashtag_engagement(points: DataFrame, captions: DataFrame, min_videos: int =
     """
     tags = (
         captions.select("video_id", F.explode(hashtags(F.col("text"))).alias("tag"))
-        .select("video_id", F.lower("tag").alias("tag"))
+        .select("video_id", lower_case(F.col("tag")).alias("tag"))
         .distinct()
     )
-    tagged = salted_join(
-        tags,
-        points.select("video_id", UNEXPECTEDNESS, "video_plays"),
-        ["video_id"],
-        find_hot_keys(captions, None, ["video_id"]),
-    )
+    videos = points.select("video_id", UNEXPECTEDNESS, "video_plays")
+    tagged = salted_join(tags, videos, ["video_id"], find_frequent_keys(captions, ["video_id"]))
     summary = tagged.groupBy("tag").agg(
         F.count("*").alias("n_videos"),
         F.avg(UNEXPECTEDNESS).alias("avg_unexpectedness"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelgauge.functions.stats import magnitude_band, varies
 from reelgauge.operators.cases import Cases
 from reelgauge.operators.facts import Facts
-from reelgauge.operators.ordering import value_distribution
+from reelgauge.operators.ordering import with_cumulative_weight
 from reelgauge.rubric import MAIN_RATINGS, RATING_COLUMNS, UNEXPECTEDNESS
 from reelgauge.schemas import COUNTS, METRICS
 from reelgauge.scratch import materialize
@@ -19,25 +19,31 @@ _BOTH_KNOWN = "x IS NOT NULL AND y IS NOT NULL"
 
 
 def _rank_correlation(cells: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Spearman's ``rho`` per group from stored cells ``(x, y, weight)``, with ties at their mean rank.
+    """Spearman's ``rho`` per group from distinct cells ``(x, y, weight)``, with ties at their mean rank.
 
-    Only distinct values are ranked, so the heavy ties of a five-level rating shrink the work
-    instead of piling up in one task. Ranks are centred on 0, where a constant column is exactly 0.
+    The metric ``y`` has many values and is ranked in parallel. Its ranks are then summed per value
+    of the rating ``x``, which leaves one row per mean rating to rank. So the heavy ties of a
+    five-level scale shrink the work instead of piling up in one task. Ranks are centred on 0, where
+    a constant column is exactly 0.
     """
-    ranked = cells
-    for axis in ("y", "x"):
-        ranks = value_distribution(cells, by, axis).selectExpr(*by, axis, f"below + (weight - total) / 2 AS r{axis}")
-        ranked = ranked.join(ranks, [*by, axis])
-    sums = ranked.groupBy(*by).agg(
+    ranked = with_cumulative_weight(cells, by, "y").withColumn("rank_y", F.expr("(below + up_to - total) / 2"))
+    levels = ranked.groupBy(*by, "x").agg(
+        F.expr("sum(weight) AS weight"),
+        F.expr("max(total) AS total"),
+        F.expr("sum(weight * rank_y) AS sum_y"),
+        F.expr("sum(weight * rank_y * rank_y) AS sum_yy"),
+    )
+    rank_x = F.expr(f"sum(weight) OVER (PARTITION BY {', '.join(by)} ORDER BY x) - (weight + total) / 2")
+    sums = levels.withColumn("rank_x", rank_x).groupBy(*by).agg(
         F.expr("sum(weight) AS n_videos"),
-        F.expr("try_divide(sum(weight * rx * ry), sqrt(sum(weight * rx * rx) * sum(weight * ry * ry))) AS rho"),
+        F.expr("try_divide(sum(rank_x * sum_y), sqrt(sum(weight * rank_x * rank_x) * sum(sum_yy))) AS rho"),
     )
     return sums.withColumn("rho", F.expr("IF(abs(rho) > 1, signum(rho), rho)"))
 
 
 def _exact_spearman(points: DataFrame, cases: Cases) -> DataFrame:
     pairs = cases.stack(points, ["x", "y"]).where(_BOTH_KNOWN)
-    cells = materialize(pairs.groupBy("case_no", "x", "y").agg(F.count("*").alias("weight")))
+    cells = pairs.groupBy("case_no", "x", "y").agg(F.count("*").alias("weight"))
     return cases.complete(_rank_correlation(cells, ["case_no"]), ["n_videos"])
 
 

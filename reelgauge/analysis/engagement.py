@@ -9,7 +9,7 @@ from reelgauge.functions.instants import REPORTING_ZONE, iso_instant, local_date
 from reelgauge.functions.stats import on_scale, weighted_mean
 from reelgauge.operators.cases import Cases
 from reelgauge.operators.facts import Facts, pooled_mean
-from reelgauge.operators.ordering import weighted_median, weighted_quantiles
+from reelgauge.operators.ordering import exact_median, weighted_quantiles, with_cumulative_weight
 from reelgauge.rubric import (
     ACTUAL_APPEAL,
     EXPECTED_APPEAL,
@@ -88,19 +88,32 @@ def engagement_cube(facts: Facts, band_seconds: int = 15) -> DataFrame:
 
     ``rolled_up`` adds 4, 2 and 1 for a left-out language, band and level, which tells subtotals
     from real nulls.
+
+    Spark's ``cube`` with two distinct counts would shuffle up to 24 copies of each row. Here each
+    video and each creator is first reduced to its finest cells, and rolled up where it then lies.
     """
-    rows = facts.weighted("lang", "duration", "user_id", "video_plays", "video_likes", UNEXPECTEDNESS).withColumns(
-        {"duration_band": F.expr(f"duration - pmod(duration, {band_seconds})"), "level": F.col(UNEXPECTEDNESS)}
+    flags = {"lang": 4, "duration_band": 2, "level": 1}
+    totals = [F.sum(name).alias(name) for name in ("n_rows", "total_plays", "total_likes")]
+    members = facts.weighted("lang", "duration", "user_id", "video_plays", "video_likes", UNEXPECTEDNESS).selectExpr(
+        "lang",
+        f"duration - pmod(duration, {band_seconds}) AS duration_band",
+        f"{UNEXPECTEDNESS} AS level",
+        """stack(2, true, video_id, weight, video_plays * weight, video_likes * weight,
+                    false, user_id, NULL, NULL, NULL) AS (is_video, member, n_rows, total_plays, total_likes)""",
+    )
+    rolled_up = (
+        members.groupBy("is_video", "member", *flags).agg(*totals)
+        .repartition("member")
+        .withColumn("rolled_up", F.expr(f"explode(sequence(0L, {sum(flags.values())}L))"))
+        .withColumns({name: F.expr(f"IF(rolled_up & {flag} = 0, {name}, NULL)") for name, flag in flags.items()})
+        .groupBy("is_video", "member", "rolled_up", *flags).agg(*totals)
     )
-    cube = rows.cube("lang", "duration_band", "level").agg(
-        F.expr("bigint(grouping_id()) AS rolled_up"),
-        F.expr("sum(weight) AS n_rows"),
-        F.expr("count(DISTINCT video_id) AS n_videos"),
-        F.expr("count(DISTINCT user_id) AS n_creators"),
-        F.expr("sum(video_plays * weight) AS total_plays"),
-        F.expr("sum(video_likes * weight) AS total_likes"),
+    cube = rolled_up.groupBy("rolled_up", *flags).agg(
+        *totals,
+        F.expr("count_if(is_video) AS n_videos"),
+        F.expr("count(member) FILTER (WHERE NOT is_video) AS n_creators"),
     )
-    return cube.selectExpr("rolled_up", "* EXCEPT (rolled_up)")
+    return cube.select("rolled_up", *flags, "n_rows", "n_videos", "n_creators", "total_plays", "total_likes")
 
 
 def surprise_timing_engagement(facts: Facts) -> DataFrame:
@@ -114,13 +127,12 @@ def surprise_timing_engagement(facts: Facts) -> DataFrame:
         F.expr("sum(double(video_shares) * weight) AS sum_shares"),
         F.expr("sum(IF(video_shares IS NULL, 0, weight)) AS count_shares"),
     ))
-    means = by_plays.groupBy("tenth").agg(
+    return with_cumulative_weight(by_plays, ["tenth"], "video_plays").groupBy("tenth").agg(
         F.sum("weight").alias("n_rows"),
         weighted_mean("video_plays").alias("avg_plays"),
+        exact_median("video_plays").alias("median_plays"),
         pooled_mean("shares").alias("avg_shares"),
     )
-    medians = weighted_median(by_plays, ["tenth"], "video_plays", "median_plays")
-    return means.join(medians, "tenth").select("tenth", "n_rows", "avg_plays", "median_plays", "avg_shares")
 
 
 def desirability_gap_engagement(facts: Facts) -> DataFrame:

@@ -5,6 +5,8 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelgauge.functions.text import matched
+
 # The zone in which analysis dates, call dates and posting weeks are reported by default.
 REPORTING_ZONE = "Asia/Jerusalem"
 
@@ -37,5 +39,5 @@ def monday_of(date: Column) -> Column:
 
 def iso_instant(text: Column) -> Column:
     """The instant named by a full ISO 8601 time with an offset; null if impossible or before 1970."""
-    parsed = F.regexp_extract(text, _ISO_INSTANT, 1).try_cast("timestamp")
+    parsed = matched(text, _ISO_INSTANT).try_cast("timestamp")
     return F.when(F.unix_micros(parsed) >= 0, parsed)

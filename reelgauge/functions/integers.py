@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelgauge.functions.text import matched
+
 
 def plain_integer(text: Column) -> Column:
     """An optional sign and ASCII digits, padded with spaces at most: the form of a metadata id."""
@@ -11,7 +13,7 @@ def plain_integer(text: Column) -> Column:
 
 def written_integer(text: Column) -> Column:
     """As ``plain_integer``, but also with other white space around it and ``_`` between digits."""
-    number = F.regexp_extract(text, r"\A\s*+([+-]?[0-9]++(?:_[0-9]++)*+)\s*+\z", 1)
+    number = matched(text, r"\A\s*+([+-]?[0-9]++(?:_[0-9]++)*+)\s*+\z")
     return F.replace(number, F.lit("_")).try_cast("long")
 
 

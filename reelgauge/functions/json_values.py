@@ -1,35 +1,59 @@
-"""Typed readings of single JSON values, held as variants so that ``3.7`` and ``"3.7"`` differ."""
+"""Typed readings of single JSON values.
+
+Values arrive as text, which is the fastest way to parse them but does not tell ``3.7`` from
+``"3.7"``. Only for the few whose text leaves the reading open is the document parsed again, as a
+variant, which keeps the JSON types.
+"""
+
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelgauge.functions.integers import unsigned_integer, written_integer
+from reelgauge.functions.integers import written_integer
 
+_LOOKS_UNQUOTED = r"""\A(?:[\[{"]|(?:true|false|-?[0-9][0-9.eE+-]*+)\z)"""
 
-def json_string(value: Column) -> Column:
-    """The decoded text of a JSON string; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
+class JsonValue(NamedTuple):
+    """The value at ``path`` in a JSON ``document``. ``text`` is a string decoded, or any other value's JSON."""
 
-def json_integer(value: Column) -> Column:
-    """A JSON number without fraction or exponent that fits 64 bits; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
+    text: Column
+    document: Column
+    path: Column
+
+    @property
+    def variant(self) -> Column:
+        return F.try_variant_get(F.try_parse_json(self.document), self.path, "variant")
 
+    @property
+    def is_quoted(self) -> Column:
+        return F.schema_of_variant(self.variant) == "STRING"
 
-def json_id(value: Column) -> Column:
-    """An id written in digits only, quoted or not."""
-    return F.when(F.schema_of_variant(value).isin("STRING", "BIGINT"), unsigned_integer(value.cast("string")))
+
+def json_string(value: JsonValue) -> Column:
+    """The decoded text of a JSON string; null for any other value."""
+    return F.when(~value.text.rlike(_LOOKS_UNQUOTED) | value.is_quoted, value.text)
+
+
+def json_integer(value: JsonValue) -> Column:
+    """A JSON number without fraction or exponent that fits 64 bits; null for any other value."""
+    text, document = value.text, value.document
+    has_escaped_digit_or_sign = document.contains(r"\u00") & document.rlike(r"\\u00(?:3[0-9]|2[dD])")
+    may_be_quoted = document.contains(F.concat(text, F.lit('"'))) | has_escaped_digit_or_sign
+    return F.when(text.rlike(r"\A-?[0-9]++\z") & ~(may_be_quoted & value.is_quoted), text.try_cast("long"))
 
 
-def coerce_integer(value: Column) -> Column:
+def coerce_integer(value: JsonValue) -> Column:
     """The integer that a model meant by an answer, or null.
 
     Numbers are cut toward zero, ``true`` and ``false`` give 1 and 0 whether quoted or not, and
     other strings must spell a whole number. No range is enforced.
     """
-    text = value.cast("string")
-    return (
-        F.when(F.schema_of_variant(value) != "STRING", value.try_cast("long"))
-        .when(text.rlike(r"(?i)\A(?:true|false)\z"), text.try_cast("boolean").cast("long"))
-        .otherwise(written_integer(text))
+    text = value.text
+    return F.coalesce(
+        F.when(text.isin(*"0123456789"), text.cast("long")),
+        written_integer(text),
+        F.when(text.rlike(r"(?i)\A(?:true|false)\z"), text.try_cast("boolean").cast("long")),
+        F.when(text.rlike(r"\A-?[0-9]++[.eE]") & ~value.is_quoted, value.variant.try_cast("long")),
     )

@@ -1,9 +1,19 @@
-"""Tokens of captions and descriptions, in any script."""
+"""Pieces of text: matches of a pattern, hashtags and words, in any script."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def matched(text: Column, pattern: str) -> Column:
+    """The first group of a pattern, or null. Casting the empty text of a miss would raise and catch an error."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
+
+
+def lower_case(text: Column) -> Column:
+    """Lower case by Unicode's own rules. Plain ``lower`` would follow the locale of each executor."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def hashtags(caption: Column) -> Column:
     """The runs of letters, marks, digits and underscores that follow a ``#``, as written."""
     return F.regexp_extract_all(caption, F.lit(r"#([\p{L}\p{M}\p{Nd}_]++)"), 1)
@@ -11,4 +21,4 @@ def hashtags(caption: Column) -> Column:
 
 def words(text: Column) -> Column:
     """The lower-cased runs of two or more letters."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]{2,}+"), 0)
+    return F.regexp_extract_all(lower_case(text), F.lit(r"[\p{L}\p{M}]{2,}+"), 0)

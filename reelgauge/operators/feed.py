@@ -3,9 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgauge.functions.json_values import json_id, json_integer, json_string
-from reelgauge.operators.json_text import with_json_object
-from reelgauge.schemas import DETAILS, STRING
+from reelgauge.functions.integers import unsigned_integer
+from reelgauge.functions.json_values import json_integer, json_string
+from reelgauge.operators.json_text import with_json_object, with_json_values
+from reelgauge.schemas import DETAILS, FEED_QUARANTINE, FEED_RECORDS, STRING
+
+_TEXT_DETAILS = [name for name, kind in DETAILS.items() if kind == STRING]
+_INTEGER_DETAILS = [name for name, kind in DETAILS.items() if kind != STRING]
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
@@ -14,22 +18,17 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     A record needs a fetch time, a JSON object and a numeric id. A detail of the wrong type only
     becomes null.
     """
-    typed = with_json_object(feed, "payload", ["id", *DETAILS]).select(
-        "record_id",
-        "fetched_at",
-        json_id(F.col("json.id")).alias("video_id"),
-        *(
-            (json_string if kind == STRING else json_integer)(F.col(f"json.{name}")).alias(name)
-            for name, kind in DETAILS.items()
-        ),
-        "payload",
-        "json_problem",
+    typed = (
+        with_json_object(feed, "payload", ["id", *DETAILS])
+        .transform(with_json_values, "payload", _TEXT_DETAILS, json_string)
+        .transform(with_json_values, "payload", _INTEGER_DETAILS, json_integer)
+        .withColumn("video_id", unsigned_integer(F.col("json.id")))
     )
     reason = """
         CASE WHEN fetched_at IS NULL THEN 'no_fetch_time'
              WHEN json_problem IS NOT NULL THEN json_problem
              WHEN video_id IS NULL THEN 'bad_id' END"""
-    return typed.withColumn("reason", F.expr(reason)).drop("json_problem")
+    return typed.selectExpr(*FEED_RECORDS.names, "payload", f"{reason} AS reason")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -39,7 +38,7 @@ def accepted(parsed: DataFrame) -> DataFrame:
 
 def refused(parsed: DataFrame) -> DataFrame:
     """The unusable records, with their raw payload and the reason."""
-    return parsed.where("reason IS NOT NULL").select("record_id", "fetched_at", "payload", "reason")
+    return parsed.where("reason IS NOT NULL").select(*FEED_QUARANTINE.names)
 
 
 def newest_record() -> Column:

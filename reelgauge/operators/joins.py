@@ -1,10 +1,13 @@
-"""Inner joins that stay balanced when one key holds a large share of the rows."""
+"""Inner joins that stay balanced when one key holds a large share of the rows.
+
+What is measured here only chooses a plan. Every plan gives the full result of the plain join.
+"""
 
 import math
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.sources.inputs import small_frame
@@ -16,6 +19,9 @@ MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 # join's work, and is joined in full the ordinary way.
 MAX_HOT_KEYS = 1000
 
+# How often a key of ROWS_PER_TASK rows shows up when key sizes are estimated rather than counted.
+_SIGHTINGS = 100
+
 _PIECES = ("_left_pieces", "_right_pieces")
 _SALTS = ("_left_salt", "_right_salt")
 
@@ -32,62 +38,71 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def find_hot_keys(
-    left: DataFrame, right: DataFrame | None, keys: Sequence[str], rows_per_task: int | None = None
-) -> list[HotKey]:
-    """Count the keys alone to find those that would bring more than ``rows_per_task`` to one task.
-
-    Pass no ``right`` side if it is known to have only a few rows per key.
-    """
-    rows_per_task = rows_per_task or ROWS_PER_TASK
-    sides = left.selectExpr(*keys, "true AS is_left")
-    if right is not None:
-        sides = sides.unionByName(right.selectExpr(*keys, "false AS is_left"))
-    sizes = sides.dropna().groupBy(*keys).agg(
-        F.expr("double(greatest(count_if(is_left), 1)) AS n_left"),
-        F.expr("double(greatest(count_if(NOT is_left), 1)) AS n_right"),
-    )
-    work = F.expr("n_left * n_right")
+def _largest_keys(sizes: DataFrame) -> list[HotKey]:
+    """The keys, followed by ``n_left`` and ``n_right``, that would give one task too many rows."""
+    work = F.expr("double(n_left) * n_right")
+    most_cells = 8 * _shuffle_partitions(sizes)
     hot = []
-    for *key, n_left, n_right in sizes.where(work > rows_per_task).orderBy(work.desc()).take(MAX_HOT_KEYS):
-        cells = min(math.ceil(n_left * n_right / rows_per_task), 8 * _shuffle_partitions(left))
+    for *key, n_left, n_right in sizes.where(work > ROWS_PER_TASK).orderBy(work.desc()).take(MAX_HOT_KEYS):
+        cells = min(math.ceil(n_left * n_right / ROWS_PER_TASK), most_cells)
         # Of all grids with that many cells, this shape copies the fewest rows.
         left_pieces = min(max(round(math.sqrt(cells * n_left / n_right)), 1), cells)
         hot.append(HotKey(tuple(key), left_pieces, math.ceil(cells / left_pieces)))
     return hot
 
 
+def find_hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[HotKey]:
+    """The hot keys of a join in which both sides repeat keys. Only the key columns are read and counted."""
+    sides = left.selectExpr(*keys, "true AS is_left").unionByName(right.selectExpr(*keys, "false AS is_left"))
+    sizes = sides.dropna().groupBy(*keys).agg(
+        F.expr("greatest(count_if(is_left), 1) AS n_left"),
+        F.expr("greatest(count_if(NOT is_left), 1) AS n_right"),
+    )
+    return _largest_keys(sizes)
+
+
+def find_frequent_keys(rows: DataFrame, keys: Sequence[str]) -> list[HotKey]:
+    """The hot keys of a join with a lookup table. Their sizes are estimated, so next to nothing is shuffled."""
+    share = min(_SIGHTINGS / ROWS_PER_TASK, 1.0)
+    sightings = rows.select(*keys).sample(fraction=share, seed=0).dropna().groupBy(*keys).count()
+    return _largest_keys(sightings.selectExpr(*keys, f"count / {share}D AS n_left", "1 AS n_right"))
+
+
+def _deal(rows: DataFrame, grid: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
+    """Put each row of a hot key in one piece of its ``own`` side, and copy it to every piece of the ``other``."""
+    return (
+        rows.join(grid, keys)
+        # Sorting first makes a recomputed partition deal its rows exactly as the lost one did.
+        .sortWithinPartitions(F.xxhash64(*rows.columns), *rows.columns)
+        .withColumn(f"_{own}_salt", F.expr(f"monotonically_increasing_id() % _{own}_pieces"))
+        .withColumn(f"_{other}_salt", F.expr(f"explode(sequence(0L, _{other}_pieces - 1))"))
+        .drop(*_PIECES)
+        .repartition(_shuffle_partitions(rows), *keys, *_SALTS)
+    )
+
+
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], hot: list[HotKey] | None = None) -> DataFrame:
     """The inner equi-join of two tables, either of which may repeat a key any number of times.
 
     Each side's rows of a hot key are dealt into pieces, and every left piece meets every right
     piece in a task of its own. Unlike adaptive skew handling, which looks at input bytes, this also
-    catches a key whose few input rows multiply into a huge output. Without hot keys it is a plain join.
+    catches a key whose few input rows multiply into a huge output. All other keys take a plain join.
     """
     keys = list(keys)
     hot = find_hot_keys(left, right, keys) if hot is None else hot
     if not hot:
         return left.join(right, keys)
     grid_schema = left.selectExpr(*keys, *(f"1L AS {name}" for name in _PIECES)).schema
+    # The grid has at most MAX_HOT_KEYS rows.
     grid = F.broadcast(small_frame(left.sparkSession, [(*key, *pieces) for key, *pieces in hot], grid_schema))
-
-    def dealt(rows: DataFrame, own: int, other: int) -> DataFrame:
-        # Sorting first makes a recomputed partition deal its rows exactly as the lost one did.
-        return (
-            rows.join(grid, keys, "left")
-            .sortWithinPartitions(F.xxhash64(*rows.columns), *rows.columns)
-            .withColumn(_SALTS[own], F.expr(f"monotonically_increasing_id() % coalesce({_PIECES[own]}, 1)"))
-            .withColumn(_SALTS[other], F.expr(f"explode(sequence(0L, coalesce({_PIECES[other]}, 1) - 1))"))
-            .drop(*_PIECES)
-            .repartition(_shuffle_partitions(rows), *keys, *_SALTS)
-        )
-
-    return dealt(left, 0, 1).join(dealt(right, 1, 0), [*keys, *_SALTS]).drop(*_SALTS)
+    ordinary = left.join(grid, keys, "left_anti").join(right.join(grid, keys, "left_anti"), keys)
+    left_pieces, right_pieces = _deal(left, grid, keys, "left", "right"), _deal(right, grid, keys, "right", "left")
+    return ordinary.unionByName(left_pieces.join(right_pieces, [*keys, *_SALTS]).drop(*_SALTS))
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner-join a table of any size that has only a few rows per key."""
-    return salted_join(rows, lookup, keys, find_hot_keys(rows, None, keys))
+    return salted_join(rows, lookup, keys, find_frequent_keys(rows, keys))
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
@@ -108,3 +123,13 @@ def prefilter(rows: DataFrame, partner: DataFrame, keys: Sequence[str]) -> DataF
     """
     wanted = partner.select(*keys)
     return rows.join(F.broadcast(wanted), list(keys), "left_semi") if _fits_broadcast(wanted) else rows
+
+
+def value_range(rows: DataFrame, column: Column | str) -> tuple[Any, Any]:
+    """The least and the greatest value of a column.
+
+    As a filter on the other side of a join, these let a Parquet scan skip what cannot match.
+    """
+    # Arrow keeps the time zone of an instant, which ``collect`` would drop.
+    ends = rows.agg(F.min(column).alias("least"), F.max(column).alias("greatest")).toArrow().to_pylist()[0]
+    return ends["least"], ends["greatest"]

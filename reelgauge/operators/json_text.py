@@ -5,36 +5,50 @@ the text is parsed inside a list, between seals made from its own hash. Text can
 hash, so the seals come back in their places only if exactly one whole value stood between them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelgauge.functions.json_values import JsonValue
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 
-def with_json_object(rows: DataFrame, text: str, keys: Sequence[str], read_as: str = "variant") -> DataFrame:
-    """Parse the column ``text`` once, adding ``json`` and ``json_problem``.
+def with_json_object(rows: DataFrame, document: str, keys: Sequence[str]) -> DataFrame:
+    """Parse the column ``document`` once, adding ``json`` and ``json_problem``.
 
-    ``json`` is a struct with the top-level values of ``keys``; of repeated keys the last wins. Read
-    as ``string``, which is faster, a value that is no string gives its JSON text. The struct is null
-    unless the text is exactly one JSON object, and ``json_problem`` then says why: ``not_object``
-    for other valid JSON, else ``bad_json``.
+    ``json`` is a struct with the top-level values of ``keys`` as text; of repeated keys the last
+    wins. It is null unless the document is exactly one JSON object, and ``json_problem`` then says
+    why: ``not_object`` for other valid JSON, else ``bad_json``.
     """
     # Repeated keys are valid JSON, and Spark offers no way to allow them for one expression only.
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = f"xxhash64({text})"
-    sealed = f"""concat('{{"items":[{{"_seal":', {seal}, '}},', {text}, ',{{"_seal":', {seal}, '}}]}}')"""
-    item = ", ".join(f"{key}: {read_as}" for key in (*keys, "_seal"))
+    seal = f"xxhash64({document})"
+    sealed = f"""concat('{{"items":[{{"_seal":', {seal}, '}},', {document}, ',{{"_seal":', {seal}, '}}]}}')"""
+    item = ", ".join(f"{key}: string" for key in (*keys, "_seal"))
     parsed = F.from_json(F.expr(sealed), f"items array<struct<{item}>>, error string", _STRICT)
     is_object = f"""
         _parsed.error IS NULL AND get(_parsed.items, 1) IS NOT NULL
-        AND try_cast(get(_parsed.items, 0)._seal AS bigint) = {seal}
-        AND try_cast(get(_parsed.items, 2)._seal AS bigint) = {seal}"""
-    is_value = f"try_variant_get(try_parse_json(concat('[', {text}, ',', {seal}, ']')), '$[1]', 'bigint') = {seal}"
+        AND get(_parsed.items, 0)._seal = string({seal}) AND get(_parsed.items, 2)._seal = string({seal})"""
+    after_value = f"try_variant_get(try_parse_json(concat('[', {document}, ',', {seal}, ']')), '$[1]', 'bigint')"
+    problem = f"CASE WHEN {is_object} THEN NULL WHEN {after_value} = {seal} THEN 'not_object' ELSE 'bad_json' END"
     # Filters are not pushed through a generator, so later ones cannot make Spark parse the text again.
     return rows.withColumn("_parsed", F.explode(F.array(parsed))).selectExpr(
-        *(f"`{name}`" for name in rows.columns),
-        f"IF({is_object}, get(_parsed.items, 1), NULL) AS json",
-        f"CASE WHEN {is_object} THEN NULL WHEN {is_value} THEN 'not_object' ELSE 'bad_json' END AS json_problem",
+        "* EXCEPT (_parsed)", f"IF({is_object}, get(_parsed.items, 1), NULL) AS json", f"{problem} AS json_problem"
+    )
+
+
+def with_json_values(
+    parsed: DataFrame, document: str, keys: Sequence[str], read: Callable[[JsonValue], Column]
+) -> DataFrame:
+    """Add a column per key to the result of ``with_json_object``, with its value as ``read`` takes it.
+
+    The keys share one copy of the expression. A copy each would make more code than the JVM will compile.
+    """
+    texts = F.expr(f"array({', '.join(f'json.{key}' for key in keys)})")
+    paths = F.expr(f"array({', '.join(repr(f'$.{key}') for key in keys)})")
+    values = F.zip_with(texts, paths, lambda text, path: read(JsonValue(text, F.col(document), path)))
+    return parsed.withColumn("_values", values).selectExpr(
+        "* EXCEPT (_values)", *(f"_values[{place}] AS {key}" for place, key in enumerate(keys))
     )

@@ -40,43 +40,46 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     return _number_slices(sliced, order, name)
 
 
-def value_distribution(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """One row per group and distinct non-null number in ``value``, from rows that have a ``weight``.
+def with_cumulative_weight(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Place each weighted row among the numbers in ``value`` of its group.
 
-    ``weight`` becomes that of the number, ``below`` is that of all smaller numbers in the group and
-    ``total`` that of the group. The ``by`` columns must not be null.
+    ``below`` is the weight of all smaller numbers, ``up_to`` also includes equal ones and ``total``
+    is that of the group. Sum up the rows of a common number first, since they stay in one task.
+    Neither ``value`` nor the ``by`` columns may be null.
     """
-    counts = (
-        rows.where(f"{value} IS NOT NULL")
-        .groupBy(*by, value).agg(F.expr("sum(weight) AS weight"))
-        .withColumn("_band", F.coalesce(magnitude_band(value), F.lit(0)))
-    )
     group = ", ".join(by)
-    bands = counts.groupBy(*by, "_band").agg(F.expr("sum(weight) AS weight")).selectExpr(
+    banded = rows.withColumn("_band", F.coalesce(magnitude_band(value), F.lit(0)))
+    bands = banded.groupBy(*by, "_band").agg(F.sum("weight").alias("weight")).selectExpr(
         *by,
         "_band",
         f"sum(weight) OVER (PARTITION BY {group} ORDER BY _band) - weight AS _offset",
         f"sum(weight) OVER (PARTITION BY {group}) AS total",
     )
-    return counts.join(bands, [*by, "_band"]).selectExpr(
-        *by,
-        value,
-        "weight",
-        f"_offset + sum(weight) OVER (PARTITION BY {group}, _band ORDER BY {value}) - weight AS below",
+    in_band = f"PARTITION BY {group}, _band ORDER BY {value}"
+    up_to = f"_offset + sum(weight) OVER ({in_band})"
+    return banded.join(bands, [*by, "_band"]).selectExpr(
+        *rows.columns,
+        f"{up_to} - sum(weight) OVER ({in_band} RANGE CURRENT ROW) AS below",
+        f"{up_to} AS up_to",
         "total",
     )
 
 
+def _distribution(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    counts = rows.where(F.isnotnull(value)).groupBy(*by, value).agg(F.sum("weight").alias("weight"))
+    return with_cumulative_weight(counts, by, value)
+
+
 def weighted_quantiles(rows: DataFrame, by: Sequence[str], value: str, shares: Mapping[str, float]) -> DataFrame:
-    """Per group, ``n_values`` and for each named share the least value that reaches it."""
-    return value_distribution(rows, by, value).groupBy(*by).agg(
-        F.expr("max(total) AS n_values"),
-        *(F.expr(f"min(IF(below + weight >= {q} * total, {value}, NULL)) AS {name}") for name, q in shares.items()),
+    """Per group of weighted rows, ``n_values`` and for each named share the least value that reaches it."""
+    return _distribution(rows, by, value).groupBy(*by).agg(
+        F.max("total").alias("n_values"),
+        *(F.expr(f"min({value}) FILTER (WHERE up_to >= {q} * total) AS {name}") for name, q in shares.items()),
     )
 
 
-def weighted_median(rows: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
-    """The exact median per group, halfway between the two middle values for an even count."""
-    lower = f"min(IF(2 * (below + weight) >= total, {value}, NULL))"
-    upper = f"min(IF(2 * (below + weight) > total, {value}, NULL))"
-    return value_distribution(rows, by, value).groupBy(*by).agg(F.expr(f"(double({lower}) + {upper}) / 2 AS {name}"))
+def exact_median(value: str) -> Column:
+    """Aggregate over ``with_cumulative_weight``: the median, halfway between two middle values."""
+    lower = f"min({value}) FILTER (WHERE 2 * up_to >= total)"
+    upper = f"min({value}) FILTER (WHERE 2 * up_to > total)"
+    return F.expr(f"(double({lower}) + {upper}) / 2")

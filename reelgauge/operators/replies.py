@@ -1,28 +1,22 @@
 """Turn a model's raw replies into the twelve typed answer columns. Works on streams too."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from reelgauge.functions.integers import unsigned_integer
 from reelgauge.functions.json_values import coerce_integer
-from reelgauge.operators.json_text import with_json_object
-from reelgauge.rubric import ANSWER_COLUMNS, DESCRIPTION, INTEGER_COLUMNS, LEVELS, NOT_AVAILABLE
+from reelgauge.operators.json_text import with_json_object, with_json_values
+from reelgauge.rubric import ANSWER_COLUMNS, DESCRIPTION, INTEGER_COLUMNS, NOT_AVAILABLE
 
 CALL_KEY = ["path", "attempt"]
 
 
-def parse_replies(calls: DataFrame) -> DataFrame:
-    """Add the raw answers of each ``response`` as text in ``json``, or the reason for none as ``json_problem``."""
-    return with_json_object(calls, "response", ANSWER_COLUMNS, read_as="string")
+def successful_calls(call_log: DataFrame) -> DataFrame:
+    """The calls that the model answered, once each. Redeliveries are exact copies, and go before any parsing."""
+    return call_log.where("status = 'ok'").select(*CALL_KEY, "called_at", "response").distinct()
 
 
-def _integer_answer(text: Column, json_path: Column) -> Column:
-    # Nearly all answers are plain digits. Only the rest need a second look at the reply for their JSON type.
-    typed = F.try_variant_get(F.try_parse_json("response"), json_path, "variant")
-    return (
-        F.when(text.isin(*map(str, LEVELS)), text.cast("long"))
-        .when(text != NOT_AVAILABLE, F.coalesce(unsigned_integer(text), coerce_integer(typed)))
-    )
+def parse_replies(calls: DataFrame) -> DataFrame:
+    """Add the raw answers of each ``response`` as text in ``json``, or the reason for none as ``json_problem``."""
+    return with_json_object(calls, "response", ANSWER_COLUMNS)
 
 
 def coerce_answers(parsed: DataFrame) -> DataFrame:
@@ -31,12 +25,10 @@ def coerce_answers(parsed: DataFrame) -> DataFrame:
     An unusable number becomes null. A missing description becomes ``N/A``, and one that is not a
     string is kept as its JSON text.
     """
-    texts = F.expr(f"array({', '.join(f'json.{name}' for name in INTEGER_COLUMNS)})")
-    json_paths = F.expr(f"array({', '.join(repr(f'$.{name}') for name in INTEGER_COLUMNS)})")
-    answers = {name: f"_integers[{place}]" for place, name in enumerate(INTEGER_COLUMNS)}
-    answers[DESCRIPTION] = f"IF(json IS NULL, NULL, coalesce(json.{DESCRIPTION}, '{NOT_AVAILABLE}'))"
-    return parsed.withColumn("_integers", F.zip_with(texts, json_paths, _integer_answer)).selectExpr(
-        "* EXCEPT (_integers)", *(f"{answers[name]} AS {name}" for name in ANSWER_COLUMNS)
+    description = f"IF(json IS NULL, NULL, coalesce(json.{DESCRIPTION}, '{NOT_AVAILABLE}')) AS {DESCRIPTION}"
+    return with_json_values(parsed, "response", INTEGER_COLUMNS, coerce_integer).selectExpr(
+        f"* EXCEPT ({', '.join(INTEGER_COLUMNS)})",
+        *(description if name == DESCRIPTION else name for name in ANSWER_COLUMNS),
     )
 
 
@@ -46,9 +38,5 @@ def with_answers(calls: DataFrame) -> DataFrame:
 
 
 def normalize_replies(call_log: DataFrame) -> DataFrame:
-    """The typed answers of every successful call with a usable reply, once per path and attempt.
-
-    Redeliveries are dropped after parsing, so that only the columns in use are shuffled, not the raw text.
-    """
-    usable = with_answers(call_log.where("status = 'ok'")).where("json_problem IS NULL")
-    return usable.drop("status", "response", "json_problem").dropDuplicates(CALL_KEY)
+    """The typed answers of every successful call with a usable reply, once per path and attempt."""
+    return with_answers(successful_calls(call_log)).where("json_problem IS NULL").drop("response", "json_problem")

@@ -1,82 +1,81 @@
 """Revise prompts and notes from the model's mistakes, for as long as that brings it closer to the humans."""
 
-from collections import defaultdict
+import math
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from reelgauge.plans.validation import ValidationLog, log_rows
-from reelgauge.rubric import HUMAN_FIELDS, LEVELS, NOT_AVAILABLE
 from reelgauge.scoring.calls import Scoring
-from reelgauge.scoring.requests import Prompt, RequestTemplate
 from reelgauge.scratch import cached, materialize
 from reelgauge.sources.inputs import small_frame
+from reelgauge.sources.tables import Table
 from reelgauge.sources.warehouse import run_id_of
-from reelgauge.validation.agreement import MIN_COVERAGE, MIN_GAP, pooled_accuracy
+from reelgauge.validation.agreement import MIN_COVERAGE, pooled_accuracy
 from reelgauge.validation.benchmarks import rating_cases
+from reelgauge.validation.revision import Revision, diagnose, revise
 from reelgauge.validation.sweep import sweep_configs
 
-# How large a mean gap, and how large a share of bad answers, are worth a sentence in a prompt.
-NOTABLE_BIAS = 0.15
-NOTABLE_SHARE = 0.05
-
 _PASSES = """config_id string, pass_no long, n_pairs long, coverage double, mae double, n_discrepancies long,
              added_guidance string, kept boolean, is_best boolean"""
 _PROMPTS = "config_id string, prompt_no long, field_name string, prompt_text string, notes array<string>"
 
 
-def diagnose(cases: DataFrame) -> DataFrame:
-    """Per setting and field: shares of missing and off-scale answers, the bias and the commonest clear mistake."""
-    on_scale = f"model_rating BETWEEN {LEVELS[0]} AND {LEVELS[-1]}"
-    gap = "(model_rating - human_rating)"
-    return cases.groupBy("config_id", "field", "model_rating", "human_rating").count().groupBy("config_id", "field").agg(
-        F.expr("sum(IF(model_rating IS NULL, count, 0)) / sum(count) AS missing_share"),
-        F.expr(f"sum(IF(NOT {on_scale}, count, 0)) / sum(count) AS off_scale_share"),
-        F.expr(f"try_divide(sum(IF({on_scale}, {gap} * count, 0)), sum(IF({on_scale}, count, 0))) AS bias"),
-        F.expr(f"""max(struct(count AS n, model_rating, human_rating))
-                   FILTER (WHERE {on_scale} AND abs({gap}) >= {MIN_GAP}) AS mistake"""),
-    )
-
-
-def _revised_prompt(prompt: Prompt, finding: Row) -> tuple[Prompt, list[str]]:
-    """The prompt with advice against the faults found, and the sentences that are new in it."""
-    advice = []
-    if finding.missing_share > NOTABLE_SHARE:
-        advice.append(f"Give your best estimate rather than {NOT_AVAILABLE}.")
-    if finding.off_scale_share > NOTABLE_SHARE:
-        advice.append(f"Answer with one digit from {LEVELS[0]} to {LEVELS[-1]}.")
-    if abs(finding.bias or 0) > NOTABLE_BIAS:
-        direction = "lower" if finding.bias > 0 else "higher"
-        advice.append(f"People rate this about {abs(finding.bias):.1f} {direction} than you tend to.")
-    lessons = []
-    if finding.mistake:
-        _, model, human = finding.mistake
-        lessons.append(f"Some clips that look like a {model} are a {human} to people; look again before giving {model}.")
-    advice, lessons = ([s for s in new if s not in " ".join((prompt.text, *prompt.notes))] for new in (advice, lessons))
-    if prompt.notes:
-        # The lesson becomes the first note and pushes out the least relevant one.
-        notes = (*lessons, *prompt.notes)[: len(prompt.notes)]
-        return replace(prompt, text=" ".join((prompt.text, *advice)), notes=notes), advice + lessons
-    return replace(prompt, text=" ".join((prompt.text, *advice, *lessons))), advice + lessons
-
-
-def revise(template: RequestTemplate, findings: list[Row]) -> tuple[RequestTemplate, str]:
-    """A template revised from one setting's ``diagnose`` rows, and a summary of what was added."""
-    finding_of = {HUMAN_FIELDS[finding.field]: finding for finding in findings}
-    prompts, summary = [], []
-    for prompt in template.prompts:
-        if prompt.field in finding_of:
-            prompt, added = _revised_prompt(prompt, finding_of[prompt.field])
-            summary += [f"{prompt.field}: {sentence}" for sentence in added]
-        prompts.append(prompt)
-    return replace(template, prompts=tuple(prompts)), "\n".join(summary)
-
-
-def _standing(accuracy: Row, margin: float = 0.0) -> tuple[bool, float]:
-    """Lower is better: enough coverage comes first, then the error."""
-    return accuracy.coverage < MIN_COVERAGE, float("inf") if accuracy.mae is None else accuracy.mae + margin
+class Trial(NamedTuple):
+    """One wording of one setting: its row of ``pooled_accuracy`` and its rows of ``diagnose``."""
+
+    config_id: str
+    pass_no: int
+    revision: Revision
+    accuracy: Row
+    findings: list[Row]
+    kept: bool = False
+
+    def standing(self, handicap: float = 0.0) -> tuple[bool, float]:
+        """Lower is better: enough coverage comes first, then the error."""
+        error = math.inf if self.accuracy.mae is None else self.accuracy.mae
+        return self.accuracy.coverage < MIN_COVERAGE, error + handicap
+
+
+def _try_revisions(
+    videos: DataFrame, revisions: Mapping[str, Revision], pass_no: int, outcomes: Table, scoring: Scoring
+) -> list[Trial]:
+    """Sweep the videos under each revision. Only three summary rows per setting leave the cluster."""
+    templates = {config_id: revision.template for config_id, revision in revisions.items()}
+    ratings = sweep_configs(videos, outcomes, replace(scoring, template=templates))
+    with cached(rating_cases(ratings, videos)) as cases:
+        accuracies, findings = pooled_accuracy(cases).collect(), diagnose(cases).collect()
+    trials = {row.config_id: Trial(row.config_id, pass_no, revisions[row.config_id], row, []) for row in accuracies}
+    for finding in findings:
+        trials[finding.config_id].findings.append(finding)
+    return list(trials.values())
+
+
+def _prompt_rows(trials: Iterable[Trial]) -> list[tuple]:
+    return [
+        (trial.config_id, number, prompt.field, prompt.text, list(prompt.notes))
+        for trial in trials
+        for number, prompt in enumerate(trial.revision.template.prompts)
+    ]
+
+
+def _pass_rows(trials: list[Trial]) -> list[tuple]:
+    qualified = (trial for trial in trials if trial.kept and trial.accuracy.coverage >= MIN_COVERAGE)
+    winner = min(qualified, key=lambda trial: (trial.standing(), trial.config_id), default=None)
+    return [
+        (
+            trial.config_id,
+            trial.pass_no,
+            *(trial.accuracy[name] for name in ("n_pairs", "coverage", "mae", "n_discrepancies")),
+            trial.revision.added_guidance,
+            trial.kept,
+            trial is winner,
+        )
+        for trial in trials
+    ]
 
 
 def refine_prompts(
@@ -90,38 +89,26 @@ def refine_prompts(
     """Sweep, revise and sweep again, dropping each setting once a revision no longer cuts its error by ``min_gain``.
 
     Returns one logged row per setting and pass; ``kept`` marks the revisions that helped and
-    ``is_best`` the best of all. Each setting's best wording goes to ``log.refined_prompts``. Only
-    counts per setting leave the cluster, and no label of any single video gets into a prompt.
+    ``is_best`` the best of all. Each setting's best wording goes to ``log.refined_prompts``.
     """
-    spark, videos = videos.sparkSession, materialize(videos)
-    trials = {config_id: (template, None) for config_id, template in scoring.template.items()}
-    best, passes = {}, []
+    videos = materialize(videos)
+    revisions = {config_id: Revision(template) for config_id, template in scoring.template.items()}
+    best: dict[str, Trial] = {}
+    history: list[Trial] = []
     for pass_no in range(1, max_passes + 1):
-        if not trials:
+        if not revisions:
             break
-        templates = {config_id: template for config_id, (template, _) in trials.items()}
         outcomes = log.outcomes(f"{run_id_of(run_at)}-pass{pass_no}")
-        with cached(rating_cases(sweep_configs(videos, outcomes, replace(scoring, template=templates)), videos)) as cases:
-            accuracies, findings = pooled_accuracy(cases).collect(), defaultdict(list)
-            for finding in diagnose(cases).collect():
-                findings[finding.config_id].append(finding)
-        tried, trials = trials, {}
-        for accuracy in accuracies:
-            config_id = accuracy.config_id
-            template, guidance = tried[config_id]
-            kept = config_id not in best or _standing(accuracy, min_gain) < best[config_id][0]
-            passes.append((config_id, pass_no, *accuracy[2:], guidance, kept))
-            if kept:
-                best[config_id] = (_standing(accuracy), config_id, pass_no, template)
-                revised, added = revise(template, findings[config_id])
-                if added:
-                    trials[config_id] = (revised, added)
-
-    winner = min((entry[:3] for entry in best.values() if not entry[0][0]), default=(None,))[1:]
-    wording = [
-        (config_id, number, prompt.field, prompt.text, list(prompt.notes))
-        for _, config_id, _, template in best.values()
-        for number, prompt in enumerate(template.prompts)
-    ]
-    log_rows(log.refined_prompts, small_frame(spark, wording, _PROMPTS), run_at)
-    return log_rows(log.refinements, small_frame(spark, [(*row, row[:2] == winner) for row in passes], _PASSES), run_at)
+        trials = _try_revisions(videos, revisions, pass_no, outcomes, scoring)
+        revisions = {}
+        for trial in trials:
+            rival = best.get(trial.config_id)
+            helped = rival is None or trial.standing(min_gain) < rival.standing()
+            history.append(trial._replace(kept=helped))
+            if helped:
+                best[trial.config_id] = trial
+                revision = revise(trial.revision.template, trial.findings)
+                if revision.added_guidance:
+                    revisions[trial.config_id] = revision
+    log_rows(log.refined_prompts, small_frame(log.spark, _prompt_rows(best.values()), _PROMPTS), run_at)
+    return log_rows(log.refinements, small_frame(log.spark, _pass_rows(history), _PASSES), run_at)

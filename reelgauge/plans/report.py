@@ -6,30 +6,37 @@ from pyspark.sql import DataFrame
 
 from reelgauge.analysis.correlation import rating_spearman, rating_trend
 from reelgauge.analysis.engagement import engagement_by_duration, peak_duration, video_points
-from reelgauge.operators.facts import StoredFacts
+from reelgauge.operators.facts import Facts, StoredFacts
 from reelgauge.rubric import MAIN_RATINGS, UNEXPECTEDNESS
 from reelgauge.schemas import METRICS
+from reelgauge.session import run_together
 from reelgauge.sources.inputs import require_columns
 from reelgauge.sources.tables import Table
 
 
-def engagement_report(fact: DataFrame, folder: str, metrics: Sequence[str] = METRICS) -> DataFrame:
-    """Write the chart tables for a stored fact table under ``folder``, and return one summary row per metric.
+def engagement_report(fact: DataFrame | Facts, folder: str, metrics: Sequence[str] = METRICS) -> DataFrame:
+    """Write the chart tables under ``folder``, and return one summary row per metric.
 
-    The tables are ``engagement_by_duration``, ``scatter_points`` and ``correlations``. The summary
-    gives the length with the highest mean, and how the metric goes with surprise.
+    ``fact`` is a stored fact table, or the ``SourceFacts`` that one would be built from. The tables
+    are ``engagement_by_duration``, ``scatter_points`` and ``correlations``. The summary gives the
+    length with the highest mean, and how the metric goes with surprise.
     """
-    facts = StoredFacts(require_columns(fact, ["video_id", "duration", *MAIN_RATINGS, *metrics], "fact table"))
+    needed = ["video_id", "duration", *MAIN_RATINGS, *metrics]
+    facts = fact if isinstance(fact, Facts) else StoredFacts(require_columns(fact, needed, "fact table"))
+    by_duration = engagement_by_duration(facts, metrics)
+    spark = by_duration.sparkSession
 
     def publish(name: str, rows: DataFrame) -> DataFrame:
-        table = Table(fact.sparkSession, f"{folder}/{name}", rows.schema)
+        table = Table(spark, f"{folder}/{name}", rows.schema)
         table.replace(rows)
         return table.read()
 
-    publish("engagement_by_duration", engagement_by_duration(facts, metrics))
-    points = publish("scatter_points", video_points(facts, [*MAIN_RATINGS, *metrics]))
-    lines = rating_trend(points, MAIN_RATINGS, metrics).drop("n_videos")
-    links = publish("correlations", rating_spearman(points, MAIN_RATINGS, metrics).join(lines, ["rating", "metric"]))
+    def surprise_chart() -> DataFrame:
+        points = publish("scatter_points", video_points(facts, [*MAIN_RATINGS, *metrics]))
+        lines = rating_trend(points, MAIN_RATINGS, metrics).drop("n_videos")
+        return publish("correlations", rating_spearman(points, MAIN_RATINGS, metrics).join(lines, ["rating", "metric"]))
+
+    links, _ = run_together(spark, surprise_chart, lambda: publish("engagement_by_duration", by_duration))
     peaks = peak_duration(facts, metrics).selectExpr("metric", "duration AS peak_duration", "mean_value AS peak_mean")
     summary = links.where(f"rating = '{UNEXPECTEDNESS}'").join(peaks, "metric", "left")
     return summary.select("metric", "peak_duration", "peak_mean", "n_videos", "rho", "slope", "intercept")

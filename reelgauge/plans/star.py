@@ -10,6 +10,7 @@ from reelgauge.operators import star
 from reelgauge.operators.joins import HotKey, find_hot_keys
 from reelgauge.schemas import STAMPED_RESULTS
 from reelgauge.scratch import cached
+from reelgauge.session import run_together
 from reelgauge.sources.tables import Table
 from reelgauge.sources.warehouse import Warehouse, run_id_of
 
@@ -57,10 +58,18 @@ def rebuild_star(warehouse: Warehouse, posts: DataFrame, run_at: datetime) -> No
     ``posts`` comes from ``checked_metadata``. The fact goes last and marks the build as finished.
     """
     results = warehouse.results.read()
-    hot = find_hot_keys(posts, results, ["video_id"])
-    rebuild_dim_lang(warehouse, posts, run_at)
-    rebuild_dim_user(warehouse, posts, run_at)
-    rebuild_dim_video(warehouse, posts, results, run_at, hot)
+
+    def videos() -> list[HotKey]:
+        hot_videos = find_hot_keys(posts, results, ["video_id"])
+        rebuild_dim_video(warehouse, posts, results, run_at, hot_videos)
+        return hot_videos
+
+    hot, *_ = run_together(
+        warehouse.spark,
+        videos,
+        lambda: rebuild_dim_lang(warehouse, posts, run_at),
+        lambda: rebuild_dim_user(warehouse, posts, run_at),
+    )
     rebuild_fact(warehouse, posts, results, run_at, hot)
     log.info("%s rebuilt the star in %s, splitting %d hot videos", run_id_of(run_at), warehouse.root, len(hot))
 

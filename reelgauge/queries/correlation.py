@@ -4,15 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelgauge.analysis import correlation, creators
 from reelgauge.analysis.engagement import video_points
-from reelgauge.operators.star import with_metadata_key
 from reelgauge.plans import report
-from reelgauge.plans.star import rebuild_fact
 from reelgauge.queries import sql
-from reelgauge.queries.dataset import RUN_AT, Dataset
+from reelgauge.queries.dataset import Dataset
 from reelgauge.queries.engagement import PEAK_DURATION_SQL
 from reelgauge.rubric import MAIN_RATINGS, RATING_COLUMNS
 from reelgauge.schemas import COUNTS, METRICS
-from reelgauge.sources.warehouse import Warehouse
 
 
 def _pairs(ratings: tuple[str, ...], metrics: tuple[str, ...]) -> str:
@@ -96,11 +93,9 @@ FROM (SELECT {sql.names(METRICS)} AS metric) LEFT JOIN centred USING (metric) GR
 
 
 def engagement_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the fact table, write the chart tables from it, and summarise them per metric."""
+    """Write the tables behind the length chart and the surprise chart, and summarise them per metric."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse(spark, data.output)
-    rebuild_fact(warehouse, with_metadata_key(data["video_metadata"]), data["ai_results"], RUN_AT)
-    return report.engagement_report(warehouse.fact.read(), f"{data.output}/report")
+    return report.engagement_report(data.facts, data.output)
 
 
 ENGAGEMENT_REPORT_SQL = f"""

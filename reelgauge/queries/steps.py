@@ -7,7 +7,7 @@ from reelgauge.functions.instants import REPORTING_ZONE
 from reelgauge.operators import manifest, star
 from reelgauge.operators.cases import Cases
 from reelgauge.operators.ordering import with_position
-from reelgauge.operators.replies import CALL_KEY, coerce_answers, parse_replies
+from reelgauge.operators.replies import CALL_KEY, coerce_answers, parse_replies, successful_calls
 from reelgauge.plans.star import rebuild_dim_lang
 from reelgauge.queries import sql
 from reelgauge.queries.dataset import MEDIA_URI_ROOT, RUN_AT, Dataset
@@ -72,7 +72,7 @@ GROUP BY ALL"""
 
 
 def _parsed_replies(data: Dataset) -> DataFrame:
-    return parse_replies(data["model_responses"].where("status = 'ok'").dropDuplicates(CALL_KEY))
+    return parse_replies(successful_calls(data["model_responses"]))
 
 
 def parse_responses(spark: SparkSession, data_dir: str) -> DataFrame:

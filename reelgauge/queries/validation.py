@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from reelgauge.plans import refinement
 from reelgauge.plans.validation import ValidationLog, run_sweep, validate_settings
 from reelgauge.queries import sql
-from reelgauge.queries.dataset import RUN_AT, Dataset
-from reelgauge.rubric import HUMAN_FIELDS
+from reelgauge.queries.dataset import NIGHTLY_PROMPT_VERSION, RUN_AT, Dataset
+from reelgauge.rubric import HUMAN_FIELDS, MAIN_RATINGS
+from reelgauge.scoring.requests import RequestTemplate
 from reelgauge.sources.tables import Table
 from reelgauge.validation import agreement, benchmarks, calibration, raters
 
@@ -180,6 +181,21 @@ def calibrate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return mapping.read()
 
 
+def calibrated_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored results with their two validated ratings put on the human scale.
+
+    The mapping is the one learnt for the logged setting that equals the nightly one.
+    """
+    data = Dataset(spark, data_dir)
+    nightly = data["scoring_configs"].where(
+        f"""temperature = {RequestTemplate.temperature}D AND top_p = {RequestTemplate.top_p}D
+            AND prompt_version = '{NIGHTLY_PROMPT_VERSION}' AND NOT use_context"""
+    )
+    config_id = nightly.selectExpr("min(config_id)").first()[0]
+    mapping = calibration.fit_calibration(_logged_cases(data))
+    return calibration.apply_calibration(data["ai_results"].select("video_id", *MAIN_RATINGS), mapping, config_id)
+
+
 def rater_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the human raters agree with each other, which limits how well any model can match them."""
     return raters.rater_reliability(Dataset(spark, data_dir)["human_labels"])
@@ -203,3 +219,8 @@ LEFT JOIN kept USING (field) LEFT JOIN within_videos USING (field) GROUP BY fiel
 def rater_bias_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's human rating, corrected for strict and lenient raters."""
     return raters.rater_bias_consensus(Dataset(spark, data_dir)["human_labels"])
+
+
+def rater_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strict and how careless each human rater is, to decide whom to retrain or leave out."""
+    return raters.rater_scorecard(Dataset(spark, data_dir)["human_labels"])

@@ -1,10 +1,13 @@
 """Call a model from many tasks at once, under one shared quota."""
 
+import threading
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import repeat
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -17,6 +20,7 @@ from reelgauge.scoring.requests import Request, RequestTemplate
 from reelgauge.session import ship_package
 
 Client = Callable[[Request], str | None]
+Templates = RequestTemplate | Mapping[str, RequestTemplate]
 
 SCORER_INPUT = "scorer_input"
 
@@ -43,11 +47,17 @@ class Scorer(ABC):
 
 @dataclass(frozen=True)
 class CallPolicy:
-    """How hard the model may be pressed. Waits are in seconds.
-
-    ``calls_per_second`` bounds all ``workers`` together; there is one worker per core by default.
-    ``pause`` separates one worker's videos and ``quota_wait`` comes before a retry. Outcomes are
-    saved after every ``save_every`` videos, or only at the end if that is None.
+    """How hard the model may be pressed.
+
+    Attributes:
+        max_attempts: Calls per video in all; only quota refusals are retried.
+        quota_wait: Seconds between a refusal and its retry.
+        pause: Seconds between one video and the next on the same thread.
+        calls_per_second: A bound on all workers together; None leaves the rate open.
+        workers: Spark tasks that call the model; one per core by default.
+        threads: Calls in flight per worker. A call mostly waits, so more threads get the same
+            throughput from fewer cores. They share the worker's client.
+        save_every: Videos between saves of the outcomes; None saves only at the end.
     """
 
     max_attempts: int = 5
@@ -55,10 +65,11 @@ class CallPolicy:
     pause: float = 1.0
     calls_per_second: float | None = None
     workers: int | None = None
+    threads: int = 1
     save_every: int | None = 50_000
 
     def __post_init__(self):
-        for name in ("max_attempts", "calls_per_second", "workers", "save_every"):
+        for name in ("max_attempts", "calls_per_second", "workers", "threads", "save_every"):
             value = getattr(self, name)
             if value is not None and value <= 0:
                 raise ValueError(f"{name} must be positive")
@@ -71,10 +82,19 @@ class Scoring:
     """Whom to ask, what and how fast. With a mapping of templates, each row's ``config_id`` picks one."""
 
     scorer: Scorer
-    template: RequestTemplate | Mapping[str, RequestTemplate] = RequestTemplate()
+    template: Templates = RequestTemplate()
     policy: CallPolicy = CallPolicy()
 
 
+class Outcome(NamedTuple):
+    """How the last of a video's ``attempts`` ended: ``ok`` with a response, or ``quota`` or ``error``."""
+
+    status: str
+    attempts: int
+    response: str | None = None
+    error: str | None = None
+
+
 class Caller:
     """One worker's calls. Workers need not talk to each other: each keeps to an equal share of the rate."""
 
@@ -83,45 +103,63 @@ class Caller:
         self.policy = policy
         self.interval = workers / policy.calls_per_second if policy.calls_per_second else 0.0
         # Staggered starts keep the workers from calling in bursts.
-        self.next_call = time.monotonic() + self.interval * (worker + 1) / workers
-
-    def outcome(self, request: Request) -> tuple[str, int, str | None, str | None]:
-        """Ask about one video, retrying only refusals; gives status, attempts, response and error."""
-        for attempt in range(1, self.policy.max_attempts + 1):
-            status, response, error = self._call(request._replace(attempt=attempt))
-            if status != "quota":
-                break
-            self._hold(self.policy.quota_wait)
-        self._hold(self.policy.pause)
-        return status, attempt, _storable(response), _storable(error)
-
-    def _hold(self, seconds: float) -> None:
-        self.next_call = max(self.next_call, time.monotonic() + seconds)
-
-    def _call(self, request: Request) -> tuple[str, str | None, str | None]:
-        if (wait := self.next_call - time.monotonic()) > 0:
-            time.sleep(wait)
-        self._hold(self.interval)
+        self.next_turn = time.monotonic() + self.interval * (worker + 1) / workers
+        self.lock = threading.Lock()
+
+    def ask(self, request: Request) -> Outcome:
+        """Ask about one video, retrying only refusals."""
+        outcome = self._call(request)
+        while outcome.status == "quota" and outcome.attempts < self.policy.max_attempts:
+            _sleep(self.policy.quota_wait)
+            outcome = self._call(request._replace(attempt=outcome.attempts + 1))
+        _sleep(self.policy.pause)
+        return outcome
+
+    def _await_turn(self) -> None:
+        with self.lock:
+            turn = max(self.next_turn, time.monotonic())
+            self.next_turn = turn + self.interval
+        _sleep(turn - time.monotonic())
+
+    def _call(self, request: Request) -> Outcome:
+        if self.interval:
+            self._await_turn()
         try:
-            response = self.client(request)
+            return Outcome("ok", request.attempt, _storable(self.client(request)))
         except ScorerSetupError:
             raise
         except QuotaExceeded as refusal:
-            return "quota", None, str(refusal)
+            return Outcome("quota", request.attempt, error=_storable(str(refusal)))
         except Exception as failure:
-            return "error", None, f"{type(failure).__name__}: {failure}"
-        if not isinstance(response, str | None):
-            return "error", None, f"the scorer returned {type(response).__name__}, not text"
-        return "ok", response, None
+            return Outcome("error", request.attempt, error=_storable(f"{type(failure).__name__}: {failure}"))
+
+
+def _sleep(seconds: float) -> None:
+    if seconds > 0:
+        time.sleep(seconds)
 
 
 def _storable(text: str | None) -> str | None:
     """Text with any lone surrogate replaced, since one would fail the whole batch on its way to Spark."""
+    if not isinstance(text, str | None):
+        raise TypeError(f"the scorer returned {type(text).__name__}, not text")
     return text if text is None or text.isascii() else text.encode(errors="replace").decode()
 
 
+def _requests(batch: pa.RecordBatch, template: Templates) -> Iterator[Request]:
+    by_setting = isinstance(template, Mapping)
+    templates = (template[name] for name in batch["config_id"].to_pylist()) if by_setting else repeat(template)
+    inputs = batch[SCORER_INPUT].to_pylist() if SCORER_INPUT in batch.schema.names else repeat(None)
+    return map(Request, batch["uri"].to_pylist(), batch["mime_type"].to_pylist(), templates, repeat(1), inputs)
+
+
+def work_key(work: DataFrame) -> list[str]:
+    """The columns that identify one piece of work: the file and, in a sweep, the setting."""
+    return ["path", "config_id"] if "config_id" in work.columns else ["path"]
+
+
 def call_model(work: DataFrame, scoring: Scoring) -> DataFrame:
-    """Ask the model about each row of prepared ``work``, giving ``status``, ``attempts``, ``response``, ``error``.
+    """Ask the model about each row of prepared ``work``, adding the columns of an ``Outcome``.
 
     ``uri``, ``mime_type`` and ``scorer_input`` are used up; other columns pass through. The prompts
     travel once per task, not once per row. Every action on the result calls the model again, so
@@ -133,27 +171,18 @@ def call_model(work: DataFrame, scoring: Scoring) -> DataFrame:
     workers = policy.workers or spark.sparkContext.defaultParallelism
     kept = work.drop("uri", "mime_type", SCORER_INPUT).schema
 
-    def requests_of(batch: pa.RecordBatch) -> Iterator[Request]:
-        by_setting = isinstance(template, Mapping)
-        templates = map(template.__getitem__, batch["config_id"].to_pylist()) if by_setting else repeat(template)
-        inputs = batch[SCORER_INPUT].to_pylist() if SCORER_INPUT in batch.schema.names else repeat(None)
-        return map(Request, batch["uri"].to_pylist(), batch["mime_type"].to_pylist(), templates, repeat(1), inputs)
-
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         try:
             client = connect()
         except Exception as failure:
             raise ScorerSetupError(f"the scorer could not be set up: {failure}") from failure
         caller = Caller(client, policy, TaskContext.get().partitionId(), workers)
-        for batch in batches:
-            outcomes = zip(*map(caller.outcome, requests_of(batch)))
-            columns = [*batch.select(kept.names).columns, *map(pa.array, outcomes, _OUTCOME_TYPES)]
-            yield pa.record_batch(columns, names=[*kept.names, *_OUTCOME.names])
+        with ThreadPoolExecutor(policy.threads) as pool:
+            for_each = pool.map if policy.threads > 1 else map
+            for batch in batches:
+                outcomes = for_each(caller.ask, _requests(batch, template))
+                added = map(pa.array, zip(*outcomes), _OUTCOME_TYPES)
+                yield pa.record_batch([*batch.select(kept.names).columns, *added], [*kept.names, *_OUTCOME.names])
 
     # A work list is tiny in bytes, so Spark would give it too few tasks; the count also sets the rate.
     return work.repartition(workers, *work_key(work)).mapInArrow(score, StructType([*kept, *_OUTCOME]))
-
-
-def work_key(work: DataFrame) -> list[str]:
-    """The columns that identify one piece of work: the file and, in a sweep, the setting."""
-    return ["path", "config_id"] if "config_id" in work.columns else ["path"]

@@ -1,11 +1,16 @@
-"""A scorer for multimodal models served over HTTP in the common chat-completions format."""
+"""Scorers for multimodal models served over HTTP.
+
+Each video is passed by URI, with the rubric and a required JSON reply schema. The service fetches
+the video itself, so no media byte goes through Spark.
+"""
 
 import json
 import os
 import urllib.error
 import urllib.request
+from abc import abstractmethod
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, dataclass
 from functools import partial
 from http import HTTPStatus
 from typing import Any
@@ -14,22 +19,32 @@ from reelgauge.errors import QuotaExceeded, ScorerSetupError
 from reelgauge.scoring.calls import Client, Scorer
 from reelgauge.scoring.requests import Request
 
+Json = dict[str, Any]
+
 
 @dataclass(frozen=True)
 class HostedModel(Scorer):
-    """Passes each video by URI, with the rubric and a required JSON reply schema.
+    """A model behind ``url``. Subclasses supply the service's wire format.
 
-    The service fetches the video itself, so no media byte goes through Spark. ``key_variable``
-    names the executors' environment variable that holds the API key, which keeps the key out of
-    serialised tasks. ``open_url`` can be replaced to add proxies or other kinds of sign-in.
+    ``key_variable`` names the executors' environment variable that holds the bearer token, which
+    keeps the token out of serialised tasks. ``open_url`` can be replaced to add proxies or other
+    kinds of sign-in, such as tokens that expire.
     """
 
     url: str
-    model: str
+    _: KW_ONLY
     key_variable: str | None = None
     timeout: float = 300.0
     open_url: Callable[..., Any] = urllib.request.urlopen
 
+    @abstractmethod
+    def body(self, request: Request) -> Json:
+        """The JSON body of one call: the video first, then the instructions in order."""
+
+    @abstractmethod
+    def reply_text(self, reply: Json) -> str | None:
+        """The model's own words in the service's reply."""
+
     def connect(self) -> Client:
         if not self.url.startswith(("http://", "https://")):
             raise ScorerSetupError(f"{self.url!r} is not an HTTP address")
@@ -40,8 +55,53 @@ class HostedModel(Scorer):
             headers["Authorization"] = f"Bearer {os.environ[self.key_variable]}"
         return partial(self._ask, headers)
 
-    def body(self, request: Request) -> dict[str, Any]:
-        """The JSON body of one call: the video first, then the instructions in order."""
+    def _ask(self, headers: dict[str, str], request: Request) -> str | None:
+        call = urllib.request.Request(self.url, json.dumps(self.body(request)).encode(), headers)
+        try:
+            with self.open_url(call, timeout=self.timeout) as reply:
+                return self.reply_text(json.load(reply))
+        except urllib.error.HTTPError as failure:
+            if failure.code == HTTPStatus.TOO_MANY_REQUESTS:
+                raise QuotaExceeded(str(failure)) from failure
+            if failure.code == HTTPStatus.UNAUTHORIZED:
+                raise ScorerSetupError(f"{call.host} refused the credentials") from failure
+            raise
+
+
+@dataclass(frozen=True)
+class GenerateContentModel(HostedModel):
+    """A ``generateContent`` endpoint, whose URL names the model."""
+
+    def body(self, request: Request) -> Json:
+        template = request.template
+        video = {"fileData": {"fileUri": request.uri, "mimeType": request.mime_type}}
+        return {
+            "contents": [{"role": "user", "parts": [video, *({"text": text} for text in template.instructions)]}],
+            "generationConfig": {
+                "temperature": template.temperature,
+                "topP": template.top_p,
+                "seed": template.seed,
+                "maxOutputTokens": template.max_output_tokens,
+                "responseMimeType": template.response_mime_type,
+                "responseSchema": template.response_schema,
+            },
+        }
+
+    def reply_text(self, reply: Json) -> str:
+        candidate = (reply.get("candidates") or [{}])[0]
+        parts = candidate.get("content", {}).get("parts")
+        if not parts:
+            raise ValueError(f"no answer was given: {candidate.get('finishReason') or reply.get('promptFeedback')}")
+        return "".join(part.get("text", "") for part in parts)
+
+
+@dataclass(frozen=True)
+class ChatCompletionsModel(HostedModel):
+    """A chat-completions endpoint that takes video URLs, and the name of a ``model`` that it serves."""
+
+    model: str
+
+    def body(self, request: Request) -> Json:
         template = request.template
         video = {"type": "video_url", "video_url": {"url": request.uri}}
         texts = [{"type": "text", "text": text} for text in template.instructions]
@@ -56,14 +116,5 @@ class HostedModel(Scorer):
             "response_format": {"type": "json_schema", "json_schema": reply_schema},
         }
 
-    def _ask(self, headers: dict[str, str], request: Request) -> str | None:
-        call = urllib.request.Request(self.url, json.dumps(self.body(request)).encode(), headers)
-        try:
-            with self.open_url(call, timeout=self.timeout) as reply:
-                return json.load(reply)["choices"][0]["message"]["content"]
-        except urllib.error.HTTPError as failure:
-            if failure.code == HTTPStatus.TOO_MANY_REQUESTS:
-                raise QuotaExceeded(str(failure)) from failure
-            if failure.code == HTTPStatus.UNAUTHORIZED:
-                raise ScorerSetupError(f"{self.url} refused the credentials") from failure
-            raise
+    def reply_text(self, reply: Json) -> str | None:
+        return reply["choices"][0]["message"]["content"]

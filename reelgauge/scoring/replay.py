@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.errors import QuotaExceeded
+from reelgauge.operators.joins import value_range
 from reelgauge.scoring.calls import SCORER_INPUT, CallPolicy, Client, Scorer
 from reelgauge.scoring.requests import Request
 
@@ -41,10 +42,13 @@ class CallLogReplay(Scorer):
     max_attempts: int = CallPolicy.max_attempts
 
     def prepare(self, work: DataFrame) -> DataFrame:
+        # A batch is one range of paths, so scoring it reads only its own part of the log.
+        relevant = self.call_log.where(F.col("path").between(*value_range(work, "path")))
         # Redeliveries are exact copies, so each set has at most ``max_attempts`` members.
         calls = (
-            self.call_log.where(f"attempt BETWEEN 1 AND {self.max_attempts}")
-            .groupBy("path").agg(F.expr(f"collect_set(struct(attempt, status, response)) AS {SCORER_INPUT}"))
+            relevant.where(F.col("attempt").between(1, self.max_attempts))
+            .groupBy("path")
+            .agg(F.collect_set(F.struct("attempt", "status", "response")).alias(SCORER_INPUT))
         )
         return work.join(calls, "path", "left")
 

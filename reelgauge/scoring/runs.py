@@ -2,12 +2,17 @@
 
 import logging
 import math
+import re
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelgauge.errors import ScorerSetupError
 from reelgauge.operators.manifest import drop_invalid_ids
 from reelgauge.operators.ordering import with_surrogate_key
 from reelgauge.operators.replies import parse_replies, with_answers
@@ -25,6 +30,18 @@ class Scored(NamedTuple):
     rejects: DataFrame
 
 
+@contextmanager
+def _setup_errors_unwrapped() -> Iterator[None]:
+    """Raise a task's ``ScorerSetupError`` as itself. Spark hands it over only as the text of another error."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as failure:
+        messages = re.findall(rf"\.{ScorerSetupError.__name__}: (.*)", str(failure))
+        if not messages:
+            raise
+        raise ScorerSetupError(messages[-1]) from failure
+
+
 def _chunks(pending: DataFrame, scoring: Scoring) -> Iterator[DataFrame]:
     """Prepared work in pieces of ``save_every`` rows, staged once so that each reads only its own files."""
     size = scoring.policy.save_every
@@ -54,7 +71,8 @@ def score_pending(
     run_no = len(starts) + 1
     for number, chunk in enumerate(_chunks(work, scoring), 1):
         called = call_model(chunk, scoring).withColumn("run_no", F.lit(run_no).cast("long"))
-        outcomes.append(called, f"start{run_no}-chunk{number}")
+        with _setup_errors_unwrapped():
+            outcomes.append(called, f"start{run_no}-chunk{number}")
         log.info("saved chunk %d of start %d in %s", number, run_no, outcomes.path)
         if should_stop():
             break

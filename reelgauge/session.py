@@ -1,11 +1,13 @@
-"""Session set-up, and shipping this package to the Python workers."""
+"""Session set-up, running jobs side by side, and shipping this package to the Python workers."""
 
 import zipfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from typing import Any
 
-from pyspark import SparkFiles
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -43,6 +45,16 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once, so that one's last tasks do not leave the cluster idle.
+
+    Returns their results in order. If one fails, the others still finish before its error is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in tasks, on present and future executors, once per application."""
     package = Path(__file__).parent

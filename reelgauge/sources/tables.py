@@ -1,7 +1,7 @@
-"""Parquet tables whose loads happen completely or not at all.
+"""Parquet tables partitioned by load, so that each write happens completely or not at all.
 
 Overwriting a Parquet folder destroys the old table before the new one exists, and appending to
-one cannot be repeated safely. So each load is an ordinary Spark write into a numbered subfolder
+one cannot be repeated safely. So each load is an ordinary Spark write into a ``load=...`` partition
 of its own, and counts once Spark has put its ``_SUCCESS`` marker there. Nothing is renamed or
 deleted, which also holds up on object stores. A table has one writer at a time.
 """
@@ -9,23 +9,26 @@ deleted, which also holds up on object stores. A table has one writer at a time.
 import re
 import uuid
 from collections.abc import Sequence
-from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from reelgauge import schemas
 from reelgauge.errors import InvalidInputError
 from reelgauge.sources.filesystem import escape_glob, finished_subfolders
 from reelgauge.sources.inputs import conform, small_frame
 
 # Merges that readers apply on the fly before the table is rewritten as a whole.
-MAX_PENDING_MERGES = 12
+MAX_PENDING_MERGES = 30
 
 _LOAD_ID = r"[A-Za-z0-9_-]+"
-_FOLDER = re.compile(rf"(\d+)\.(replace|append|merge)\.({_LOAD_ID})\.[0-9a-f]+")
-_CHANGE = "_change"
+_PARTITION = re.compile(rf"load=(\d+)\.(replace|append|merge)\.({_LOAD_ID})\.[0-9a-f]+")
+
+# Rows of a merge say in ``_change`` what they are: an ``upsert`` hides the earlier rows of its key,
+# a ``delete`` does only that, and an ``insert`` hides nothing.
+_BOOKKEEPING = schemas.schema(_change=schemas.STRING, load=schemas.STRING)
 
 
 class Load(NamedTuple):
@@ -40,7 +43,7 @@ class Load(NamedTuple):
 class Table:
     """A table at ``path``.
 
-    ``schema`` is enforced on every write; without it the table takes that of its rows.
+    ``schema`` is enforced on every write; without it the table takes that of its first rows.
     ``not_null`` columns are checked before a write, and ``key`` is what merges match on.
     Appends and merges that repeat a ``load_id`` are skipped, which makes restarts safe.
     """
@@ -62,15 +65,16 @@ class Table:
 
     def loads(self) -> list[Load]:
         """The finished loads, oldest first. Half-written folders are not among them."""
-        matches = filter(None, map(_FOLDER.fullmatch, finished_subfolders(self.spark, self.path)))
+        matches = filter(None, map(_PARTITION.fullmatch, finished_subfolders(self.spark, self.path)))
         return sorted(Load(int(m[1]), m[2], m[3], f"{self.path}/{m[0]}") for m in matches)
 
     def exists(self) -> bool:
+        """Whether any load has finished, even an empty one."""
         return bool(self.loads())
 
-    def has(self, load_id: str) -> bool:
+    def has(self, load_id: str | None) -> bool:
         """Whether a load with this id has finished."""
-        return any(load.load_id == load_id for load in self.loads())
+        return load_id is not None and any(load.load_id == load_id for load in self.loads())
 
     def version(self) -> str | None:
         """The id of the load that the present contents start from."""
@@ -78,27 +82,24 @@ class Table:
 
     def superseded(self) -> list[str]:
         """Folders that the present contents no longer need, for a retention policy to remove."""
-        needed = self._contents()
+        needed = set(self._contents())
         return [load.folder for load in self.loads() if load not in needed]
 
     def read(self, version: str | None = None) -> DataFrame:
         """A snapshot of the present contents, or of an earlier ``version``; later loads do not alter it."""
-        rows = None
-        for merges, loads in groupby(self._contents(version), lambda load: load.kind == "merge"):
-            if not merges:
-                added = self._scan(list(loads), self.schema)
-                rows = added if rows is None else rows.unionByName(added)
-                continue
-            for load in loads:
-                changes = self._scan([load], StructType([*rows.schema, StructField(_CHANGE, StringType())]))
-                replaced = changes.where(f"{_CHANGE} <> 'insert'").select(*self.key)
-                written = changes.where(f"{_CHANGE} <> 'delete'").drop(_CHANGE)
-                rows = written.unionByName(rows.join(replaced, self.key, "left_anti"))
-        if rows is not None:
-            return rows
-        if self.schema is None:
+        loads = self._contents(version)
+        schema = self._known_schema(loads)
+        if schema is None:
             raise InvalidInputError(f"{self.path}: no such table")
-        return small_frame(self.spark, [], self.schema)
+        if not loads:
+            return small_frame(self.spark, [], schema)
+        rows = self._scan(loads)
+        if merges := [load for load in loads if load.kind == "merge"]:
+            stored = rows.where("_change IS DISTINCT FROM 'delete'").alias("stored")
+            changed = self._scan(merges).where("_change <> 'insert'").alias("changed")
+            same_key = " AND ".join(f"stored.{name} = changed.{name}" for name in self.key)
+            rows = stored.join(changed, F.expr(f"{same_key} AND stored.load < changed.load"), "left_anti")
+        return rows.drop(*_BOOKKEEPING.names)
 
     def create(self) -> None:
         """Create the table, empty and with its declared schema, unless it exists."""
@@ -107,7 +108,7 @@ class Table:
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add rows, repeats included, creating the table if it is missing."""
-        if not (load_id and self.has(load_id)):
+        if not self.has(load_id):
             self._write("append", self._checked(rows), load_id)
 
     def replace(self, rows: DataFrame, load_id: str | None = None) -> None:
@@ -116,12 +117,12 @@ class Table:
 
     def upsert(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Put each row, one per key, in the place of all stored rows with its key."""
-        self._merge(self._checked(rows).withColumn(_CHANGE, F.lit("upsert")), load_id)
+        self._merge(self._checked(rows).withColumn("_change", F.lit("upsert")), load_id)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, load_id: str | None = None) -> None:
         """Delete the stored rows of the distinct ``keys`` and add ``rows``, in one step."""
-        deletes = keys.select(*self.key, F.lit("delete").alias(_CHANGE))
-        inserts = self._checked(rows).withColumn(_CHANGE, F.lit("insert"))
+        deletes = keys.select(*self.key, F.lit("delete").alias("_change"))
+        inserts = self._checked(rows).withColumn("_change", F.lit("insert"))
         self._merge(inserts.unionByName(deletes, allowMissingColumns=True), load_id)
 
     def compact(self) -> None:
@@ -130,17 +131,16 @@ class Table:
 
     def _merge(self, changes: DataFrame, load_id: str | None) -> None:
         """Store only the changes, so that a merge writes what changed and not the whole table."""
-        contents = self._contents()
-        if load_id and self.has(load_id):
-            return
-        if not contents:
-            self._write("replace", changes.where(f"{_CHANGE} <> 'delete'").drop(_CHANGE), load_id)
+        if not self.key:
+            raise ValueError(f"{self.path}: a merge needs a key")
+        if self.has(load_id):
             return
         self._write("merge", changes, load_id)
-        if sum(load.kind == "merge" for load in contents) >= MAX_PENDING_MERGES:
+        if sum(load.kind == "merge" for load in self._contents()) > MAX_PENDING_MERGES:
             self.compact()
 
     def _contents(self, version: str | None = None) -> list[Load]:
+        """The last replacement, or the last one called ``version``, with the loads that build on it."""
         versions: list[list[Load]] = []
         for load in self.loads():
             if load.kind == "replace" or not versions:
@@ -151,13 +151,17 @@ class Table:
             raise InvalidInputError(f"{self.path}: no version {version}")
         return matching[-1] if matching else []
 
-    def _scan(self, loads: list[Load], schema: StructType | None) -> DataFrame:
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
+    def _known_schema(self, loads: list[Load]) -> StructType | None:
+        if self.schema is None and loads:
+            self.schema = self.spark.read.parquet(escape_glob(loads[0].folder)).drop("_change").schema
+        return self.schema
+
+    def _scan(self, loads: list[Load]) -> DataFrame:
+        reader = self.spark.read.schema(StructType([*self.schema, *_BOOKKEEPING])).option("basePath", self.path)
         return reader.parquet(*(escape_glob(load.folder) for load in loads))
 
     def _checked(self, rows: DataFrame) -> DataFrame:
-        if self.schema is None:
-            self.schema = self.read().schema if self.exists() else rows.schema
+        self.schema = self.schema or self._known_schema(self._contents()) or rows.schema
         rows = conform(rows, self.schema, self.path)
         for column in self.not_null:
             if not rows.where(F.isnull(column)).isEmpty():
@@ -165,9 +169,9 @@ class Table:
         return rows
 
     def _write(self, kind: str, rows: DataFrame, load_id: str | None) -> None:
-        attempt = uuid.uuid4().hex[:12]
         if load_id and not re.fullmatch(_LOAD_ID, load_id):
             raise ValueError(f"load id {load_id!r} may hold only letters, digits, '_' and '-'")
+        attempt = uuid.uuid4().hex[:12]
         number = 1 + max((load.number for load in self.loads()), default=0)
-        folder = f"{self.path}/{number:06d}.{kind}.{load_id or attempt}.{attempt}"
+        folder = f"{self.path}/load={number:08d}.{kind}.{load_id or attempt}.{attempt}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)

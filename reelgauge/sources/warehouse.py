@@ -47,7 +47,8 @@ class Warehouse:
 
     def unfinished_run(self) -> datetime | None:
         """The instant of the last run, if its results are stored but its star is not."""
-        runs = [load.load_id for load in self.results.loads() if load.load_id.startswith("run-")]
+        appends = (load.load_id for load in self.results.loads() if load.kind == "append")
+        runs = [load_id for load_id in appends if load_id.startswith("run-")]
         if not runs or self.fact.has(runs[-1]):
             return None
         return datetime.strptime(runs[-1], _RUN_ID_FORMAT).replace(tzinfo=UTC)
@@ -60,7 +61,7 @@ class Warehouse:
         """
         version = self.fact.version()
         tables = (self.dim_lang, self.dim_user, self.dim_video, self.fact)
-        return Star(*(table.read(version if version and table.has(version) else None) for table in tables))
+        return Star(*(table.read(version if table.has(version) else None) for table in tables))
 
     def fact_with_lang(self) -> DataFrame:
         """The stored fact table, with each row's language looked up in its own ``dim_lang``."""

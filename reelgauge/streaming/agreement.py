@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelgauge.operators.joins import join_dimension
-from reelgauge.streaming.runner import StreamOptions, start_stream
+from reelgauge.streaming.runner import StreamOptions, first_deliveries, start_stream
 from reelgauge.streaming.tables import LiveTables
-from reelgauge.validation.benchmarks import human_benchmarks, side_by_side
+from reelgauge.validation.benchmarks import benchmarks_of_distinct, side_by_side
 
 
 def live_agreement(labels: DataFrame, ratings: DataFrame, live: LiveTables, options: StreamOptions) -> StreamingQuery:
@@ -34,4 +34,4 @@ def live_agreement(labels: DataFrame, ratings: DataFrame, live: LiveTables, opti
         live.setting_accuracy.upsert(accuracy, load_id)
         live.benchmarks.upsert(revised, load_id)
 
-    return start_stream(human_benchmarks(labels), options, store, "update")
+    return start_stream(benchmarks_of_distinct(first_deliveries(labels, labels.columns)), options, store, "update")

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelgauge.operators.joins import join_lookup, value_range
 from reelgauge.operators.manifest import filter_media
 from reelgauge.operators.replies import CALL_KEY
-from reelgauge.streaming.runner import StreamOptions, start_stream
+from reelgauge.streaming.runner import StreamOptions, first_deliveries, start_stream
 from reelgauge.streaming.tables import LiveTables
 
 
@@ -16,7 +17,7 @@ def call_health(
     calls: DataFrame, live: LiveTables, options: StreamOptions, window: str = "10 minutes"
 ) -> StreamingQuery:
     """Keep ``live.call_health``: outcomes, retries and latency per window. A late call revises its window."""
-    counted_once = calls.select(*CALL_KEY, "called_at", "status", "latency_ms").dropDuplicates(CALL_KEY)
+    counted_once = first_deliveries(calls.select(*CALL_KEY, "called_at", "status", "latency_ms"), CALL_KEY)
     windows = counted_once.groupBy(F.window("called_at", window)).agg(
         F.expr("count(*) AS n_calls"),
         F.expr("count_if(status = 'ok') AS n_ok"),
@@ -41,27 +42,31 @@ def scoring_delay(
     """Keep ``live.scoring_delays``: each video's first answer within ``deadline`` of landing.
 
     A video is listed as overdue from the moment it lands until such an answer is seen, whichever
-    stream delivers first.
+    stream delivers first. A join of the two streams could never let go of a row, since its partner
+    may come at any time. So both sides are kept in tables, and each micro-batch reads only the part
+    of them that lies within ``deadline`` of its own rows.
     """
-    span = deadline // timedelta(microseconds=1)
     videos = filter_media(landed.where(F.col("path").startswith(prefix))).select("path", "updated_at")
-    answers = calls.where("status = 'ok'").select("path", "called_at")
-    # An answer in time falls in the video's own period or the next. With the period in the join key,
-    # the calls about one much-tested file do not all pile up under one state key.
-    matches = (
-        videos.selectExpr("*", f"floor(unix_micros(updated_at) / {span}) AS own")
-        .selectExpr("path", "updated_at", "explode(array(own, own + 1)) AS period")
-        .join(answers.selectExpr("*", f"floor(unix_micros(called_at) / {span}) AS period"), ["path", "period"])
-        .where(f"unix_micros(called_at) - unix_micros(updated_at) BETWEEN 0 AND {span}")
-        .selectExpr("path", "updated_at", "called_at AS answered_at")
-    )
+    answers = calls.where("status = 'ok'").selectExpr("path", "called_at AS answered_at")
+    delay = "unix_micros(answered_at) - unix_micros(updated_at)"
+    in_time = f"{delay} BETWEEN 0 AND {deadline // timedelta(microseconds=1)}"
 
-    def store(news: DataFrame, load_id: str) -> None:
-        known = live.scoring_delays.read().join(news.select("path").distinct(), "path", "left_semi")
-        earliest = news.unionByName(known.select(*news.columns)).groupBy("path").agg(
-            F.expr("min(updated_at) AS updated_at"), F.expr("min(answered_at) AS answered_at")
+    def store(arrived: DataFrame, load_id: str) -> None:
+        live.answer_times.append(arrived.select("path", "answered_at").dropna().distinct(), load_id)
+        first, last = value_range(arrived, F.coalesce("updated_at", "answered_at"))
+        affected = (
+            live.scoring_delays.read()
+            .where(F.col("updated_at").between(first - deadline, last))
+            .join(arrived.select("path").distinct(), "path", "left_semi")
+            .select("path", "updated_at", "answered_at")
+            .unionByName(arrived.where("updated_at IS NOT NULL"))
+        )
+        nearby = live.answer_times.read().where(F.col("answered_at").between(first, last + deadline))
+        matches = join_lookup(nearby, affected.drop("answered_at"), ["path"]).where(in_time)
+        earliest = affected.unionByName(matches).groupBy("path").agg(
+            F.min("updated_at").alias("updated_at"), F.min("answered_at").alias("answered_at")
         )
-        delay = "(unix_micros(answered_at) - unix_micros(updated_at)) div 1000 AS delay_ms"
-        live.scoring_delays.upsert(earliest.selectExpr("*", delay, "answered_at IS NULL AS overdue"), load_id)
+        delays = earliest.selectExpr("*", f"({delay}) div 1000 AS delay_ms", "answered_at IS NULL AS overdue")
+        live.scoring_delays.upsert(delays, load_id)
 
-    return start_stream(matches.unionByName(videos, allowMissingColumns=True), options, store)
+    return start_stream(videos.unionByName(answers, allowMissingColumns=True), options, store)

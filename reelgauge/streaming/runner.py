@@ -5,9 +5,11 @@ State therefore grows with the number of keys, and is kept in RocksDB rather tha
 Each micro-batch is stored under a load id of its own, so replaying it after a failure adds nothing.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -39,14 +41,28 @@ class StreamOptions:
 
 
 def read_landed(spark: SparkSession, folder: str, schema: StructType, max_bytes: int = 8 * 1024**3) -> DataFrame:
-    """Stream the Parquet files that land in a folder.
-
-    ``max_bytes`` bounds a micro-batch, and with it what a hot key can send to one state partition at a time.
-    """
+    """Stream the Parquet files that land in a folder, however old, at most ``max_bytes`` per micro-batch."""
     options = {"recursiveFileLookup": True, "maxBytesPerTrigger": max_bytes, "maxFileAge": "36500d"}
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
+def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per ``key``, however late its copies come.
+
+    On a stream, ``dropDuplicates`` shuffles every copy to the task that holds its key. So copies are
+    first dropped where they are read, and a row that is redelivered millions of times floods no task.
+    """
+    key = list(key)
+
+    def without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.table(batch.select(key)).append_column("_place", [np.arange(len(batch))])
+            firsts = places.group_by(key, use_threads=False).aggregate([("_place", "min")])
+            yield batch.take(firsts["_place_min"].to_numpy())
+
+    return stream.mapInArrow(without_local_copies, stream.schema).dropDuplicates(key)
+
+
 def start_stream(
     rows: DataFrame, options: StreamOptions, store: Callable[[DataFrame, str], None], output_mode: str = "append"
 ) -> StreamingQuery:

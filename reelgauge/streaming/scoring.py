@@ -10,7 +10,7 @@ from reelgauge.operators.replies import CALL_KEY, with_answers
 from reelgauge.scoring.calls import Scoring
 from reelgauge.scoring.runs import score_media
 from reelgauge.session import ship_package
-from reelgauge.streaming.runner import StreamOptions, start_stream
+from reelgauge.streaming.runner import StreamOptions, first_deliveries, start_stream
 from reelgauge.streaming.tables import LiveTables
 
 
@@ -37,7 +37,7 @@ def clean_responses(calls: DataFrame, live: LiveTables, options: StreamOptions)
         live.reply_quarantine.append(replies.where("outcome <> 'result'"), load_id)
 
     path = F.col("path")
-    answered = calls.where("status = 'ok'").select(*CALL_KEY, "called_at", "response").dropDuplicates(CALL_KEY)
+    answered = first_deliveries(calls.where("status = 'ok'").select(*CALL_KEY, "called_at", "response"), CALL_KEY)
     outcome = "CASE WHEN video_id IS NULL THEN 'bad_id' WHEN json_problem IS NULL THEN 'result' ELSE 'bad_reply' END"
     replies = with_answers(answered).withColumn("video_id", F.when(is_video(path), video_id_of(path)))
     return start_stream(replies.withColumn("outcome", F.expr(outcome)), options, store)

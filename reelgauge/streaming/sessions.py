@@ -13,15 +13,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelgauge.operators.joins import value_range
 from reelgauge.operators.manifest import with_batch
 from reelgauge.operators.replies import CALL_KEY
-from reelgauge.streaming.runner import StreamOptions, start_stream
+from reelgauge.streaming.runner import StreamOptions, first_deliveries, start_stream
 from reelgauge.streaming.tables import LiveTables
 
 
 def _slot_changes(calls: DataFrame, file_slots: DataFrame) -> DataFrame:
-    """What new calls add to the slot counts: their files' slots counted afresh, less how they counted before."""
-    earlier = file_slots.join(calls.select("path").distinct(), "path", "left_semi")
+    """What new calls add to the slot counts.
+
+    A late call can fall between two earlier ones of its file and so change which slot is previous
+    to which. So each file with a new call is counted afresh (``sign`` 1), and what it counted for
+    without the new calls is taken back (``sign`` -1).
+    """
+    same_batches = file_slots.where(F.col("batch").between(*value_range(calls, "batch")))
+    earlier = same_batches.join(calls.select("path").distinct(), "path", "left_semi")
     visits = (
         calls.withColumn("sign", F.lit(1))
         .unionByName(earlier.selectExpr("*", "explode(array(1, -1)) AS sign"), allowMissingColumns=True)
@@ -44,6 +51,7 @@ def _slot_changes(calls: DataFrame, file_slots: DataFrame) -> DataFrame:
 
 
 def _sessions(batch_slots: DataFrame, gap_micros: int) -> DataFrame:
+    """Chain each batch's slots into sessions. A slot may have several rows, hence the range frames."""
     by_slot = "PARTITION BY batch ORDER BY slot RANGE BETWEEN UNBOUNDED PRECEDING AND"
     slot_start = "min(started_at) OVER (PARTITION BY batch ORDER BY slot RANGE CURRENT ROW)"
     silence = f"unix_micros({slot_start}) - unix_micros(max(ended_at) OVER ({by_slot} 1 PRECEDING))"
@@ -75,4 +83,4 @@ def scoring_sessions(
 
     batched = with_batch(calls.select(*CALL_KEY, "called_at", "status"), prefix).where("batch IS NOT NULL")
     slot = F.expr(f"floor(unix_micros(called_at) / {gap_micros})")
-    return start_stream(batched.dropDuplicates(CALL_KEY).withColumn("slot", slot), options, store)
+    return start_stream(first_deliveries(batched, CALL_KEY).withColumn("slot", slot), options, store)

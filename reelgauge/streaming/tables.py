@@ -29,6 +29,7 @@ CALL_HEALTH = schema(
     quota_rate=DOUBLE,
     avg_latency_ms=DOUBLE,
 )
+ANSWER_TIMES = schema(path=STRING, answered_at=TIMESTAMP)
 SCORING_DELAYS = schema(path=STRING, updated_at=TIMESTAMP, answered_at=TIMESTAMP, delay_ms=LONG, overdue=BOOLEAN)
 FILE_SLOTS = schema(batch=STRING, path=STRING, slot=LONG)
 BATCH_SLOTS = schema(batch=STRING, slot=LONG, previous_slot=LONG, **_SPAN)
@@ -51,6 +52,7 @@ class LiveTables:
         self.cleaned_replies = Table(spark, f"{root}/cleaned_replies", CLEANED_REPLIES)
         self.reply_quarantine = Table(spark, f"{root}/reply_quarantine", REPLY_QUARANTINE)
         self.call_health = Table(spark, f"{root}/call_health", CALL_HEALTH, key=["window_start"])
+        self.answer_times = Table(spark, f"{root}/answer_times", ANSWER_TIMES)
         self.scoring_delays = Table(spark, f"{root}/scoring_delays", SCORING_DELAYS, key=["path"])
         self.file_slots = Table(spark, f"{root}/file_slots", FILE_SLOTS)
         self.batch_slots = Table(spark, f"{root}/batch_slots", BATCH_SLOTS)

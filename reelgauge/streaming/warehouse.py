@@ -6,16 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelgauge.operators.feed import accepted, newest_record, parse_feed, refused
+from reelgauge.operators.feed import newest_record, parse_feed
 from reelgauge.operators.joins import prefilter
 from reelgauge.operators.star import fact_rows, with_metadata_key
 from reelgauge.plans.star import extend_languages
+from reelgauge.schemas import FEED_QUARANTINE
 from reelgauge.sources.warehouse import Warehouse
-from reelgauge.streaming.runner import StreamOptions, start_stream
+from reelgauge.streaming.runner import StreamOptions, first_deliveries, start_stream
 from reelgauge.streaming.tables import LiveTables
 
 
-def fact_append(results: DataFrame, metadata: DataFrame, warehouse: Warehouse, options: StreamOptions) -> StreamingQuery:
+def fact_append(
+    results: DataFrame, metadata: DataFrame, warehouse: Warehouse, options: StreamOptions
+) -> StreamingQuery:
     """Append the fact rows of each arriving result, stamped with the time of the append.
 
     Languages keep their keys across restarts. Identical results are separate scorings and all count.
@@ -33,16 +36,18 @@ def fact_append(results: DataFrame, metadata: DataFrame, warehouse: Warehouse, o
 def latest_metadata(feed: DataFrame, live: LiveTables, options: StreamOptions) -> StreamingQuery:
     """Keep each video's newest record in ``live.latest_metadata``; unusable ones go to ``live.record_quarantine``.
 
-    An older record that arrives later is counted but does not overwrite a newer one.
+    An older record that arrives later is counted but does not overwrite a newer one. The newest
+    records are stream state, so a micro-batch costs only as much as the videos in it.
     """
-
-    def store(parsed: DataFrame, load_id: str) -> None:
-        live.record_quarantine.append(refused(parsed), load_id)
-        arrived = accepted(parsed).selectExpr("*", "fetched_at AS first_fetched_at", "1L AS n_records")
-        known = live.latest_metadata.read().join(arrived.select("video_id").distinct(), "video_id", "left_semi")
-        merged = arrived.unionByName(known).groupBy("video_id").agg(
-            newest_record(), F.expr("min(first_fetched_at) AS first_fetched_at"), F.expr("sum(n_records) AS n_records")
-        )
-        live.latest_metadata.upsert(merged.select("*", "newest.*"), load_id)
-
-    return start_stream(parse_feed(feed.dropDuplicates(["record_id"])), options, store)
+    parsed = parse_feed(first_deliveries(feed, ["record_id"]))
+    # Each unusable record forms a group of its own, so that one stream feeds both tables.
+    refusal = F.when(F.isnotnull("reason"), F.struct(*FEED_QUARANTINE.names)).alias("refusal")
+    groups = parsed.groupBy("video_id", refusal).agg(
+        newest_record(), F.min("fetched_at").alias("first_fetched_at"), F.count("*").alias("n_records")
+    )
+
+    def store(changed: DataFrame, load_id: str) -> None:
+        live.record_quarantine.append(changed.where("refusal IS NOT NULL").select("refusal.*"), load_id)
+        live.latest_metadata.upsert(changed.where("refusal IS NULL").select("*", "newest.*"), load_id)
+
+    return start_stream(groups, options, store, "update")

@@ -34,7 +34,7 @@ def fit_calibration(cases: DataFrame) -> DataFrame:
     )
 
 
-def apply_calibration(results: DataFrame, mapping: DataFrame, config_id: str) -> DataFrame:
+def apply_calibration(results: DataFrame, mapping: DataFrame, config_id: str | None) -> DataFrame:
     """Add ``calibrated_<field>`` to results scored under one setting; null for levels it never gave."""
     levels = collect_settings(mapping.where(F.col("config_id") == config_id), "calibration")
     calibrated = {}

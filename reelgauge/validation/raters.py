@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelgauge.errors import ReelgaugeError
 from reelgauge.functions.stats import on_scale
 from reelgauge.operators.cases import Cases
-from reelgauge.operators.joins import find_hot_keys, salted_join
+from reelgauge.operators.joins import find_frequent_keys, salted_join
 from reelgauge.rubric import HUMAN_FIELDS
 from reelgauge.scratch import materialize
 
@@ -16,6 +16,7 @@ log = logging.getLogger(__name__)
 
 _FIELDS = Cases(["field"], HUMAN_FIELDS)
 _VIDEO, _RATER = ["case_no", "video_id"], ["case_no", "rater_id"]
+_SCORE = "sum(total - n * bias) / sum(n) AS score"
 
 
 def _usable_values(labels: DataFrame) -> DataFrame:
@@ -47,10 +48,10 @@ class _LabelGraph:
 
     def __init__(self, labels: DataFrame):
         self.edges = materialize(_usable_values(labels.distinct()).groupBy(*_VIDEO, "rater_id").agg(
-            F.expr("count(*) AS n"), F.expr("sum(value) AS total")
+            F.expr("count(*) AS n"), F.expr("sum(value) AS total"), F.expr("sum(value * value) AS squares")
         ))
-        self.hot_raters = find_hot_keys(self.edges, None, _RATER)
-        self.hot_videos = find_hot_keys(self.edges, None, _VIDEO)
+        self.hot_raters = find_frequent_keys(self.edges, _RATER)
+        self.hot_videos = find_frequent_keys(self.edges, _VIDEO)
 
     def with_raters(self, raters: DataFrame) -> DataFrame:
         return salted_join(self.edges, raters, _RATER, self.hot_raters)
@@ -59,7 +60,7 @@ class _LabelGraph:
         return salted_join(self.edges, videos, _VIDEO, self.hot_videos)
 
 
-def _rater_biases(graph: _LabelGraph, shrinkage: float, tolerance: float, max_steps: int) -> DataFrame:
+def _solve_biases(graph: _LabelGraph, shrinkage: float, tolerance: float, max_steps: int) -> DataFrame:
     """Solve for the biases by preconditioned conjugate gradients, with one row of state per rater.
 
     With the video scores eliminated, the system is ``(1 + shrinkage)·n·b − echo(b) = excess``, where a
@@ -110,8 +111,28 @@ def rater_bias_consensus(
     Neither the raters nor the videos need to fit on one machine.
     """
     graph = _LabelGraph(labels)
-    return _FIELDS.label(graph.with_raters(_rater_biases(graph, shrinkage, tolerance, max_steps)).groupBy(*_VIDEO).agg(
+    corrected = graph.with_raters(_solve_biases(graph, shrinkage, tolerance, max_steps))
+    return _FIELDS.label(corrected.groupBy(*_VIDEO).agg(
+        F.expr("sum(n) AS n_labels"), F.expr("sum(total) / sum(n) AS raw_mean"), F.expr(_SCORE)
+    ))
+
+
+def rater_scorecard(
+    labels: DataFrame, shrinkage: float = 0.1, tolerance: float = 1e-4, max_steps: int = 200
+) -> DataFrame:
+    """Per field and rater, the ``bias`` behind ``rater_bias_consensus`` and the ``noise`` that it leaves.
+
+    A negative bias marks a strict rater. The noise is the root mean square of what neither the
+    video nor the bias explains, so a high one marks a careless rater.
+    """
+    graph = _LabelGraph(labels)
+    biases = _solve_biases(graph, shrinkage, tolerance, max_steps)
+    scores = graph.with_raters(biases).groupBy(*_VIDEO).agg(F.expr(_SCORE))
+    raters = graph.with_videos(scores).groupBy(*_RATER).agg(
         F.expr("sum(n) AS n_labels"),
         F.expr("sum(total) / sum(n) AS raw_mean"),
-        F.expr("sum(total - n * bias) / sum(n) AS score"),
-    ))
+        F.expr("sum(total - n * score) / sum(n) AS mean_gap"),
+        F.expr("sum(squares - 2 * total * score + n * score * score) / sum(n) AS mean_squared_gap"),
+    )
+    noise = "sqrt(greatest(mean_squared_gap - 2 * bias * mean_gap + bias * bias, 0)) AS noise"
+    return _FIELDS.label(raters.join(biases, _RATER).selectExpr(*_RATER, "n_labels", "raw_mean", "bias", noise))
