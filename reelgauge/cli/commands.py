@@ -10,11 +10,12 @@ from reelgauge import queries, schemas
 from reelgauge.cli import options
 from reelgauge.cli.options import Arguments, option
 from reelgauge.models import prediction
+from reelgauge.operators.star import checked_metadata
 from reelgauge.plans.metadata import MetadataStore, apply_feed, import_metadata, read_landed_feed
 from reelgauge.plans.nightly import backfill_unscored, score_latest_batch
 from reelgauge.plans.refinement import refine_prompts
 from reelgauge.plans.report import engagement_report
-from reelgauge.plans.star import recover_star, refresh_star
+from reelgauge.plans.star import rebuild_star, recover_star, refresh_star
 from reelgauge.plans.validation import ValidationLog, validate_settings
 from reelgauge.streaming.agreement import live_agreement
 from reelgauge.streaming.monitoring import call_health, scoring_delay
@@ -69,6 +70,12 @@ def load_results(args: Arguments) -> None:
     refresh_star(args.open_warehouse(), args.read_metadata(), results, args.run_instant())
 
 
+@command(*options.WAREHOUSE, options.METADATA, options.RUN_AT)
+def rebuild(args: Arguments) -> None:
+    """Rebuild the star schema from the stored results, for example after a backfill."""
+    rebuild_star(args.open_warehouse(), checked_metadata(args.read_metadata()), args.run_instant())
+
+
 @command(*options.WAREHOUSE, options.METADATA)
 def recover(args: Arguments) -> None:
     """Finish the star schema of a run that stopped after storing its results."""

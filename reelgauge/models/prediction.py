@@ -35,9 +35,9 @@ _FEATURES = {
 _CANDIDATES = {"gaussian": ("core_features", "all_features"), "binomial": ("core_features", "rubric_features")}
 
 
-def video_features(facts: Facts, held_out_period: str = "2024") -> DataFrame:
+def video_features(facts: Facts, held_out_period: str | None = None) -> DataFrame:
     """One row per video. It is ``held_out`` if any of its posting times starts with ``held_out_period``."""
-    is_new = F.coalesce(F.col("create_time_iso").startswith(held_out_period), F.lit(False))
+    is_new = F.coalesce(F.col("create_time_iso").startswith(F.lit(held_out_period)), F.lit(False))
     slot = F.pmod(F.xxhash64("lang"), F.lit(_LANGUAGE_SLOTS))
     videos = facts.derive(is_new=is_new, slot=slot).per_video(
         mean=[*RATING_COLUMNS, "user_followers", "duration", "video_plays"],

@@ -20,6 +20,9 @@ MEDIA_URI_ROOT = "store://videos/"
 MEDIA_PREFIX = "samples/"
 NIGHTLY_PROMPT_VERSION = "v2"
 
+# Predictions are tested on the videos posted in this year, and trained on all others.
+HELD_OUT_PERIOD = "2024"
+
 # Fixed instants for the nightly run and the later merge, so that results can be compared between runs.
 RUN_AT = datetime(2024, 1, 30, 22, 30, tzinfo=UTC)
 MERGE_AT = datetime(2024, 2, 14, 22, 30, tzinfo=UTC)

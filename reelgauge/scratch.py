@@ -18,8 +18,8 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise ReelgaugeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelgauge-"))
-    return context.getCheckpointDir()
+    # All executors of a local session are on this machine.
+    return tempfile.gettempdir()
 
 
 def scratch_folder(spark: SparkSession) -> str:

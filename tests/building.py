@@ -44,6 +44,16 @@ def listing(spark: SparkSession, *paths: str) -> DataFrame:
     return frame(spark, "media_files", [{"path": path, "size_bytes": 1, "updated_at": START} for path in paths])
 
 
+def write_tree(root: Path, *paths: str) -> str:
+    """Make a small file for each path, or a folder if it ends in a slash."""
+    for path in paths:
+        folder, _, name = path.rpartition("/")
+        (root / folder).mkdir(parents=True, exist_ok=True)
+        if name:
+            (root / path).write_text("not a real video")
+    return str(root)
+
+
 def feed_record(record_id: int, minute: float, **payload) -> dict:
     return {"record_id": record_id, "fetched_at": at(minute), "payload": json.dumps(payload)}
 

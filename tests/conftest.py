@@ -6,17 +6,24 @@ import pytest
 from pyspark.sql import SparkSession
 
 from reelgauge.session import build_session
+from reelgauge.sources.warehouse import Warehouse
 from tests.building import awkward_tables, write_tables
+from tests.scorers import RecordingScorer
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A small session that retries a failed task once. Its time zone is far from UTC, which nothing may depend on."""
     session = build_session("local[4,2]", {
         "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.sql.maxMetadataStringLength": "2000",
         "spark.driver.memory": "4g",
+        # Thousands of tiny jobs finish sooner without the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parents[1]),
     })
@@ -44,3 +51,13 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def scorer(tmp_path: Path) -> RecordingScorer:
+    return RecordingScorer(tmp_path / "calls")

@@ -26,6 +26,11 @@ def answer_by_folder(request: Request) -> str | None:
     return special.get(folder, json.dumps({UNEXPECTEDNESS: "4", INTENSITY: "2"}))
 
 
+class FolderScorer(Scorer):
+    def connect(self) -> Client:
+        return answer_by_folder
+
+
 @dataclass(frozen=True)
 class RecordingScorer(Scorer):
     """Leaves a file in ``folder`` for every call, so that tests can see what the workers sent."""
