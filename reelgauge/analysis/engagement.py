@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.functions.instants import REPORTING_ZONE, iso_instant, local_date, monday_of
@@ -28,11 +28,13 @@ def _avg_name(column: str) -> str:
     return f"avg_{_SHORT_NAMES.get(column, column.removeprefix('video_'))}"
 
 
+def _row_count_and_means(metrics: Sequence[str]) -> list[Column]:
+    return [F.sum("n_rows").alias("n_rows"), *(pooled_mean(metric).alias(_avg_name(metric)) for metric in metrics)]
+
+
 def engagement_by_duration(facts: Facts, metrics: Sequence[str] = METRICS) -> DataFrame:
     """The mean of each metric over the fact rows of each video length, in whole seconds."""
-    return facts.per_video(by=["duration"], pool=metrics).groupBy("duration").agg(
-        F.sum("n_rows").alias("n_rows"), *(pooled_mean(metric).alias(_avg_name(metric)) for metric in metrics)
-    )
+    return facts.per_video(by=["duration"], pool=metrics).groupBy("duration").agg(*_row_count_and_means(metrics))
 
 
 def peak_duration(facts: Facts, metrics: Sequence[str] = METRICS, min_videos: int = 1) -> DataFrame:
@@ -69,10 +71,9 @@ def engagement_by_rating(
 ) -> DataFrame:
     """The mean of each metric at each level of each rating, off-scale levels included."""
     cases = Cases(["rating"], ratings)
-    levels = cases.stack(facts.weighted(*ratings, *metrics), ["level"], keep=[*metrics, "weight"])
-    return cases.label(levels.where("level IS NOT NULL").groupBy("case_no", "level").agg(
-        F.sum("weight").alias("n_rows"), *(weighted_mean(metric).alias(_avg_name(metric)) for metric in metrics)
-    ))
+    videos = facts.per_video(by=ratings, pool=metrics)
+    levels = cases.stack(videos, ["level"], keep=videos.drop(*ratings).columns).where("level IS NOT NULL")
+    return cases.label(levels.groupBy("case_no", "level").agg(*_row_count_and_means(metrics)))
 
 
 def engagement_quantiles(facts: Facts, metrics: Sequence[str] = METRICS) -> DataFrame:
@@ -137,20 +138,20 @@ def surprise_timing_engagement(facts: Facts) -> DataFrame:
 
 def desirability_gap_engagement(facts: Facts) -> DataFrame:
     """Likes, shares and comments per play, by surprise level and by how much better than expected things went."""
-
-    def per_play(metric: str) -> str:
-        counted = f"FILTER (WHERE video_plays > 0 AND {metric} >= 0)"
-        return f"sum(double({metric}) * weight) {counted} / sum(double(video_plays) * weight) {counted}"
-
+    rates = {"like_rate": "video_likes", "share_rate": "video_shares", "comment_rate": "video_comments"}
+    terms = {}
+    for rate, metric in rates.items():
+        qualifies = F.expr(f"video_plays > 0 AND {metric} >= 0")
+        terms[f"{rate}_count"] = F.when(qualifies, F.col(metric))
+        terms[f"{rate}_plays"] = F.when(qualifies, F.col("video_plays"))
     return (
-        facts.weighted(EXPECTED_APPEAL, ACTUAL_APPEAL, UNEXPECTEDNESS, *METRICS)
+        facts.derive(**terms)
+        .per_video(by=[EXPECTED_APPEAL, ACTUAL_APPEAL, UNEXPECTEDNESS], pool=list(terms))
         .where(on_scale(EXPECTED_APPEAL) & on_scale(ACTUAL_APPEAL) & on_scale(UNEXPECTEDNESS))
         .groupBy(F.expr(f"{ACTUAL_APPEAL} - {EXPECTED_APPEAL} AS gap"), F.expr(f"{UNEXPECTEDNESS} AS level"))
         .agg(
-            F.expr("sum(weight) AS n_rows"),
-            F.expr(f"{per_play('video_likes')} AS like_rate"),
-            F.expr(f"{per_play('video_shares')} AS share_rate"),
-            F.expr(f"{per_play('video_comments')} AS comment_rate"),
+            F.expr("sum(n_rows) AS n_rows"),
+            *(F.expr(f"sum(sum_{rate}_count) / sum(sum_{rate}_plays) AS {rate}") for rate in rates),
         )
     )
 

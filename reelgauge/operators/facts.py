@@ -57,7 +57,7 @@ class Facts(ABC):
     ) -> DataFrame:
         """One row per video and value of ``by``, with its ``n_rows`` fact rows summarised.
 
-        ``by`` names coarse metadata columns, such as language or length. A ``mean`` keeps its
+        ``by`` names coarse columns, such as language, length or a rating. A ``mean`` keeps its
         column's name; ``least`` gives ``min_<column>`` and ``greatest`` gives ``max_<column>``.
         ``pool`` gives ``sum_<column>`` and ``count_<column>``, for ``pooled_mean``. All ignore nulls.
         """
@@ -70,6 +70,11 @@ class Facts(ABC):
         ])
 
 
+def _by_side(columns: Sequence[str]) -> tuple[list[str], list[str]]:
+    """The columns that come from the metadata, and those that come from the results."""
+    return [c for c in columns if c not in ANSWER_COLUMNS], [c for c in columns if c in ANSWER_COLUMNS]
+
+
 def _grouped(rows: DataFrame, by: Sequence[str], count: str, aggregates: list[_Aggregate]) -> DataFrame:
     columns = (F.expr(f"{aggregate.sql} AS {aggregate.name}") for aggregate in aggregates)
     return rows.groupBy("video_id", *by).agg(F.expr(f"count(*) AS {count}"), *columns)
@@ -107,13 +112,15 @@ class SourceFacts(Facts):
         return replace(self, metadata=self.metadata.withColumns(columns))
 
     def weighted(self, *columns: str) -> DataFrame:
-        answers = _grouped(self.results, [c for c in columns if c in ANSWER_COLUMNS], "weight", [])
-        posts = self.posts.selectExpr("video_id", *(c for c in columns if c not in ANSWER_COLUMNS))
-        return join_lookup(posts, answers, ["video_id"]).selectExpr("video_id", *columns, "weight")
+        of_posts, of_answers = _by_side(columns)
+        answers = _grouped(self.results, of_answers, "weight", [])
+        joined = join_lookup(self.posts.select("video_id", *of_posts), answers, ["video_id"])
+        return joined.selectExpr("video_id", *columns, "weight")
 
     def _aggregate(self, by: Sequence[str], aggregates: list[_Aggregate]) -> DataFrame:
-        posts = _grouped(self.posts, by, "n_posts", [a for a in aggregates if a.column not in ANSWER_COLUMNS])
-        answers = _grouped(self.results, [], "n_results", [a for a in aggregates if a.column in ANSWER_COLUMNS])
+        of_posts, of_answers = _by_side(by)
+        posts = _grouped(self.posts, of_posts, "n_posts", [a for a in aggregates if a.column not in ANSWER_COLUMNS])
+        answers = _grouped(self.results, of_answers, "n_results", [a for a in aggregates if a.column in ANSWER_COLUMNS])
 
         def weighed(aggregate: _Aggregate) -> str:
             repeats = "n_posts" if aggregate.column in ANSWER_COLUMNS else "n_results"

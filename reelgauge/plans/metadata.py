@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgauge import schemas
+from reelgauge.errors import InvalidInputError
 from reelgauge.operators.feed import accepted, newest_per_video, parse_feed, refused
 from reelgauge.operators.history import profile_history
-from reelgauge.operators.joins import prefilter
+from reelgauge.operators.joins import join_dimension, prefilter
 from reelgauge.operators.star import fact_rows, with_metadata_key
 from reelgauge.plans.star import extend_languages
-from reelgauge.scratch import cached, materialize
+from reelgauge.scratch import cached, staged
 from reelgauge.sources.tables import Table
 from reelgauge.sources.warehouse import Warehouse
 
@@ -23,7 +24,7 @@ class MetadataStore:
         self.records = Table(spark, f"{root}/feed_records", schemas.FEED_RECORDS)
         self.quarantine = Table(spark, f"{root}/feed_quarantine", schemas.FEED_QUARANTINE)
         self.current = Table(spark, f"{root}/video_metadata", schemas.MERGED_METADATA, key=["video_id"])
-        self.profile_history = Table(spark, f"{root}/creator_profile_history")
+        self.profile_history = Table(spark, f"{root}/creator_profile_history", schemas.PROFILE_HISTORY, key=["user_id"])
 
     def as_metadata(self) -> DataFrame:
         """The current table in the shape that the star jobs and reports take."""
@@ -78,25 +79,33 @@ def merge_fact_changes(warehouse: Warehouse, records: DataFrame, results: DataFr
     Known languages keep their keys. The load is named after its records and the build that it
     amends, so applying the same changes again, at any time, alters nothing.
     """
-    changes = materialize(newest_per_video(records))
-    n_changes, fingerprint = changes.selectExpr("count(*)", "hex(bit_xor(xxhash64(record_id)))").first()
-    if not n_changes:
-        return
-    languages = extend_languages(warehouse, changes, run_at)
-    rows = fact_rows(changes, prefilter(results, changes, ["video_id"]), languages, run_at, warehouse.zone)
-    warehouse.fact.replace_keys(changes, rows, f"changes-{fingerprint}-to-{warehouse.fact.version()}")
+    if not warehouse.fact.exists():
+        raise InvalidInputError(f"{warehouse.root}: there is no fact table to amend")
+    with staged(newest_per_video(records)) as changes:
+        n_changes, fingerprint = changes.selectExpr("count(*)", "hex(bit_xor(xxhash64(record_id)))").first()
+        load_id = f"changes-{fingerprint}-to-{warehouse.fact.version()}"
+        if not n_changes or warehouse.fact.has(load_id):
+            return
+        languages = extend_languages(warehouse, changes, run_at)
+        rows = fact_rows(changes, prefilter(results, changes, ["video_id"]), languages, run_at, warehouse.zone)
+        warehouse.fact.replace_keys(changes, rows, load_id)
 
 
 def apply_feed(store: MetadataStore, warehouse: Warehouse, feed: DataFrame, run_at: datetime) -> None:
     """Take a delivery all the way: load it, then bring metadata, profile history and fact table up to date.
 
-    The fact is amended from the merged metadata, so a delivery of stale records cannot set it back.
+    Only the delivery's videos and creators are worked on. The fact is amended from the merged
+    metadata, so stale records cannot set it back; the other dimensions follow at the next rebuild.
     Every step can be repeated, so after a failure the same delivery is simply applied again.
     """
     load_feed(store, feed)
-    delivered = store.records.read().join(feed.select("record_id").distinct(), "record_id", "left_semi")
-    upsert_metadata(store, delivered)
-    store.profile_history.replace(profile_history(store.records.read()))
-    if warehouse.fact.exists():
-        newest = store.current.read().join(delivered.select("video_id").distinct(), "video_id", "left_semi")
-        merge_fact_changes(warehouse, newest, warehouse.results.read(), run_at)
+    with staged(store.records.read().join(feed.select("record_id").distinct(), "record_id", "left_semi")) as delivered:
+
+        def touched(table: Table, key: str) -> DataFrame:
+            return join_dimension(table.read(), delivered.select(key).distinct(), [key])
+
+        upsert_metadata(store, delivered)
+        creators = delivered.select("user_id").distinct()
+        store.profile_history.replace_keys(creators, profile_history(touched(store.records, "user_id")))
+        if warehouse.fact.exists():
+            merge_fact_changes(warehouse, touched(store.current, "video_id"), warehouse.results.read(), run_at)

@@ -3,7 +3,7 @@
 import logging
 import math
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -17,7 +17,7 @@ from reelgauge.operators.manifest import drop_invalid_ids
 from reelgauge.operators.ordering import with_surrogate_key
 from reelgauge.operators.replies import parse_replies, with_answers
 from reelgauge.scoring.calls import Scoring, call_model, work_key
-from reelgauge.scratch import materialize
+from reelgauge.scratch import staged
 from reelgauge.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -42,16 +42,17 @@ def _setup_errors_unwrapped() -> Iterator[None]:
         raise ScorerSetupError(messages[-1]) from failure
 
 
-def _chunks(pending: DataFrame, scoring: Scoring) -> Iterator[DataFrame]:
+@contextmanager
+def _chunks(pending: DataFrame, scoring: Scoring) -> Iterator[Iterable[DataFrame]]:
     """Prepared work in pieces of ``save_every`` rows, staged once so that each reads only its own files."""
-    size = scoring.policy.save_every
+    size, prepared = scoring.policy.save_every, scoring.scorer.prepare(pending)
     if size is None:
-        yield scoring.scorer.prepare(pending)
+        yield [prepared]
         return
-    numbered = with_surrogate_key(scoring.scorer.prepare(pending), work_key(pending), "chunk")
-    staged = materialize(numbered.withColumn("chunk", F.expr(f"(chunk - 1) div {size}")), partition_by="chunk")
-    for number in range(max(math.ceil(staged.count() / size), 1)):
-        yield staged.where(f"chunk = {number}").drop("chunk")
+    numbered = with_surrogate_key(prepared, work_key(pending), "chunk")
+    with staged(numbered.withColumn("chunk", F.expr(f"(chunk - 1) div {size}")), partition_by="chunk") as work:
+        n_chunks = max(math.ceil(work.count() / size), 1)
+        yield (work.where(f"chunk = {number}").drop("chunk") for number in range(n_chunks))
 
 
 def score_pending(
@@ -69,13 +70,13 @@ def score_pending(
         if work.isEmpty():
             return outcomes.read()
     run_no = len(starts) + 1
-    for number, chunk in enumerate(_chunks(work, scoring), 1):
-        called = call_model(chunk, scoring).withColumn("run_no", F.lit(run_no).cast("long"))
-        with _setup_errors_unwrapped():
+    with _chunks(work, scoring) as chunks, _setup_errors_unwrapped():
+        for number, chunk in enumerate(chunks, 1):
+            called = call_model(chunk, scoring).withColumn("run_no", F.lit(run_no).cast("long"))
             outcomes.append(called, f"start{run_no}-chunk{number}")
-        log.info("saved chunk %d of start %d in %s", number, run_no, outcomes.path)
-        if should_stop():
-            break
+            log.info("saved chunk %d of start %d in %s", number, run_no, outcomes.path)
+            if should_stop():
+                break
     return outcomes.read()
 
 

@@ -8,7 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from reelgauge.errors import ReelgaugeError
-from reelgauge.sources.filesystem import hadoop_path
+from reelgauge.session import session_settings
+from reelgauge.sources.filesystem import escape_glob, hadoop_path
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -31,18 +32,34 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def _written(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows", partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(f"{folder}/rows"))
+
+
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read that back, which cuts the lineage."""
-    spark = rows.sparkSession
-    folder = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(folder, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def staged(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
+    """As ``materialize``, but the new scratch table lasts only for a block, so a long-lived job leaves none behind."""
+    folder = scratch_folder(rows.sparkSession)
+    try:
+        yield _written(rows, folder, partition_by)
+    finally:
+        filesystem, path = hadoop_path(rows.sparkSession, folder)
+        filesystem.delete(path, True)
+        filesystem.cancelDeleteOnExit(path)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. The lineage stays, so lost blocks are recomputed."""
-    rows.persist()
+    # Without this, a cache keeps one partition per shuffle partition, however few rows it has.
+    with session_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:
