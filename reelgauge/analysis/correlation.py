@@ -3,23 +3,27 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.functions.stats import magnitude_band, varies
 from reelgauge.operators.cases import Cases
 from reelgauge.operators.facts import Facts
-from reelgauge.operators.ordering import with_cumulative_weight
+from reelgauge.operators.ordering import in_slices, with_cumulative_weight
 from reelgauge.rubric import MAIN_RATINGS, RATING_COLUMNS, UNEXPECTEDNESS
 from reelgauge.schemas import COUNTS, METRICS
-from reelgauge.scratch import materialize
 from reelgauge.sources.inputs import small_frame
 
 _BOTH_KNOWN = "x IS NOT NULL AND y IS NOT NULL"
 
 
+def _cells(pairs: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
+    """The ``weight`` of each distinct ``(x, y)`` in each group, sliced for ranking."""
+    return in_slices(pairs.groupBy(*by, "x", "y").agg(F.count("*").alias("weight"), *more), [*by, "y"])
+
+
 def _rank_correlation(cells: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Spearman's ``rho`` per group from distinct cells ``(x, y, weight)``, with ties at their mean rank.
+    """Spearman's ``rho`` per group of ``_cells``, with ties at their mean rank.
 
     The metric ``y`` has many values and is ranked in parallel. Its ranks are then summed per value
     of the rating ``x``, which leaves one row per mean rating to rank. So the heavy ties of a
@@ -42,8 +46,7 @@ def _rank_correlation(cells: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _exact_spearman(points: DataFrame, cases: Cases) -> DataFrame:
-    pairs = cases.stack(points, ["x", "y"]).where(_BOTH_KNOWN)
-    cells = pairs.groupBy("case_no", "x", "y").agg(F.count("*").alias("weight"))
+    cells = _cells(cases.stack(points, ["x", "y"]).where(_BOTH_KNOWN), ["case_no"])
     return cases.complete(_rank_correlation(cells, ["case_no"]), ["n_videos"])
 
 
@@ -58,8 +61,7 @@ def spearman_by_language(facts: Facts, rating: str = UNEXPECTEDNESS, metrics: Se
     """Spearman's correlation of one rating with each metric, ranked within each language."""
     cases = Cases(["metric"], metrics)
     points = facts.per_video(by=["lang"], mean=[rating, *metrics])
-    pairs = cases.stack(points, ["y"], keep=["lang", f"{rating} AS x"])
-    cells = materialize(pairs.groupBy("lang", "case_no", "x", "y").agg(F.count("*").alias("weight")))
+    cells = _cells(cases.stack(points, ["y"], keep=["lang", f"{rating} AS x"]), ["lang", "case_no"])
     correlations = _rank_correlation(cells.where(_BOTH_KNOWN), ["lang", "case_no"])
     groups = cells.select("lang", "case_no").distinct()
     return cases.label(groups.join(correlations, ["lang", "case_no"], "left").fillna(0, ["n_videos"]))
@@ -80,9 +82,7 @@ def approx_spearman(
     banded = points.withColumns({f"band_{metric}": magnitude_band(metric, 3 * tolerance) for metric in metrics})
     cases = Cases(["rating", "metric"], [(r, m, f"band_{m}") for r, m in product(ratings, metrics)])
     pairs = cases.stack(banded, ["x", "value", "y"]).where(_BOTH_KNOWN)
-    cells = materialize(pairs.groupBy("case_no", "x", "y").agg(
-        F.expr("count(*) AS weight"), F.expr("min(value) AS lowest"), F.expr("max(value) AS highest")
-    ))
+    cells = _cells(pairs, ["case_no"], F.min("value").alias("lowest"), F.max("value").alias("highest"))
     bands = cells.groupBy("case_no", "y").agg(
         F.expr("double(sum(weight)) AS n"), F.expr("min(lowest) < max(highest) AS is_mixed")
     )

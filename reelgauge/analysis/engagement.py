@@ -9,7 +9,7 @@ from reelgauge.functions.instants import REPORTING_ZONE, iso_instant, local_date
 from reelgauge.functions.stats import on_scale, weighted_mean
 from reelgauge.operators.cases import Cases
 from reelgauge.operators.facts import Facts, pooled_mean
-from reelgauge.operators.ordering import exact_median, weighted_quantiles, with_cumulative_weight
+from reelgauge.operators.ordering import exact_median, in_slices, weighted_quantiles, with_cumulative_weight
 from reelgauge.rubric import (
     ACTUAL_APPEAL,
     EXPECTED_APPEAL,
@@ -19,7 +19,6 @@ from reelgauge.rubric import (
     UNEXPECTEDNESS,
 )
 from reelgauge.schemas import METRICS
-from reelgauge.scratch import materialize
 
 _SHORT_NAMES = {UNEXPECTEDNESS: "unexpectedness", INTENSITY: "intensity"}
 
@@ -123,12 +122,13 @@ def surprise_timing_engagement(facts: Facts) -> DataFrame:
         f"duration > 0 AND {SECONDS_TO_SURPRISE} BETWEEN 0 AND duration AND video_plays IS NOT NULL"
     )
     tenth = F.expr(f"least(10 * {SECONDS_TO_SURPRISE} div duration, 9) AS tenth")
-    by_plays = materialize(timed.groupBy(tenth, "video_plays").agg(
+    by_plays = timed.groupBy(tenth, "video_plays").agg(
         F.expr("sum(weight) AS weight"),
         F.expr("sum(double(video_shares) * weight) AS sum_shares"),
         F.expr("sum(IF(video_shares IS NULL, 0, weight)) AS count_shares"),
-    ))
-    return with_cumulative_weight(by_plays, ["tenth"], "video_plays").groupBy("tenth").agg(
+    )
+    placed = with_cumulative_weight(in_slices(by_plays, ["tenth", "video_plays"]), ["tenth"], "video_plays")
+    return placed.groupBy("tenth").agg(
         F.sum("weight").alias("n_rows"),
         weighted_mean("video_plays").alias("avg_plays"),
         exact_median("video_plays").alias("median_plays"),

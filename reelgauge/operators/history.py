@@ -1,27 +1,23 @@
 """Changes over time in the metadata feed.
 
 One creator or video may own a third of the feed, so no window here spans all records of a key.
-Records are ordered inside short time slices; a window over one summary row per slice then carries
-what is needed across the slice borders.
+Records are ordered inside slices of similar size; a window over one summary row per key and slice
+then carries what is needed across the slice borders.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelgauge.operators.ordering import in_slices
 from reelgauge.rubric import UNEXPECTEDNESS
 from reelgauge.schemas import PROFILE
-from reelgauge.scratch import materialize
-
-SLICE_SECONDS = 600
 
 
 def _sliced_series(records: DataFrame, key: str, value: str) -> DataFrame:
     """The last-numbered ``value`` per key and instant, with its ``slice`` and the ``previous`` value in it."""
-    return (
-        records.groupBy(key, "fetched_at").agg(F.expr(f"max_by({value}, record_id) AS value"))
-        .withColumn("slice", F.expr(f"floor(unix_seconds(fetched_at) / {SLICE_SECONDS})"))
-        .withColumn("previous", F.expr(f"lag(value) OVER (PARTITION BY {key}, slice ORDER BY fetched_at)"))
-    )
+    series = records.groupBy(key, "fetched_at").agg(F.expr(f"max_by({value}, record_id) AS value"))
+    previous = F.expr(f"lag(value) OVER (PARTITION BY {key}, slice ORDER BY fetched_at)")
+    return in_slices(series, [key, "fetched_at"]).withColumn("previous", previous)
 
 
 def profile_history(records: DataFrame) -> DataFrame:
@@ -35,9 +31,9 @@ def profile_history(records: DataFrame) -> DataFrame:
     earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     series = _sliced_series(records.where("user_id IS NOT NULL"), "user_id", f"struct({', '.join(PROFILE)})")
     # Whether a slice's first record starts a version depends on the slice before it.
-    candidates = materialize(series.where("value IS DISTINCT FROM previous").selectExpr(
+    candidates = series.where("value IS DISTINCT FROM previous").selectExpr(
         "user_id", "slice", "fetched_at", "value", "previous IS NULL AS is_first"
-    ))
+    )
     slices = candidates.groupBy("user_id", "slice").agg(
         F.expr("min_by(value, fetched_at) AS first_value"),
         F.expr("max_by(value, fetched_at) AS last_value"),

@@ -9,70 +9,72 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelgauge.functions.stats import magnitude_band
 from reelgauge.scratch import materialize
 
-_SLICES = 512
+_NUMBERING_SLICES = 512
+
+
+def in_slices(rows: DataFrame, order: Sequence[Column | str], n_slices: int | None = None) -> DataFrame:
+    """Cut rows into consecutive runs of the given order, numbered in ``slice``; by default one per task.
+
+    The cuts follow the data, so slices are of similar size however it crowds together. Rows that
+    tie in the order stay in one slice, so sum them up first. Spark would cut differently at each
+    evaluation, which is why the result is written down.
+    """
+    ranges = rows.repartitionByRange(n_slices, *order) if n_slices else rows.repartitionByRange(*order)
+    return materialize(ranges.withColumn("slice", F.spark_partition_id()))
 
 
 def _number_slices(sliced: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     offsets = (
-        sliced.groupBy("_slice").count()
-        .selectExpr(f"explode(sequence(_slice + 1, {_SLICES})) AS _slice", "count")
-        .groupBy("_slice").agg(F.sum("count").alias("_offset"))
+        sliced.groupBy("slice").count()
+        .selectExpr(f"explode(sequence(slice + 1, {_NUMBERING_SLICES})) AS slice", "count")
+        .groupBy("slice").agg(F.sum("count").alias("_offset"))
     )
-    position = F.row_number().over(Window.partitionBy("_slice").orderBy(*order))
+    position = F.row_number().over(Window.partitionBy("slice").orderBy(*order))
     # There is at most one offset per slice, however large the table is.
-    numbered = sliced.join(F.broadcast(offsets), "_slice", "left")
-    return numbered.withColumn(name, position + F.expr("coalesce(_offset, 0)")).drop("_slice", "_offset")
+    numbered = sliced.join(F.broadcast(offsets), "slice", "left")
+    return numbered.withColumn(name, position + F.expr("coalesce(_offset, 0)")).drop("slice", "_offset")
 
 
 def with_surrogate_key(rows: DataFrame, unique: Sequence[str], name: str) -> DataFrame:
     """Number rows 1..n in an arbitrary order that depends only on their ``unique`` columns."""
-    return _number_slices(rows.withColumn("_slice", F.pmod(F.xxhash64(*unique), F.lit(_SLICES))), unique, name)
+    return _number_slices(rows.withColumn("slice", F.pmod(F.xxhash64(*unique), F.lit(_NUMBERING_SLICES))), unique, name)
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number rows 1..n in the given order."""
-    slices = min(_SLICES, rows.sparkSession.sparkContext.defaultParallelism)
-    # Range bounds differ between evaluations, so the slicing is written down before it is used twice.
-    sliced = materialize(rows.repartitionByRange(slices, *order).withColumn("_slice", F.spark_partition_id()))
-    return _number_slices(sliced, order, name)
+    n_slices = min(_NUMBERING_SLICES, rows.sparkSession.sparkContext.defaultParallelism)
+    return _number_slices(in_slices(rows, order, n_slices), order, name)
 
 
-def with_cumulative_weight(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Place each weighted row among the numbers in ``value`` of its group.
+def with_cumulative_weight(sliced: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Place each weighted row among the non-null numbers in ``value`` of its group.
 
+    The rows come from ``in_slices(rows, [*by, value])``, and their ``by`` columns must not be null.
     ``below`` is the weight of all smaller numbers, ``up_to`` also includes equal ones and ``total``
-    is that of the group. Sum up the rows of a common number first, since they stay in one task.
-    Neither ``value`` nor the ``by`` columns may be null.
+    is that of the group.
     """
     group = ", ".join(by)
-    banded = rows.withColumn("_band", F.coalesce(magnitude_band(value), F.lit(0)))
-    bands = banded.groupBy(*by, "_band").agg(F.sum("weight").alias("weight")).selectExpr(
+    offsets = sliced.groupBy(*by, "slice").agg(F.sum("weight").alias("weight")).selectExpr(
         *by,
-        "_band",
-        f"sum(weight) OVER (PARTITION BY {group} ORDER BY _band) - weight AS _offset",
+        "slice",
+        f"sum(weight) OVER (PARTITION BY {group} ORDER BY slice) - weight AS _offset",
         f"sum(weight) OVER (PARTITION BY {group}) AS total",
     )
-    in_band = f"PARTITION BY {group}, _band ORDER BY {value}"
-    up_to = f"_offset + sum(weight) OVER ({in_band})"
-    return banded.join(bands, [*by, "_band"]).selectExpr(
-        *rows.columns,
-        f"{up_to} - sum(weight) OVER ({in_band} RANGE CURRENT ROW) AS below",
+    in_slice = f"PARTITION BY {group}, slice ORDER BY {value}"
+    up_to = f"_offset + sum(weight) OVER ({in_slice})"
+    return sliced.join(offsets, [*by, "slice"]).selectExpr(
+        "* EXCEPT (slice, _offset)",
+        f"{up_to} - sum(weight) OVER ({in_slice} RANGE CURRENT ROW) AS below",
         f"{up_to} AS up_to",
-        "total",
     )
 
 
-def _distribution(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    counts = rows.where(F.isnotnull(value)).groupBy(*by, value).agg(F.sum("weight").alias("weight"))
-    return with_cumulative_weight(counts, by, value)
-
-
 def weighted_quantiles(rows: DataFrame, by: Sequence[str], value: str, shares: Mapping[str, float]) -> DataFrame:
     """Per group of weighted rows, ``n_values`` and for each named share the least value that reaches it."""
-    return _distribution(rows, by, value).groupBy(*by).agg(
+    counts = rows.where(F.isnotnull(value)).groupBy(*by, value).agg(F.sum("weight").alias("weight"))
+    return with_cumulative_weight(in_slices(counts, [*by, value]), by, value).groupBy(*by).agg(
         F.max("total").alias("n_values"),
         *(F.expr(f"min({value}) FILTER (WHERE up_to >= {q} * total) AS {name}") for name, q in shares.items()),
     )

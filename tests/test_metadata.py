@@ -15,6 +15,7 @@ from reelgauge.plans.metadata import (
     upsert_metadata,
 )
 from reelgauge.plans.star import refresh_star
+from reelgauge.session import session_settings
 from tests.building import START, at, feed_record, frame
 from tests.comparing import tuples
 
@@ -102,11 +103,15 @@ def test_a_late_delivery_extends_the_history_but_does_not_set_the_fact_back(stor
     assert tuples(store.profile_history.read(), "version_no", "user_name") == [(1, "old"), (2, "new")]
 
 
-def test_profile_versions_run_across_time_slices(records_of):
+@pytest.mark.parametrize("n_slices", ["1", "3", "8"])
+def test_profile_versions_run_across_slices(spark, records_of, n_slices):
     fetches = [(0, "a"), (1, "a"), (25, "a"), (26, None), (27, "b"), (27, "a"), (90, "a"), (200, "b")]
     records = [feed_record(n, minute, id="1", user_id=7, user_name=name) for n, (minute, name) in enumerate(fetches)]
     minutes = [f"(unix_seconds({end}) - {START.timestamp():.0f}) div 60" for end in ("valid_from", "valid_to")]
-    assert tuples(profile_history(records_of(*reversed(records))), "version_no", "user_name", *minutes) == [
+    slicing = {"spark.sql.shuffle.partitions": n_slices, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, slicing):
+        history = profile_history(records_of(*reversed(records)))
+    assert tuples(history, "version_no", "user_name", *minutes) == [
         (1, "a", 0, 26),
         (2, None, 26, 27),
         (3, "a", 27, 200),

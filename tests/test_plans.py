@@ -10,7 +10,7 @@ from tests.comparing import physical_plan
 
 QUERIES = catalog()
 
-# Queries that leave their main work to the plan that they return.
+# Queries that leave their joins and windows to the plan that they return.
 LAZY = (
     "answer_field_quality", "approx_distinct_creators", "approx_engagement_quantiles", "batch_funnel", "build_requests",
     "creator_scorecard", "desirability_gap_engagement", "engagement_by_duration", "engagement_by_rating",
@@ -49,9 +49,3 @@ def test_reports_read_only_the_columns_that_they_use(plan_of):
 
 def test_the_latest_batch_is_picked_out_at_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*StringStartsWith\(path,samples/[^/]+/\)", plan_of("latest_batch_files"))
-
-
-def test_ranking_scans_each_table_once(spark, tiny):
-    rows = QUERIES["rating_spearman"](spark, tiny)
-    rows.collect()
-    assert physical_plan(rows).partition("== Initial Plan ==")[0].count("FileScan") == 2

@@ -8,10 +8,17 @@ from pyspark.sql import functions as F
 from reelgauge.analysis.engagement import engagement_by_duration, engagement_by_rating
 from reelgauge.operators import joins
 from reelgauge.operators.facts import SourceFacts
-from reelgauge.operators.ordering import weighted_quantiles, with_cumulative_weight, with_position, with_surrogate_key
+from reelgauge.operators.ordering import (
+    in_slices,
+    weighted_quantiles,
+    with_cumulative_weight,
+    with_position,
+    with_surrogate_key,
+)
 from reelgauge.rubric import UNEXPECTEDNESS
 from reelgauge.session import session_settings
 from reelgauge.sources.inputs import small_frame
+from reelgauge.sources.tables import Table
 from tests.building import at
 from tests.comparing import assert_same_rows, physical_plan, tuples
 
@@ -20,7 +27,13 @@ from tests.comparing import assert_same_rows, physical_plan, tuples
 def like_a_cluster(spark, monkeypatch):
     """Small tables are shuffled and split as large ones would be."""
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 500)
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "16", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    }):
         yield
 
 
@@ -73,6 +86,16 @@ def test_a_table_is_broadcast_only_if_it_measures_small(spark, monkeypatch):
         assert joins.prefilter(rows, partner, ["key"]).count() == (size if is_broadcast else 300)
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_reading_a_merged_table_lets_spark_split_a_hot_key(spark, tmp_path):
+    table = Table(spark, str(tmp_path), key=["key"])
+    table.append(spark.range(0, 30_000, 1, 8).selectExpr("IF(id % 2 = 0, 0, id) AS key", "xxhash64(id) AS value"))
+    table.upsert(spark.range(1, 100, 2).selectExpr("id AS key", "0L AS value"))
+    rows = table.read()
+    assert len(rows.collect()) == 30_000
+    assert "skew=true" in physical_plan(rows)
+
+
 def test_value_range_keeps_instants_exact(spark):
     rows = small_frame(spark, [(at(5),), (None,), (at(1),)], "moment timestamp")
     assert joins.value_range(rows, "moment") == (at(1), at(5))
@@ -104,12 +127,20 @@ def test_positions_follow_the_order(spark):
     assert "SinglePartition" not in physical_plan(numbered)
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_slices_stay_even_when_one_groups_values_crowd_together(spark):
+    rows = spark.range(6000).selectExpr("IF(id % 2 = 0, 0, id) AS key", "1e9 + id / 1e3 AS value")
+    sizes = tuples(in_slices(rows, ["key", "value"]).groupBy("slice").count(), "count")
+    assert max(sizes) < (2 * 6000 / 16,)
+
+
+@pytest.mark.usefixtures("like_a_cluster")
 def test_cumulative_weights_and_quantiles_match_a_plain_sort(spark):
     draw = np.random.default_rng(0)
     values = np.concatenate([draw.integers(-5, 5, 100), draw.integers(10_000, 10_300, 100), [2**62, -(2**62)]])
     weights = draw.integers(1, 9, len(values))
     rows = small_frame(spark, [("all", *pair) for pair in zip(values, weights)], "name string, value long, weight long")
-    placed = with_cumulative_weight(rows, ["name"], "value")
+    placed = with_cumulative_weight(in_slices(rows, ["name", "value"]), ["name"], "value")
     assert tuples(placed, "value", "below", "up_to", "total") == [
         (value, weights[values < value].sum(), weights[values <= value].sum(), weights.sum())
         for value in sorted(values)
