@@ -58,6 +58,7 @@ INPUT_TABLES = {
 
 STAMPED_RESULTS = schema(video_id=LONG, **ANSWERS, created_at=TIMESTAMP)
 REJECTS = schema(path=STRING, stage=STRING, reason=STRING, attempts=LONG, response=STRING, error=STRING)
+STAMPED_REJECTS = T.StructType([*REJECTS, *schema(created_at=TIMESTAMP)])
 DIM_LANG = schema(lang_id=LONG, lang=STRING, created_at=TIMESTAMP)
 DIM_USER = schema(user_id=LONG, **PROFILE, created_at=TIMESTAMP)
 DIM_VIDEO = schema(video_id=LONG, text=STRING, gcs_path=STRING, created_at=TIMESTAMP)

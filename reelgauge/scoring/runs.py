@@ -3,6 +3,7 @@
 import logging
 import math
 import re
+import time
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -13,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.errors import ScorerSetupError
+from reelgauge.operators.json_text import with_json_object
 from reelgauge.operators.manifest import drop_invalid_ids
 from reelgauge.operators.ordering import with_surrogate_key
-from reelgauge.operators.replies import parse_replies, with_answers
+from reelgauge.operators.replies import with_answers
 from reelgauge.scoring.calls import Scoring, call_model, work_key
 from reelgauge.scratch import staged
 from reelgauge.sources.tables import Table
@@ -69,12 +71,12 @@ def score_pending(
         work = work.join(outcomes.read(), work_key(work), "left_anti")
         if work.isEmpty():
             return outcomes.read()
-    run_no = len(starts) + 1
+    run_no, began = len(starts) + 1, time.monotonic()
     with _chunks(work, scoring) as chunks, _setup_errors_unwrapped():
         for number, chunk in enumerate(chunks, 1):
             called = call_model(chunk, scoring).withColumn("run_no", F.lit(run_no).cast("long"))
             outcomes.append(called, f"start{run_no}-chunk{number}")
-            log.info("saved chunk %d of start %d in %s", number, run_no, outcomes.path)
+            log.info("saved chunk %d in %s after %.0f s of scoring", number, outcomes.path, time.monotonic() - began)
             if should_stop():
                 break
     return outcomes.read()
@@ -83,7 +85,7 @@ def score_pending(
 def split_failures(manifest: DataFrame, outcomes: DataFrame) -> Scored:
     """Clean saved outcomes into records, and account for every other file with a stage and a reason."""
     records = with_answers(outcomes.where("status = 'ok'")).where("json_problem IS NULL")
-    failed = parse_replies(outcomes).where("json_problem IS NOT NULL").selectExpr(
+    failed = with_json_object(outcomes, "response", keys=()).where("json_problem IS NOT NULL").selectExpr(
         "path",
         "IF(status = 'ok', 'parse', 'call') AS stage",
         "IF(status = 'ok', json_problem, status) AS reason",

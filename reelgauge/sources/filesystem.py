@@ -31,7 +31,7 @@ def subfolders(spark: SparkSession, location: str) -> list[str]:
     return [entry.getPath().getName() for entry in filesystem.listStatus(path) if entry.isDirectory()]
 
 
-def finished_subfolders(spark: SparkSession, location: str) -> list[str]:
-    """The names of the subfolders that a Spark job has marked as completely written."""
-    filesystem, pattern = hadoop_path(spark, f"{escape_glob(location)}/*/_SUCCESS")
-    return [marker.getPath().getParent().getName() for marker in filesystem.globStatus(pattern) or []]
+def finished_subfolders(spark: SparkSession, location: str, pattern: str = "*") -> list[str]:
+    """The names that match ``pattern`` among the subfolders that a Spark job has marked as completely written."""
+    filesystem, markers = hadoop_path(spark, f"{escape_glob(location)}/{pattern}/_SUCCESS")
+    return [marker.getPath().getParent().getName() for marker in filesystem.globStatus(markers) or []]

@@ -62,11 +62,16 @@ class Table:
         self.schema = schema
         self.key = list(key)
         self.not_null = list(not_null)
+        self._loads: list[Load] = []
 
     def loads(self) -> list[Load]:
-        """The finished loads, oldest first. Half-written folders are not among them."""
-        matches = filter(None, map(_PARTITION.fullmatch, finished_subfolders(self.spark, self.path)))
-        return sorted(Load(int(m[1]), m[2], m[3], f"{self.path}/{m[0]}") for m in matches)
+        """The finished loads, oldest first. Half-written folders are not among them.
+
+        A finished load never changes, so only those after the last known one are looked for.
+        """
+        while newer := self._find_loads(f"load={self._loads[-1].number + 1:08d}.*" if self._loads else "*"):
+            self._loads += newer
+        return list(self._loads)
 
     def exists(self) -> bool:
         """Whether any load has finished, even an empty one."""
@@ -129,6 +134,10 @@ class Table:
         """Rewrite the present contents as one folder of evenly sized files."""
         self._write("replace", self.read().hint("rebalance"), self.version())
 
+    def _find_loads(self, pattern: str) -> list[Load]:
+        matches = filter(None, map(_PARTITION.fullmatch, finished_subfolders(self.spark, self.path, pattern)))
+        return sorted(Load(int(m[1]), m[2], m[3], f"{self.path}/{m[0]}") for m in matches)
+
     def _merge(self, changes: DataFrame, load_id: str | None) -> None:
         """Store only the changes, so that a merge writes what changed and not the whole table."""
         if not self.key:

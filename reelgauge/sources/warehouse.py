@@ -35,7 +35,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.zone = zone
         self.results = Table(spark, f"{self.root}/ai_results", schemas.RESULTS, not_null=["video_id"])
-        self.rejects = Table(spark, f"{self.root}/scoring_rejects", schemas.REJECTS)
+        self.rejects = Table(spark, f"{self.root}/scoring_rejects", schemas.STAMPED_REJECTS)
         self.dim_lang = Table(spark, f"{self.root}/dim_lang", schemas.DIM_LANG)
         self.dim_user = Table(spark, f"{self.root}/dim_user", schemas.DIM_USER)
         self.dim_video = Table(spark, f"{self.root}/dim_video", schemas.DIM_VIDEO)

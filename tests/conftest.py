@@ -22,7 +22,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.maxMetadataStringLength": "2000",
         "spark.driver.memory": "4g",
-        # Thousands of tiny jobs finish sooner without the optimising compiler.
+        # Thousands of tiny jobs finish sooner with small buffers and without the optimising compiler.
+        "spark.buffer.pageSize": "1m",
+        "spark.broadcast.blockSize": "128k",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parents[1]),

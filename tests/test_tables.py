@@ -68,12 +68,14 @@ def test_a_write_that_fails_changes_nothing_and_can_be_repeated(spark, table, ro
     assert (1, "new") in tuples(table.read())
 
 
-def test_files_without_a_success_marker_are_ignored(table, rows):
+def test_files_without_a_success_marker_are_ignored(spark, table, rows):
     table.append(rows((1, "whole")))
-    table.append(rows((2, "half")), "stopped")
-    Path(table.loads()[-1].folder, "_SUCCESS").unlink()
-    assert not table.has("stopped")
-    assert tuples(table.read()) == [(1, "whole")]
+    stopped = Table(spark, table.path)
+    stopped.append(rows((2, "half")), "tuesday")
+    Path(stopped.loads()[-1].folder, "_SUCCESS").unlink()
+    assert not table.has("tuesday")
+    Table(spark, table.path).append(rows((2, "again")), "tuesday")
+    assert tuples(table.read()) == [(1, "whole"), (2, "again")]
 
 
 def test_bad_rows_are_refused_before_anything_is_written(spark, tmp_path, rows):
