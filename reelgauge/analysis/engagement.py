@@ -121,7 +121,7 @@ def surprise_timing_engagement(facts: Facts) -> DataFrame:
     timed = facts.weighted("duration", "video_plays", "video_shares", SECONDS_TO_SURPRISE).where(
         f"duration > 0 AND {SECONDS_TO_SURPRISE} BETWEEN 0 AND duration AND video_plays IS NOT NULL"
     )
-    tenth = F.expr(f"least(10 * {SECONDS_TO_SURPRISE} div duration, 9) AS tenth")
+    tenth = F.expr(f"least(10 * CAST({SECONDS_TO_SURPRISE} AS decimal(19, 0)) div duration, 9) AS tenth")
     by_plays = timed.groupBy(tenth, "video_plays").agg(
         F.expr("sum(weight) AS weight"),
         F.expr("sum(double(video_shares) * weight) AS sum_shares"),

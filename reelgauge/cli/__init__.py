@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from reelgauge.cli.commands import COMMANDS
@@ -32,7 +33,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args.spark = SparkSession.getActiveSession() or build_session()
     try:
         args.run(args)
-    except ReelgaugeError as error:
+    except (ReelgaugeError, AnalysisException) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -17,6 +17,7 @@ from reelgauge.plans.refinement import refine_prompts
 from reelgauge.plans.report import engagement_report
 from reelgauge.plans.star import rebuild_star, recover_star, refresh_star
 from reelgauge.plans.validation import ValidationLog, validate_settings
+from reelgauge.sources.inventory import take_inventory
 from reelgauge.streaming.agreement import live_agreement
 from reelgauge.streaming.monitoring import call_health, scoring_delay
 from reelgauge.streaming.scoring import clean_responses, score_new_media
@@ -63,6 +64,12 @@ def backfill(args: Arguments) -> None:
     backfill_unscored(args.open_store(), args.open_warehouse(), args.scoring(), args.run_instant())
 
 
+@command(options.MEDIA_ROOT, options.PREFIX, _RESULT_FOLDER)
+def inventory(args: Arguments) -> None:
+    """List a media store from the executors, for use as a --listing."""
+    _deliver(take_inventory(args.spark, args.media, args.prefix), args)
+
+
 @command(option("--results", "TABLE", "the results to append"), *options.WAREHOUSE, options.METADATA, options.RUN_AT)
 def load_results(args: Arguments) -> None:
     """Append existing results and rebuild the star schema."""

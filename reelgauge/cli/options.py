@@ -72,8 +72,9 @@ def _model_options() -> argparse.ArgumentParser:
 
 
 PREFIX = option("--prefix", "TEXT", "the folder that holds the batches", type=folder_prefix, default="")
+MEDIA_ROOT = option("--media", "URI", "the root of the media store")
 MEDIA = (
-    option("--media", "URI", "the root of the media store"),
+    MEDIA_ROOT,
     option("--listing", "TABLE", "the store's object names, to use instead of listing it", default=None),
     PREFIX,
 )

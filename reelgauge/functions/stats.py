@@ -29,8 +29,3 @@ def varies(column: str) -> Column:
 def weighted_mean(value: str, weight: str = "weight") -> Column:
     """Aggregate: the mean of an expression's non-null values, each counted ``weight`` times."""
     return F.expr(f"try_divide(sum(double({value}) * {weight}), sum(IF(({value}) IS NULL, 0, {weight})))")
-
-
-def weighted_count(condition: str = "true", weight: str = "weight") -> Column:
-    """Aggregate: the total weight of the rows that meet a condition, 0 if there are none."""
-    return F.expr(f"coalesce(sum(IF({condition}, {weight}, 0)), 0)")

@@ -55,8 +55,11 @@ def rebuild_fact(
 def rebuild_star(warehouse: Warehouse, posts: DataFrame, run_at: datetime) -> None:
     """Replace the four star tables from the stored results, under one timestamp.
 
-    ``posts`` comes from ``checked_metadata``. The fact goes last and marks the build as finished.
+    ``posts`` comes from ``checked_metadata``. The fact goes last and marks the build as finished;
+    a finished build is not repeated.
     """
+    if warehouse.fact.has(run_id_of(run_at)):
+        return
     results = warehouse.results.read()
 
     def videos() -> list[HotKey]:
@@ -81,10 +84,8 @@ def refresh_star(warehouse: Warehouse, metadata: DataFrame, new_results: DataFra
     same ``run_at`` does only what an earlier call left undone.
     """
     posts = star.checked_metadata(metadata)
-    run_id = run_id_of(run_at)
-    warehouse.results.append(new_results, run_id)
-    if not warehouse.fact.has(run_id):
-        rebuild_star(warehouse, posts, run_at)
+    warehouse.results.append(new_results, run_id_of(run_at))
+    rebuild_star(warehouse, posts, run_at)
 
 
 def recover_star(warehouse: Warehouse, metadata: DataFrame) -> datetime | None:

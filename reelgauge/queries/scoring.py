@@ -63,7 +63,8 @@ SCORE_WITH_RETRY_SQL = f"WITH {sql.OUTCOMES} SELECT path, video_id, status, atte
 
 
 def _score_store(data: Dataset, scoring: Scoring | None) -> Scored:
-    outcomes, rejects = Table(data.spark, f"{data.output}/outcomes"), Table(data.spark, f"{data.output}/rejects", REJECTS)
+    outcomes = Table(data.spark, f"{data.output}/outcomes")
+    rejects = Table(data.spark, f"{data.output}/rejects", REJECTS)
     scored = score_media(data.store.manifest(), outcomes, scoring or data.nightly_scoring())
     rejects.append(scored.rejects)
     return Scored(scored.records, rejects.read())

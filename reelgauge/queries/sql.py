@@ -26,6 +26,7 @@ def names(columns: tuple[str, ...]) -> str:
 
 
 def written_integer(text: str) -> str:
+    """The integer that a text spells, with white space around it and underscores between digits allowed."""
     return rf"""CASE WHEN regexp_full_match({text}, '[\s\v]*[+-]?[0-9]+(_[0-9]+)*[\s\v]*')
         THEN TRY_CAST(regexp_replace({text}, '[\s\v_]', '', 'g') AS BIGINT) END"""
 
@@ -45,10 +46,12 @@ def json_members(text: str) -> str:
 
 
 def member(key: str) -> str:
+    """The last value of a key among the ``json_members``."""
     return f"vals[list_position(keys, {key})]"
 
 
 def coerced(value: str) -> str:
+    """The integer that a model meant by a JSON value."""
     text = f"({value} ->> '$')"
     return f"""CASE WHEN json_type({value}) = 'DOUBLE' THEN TRY_CAST(trunc(TRY_CAST({text} AS DOUBLE)) AS BIGINT)
         WHEN lower({text}) = 'true' THEN 1 WHEN lower({text}) = 'false' THEN 0 ELSE {written_integer(text)} END"""
@@ -126,6 +129,7 @@ benchmarks AS (
 
 
 def cases_of(ratings: str) -> str:
+    """Each model rating in a table beside its benchmark."""
     return f"""cases AS (
     SELECT config_id, video_id, field,
            if(field = 'unexpectedness', ai_unexpectedness_rating, ai_emotional_intensity) AS model_rating, human_rating

@@ -105,7 +105,8 @@ def rating_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
     return agreement.rating_discrepancies(_logged_cases(Dataset(spark, data_dir)))
 
 
-RATING_DISCREPANCIES_SQL = f"WITH {sql.CASES} SELECT *, model_rating - human_rating AS gap FROM cases WHERE abs(gap) >= 2"
+RATING_DISCREPANCIES_SQL = f"""
+WITH {sql.CASES} SELECT *, model_rating - human_rating AS gap FROM cases WHERE abs(gap) >= 2"""
 
 
 def best_config(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,7 +206,8 @@ RATER_RELIABILITY_SQL = """
 WITH latest AS (
     FROM human_labels UNPIVOT (value FOR field IN (unexpectedness, emotional_intensity))
     WHERE rater_id IS NOT NULL AND value BETWEEN 1 AND 5
-    QUALIFY row_number() OVER (PARTITION BY field, video_id, rater_id ORDER BY rated_at DESC NULLS LAST, value DESC) = 1),
+    QUALIFY row_number() OVER (
+        PARTITION BY field, video_id, rater_id ORDER BY rated_at DESC NULLS LAST, value DESC) = 1),
 kept AS (SELECT *, count(*) OVER (PARTITION BY field, video_id) AS m FROM latest QUALIFY m >= 2),
 within_videos AS (
     SELECT field, sum(pow(a.value - b.value, 2) / (a.m - 1)) AS disagreement

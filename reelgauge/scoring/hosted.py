@@ -56,7 +56,10 @@ class HostedModel(Scorer):
         return partial(self._ask, headers)
 
     def _ask(self, headers: dict[str, str], request: Request) -> str | None:
-        call = urllib.request.Request(self.url, json.dumps(self.body(request)).encode(), headers)
+        call = urllib.request.Request(self.url, json.dumps(self.body(request)).encode())
+        for name, value in headers.items():
+            # Ordinary headers would carry the token along to wherever a redirect points.
+            call.add_unredirected_header(name, value)
         try:
             with self.open_url(call, timeout=self.timeout) as reply:
                 return self.reply_text(json.load(reply))

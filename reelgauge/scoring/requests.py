@@ -78,7 +78,7 @@ def load_prompts(rubric_prompts: DataFrame, notes: DataFrame | None = None) -> d
 
 
 def build_requests(manifest: DataFrame, template: RequestTemplate) -> DataFrame:
-    """Each named video's request spelled out as a row, for review or for an offline batch service."""
+    """Each named video's request spelled out as a row, to inspect it or for an offline batch service."""
     return drop_invalid_ids(manifest).select(
         "path",
         "uri",

@@ -18,6 +18,12 @@ def qualified(spark: SparkSession, location: str) -> str:
     return filesystem.makeQualified(path).toString()
 
 
+def arrow_uri(spark: SparkSession, location: str) -> str:
+    """A location with its scheme, spelled as Arrow's file systems expect it."""
+    filesystem, path = hadoop_path(spark, location)
+    return re.sub(r"\As3a:", "s3:", filesystem.makeQualified(path).toUri().toASCIIString())
+
+
 def escape_glob(location: str) -> str:
     """A pattern that matches only this location, whatever characters its name holds."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)

@@ -66,7 +66,7 @@ class MediaStore(ABC):
 
 
 class ListedStore(MediaStore):
-    """A store known through a table of its object names, such as an inventory report.
+    """A store known through a table of its object names, such as that of ``take_inventory``.
 
     This is the one to use for millions of files, since the listing is read like any other table.
     """
@@ -80,7 +80,7 @@ class ListedStore(MediaStore):
 
     def latest_batch(self) -> str | None:
         latest = latest_batch(self.listing, self.prefix).first()
-        return latest and latest.batch
+        return latest.batch if latest else None
 
 
 class FolderStore(MediaStore):

@@ -1,5 +1,6 @@
 """The warehouse: the permanent results table, the star schema and the records of scoring runs."""
 
+import re
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -18,6 +19,11 @@ def run_id_of(run_at: datetime) -> str:
     return in_utc(run_at).strftime(_RUN_ID_FORMAT)
 
 
+def _latest_run(table: Table) -> datetime | None:
+    run_ids = (load.load_id for load in table.loads() if re.fullmatch(r"run-\d{8}T\d{12}Z", load.load_id))
+    return max((datetime.strptime(run_id, _RUN_ID_FORMAT).replace(tzinfo=UTC) for run_id in run_ids), default=None)
+
+
 class Star(NamedTuple):
     """The four star tables of one build."""
 
@@ -46,12 +52,9 @@ class Warehouse:
         return Table(self.spark, f"{self.root}/scoring_outcomes/{run_id}")
 
     def unfinished_run(self) -> datetime | None:
-        """The instant of the last run, if its results are stored but its star is not."""
-        appends = (load.load_id for load in self.results.loads() if load.kind == "append")
-        runs = [load_id for load_id in appends if load_id.startswith("run-")]
-        if not runs or self.fact.has(runs[-1]):
-            return None
-        return datetime.strptime(runs[-1], _RUN_ID_FORMAT).replace(tzinfo=UTC)
+        """The instant of the latest run that stored results, unless it or a later run has built the star."""
+        appended, built = _latest_run(self.results), _latest_run(self.fact)
+        return appended if appended and (built is None or built < appended) else None
 
     def star(self) -> Star:
         """The last finished build.

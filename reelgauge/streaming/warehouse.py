@@ -22,6 +22,7 @@ def fact_append(
     """Append the fact rows of each arriving result, stamped with the time of the append.
 
     Languages keep their keys across restarts. Identical results are separate scorings and all count.
+    Only the fact table grows: the next rebuild keeps these rows if the results table holds them too.
     """
     languages = extend_languages(warehouse, metadata, datetime.now(UTC))
     posts = with_metadata_key(metadata)

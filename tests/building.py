@@ -79,7 +79,8 @@ class _Awkward(random.Random):
         return rows
 
     def path(self) -> str:
-        folder = self.pick(*["samples/2024-9-30/"] * 3, "samples/2024-10-01/", "samples/é/a b/", "samples/", "Samples/x/")
+        batches = ("2024-9-30/", "2024-9-30/", "2024-9-30/", "2024-10-01/", "é/a b/", "")
+        folder = self.pick(*(f"samples/{batch}" for batch in batches), "Samples/x/")
         name = self.pick("{}", "{}", "{}", "Copy of {}", "00{}", " {}\t", "+{}", "copy of {}", "{} (1)", "{}99")
         return folder + name.format(self.video()) + self.pick(".mp4", ".mp4", ".mp4", ".MP4", ".jpg")
 
@@ -175,7 +176,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             for _ in range(90)
         ]),
         "validation_ratings": draw.with_copies([
-            {"config_id": draw.pick(*"aBcz"), "video_id": draw.video(), **{name: draw.rating() for name in MAIN_RATINGS}}
+            {"config_id": draw.pick(*"aBcz"), "video_id": draw.video(), **{r: draw.rating() for r in MAIN_RATINGS}}
             for _ in range(200)
         ]),
         "sweep_responses": draw.with_copies([

@@ -3,17 +3,21 @@
 import pytest
 
 from reelgauge.errors import EmptyBatchError, NoBatchError
+from reelgauge.sources.inventory import take_inventory
 from reelgauge.sources.media import FolderStore, ListedStore, MediaStore
 from tests.building import listing, write_tree
 from tests.comparing import physical_plan, tuples
 
 
-@pytest.fixture(params=["listed", "folder"])
+@pytest.fixture(params=["listed", "inventory", "folder"])
 def store_of(request, spark, tmp_path):
     def build(*paths: str, prefix: str = "in/") -> MediaStore:
         if request.param == "listed":
             return ListedStore(listing(spark, *paths), "store://", prefix)
-        return FolderStore(spark, write_tree(tmp_path / "my [videos]", *paths), prefix, "store://")
+        root = write_tree(tmp_path / "my [videos] 100%", *paths)
+        if request.param == "inventory":
+            return ListedStore(take_inventory(spark, root, prefix), "store://", prefix)
+        return FolderStore(spark, root, prefix, "store://")
 
     return build
 
@@ -52,3 +56,11 @@ def test_a_missing_prefix_holds_no_videos(store_of):
 def test_no_file_content_is_read(spark, tmp_path):
     plan = physical_plan(FolderStore(spark, write_tree(tmp_path, "a/1.mp4")).manifest())
     assert "ReadSchema: struct<path:string>" in plan
+
+
+def test_an_inventory_holds_folders_and_empty_and_hidden_files(spark, tmp_path):
+    root = write_tree(tmp_path, "_old/.1.mp4", "a/")
+    (tmp_path / "a" / "2.mp4").touch()
+    assert tuples(take_inventory(spark, root), "path", "size_bytes > 0") == [
+        ("_old/", False), ("_old/.1.mp4", True), ("a/", False), ("a/2.mp4", False)
+    ]

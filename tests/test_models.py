@@ -123,7 +123,7 @@ def test_clusters_are_settled_and_tighter_than_surprise_levels(spark, folder):
     by_level = profiles - profiles.groupby(np.floor(profiles[UNEXPECTEDNESS] + 0.5)).transform("mean")
     assert list(members.index) == list(profiles.index)
     assert list(centres.index) == [1, 2, 3, 4, 5, 6]
-    assert members.distance.to_numpy() == pytest.approx(distances[range(len(members)), members.cluster_id - 1], abs=1e-8)
+    assert list(members.distance) == pytest.approx(distances[range(len(members)), members.cluster_id - 1], abs=1e-8)
     assert np.mean(members.distance <= distances.min(axis=1) + 1e-8) >= 0.98
     assert (members.distance**2).sum() <= (by_level**2).to_numpy().sum()
 

@@ -31,9 +31,8 @@ def fact(spark, awkward) -> Iterator[DataFrame]:
 
 def test_report_writes_the_chart_tables_from_a_stored_fact_table(spark, awkward, fact, tmp_path):
     summary = engagement_report(fact, str(tmp_path))
-    by_duration, points, links = (
-        Table(spark, str(tmp_path / name)).read() for name in ("engagement_by_duration", "scatter_points", "correlations")
-    )
+    names = ("engagement_by_duration", "scatter_points", "correlations")
+    by_duration, points, links = (Table(spark, str(tmp_path / name)).read() for name in names)
     for rows, statement in [
         (summary, ENGAGEMENT_REPORT_SQL),
         (by_duration, ENGAGEMENT_BY_DURATION_SQL),
