@@ -1,8 +1,7 @@
 """Typed readings of single JSON values.
 
 Values arrive as text, which is the fastest way to parse them but does not tell ``3.7`` from
-``"3.7"``. Only for the few whose text leaves the reading open is the document parsed again, as a
-variant, which keeps the JSON types.
+``"3.7"``. To find that out, the document is parsed again as a variant, which keeps the JSON types.
 """
 
 from typing import NamedTuple
@@ -12,8 +11,6 @@ from pyspark.sql import functions as F
 
 from reelgauge.functions.integers import written_integer
 
-_LOOKS_UNQUOTED = r"""\A(?:[\[{"]|(?:true|false|-?[0-9][0-9.eE+-]*+)\z)"""
-
 
 class JsonValue(NamedTuple):
     """The value at ``path`` in a JSON ``document``. ``text`` is a string decoded, or any other value's JSON."""
@@ -33,15 +30,12 @@ class JsonValue(NamedTuple):
 
 def json_string(value: JsonValue) -> Column:
     """The decoded text of a JSON string; null for any other value."""
-    return F.when(~value.text.rlike(_LOOKS_UNQUOTED) | value.is_quoted, value.text)
+    return F.when(value.is_quoted, value.text)
 
 
 def json_integer(value: JsonValue) -> Column:
     """A JSON number without fraction or exponent that fits 64 bits; null for any other value."""
-    text, document = value.text, value.document
-    has_escaped_digit_or_sign = document.contains(r"\u00") & document.rlike(r"\\u00(?:3[0-9]|2[dD])")
-    may_be_quoted = document.contains(F.concat(text, F.lit('"'))) | has_escaped_digit_or_sign
-    return F.when(text.rlike(r"\A-?[0-9]++\z") & ~(may_be_quoted & value.is_quoted), text.try_cast("long"))
+    return F.when(~value.is_quoted, value.text.try_cast("long"))
 
 
 def coerce_integer(value: JsonValue) -> Column:
@@ -52,7 +46,6 @@ def coerce_integer(value: JsonValue) -> Column:
     """
     text = value.text
     return F.coalesce(
-        F.when(text.isin(*"0123456789"), text.cast("long")),
         written_integer(text),
         F.when(text.rlike(r"(?i)\A(?:true|false)\z"), text.try_cast("boolean").cast("long")),
         F.when(text.rlike(r"\A-?[0-9]++[.eE]") & ~value.is_quoted, value.variant.try_cast("long")),

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.functions.integers import unsigned_integer
-from reelgauge.functions.json_values import json_integer, json_string
-from reelgauge.operators.json_text import with_json_object, with_json_values
+from reelgauge.operators.json_text import with_json_integers, with_json_object, with_json_strings
 from reelgauge.schemas import DETAILS, FEED_QUARANTINE, FEED_RECORDS, STRING
 
 _TEXT_DETAILS = [name for name, kind in DETAILS.items() if kind == STRING]
@@ -20,8 +19,8 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     """
     typed = (
         with_json_object(feed, "payload", ["id", *DETAILS])
-        .transform(with_json_values, "payload", _TEXT_DETAILS, json_string)
-        .transform(with_json_values, "payload", _INTEGER_DETAILS, json_integer)
+        .transform(with_json_strings, "payload", _TEXT_DETAILS)
+        .transform(with_json_integers, "payload", _INTEGER_DETAILS)
         .withColumn("video_id", unsigned_integer(F.col("json.id")))
     )
     reason = """

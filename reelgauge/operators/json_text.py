@@ -10,7 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelgauge.functions.json_values import JsonValue
+from reelgauge.functions.json_values import JsonValue, coerce_integer, json_integer, json_string
+from reelgauge.rubric import NOT_AVAILABLE
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
@@ -39,16 +40,53 @@ def with_json_object(rows: DataFrame, document: str, keys: Sequence[str]) -> Dat
     )
 
 
-def with_json_values(
-    parsed: DataFrame, document: str, keys: Sequence[str], read: Callable[[JsonValue], Column]
+def _with_values(
+    parsed: DataFrame,
+    document: str,
+    keys: Sequence[str],
+    is_usual: Column,
+    usual_reading: str,
+    careful_reading: Callable[[JsonValue], Column],
 ) -> DataFrame:
-    """Add a column per key to the result of ``with_json_object``, with its value as ``read`` takes it.
+    """Add a column per key to the result of ``with_json_object``.
 
-    The keys share one copy of the expression. A copy each would make more code than the JVM will compile.
+    In nearly every row ``is_usual`` holds, and the SQL in ``usual_reading`` is all that a value's
+    text needs. For the other rows, all keys share one copy of the ``careful_reading``; a copy each
+    would make more code than the JVM will compile.
     """
-    texts = F.expr(f"array({', '.join(f'json.{key}' for key in keys)})")
-    paths = F.expr(f"array({', '.join(repr(f'$.{key}') for key in keys)})")
-    values = F.zip_with(texts, paths, lambda text, path: read(JsonValue(text, F.col(document), path)))
-    return parsed.withColumn("_values", values).selectExpr(
+
+    def per_key(template: str) -> Column:
+        return F.expr(f"array({', '.join(template.format(key=key, text=f'json.{key}') for key in keys)})")
+
+    def carefully(text: Column, path: Column) -> Column:
+        return careful_reading(JsonValue(text, F.col(document), path))
+
+    careful = F.zip_with(per_key("{text}"), per_key("'$.{key}'"), carefully)
+    return parsed.withColumn("_values", F.when(is_usual, per_key(usual_reading)).otherwise(careful)).selectExpr(
         "* EXCEPT (_values)", *(f"_values[{place}] AS {key}" for place, key in enumerate(keys))
     )
+
+
+def _no_value_starts_with(document: str, keys: Sequence[str], start: str) -> Column:
+    """Whether none of the keys, nor any that is spelled with escapes, has a value that begins like ``start``."""
+    return ~F.col(document).rlike(rf'"(?:{"|".join(keys)}|\w*+\\u[\w\\]*+)"\s*+:\s*+{start}')
+
+
+def with_json_strings(parsed: DataFrame, document: str, keys: Sequence[str]) -> DataFrame:
+    """Add each key's value as ``json_string`` reads it."""
+    only_strings_and_nulls = _no_value_starts_with(document, keys, '[^"n]')
+    return _with_values(parsed, document, keys, only_strings_and_nulls, "{text}", json_string)
+
+
+def with_json_integers(parsed: DataFrame, document: str, keys: Sequence[str]) -> DataFrame:
+    """Add each key's value as ``json_integer`` reads it."""
+    none_quoted = _no_value_starts_with(document, keys, '"')
+    return _with_values(parsed, document, keys, none_quoted, "try_cast({text} AS bigint)", json_integer)
+
+
+def with_coerced_integers(parsed: DataFrame, document: str, keys: Sequence[str]) -> DataFrame:
+    """Add each key's value as ``coerce_integer`` reads it."""
+    texts = F.expr(f"concat_ws('', {', '.join(f'json.{key}' for key in keys)})")
+    only_digits_or_declined = texts.rlike(rf"\A(?:[0-9]++|{NOT_AVAILABLE})*+\z")
+    number = f"try_cast(nullif({{text}}, '{NOT_AVAILABLE}') AS bigint)"
+    return _with_values(parsed, document, keys, only_digits_or_declined, number, coerce_integer)

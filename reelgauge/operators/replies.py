@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from reelgauge.functions.json_values import coerce_integer
-from reelgauge.operators.json_text import with_json_object, with_json_values
+from reelgauge.operators.json_text import with_coerced_integers, with_json_object
 from reelgauge.rubric import ANSWER_COLUMNS, DESCRIPTION, INTEGER_COLUMNS, NOT_AVAILABLE
 
 CALL_KEY = ["path", "attempt"]
@@ -26,7 +25,7 @@ def coerce_answers(parsed: DataFrame) -> DataFrame:
     string is kept as its JSON text.
     """
     description = f"IF(json IS NULL, NULL, coalesce(json.{DESCRIPTION}, '{NOT_AVAILABLE}')) AS {DESCRIPTION}"
-    return with_json_values(parsed, "response", INTEGER_COLUMNS, coerce_integer).selectExpr(
+    return with_coerced_integers(parsed, "response", INTEGER_COLUMNS).selectExpr(
         f"* EXCEPT ({', '.join(INTEGER_COLUMNS)})",
         *(description if name == DESCRIPTION else name for name in ANSWER_COLUMNS),
     )

@@ -1,6 +1,7 @@
 """Build small input tables. Every id, name, caption and reply here is made up for the tests."""
 
 import json
+import math
 import random
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
@@ -11,7 +12,14 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from reelgauge.rubric import ANSWER_COLUMNS, DESCRIPTION, INTEGER_COLUMNS, MAIN_RATINGS, SECONDS_TO_SURPRISE
+from reelgauge.rubric import (
+    ANSWER_COLUMNS,
+    DESCRIPTION,
+    INTEGER_COLUMNS,
+    MAIN_RATINGS,
+    SECONDS_TO_SURPRISE,
+    UNEXPECTEDNESS,
+)
 from reelgauge.schemas import COUNTS, INPUT_TABLES
 
 START = datetime(2024, 1, 29, 21, 0, tzinfo=UTC)
@@ -201,3 +209,22 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             for number, field in reversed(list(enumerate((None, *ANSWER_COLUMNS))))
         ],
     }
+
+
+def tables_with_a_trend(n_videos: int = 1400, seed: int = 1) -> dict[str, list[dict]]:
+    """The awkward tables, with many more videos whose plays and share rate really do rise with surprise."""
+    tables, draw = awkward_tables(seed), _Awkward(seed)
+    for video in range(n_videos):
+        surprise, followers = draw.randint(1, 5), int(draw.lognormvariate(7, 2))
+        plays = int(followers**0.5 * draw.lognormvariate(3 + 0.4 * surprise, 0.7))
+        tables["video_metadata"].append({
+            **draw.details(),
+            "id": str(video),
+            "create_time_iso": draw.pick("2023-06-01T00:00:00Z", "2024-01-02T00:00:00Z"),
+            "user_followers": followers,
+            "video_plays": plays,
+            "video_shares": math.ceil(plays / 200 * draw.lognormvariate(0.4 * (surprise - 3.5), 0.8)),
+        })
+        noise = {name: draw.rating() for name in INTEGER_COLUMNS}
+        tables["ai_results"].append({"video_id": video, **noise, UNEXPECTEDNESS: surprise})
+    return tables

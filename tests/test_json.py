@@ -36,7 +36,8 @@ def test_only_one_strict_object_is_a_reply(spark):
 
 def test_answers_are_read_as_the_integers_that_were_meant(spark):
     unusable = ['"3.7"', '"3.0"', '"1e2"', '"N/A"', '""', '" true"', '"4 s"', '"٣"', "[3]", "{}", "null", "1e999"]
-    values = dict.fromkeys([*unusable, str(2**63), f'"{2**63}"', "1e19"]) | {
+    oversized = [str(2**63), f'"{2**63}"', "1e19", f'"{"1_" * 50_000}1"', f'"{"1N/A" * 50_000}"']
+    values = dict.fromkeys(unusable + oversized) | {
         '" +03\\n"': 3, '"1_0"': 10, '"-2"': -2, '"\\u0034"': 4, "3.7": 3, "-3.7": -3, "-0.5": 0, "1e2": 100,
         "12345678.9": 12345678, "true": 1, '"TRUE"': 1, "false": 0, '"False"': 0, str(BIG_ID): BIG_ID,
     }
@@ -79,11 +80,13 @@ def test_feed_details_must_have_their_own_json_type(spark):
         '"310"': ("310", None),
         '"3\\u00310"': ("310", None),
         '"\\u002D1"': ("-1", None),
+        '" +1"': (" +1", None),
         '"true"': ("true", None),
         '"[1]"': ("[1]", None),
         '"\\"a\\" "': ('"a" ', None),
     }
-    expected = {f'{{"id": "310", "lang": {v}, "duration": {v}}}': (*typed, None) for v, typed in values.items()}
+    layouts = ['{"id":"310","lang":%s,"duration":%s}', '{"id": 1, "l\\u0061ng" :\n%s, "\\u0064uration"\t: %s}']
+    expected = {layout % (value, value): (*typed, None) for layout in layouts for value, typed in values.items()}
     assert read_payloads(spark, expected, "lang", "duration", "reason") == expected
 
 

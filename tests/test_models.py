@@ -11,7 +11,7 @@ from reelgauge.queries.dataset import Dataset
 from reelgauge.rubric import DESCRIPTION, RATING_COLUMNS, UNEXPECTEDNESS
 from reelgauge.schemas import METRICS
 from reelgauge.sources.inputs import small_frame
-from tests.building import frame
+from tests.building import frame, tables_with_a_trend, write_tables
 from tests.comparing import assert_same_rows, run_sql, tuples
 
 RATINGS = list(RATING_COLUMNS)
@@ -22,6 +22,12 @@ def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module", params=["given", "built"])
+def many_videos(request, small, tmp_path_factory) -> str:
+    """Tables with enough videos to judge an estimate by."""
+    return small if request.param == "given" else write_tables(tmp_path_factory.mktemp("trend"), tables_with_a_trend())
+
+
 def video_means(folder: str) -> pd.DataFrame:
     means = ", ".join(f"avg({name}) AS {name}" for name in (*RATINGS, *METRICS, "user_followers", "duration"))
     statement = f"""
@@ -51,9 +57,9 @@ def roc_area(scores: pd.Series, actual: pd.Series) -> float:
     return np.mean((positive > negative) + 0.5 * (positive == negative))
 
 
-def test_bootstrap_interval_is_close_to_that_of_many_plain_resamples(spark, small):
-    videos, draw = video_means(small), np.random.default_rng(0)
-    intervals = models.bootstrap_trend_interval(spark, small).collect()
+def test_bootstrap_interval_is_close_to_that_of_many_plain_resamples(spark, many_videos):
+    videos, draw = video_means(many_videos), np.random.default_rng(0)
+    intervals = models.bootstrap_trend_interval(spark, many_videos).collect()
     assert {row.metric for row in intervals} == set(METRICS)
     for row in intervals:
         x, y = log_points(videos, row.metric)
@@ -142,22 +148,22 @@ def test_there_are_no_more_clusters_than_different_profiles(spark):
     assert tuples(centres, "ai_positivity", "n_videos") == [(1, 5), (2, 4)]
 
 
-def test_predicted_plays_are_as_good_as_a_line_on_followers_and_surprise(spark, small):
-    videos = video_means(small).dropna(subset=UNEXPECTEDNESS).query("video_plays >= 0 and user_followers >= 0")
+def test_predicted_plays_are_as_good_as_a_line_on_followers_and_surprise(spark, many_videos):
+    videos = video_means(many_videos).dropna(subset=UNEXPECTEDNESS).query("video_plays >= 0 and user_followers >= 0")
     design, new = with_intercept(np.log1p(videos.user_followers), videos[UNEXPECTEDNESS]), videos.held_out
     plays = np.log1p(videos.video_plays.to_numpy())
     baseline = design[new] @ np.linalg.lstsq(design[~new], plays[~new])[0]
-    ids, actual, predicted = map(np.array, zip(*tuples(models.predict_plays(spark, small))))
+    ids, actual, predicted = map(np.array, zip(*tuples(models.predict_plays(spark, many_videos))))
     assert list(ids) == list(videos.video_id[new])
     assert actual == pytest.approx(plays[new])
     assert np.linalg.norm(predicted - actual) <= 1.01 * np.linalg.norm(baseline - actual)
 
 
-def test_share_rate_model_ranks_like_surprise_and_beats_the_base_rate(spark, small):
-    videos = video_means(small).dropna(subset=[UNEXPECTEDNESS, "most_shares"]).query("most_plays > 0")
+def test_share_rate_model_ranks_like_surprise_and_beats_the_base_rate(spark, many_videos):
+    videos = video_means(many_videos).dropna(subset=[UNEXPECTEDNESS, "most_shares"]).query("most_plays > 0")
     videos = videos.assign(actual=200 * videos.most_shares >= videos.most_plays)
     old, new = videos[~videos.held_out], videos[videos.held_out]
-    found = models.predict_high_share_rate(spark, small).toArrow().to_pandas().sort_values("video_id")
+    found = models.predict_high_share_rate(spark, many_videos).toArrow().to_pandas().sort_values("video_id")
     assert (list(found.video_id), list(found.actual)) == (list(new.video_id), list(new.actual))
     assert roc_area(found.probability, found.actual) >= roc_area(new[UNEXPECTEDNESS], new.actual) - 0.01
     assert np.mean((found.probability - found.actual) ** 2) <= np.mean((old.actual.mean() - found.actual) ** 2)

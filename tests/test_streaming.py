@@ -38,7 +38,9 @@ class Landing:
 
     def land(self, table: str, rows: Iterable[Mapping]) -> None:
         (self.root / table).mkdir(exist_ok=True)
-        pq.write_table(arrow_table(table, rows), self.root / table / f"{uuid.uuid4().hex}.parquet")
+        unfinished = self.root / "unfinished"
+        pq.write_table(arrow_table(table, rows), unfinished)
+        unfinished.rename(self.root / table / f"{uuid.uuid4().hex}.parquet")
 
     def stream(self, table: str) -> DataFrame:
         return read_landed(self.spark, str(self.root / table), INPUT_TABLES[table])
@@ -130,6 +132,20 @@ def test_a_late_call_revises_its_window_and_copies_never_reach_the_state(landing
     ]
 
 
+def test_a_stream_with_an_interval_keeps_running(landing, live, options):
+    landing.land("model_responses", [])
+    running = call_health(landing.stream("model_responses"), live, replace(options, interval="100 milliseconds"))
+    try:
+        for attempt in (1, 2):
+            landing.land("model_responses", [call("1.mp4", attempt, 0)])
+            # The first call may be answered by a listing that began just before the file landed.
+            running.processAllAvailable()
+            running.processAllAvailable()
+            assert tuples(live.call_health.read(), "n_calls") == [(attempt,)]
+    finally:
+        running.stop()
+
+
 def test_a_late_call_joins_two_sessions(landing, live, options):
     def start() -> StreamingQuery:
         return scoring_sessions(landing.stream("model_responses"), "", live, options)
