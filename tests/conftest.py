@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from reelgauge.session import build_session
+from reelgauge.session import build_session, session_settings
 from reelgauge.sources.warehouse import Warehouse
 from tests.building import awkward_tables, write_tables
 from tests.scorers import RecordingScorer
@@ -22,10 +22,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.maxMetadataStringLength": "2000",
         "spark.driver.memory": "4g",
-        # Thousands of tiny jobs finish sooner with small buffers and without the optimising compiler.
+        # These make thousands of tiny jobs finish sooner. The ``as_in_production`` fixture undoes the first two.
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.codegen.wholeStage": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.buffer.pageSize": "1m",
         "spark.broadcast.blockSize": "128k",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.ui.showConsoleProgress": "false",
         "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parents[1]),
     })
@@ -34,6 +37,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def as_in_production(spark: SparkSession) -> Iterator[None]:
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "true", "spark.sql.codegen.wholeStage": "true"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def tiny() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

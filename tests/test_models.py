@@ -24,7 +24,7 @@ def folder(request) -> str:
 
 @pytest.fixture(scope="module", params=["given", "built"])
 def many_videos(request, small, tmp_path_factory) -> str:
-    """Tables with enough videos to judge an estimate by."""
+    """Tables with enough videos to measure how good an estimate is."""
     return small if request.param == "given" else write_tables(tmp_path_factory.mktemp("trend"), tables_with_a_trend())
 
 

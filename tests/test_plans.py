@@ -22,7 +22,7 @@ LAZY = (
 
 
 @pytest.fixture
-def plan_of(spark, tiny):
+def plan_of(spark, as_in_production, tiny):
     """The plan that a query would get if no table were small enough for Spark to broadcast it unasked."""
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield lambda name: physical_plan(QUERIES[name](spark, tiny))

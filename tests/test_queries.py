@@ -7,7 +7,6 @@ import pytest
 from reelgauge.errors import NoBatchError
 from reelgauge.operators import joins
 from reelgauge.queries import catalog, correlation, engagement, metadata, steps, warehouse
-from reelgauge.session import session_settings
 from tests.comparing import assert_same_rows, run_sql, tuples
 
 QUERIES = catalog()
@@ -39,14 +38,18 @@ def check(spark, name: str, folder: str) -> None:
     assert_same_rows(QUERIES[name](spark, folder), run_sql(STATEMENTS[name], folder), ignore=["lang_id"])
 
 
+@pytest.mark.usefixtures("as_in_production")
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_matches_sql_on_the_given_and_on_awkward_tables(spark, tiny, awkward, monkeypatch, name):
+def test_matches_sql_on_the_given_tables(spark, tiny, name):
     check(spark, name, tiny)
-    # With these bounds the awkward tables take the paths meant for hot keys, huge dimensions and many slices.
+
+
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_matches_sql_on_awkward_tables(spark, awkward, monkeypatch, name):
+    # With these bounds the tables take the paths meant for hot keys and huge dimensions.
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 10)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        check(spark, name, awkward)
+    check(spark, name, awkward)
 
 
 @pytest.mark.parametrize("name", SENSITIVE_TO_EMPTY_INPUT)

@@ -24,7 +24,7 @@ from tests.comparing import assert_same_rows, physical_plan, tuples
 
 
 @pytest.fixture
-def like_a_cluster(spark, monkeypatch):
+def like_a_cluster(spark, as_in_production, monkeypatch):
     """Small tables are shuffled and split as large ones would be."""
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 500)
     with session_settings(spark, {
