@@ -37,6 +37,12 @@ def _written(rows: DataFrame, folder: str, partition_by: str | None = None) -> D
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(f"{folder}/rows"))
 
 
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    filesystem, path = hadoop_path(spark, own_folder)
+    filesystem.delete(path, True)
+    filesystem.cancelDeleteOnExit(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read that back, which cuts the lineage."""
     return _written(rows, scratch_folder(rows.sparkSession))
@@ -49,9 +55,28 @@ def staged(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFra
     try:
         yield _written(rows, folder, partition_by)
     finally:
-        filesystem, path = hadoop_path(rows.sparkSession, folder)
-        filesystem.delete(path, True)
-        filesystem.cancelDeleteOnExit(path)
+        _remove(rows.sparkSession, folder)
+
+
+class Generations:
+    """The state of an iterative job, as a scratch table that is freed as soon as the next one is written."""
+
+    def __init__(self) -> None:
+        self._current: tuple[SparkSession, str] | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """As ``materialize``. ``rows`` may be computed from the previous table, which cannot be read afterwards."""
+        folder = scratch_folder(rows.sparkSession)
+        written = _written(rows, folder)
+        self.close()
+        self._current = (rows.sparkSession, folder)
+        return written
+
+    def close(self) -> None:
+        """Free the last table, which otherwise lasts until the application ends."""
+        if self._current:
+            _remove(*self._current)
+            self._current = None
 
 
 @contextmanager
