@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelgauge.functions.text import lower_case
 from reelgauge.llm.batches import concatenated_ranges, cut_bytes, flat_bytes, map_batches, split_words
 from reelgauge.llm.joins import join_by_id
 from reelgauge.llm.sampling import sample_ids
@@ -49,7 +50,7 @@ class LanguageModel(NamedTuple):
 
 def _spaced_words(text: Column) -> Column:
     """A text in lower case, with a space for each run of anything but letters and their marks."""
-    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}]+", " ")
+    return F.regexp_replace(lower_case(text), r"[^\p{L}\p{M}]+", " ")
 
 
 def _count_features(docs: DataFrame, max_gram: int) -> DataFrame:

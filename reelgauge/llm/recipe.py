@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from reelgauge.llm.mixing import Mix, measure_documents, plan_mix, rotating_schedules
 from reelgauge.llm.quality import QualityModel, fit_quality_model
 from reelgauge.llm.sampling import in_fold
-from reelgauge.sources.inputs import read_table
 
 # Into how many folds the documents are dealt, and which fold a model does not learn from.
 LANGUAGE_TEST_FOLD = (4, 2)
@@ -23,7 +22,7 @@ MAX_EPOCHS = 3
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
