@@ -22,6 +22,9 @@ from reelgauge.scratch import materialize, staged
 from reelgauge.session import ship_package
 from reelgauge.sources.inputs import require_columns
 
+# Few enough that a kind of junk with only a handful of labels can still carry the vote.
+NEIGHBOURS = 7
+
 # Documents are multiplied with the examples in blocks of at most this many products.
 _BLOCK_PRODUCTS = 2_000_000
 
@@ -118,7 +121,7 @@ def _score_batch(batch: pa.RecordBatch, model: QualityModel, neighbours: int) ->
     return pa.record_batch({"doc_id": batch["doc_id"], "score": np.concatenate(scores).round(9)})
 
 
-def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 15) -> DataFrame:
+def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = NEIGHBOURS) -> DataFrame:
     """For every row: ``doc_id`` and a ``score`` from 0 to 1, which is higher the likelier the label 1 is.
 
     Only the text decides, all of it however long, so repeated rows and rows without an id are like
@@ -132,7 +135,7 @@ def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 15) ->
     return map_batches(texts_of(docs), lambda batch: _score_batch(batch, shared.value, neighbours), "doc_id long, score double")
 
 
-def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float, neighbours: int = 15) -> DataFrame:
+def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float, neighbours: int = NEIGHBOURS) -> DataFrame:
     """The documents, with all their columns, that score at least ``min_score``. Rows without an id stay."""
     rejected = score_quality(docs, model, neighbours).where(F.col("score") < min_score).select("doc_id")
     return join_by_id(docs, materialize(rejected), "left_anti")
