@@ -11,7 +11,7 @@ import numpy as np
 
 
 class Chain(NamedTuple):
-    """A labelled sequence. ``joints`` has the kind of joint ahead of each position, and ``before`` the label ahead of all."""
+    """A labelled sequence. Each position follows one of the ``joints``, and the first follows the label ``before``."""
 
     features: Sequence[Sequence[str]]
     joints: Sequence[int]

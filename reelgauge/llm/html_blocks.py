@@ -8,7 +8,9 @@ from typing import NamedTuple
 
 # Elements by how a browser lays them out. Containers are the blocks that group other blocks.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = frozenset("""
+    audio button canvas iframe noscript object script select style svg template textarea title video
+""".split())
 _CONTAINERS = frozenset("article aside body center dialog div footer form header html main menu nav section td".split())
 _BLOCKS = _CONTAINERS | frozenset("""
     address blockquote caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr
@@ -17,7 +19,10 @@ _BLOCKS = _CONTAINERS | frozenset("""
 
 # The open blocks that a start tag ends, besides a paragraph.
 _ENDED_BY = {
-    "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"},
+    "li": {"li"},
+    "tr": {"td", "th", "tr"},
+    **dict.fromkeys(("dd", "dt"), {"dd", "dt"}),
+    **dict.fromkeys(("td", "th"), {"td", "th"}),
 }
 
 # The parts of a page, with the tags and the words in a class, id or role that commonly announce them.
@@ -47,7 +52,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 class Element(NamedTuple):
-    """An open element. ``tags`` and ``parts`` include those of its ancestors, and ``parts`` runs from the outside in."""
+    """An open element. ``tags`` and ``parts`` include those of its ancestors, the latter from the outside in."""
 
     tag: str
     depth: int
@@ -85,7 +90,8 @@ def _part(tag: str, names: str) -> str | None:
     if tag in ("html", "body"):
         return None
     words = {word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", names))}
-    return next((part for part, known in _PART_WORDS.items() if words & known or _PART_TAGS.get(tag) == part), _PART_TAGS.get(tag))
+    by_tag = _PART_TAGS.get(tag)
+    return next((part for part, known in _PART_WORDS.items() if words & known or part == by_tag), by_tag)
 
 
 class _BlockParser(HTMLParser):
@@ -146,7 +152,8 @@ class _BlockParser(HTMLParser):
         if tag in _CONTAINERS:
             container, outer_container = self._n_elements, container
         tags = tags if tag in tags else tags | {tag}
-        return Element(tag, depth + 1, tags, parts, unseen or tag in _UNSEEN, block_tag, block_depth, container, outer_container)
+        unseen = unseen or tag in _UNSEEN
+        return Element(tag, depth + 1, tags, parts, unseen, block_tag, block_depth, container, outer_container)
 
 
 def leaf_blocks(html: str | None) -> list[Block]:

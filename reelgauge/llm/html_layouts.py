@@ -22,6 +22,8 @@ _MARKUP = {
     "footer": ("footer", ["footer", "site-footer", "legal", "bottom"]),
 }
 
+_PASSAGE_ODDS = {"prose": 22, "short": 5, "heading": 3, "list": 2, "quote": 1, "code": 1, "table": 1, "advert": 2}
+
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo".split()
 
 
@@ -61,7 +63,7 @@ class _Page:
         return f"<{tag}>{inner}</{tag}>"
 
     def passage(self, paragraph_tag: str) -> str:
-        kind = self.chance.choices(["prose", "short", "heading", "list", "quote", "code", "table", "advert"], [22, 5, 3, 2, 1, 1, 1, 2])[0]
+        [kind] = self.chance.choices(list(_PASSAGE_ODDS), list(_PASSAGE_ODDS.values()))
         if kind in ("prose", "short"):
             return self.main_block(paragraph_tag, self.sentence(12, 90) if kind == "prose" else self.sentence(1, 8))
         if kind in ("heading", "code"):
@@ -71,7 +73,7 @@ class _Page:
             return f"<{tag}>{''.join(self.main_block('li', self.sentence(2, 14)) for _ in range(3))}</{tag}>"
         if kind == "quote":
             quoted = self.sentence(6, 30)
-            return self.main_block("blockquote", quoted) if self.chance.random() < 0.5 else f"<blockquote>{self.main_block('p', quoted)}</blockquote>"
+            return f"<blockquote>{self.main_block(self.chance.choice(['p', 'span']), quoted)}</blockquote>"
         if kind == "table":
             return f"<table><tr>{''.join(self.main_block(tag, self.words(2, 5)) for tag in ('th', 'td'))}</tr></table>"
         return self.part("advert", self.sentence(4, 25), announced=True)
@@ -92,13 +94,16 @@ class _Page:
             for _ in range(self.chance.randint(1, 4))
         )
         form = f"<form><p>{self.sentence(3, 15)}</p><label>{self.words(1, 3)}</label><input></form>"
-        return self.part("comments", self.sometimes(0.7, f"<h3>{self.words(1, 2)}</h3>") + remarks + self.sometimes(0.5, form))
+        heading = self.sometimes(0.7, f"<h3>{self.words(1, 2)}</h3>")
+        return self.part("comments", heading + remarks + self.sometimes(0.5, form))
 
     def html(self) -> str:
         def loose(text: str) -> str:
             return self.sometimes(0.5, f"<p>{text}</p>") or text
 
-        brand = self.sometimes(0.5, f'<h1><a href="/">{self.words(1, 3)}</a></h1>') + self.sometimes(0.6, loose(self.sentence(2, 10)))
+        brand = self.sometimes(0.5, f'<h1><a href="/">{self.words(1, 3)}</a></h1>')
+        brand += self.sometimes(0.6, loose(self.sentence(2, 10)))
+        small_print = self.sometimes(0.4, self.links(2)) + loose(self.sometimes(0.6, "© ") + self.sentence(2, 25))
         teaser = f'<article><h3><a href="/">{self.words(3, 8)}</a></h3><p>{self.sentence(8, 30)}</p></article>'
         sidebar = self.part("sidebar", "".join([
             self.sometimes(0.6, f"<h3>{self.words(1, 3)}</h3>"),
@@ -120,7 +125,7 @@ class _Page:
             *extras[1:3],
             self.sometimes(0.5, self.part("main", middle)) or middle,
             extras[3],
-            self.sometimes(0.9, self.part("footer", self.sometimes(0.4, self.links(2)) + loose(self.sometimes(0.6, "© ") + self.sentence(2, 25)))),
+            self.sometimes(0.9, self.part("footer", small_print)),
         ])
 
 

@@ -4,10 +4,13 @@ What is measured here only chooses a plan. Every plan gives the result of the pl
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelgauge.sources.inputs import small_frame
+
 MAX_BROADCAST_IDS = 1_000_000
 
 # A group of no more rows than this is never split.
@@ -56,3 +59,10 @@ def join_by_id(docs: DataFrame, notes: DataFrame, how: str = "inner") -> DataFra
     joined = docs.join(F.broadcast(notes) if notes.count() <= MAX_BROADCAST_IDS else notes, "doc_id", how)
     names = dict.fromkeys([*docs.columns, *joined.columns])
     return joined.select(*(f"`{name.replace('`', '``')}`" for name in names))
+
+
+def partition_starts(rows: DataFrame, partition: str) -> DataFrame:
+    """One row per task that ``partition`` numbers, to be broadcast, with the count of earlier rows as ``start``."""
+    counts = dict(sorted(rows.groupBy(partition).count().collect()))
+    starts = zip(counts, accumulate(counts.values(), initial=0))
+    return F.broadcast(small_frame(rows.sparkSession, starts, f"{partition} int, start long"))

@@ -148,9 +148,10 @@ def _identify_batch(batch: pa.RecordBatch, model: LanguageModel) -> pa.RecordBat
     # Words are not independent witnesses, so n of them weigh only as much as the square root of n.
     evidence = gains / np.sqrt(np.maximum(np.bincount(rows, minlength=batch.num_rows), 1))[:, None]
     confidence = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
+    likeliest = pa.array(model.languages).take(gains.argmax(axis=1))
     return pa.record_batch({
         "doc_id": batch["doc_id"],
-        "lang_pred": pc.if_else(batch["has_letter"], pa.array(model.languages).take(gains.argmax(axis=1)), UNDETERMINED),
+        "lang_pred": pc.if_else(batch["has_letter"], likeliest, UNDETERMINED),
         "score": pc.if_else(batch["has_letter"], confidence, 0.0),
     })
 
@@ -166,5 +167,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     if not model.languages:
         return texts.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    words = texts.select("doc_id", _spaced_words(F.col("text")).alias("text"), F.col("text").rlike(r"\p{L}").alias("has_letter"))
-    return map_batches(words, lambda batch: _identify_batch(batch, shared.value), "doc_id long, lang_pred string, score double")
+    words = texts.withColumns({"text": _spaced_words(F.col("text")), "has_letter": F.col("text").rlike(r"\p{L}")})
+    schema = "doc_id long, lang_pred string, score double"
+    return map_batches(words, lambda batch: _identify_batch(batch, shared.value), schema)

@@ -24,8 +24,8 @@ def _rule_table(rules: Sequence[Rule]) -> Column:
         {**rule._asdict(), "rule": number, "pattern": f"(?=({_GAP}(?:{rule.pattern.replace(' ', _GAP)}){_GAP}))"}
         for number, rule in enumerate(rules)
     ]
-    schema = "array<struct<rule: int, label: string, priority: int, lasting: boolean, keywords: array<string>, pattern: string>>"
-    return F.from_json(F.lit(json.dumps(records)), schema)
+    fields = "rule: int, label: string, priority: int, lasting: boolean, keywords: array<string>, pattern: string"
+    return F.from_json(F.lit(json.dumps(records)), f"array<struct<{fields}>>")
 
 
 def _matches(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -80,6 +80,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     and so do all rows without an id. No rows give none.
     """
     detection = F.struct("start", "end", "label", "priority", "lasting", "suppressed")
+    standing = "filter(detections, found -> found.lasting OR NOT found.suppressed)"
     return (
         _matches(docs, rules).repartition("doc_id").distinct()
         .withColumn("suppressed", _suppressed(sorted({rule.priority for rule in rules})))
@@ -89,7 +90,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         )
         .selectExpr(
             "*",
-            "array_sort(array_distinct(filter(detections, found -> found.lasting OR NOT found.suppressed).label)) AS labels",
+            f"array_sort(array_distinct({standing}.label)) AS labels",
             "coalesce(array_max(detections.priority), 0) / 100 AS score",
         )
     )

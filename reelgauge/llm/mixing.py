@@ -9,14 +9,13 @@ interleaves the sources. Only ids and sizes move until ``arrange`` fetches the t
 
 import math
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelgauge.errors import InvalidInputError
-from reelgauge.llm.joins import join_by_id
+from reelgauge.llm.joins import join_by_id, partition_starts
 from reelgauge.llm.text import SPACED_WORD, texts_of
 from reelgauge.operators.ordering import with_position
 from reelgauge.scratch import materialize
@@ -80,7 +79,10 @@ def _with_targets(sources: DataFrame, budget: float | None, max_epochs: int) ->
     while True:
         exhausted = supply <= weight * words_per_weight
         total, count, supplied, open_weight = sources.agg(
-            F.sum("source_size"), F.count_if(exhausted), F.sum(F.when(exhausted, supply)), F.sum(F.when(~exhausted, weight))
+            F.sum("source_size"),
+            F.count_if(exhausted),
+            F.sum(F.when(exhausted, supply)),
+            F.sum(F.when(~exhausted, weight)),
         ).first()
         if count <= n_exhausted or not open_weight:
             return sources.withColumn("target", F.least(supply, weight * words_per_weight))
@@ -97,7 +99,8 @@ def _draws(queued: DataFrame, max_epochs: int) -> DataFrame:
         .where("middle < target")
         .selectExpr("*", "middle / target * element_at(demand, -1) AS due")
         .selectExpr("*", "size(filter(demand, reached -> reached < due)) - 1 AS leg")
-        .selectExpr("*", "due - demand[leg] AS area", "schedule[leg] AS height", "schedule[leg + 1] - schedule[leg] AS slope")
+        .selectExpr("*", "due - demand[leg] AS area", "schedule[leg] AS height")
+        .selectExpr("*", "schedule[leg + 1] - height AS slope")
         # The x at which height * x + slope * x² / 2 = area, in a form that also holds without a slope.
         .selectExpr("*", "2 * area / (height + sqrt(greatest(height * height + 2 * slope * area, 0))) AS x")
         .selectExpr("doc_id", "size", "epoch", "(leg + x) / (size(schedule) - 1) AS position")
@@ -111,13 +114,12 @@ def _in_training_order(draws: DataFrame) -> DataFrame:
     ranges = materialize(draws.repartitionByRange(*order).sortWithinPartitions(*order).selectExpr(
         "*", "spark_partition_id() AS part", f"monotonically_increasing_id() % {2**33} AS place"
     ))
-    counts = dict(sorted(ranges.groupBy("part").count().collect()))
-    starts = small_frame(draws.sparkSession, zip(counts, accumulate(counts.values(), initial=0)), "part int, start long")
-    # There is one start per shuffle partition.
-    return ranges.join(F.broadcast(starts), "part").selectExpr(*draws.columns, "start + place AS step")
+    return ranges.join(partition_starts(ranges, "part"), "part").selectExpr(*draws.columns, "start + place AS step")
 
 
-def plan_mix(sizes: DataFrame, schedules: DataFrame, budget: float | None = None, max_epochs: int = 3, seed: int = 0) -> Mix:
+def plan_mix(
+    sizes: DataFrame, schedules: DataFrame, budget: float | None = None, max_epochs: int = 3, seed: int = 0
+) -> Mix:
     """Decide how often, and when, each document of ``measure_documents`` is trained on.
 
     ``budget`` is the number of words wanted, by default as many as there are. No source is passed
@@ -140,14 +142,17 @@ def plan_mix(sizes: DataFrame, schedules: DataFrame, budget: float | None = None
     stretches = stretches.withColumn("words", before_stretch).join(_with_targets(sources, budget, max_epochs), "queue")
 
     in_stretch = F.sum("size").over(Window.partitionBy("queue", "stretch").orderBy("ticket", "doc_id")) - F.col("size")
-    queued = materialize(tickets.join(stretches, ["queue", "stretch"]).withColumn("words_ahead", in_stretch + F.col("words")))
+    words_ahead = F.col("words") + in_stretch
+    queued = materialize(tickets.join(stretches, ["queue", "stretch"]).withColumn("words_ahead", words_ahead))
     documents = queued.selectExpr("doc_id", "queue[0] AS source", "size", "source_size", "target")
     return Mix(documents, _in_training_order(_draws(queued, max_epochs)))
 
 
 def summarize_mix(mix: Mix) -> DataFrame:
     """Every document with the words ``taken`` from it, repeats counted, and the ``steps`` at which it is drawn."""
-    drawn = mix.draws.groupBy("doc_id").agg(F.sum("size").alias("taken"), F.sort_array(F.collect_list("step")).alias("steps"))
+    drawn = mix.draws.groupBy("doc_id").agg(
+        F.sum("size").alias("taken"), F.sort_array(F.collect_list("step")).alias("steps")
+    )
     return mix.documents.join(drawn, "doc_id", "left").withColumns({
         "taken": F.coalesce("taken", F.lit(0)),
         "steps": F.coalesce("steps", F.array()),

@@ -85,7 +85,9 @@ def leading_directions(matrix: np.ndarray, dimensions: int) -> np.ndarray:
     return (span @ np.linalg.svd(matrix @ span, full_matrices=False).Vh[:dimensions].T).astype(np.float64)
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 8000, dimensions: int = 48) -> QualityModel:
+def fit_quality_model(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 8000, dimensions: int = 48
+) -> QualityModel:
     """Learn from ``labels``, a table of ``doc_id`` and a ``quality`` from 0 to 1.
 
     Term weights come from all documents. The latent space and the voters come from up to
@@ -96,8 +98,9 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 80
     idf = inverse_document_frequencies(texts)
     known = require_columns(labels, ["doc_id", "quality"], "labels").where("quality IS NOT NULL")
     marks = known.groupBy("doc_id").agg(F.avg("quality").alias("label")).join(texts, "doc_id", "left_semi")
-    with staged(marks) as usable, staged(usable.join(F.broadcast(sample_ids(usable, "doc_id", max_examples)), "doc_id")) as chosen:
-        matrix, marked = _labelled_vectors(join_by_id(texts, chosen), idf)
+    with staged(marks) as usable:
+        chosen = usable.join(F.broadcast(sample_ids(usable, "doc_id", max_examples)), "doc_id")
+        matrix, marked = _labelled_vectors(texts.join(F.broadcast(chosen), "doc_id"), idf)
     basis = leading_directions(matrix, dimensions)
     return QualityModel(idf, basis, unit_rows(matrix @ basis), marked)
 
@@ -132,7 +135,8 @@ def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = NEIGHB
     if not len(model.labels):
         return texts_of(docs).select("doc_id", F.lit(0.5).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return map_batches(texts_of(docs), lambda batch: _score_batch(batch, shared.value, neighbours), "doc_id long, score double")
+    schema = "doc_id long, score double"
+    return map_batches(texts_of(docs), lambda batch: _score_batch(batch, shared.value, neighbours), schema)
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float, neighbours: int = NEIGHBOURS) -> DataFrame:

@@ -55,7 +55,7 @@ def _shapes(words: pa.StringArray) -> np.ndarray:
 
 
 def _repetition(codes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Per word: 0 if it is new to its text, 1 if not, 2 if the pair that it ends is not new either, 3 if it stutters."""
+    """Per word: 0 if it is new to its text, 1 if not, 2 if it repeats a pair of words, 3 if it stutters."""
     word_in_text, _ = pd.factorize(rows << 32 | codes)
     previous = np.where(np.diff(rows, prepend=-1) == 0, np.roll(word_in_text, 1), -1)
     old_word = pd.Index(word_in_text).duplicated()

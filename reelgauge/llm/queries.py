@@ -28,7 +28,7 @@ _WORDS = f"regexp_extract_all({_LOWERED}, '{BARE_WORD}')"
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, which of the texts that equal it but for the case of A to Z stays: the one with the largest id."""
+    """For each document, the one that stays among those with the same text but for the case of A to Z."""
     marked = mark_copies(read_corpus_table(spark, data_dir, "documents"))
     return marked.select("doc_id", "keep_id", "group_size", "kept", F.sha2("text", 256).alias("text_sha256"))
 
@@ -74,7 +74,8 @@ places AS (SELECT doc_id, unnest(list_transform(words, lambda word, i: {{'start'
     WHEN word IN ('mit', 'apache') AND words[i + 1] = 'license' THEN word
     WHEN word = 'general' AND words[i + 1] = 'public' AND words[i + 2] = 'license' THEN 'gpl' END}}), recursive := true)
     FROM texts)
-SELECT doc_id, any_value(len(words)) AS n_words, count(label) AS n_base, min(start) AS first_word, max(start) AS last_word,
+SELECT doc_id, any_value(len(words)) AS n_words, count(label) AS n_base,
+       min(start) AS first_word, max(start) AS last_word,
        coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
 FROM texts LEFT JOIN (FROM places WHERE label IS NOT NULL) USING (doc_id) GROUP BY doc_id
 """
@@ -104,11 +105,13 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 EXACT_BENCHMARK_OVERLAP_SQL = f"""
 WITH texts AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 items AS (SELECT item_id, {_WORDS} AS words, least(len(words), {recipe.PHRASE_WORDS}) AS n FROM benchmark),
-wanted AS (SELECT item_id, n, unnest([words[i:i + n - 1] FOR i IN range(1, len(words) - n + 2)]) AS phrase FROM items WHERE n > 0),
+wanted AS (SELECT item_id, n, unnest([words[i:i + n - 1] FOR i IN range(1, len(words) - n + 2)]) AS phrase
+           FROM items WHERE n > 0),
 offered AS (SELECT doc_id, unnest(range(1, len(words) - n + 2)) AS start,
                    unnest([words[i:i + n - 1] FOR i IN range(1, len(words) - n + 2)]) AS phrase
             FROM texts, (SELECT DISTINCT n FROM wanted)),
-hit AS (SELECT doc_id, item_id::VARCHAR AS item, unnest(range(start, start + n)) AS word FROM offered JOIN wanted USING (phrase))
+hit AS (SELECT doc_id, item_id::VARCHAR AS item, unnest(range(start, start + n)) AS word
+        FROM offered JOIN wanted USING (phrase))
 SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
        sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256, n_hit > 0 AS contaminated
 FROM texts LEFT JOIN hit USING (doc_id) GROUP BY doc_id

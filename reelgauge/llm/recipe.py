@@ -16,7 +16,7 @@ MAX_BIT_DISTANCE = 3
 PHRASE_WORDS = 10
 N_SHARDS = 24
 
-# Sources take these in turn, for mean weights of 5, 2 and 1. The heavy ones lead at first, and the light ones gain later.
+# Sources take these in turn, for mean weights of 5, 2 and 1. The heavy ones lead at first; the light ones gain later.
 SCHEDULES = ((7, 5, 3), (2,), (0.25, 0.75, 2.25))
 MAX_EPOCHS = 3
 

@@ -7,14 +7,13 @@ Laid end to end, the buckets are a uniform permutation of the corpus, which is c
 
 import math
 from collections.abc import Callable
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.errors import InvalidInputError
+from reelgauge.llm.joins import partition_starts
 from reelgauge.sources.filesystem import escape_glob
-from reelgauge.sources.inputs import small_frame
 
 BUCKET_BYTES = 32 * 1024 * 1024
 
@@ -80,7 +79,8 @@ def _number_repeats(records: DataFrame, most_repeats: int) -> DataFrame:
     )
     if most_repeats > _REPEATS_PER_RUN:
         runs = runs.repartition(F.col("record").cast("string"), "first")
-    return runs.selectExpr("record", f"explode(sequence(first, least(first + {_REPEATS_PER_RUN}, count) - 1)) AS repeat")
+    last = f"least(first + {_REPEATS_PER_RUN}, count) - 1"
+    return runs.selectExpr("record", f"explode(sequence(first, {last})) AS repeat")
 
 
 def _shuffle_buckets(scattered: DataFrame, n_buckets: int, seed: int) -> DataFrame:
@@ -98,13 +98,6 @@ def _shuffle_buckets(scattered: DataFrame, n_buckets: int, seed: int) -> DataFra
     return loaded.select("bucket", F.posexplode(_let(F.col("records"), shuffled)).alias("place", "record"))
 
 
-def _bucket_starts(scattered: DataFrame) -> DataFrame:
-    """How many records come before each bucket. There is one row per task of the second pass."""
-    counts = dict(sorted(scattered.groupBy("bucket").count().collect()))
-    starts = zip(counts, accumulate(counts.values(), initial=0))
-    return F.broadcast(small_frame(scattered.sparkSession, starts, "bucket int, start long"))
-
-
 def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Every row with all its columns, its ``shard`` and its ``slot``, which counts from 0 without gaps in each shard.
 
@@ -130,13 +123,15 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0, bucket_by
     )
     return (
         _shuffle_buckets(scattered, n_buckets, seed)
-        .join(_bucket_starts(scattered), "bucket")
+        .join(partition_starts(scattered, "bucket"), "bucket")
         .withColumn("shard", F.expr(f"int((start + place) * {n_shards} div {max(n_rows, 1)})"))
         .selectExpr("record.*", "shard", f"start + place - (shard * {n_rows}L + {n_shards - 1}) div {n_shards} AS slot")
     )
 
 
-def write_shards(rows: DataFrame, path: str, n_shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def write_shards(
+    rows: DataFrame, path: str, n_shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES
+) -> DataFrame:
     """Write ``shuffle_into_shards`` to the new folder ``path``, with a subfolder per shard, and read it back.
 
     Each file holds a run of consecutive slots in order, and a shard's files sort by name in that order too.

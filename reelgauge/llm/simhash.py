@@ -91,7 +91,7 @@ def place_at_anchors(points: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _cells(placed: DataFrame, anchors: Groups, cell_rows: int) -> DataFrame:
-    """Lists of ``residents`` and ``visitors``, such that every resident of an anchor meets all its rows in some cell."""
+    """Lists of ``residents`` and ``visitors``, in which each resident of an anchor meets all its rows once."""
 
     def own_piece(count: str) -> Column:
         return F.array(F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col(count) / cell_rows)))
@@ -135,12 +135,15 @@ def group_fingerprints(prints: DataFrame, max_distance: int = 3, cell_rows: int
     Equal fingerprints go to the anchors as one point, however many documents have them.
     """
     ship_package(prints.sparkSession)
-    points = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("n_members")))
+    points = materialize(prints.groupBy("fingerprint").agg(
+        F.min("doc_id").alias("node"), F.count("*").alias("n_members")
+    ))
     placed = place_at_anchors(points.where("node IS NOT NULL").select("node", "fingerprint"), max_distance)
     crowds = placed.groupBy("anchor").agg(F.count_if("at_home").alias("n_residents"), F.count("*").alias("n_members"))
     with staged(crowds.where("n_residents > 0 AND n_members > 1")) as meetings:
         cells = _cells(placed, Groups(meetings, ["anchor"]), cell_rows)
-        components = connected_components(cells.mapInArrow(partial(_link_cells, max_distance=max_distance), "a long, b long"))
+        links = cells.mapInArrow(partial(_link_cells, max_distance=max_distance), "a long, b long")
+        components = connected_components(links)
     labelled = materialize(points.join(components, "node", "left").selectExpr(
         "fingerprint", "n_members", "coalesce(component_id, node) AS component_id"
     ))

@@ -64,7 +64,7 @@ class Chunking:
 
     def __post_init__(self) -> None:
         if not 0 < self.max_chunk_words <= self.run_words:
-            raise InvalidInputError(f"chunks of {self.max_chunk_words} words do not suit passages of {self.passage_words}")
+            raise InvalidInputError(f"{self}: the chunks do not suit the passages")
 
     @property
     def run_words(self) -> int:
@@ -94,7 +94,7 @@ class Chunking:
 
 
 def _digest_batch(batch: pa.RecordBatch, chunking: Chunking) -> pa.RecordBatch:
-    """The runs of a batch, with what it shows of them: whether they are ``shared``, and ``outranked`` by a lesser id."""
+    """The runs of a batch, and whether within it they are ``shared``, and ``outranked`` by a lesser id."""
     runs = [chunking.runs(text) for text in batch["text"].cast(pa.binary()).to_pylist()]
     doc_ids = np.repeat(batch["doc_id"].to_numpy(), [len(some) for some in runs])
     start, end, digest = np.concatenate(runs).T
@@ -145,7 +145,7 @@ def shared_passages(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFra
 
 
 def remove_shared_passages(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """For every row: ``doc_id``, ``shares_passage``, the ``removed`` byte spans, ``n_removed_bytes`` and the ``text`` left.
+    """For every row: ``doc_id``, ``shares_passage``, the ``removed`` spans, ``n_removed_bytes`` and the ``text``.
 
     Every passage of ``passage_words`` words that two documents share is found, and none shorter than
     ``run_words``. The document with the least id keeps it. The others lose the chunks that lie wholly
