@@ -105,7 +105,7 @@ class _BlockParser(HTMLParser):
         self._pieces: list[tuple[str, Element]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCKS and not self._open[-1].unseen:
+        if tag in _BLOCKS and self._open[-1].tags.isdisjoint(_UNSEEN):
             self.end_block()
             while (around := self._open[-1]).block_tag == "p" or around.block_tag in _ENDED_BY.get(tag, ()):
                 del self._open[around.block_depth :]
