@@ -222,7 +222,8 @@ def find_passages(
     matches of one item and kind are merged into one passage.
     """
     ship_package(index.sparkSession)
-    items = require_columns(items, ["item_id", "text"], "items").select("item_id", "text").where("text IS NOT NULL")
+    items = require_columns(items, ["item_id", "text"], "items").select("item_id", "text")
+    items = items.where("text IS NOT NULL").distinct()
     n_blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
     searches = [_search_block(index, items.where(block == number), phrase_words, slop) for number in range(n_blocks)]
