@@ -21,6 +21,9 @@ from reelgauge.scoring.requests import Request
 
 Json = dict[str, Any]
 
+# With these a service turns down the endpoint, unless its explanation names the video that it could not fetch.
+_TURNED_DOWN = {HTTPStatus.FORBIDDEN, HTTPStatus.NOT_FOUND, HTTPStatus.METHOD_NOT_ALLOWED, HTTPStatus.GONE}
+
 
 @dataclass(frozen=True)
 class HostedModel(Scorer):
@@ -68,7 +71,11 @@ class HostedModel(Scorer):
                 raise QuotaExceeded(str(failure)) from failure
             if failure.code == HTTPStatus.UNAUTHORIZED:
                 raise ScorerSetupError(f"{call.host} refused the credentials") from failure
+            if failure.code in _TURNED_DOWN and request.uri.rpartition("/")[2].encode() not in failure.read():
+                raise ScorerSetupError(f"{call.host} turned down the endpoint with status {failure.code}") from failure
             raise
+        except urllib.error.URLError as failure:
+            raise ScorerSetupError(f"{call.host} cannot be reached: {failure.reason}") from failure
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@
 
 import io
 import json
-from urllib.error import HTTPError
+from urllib.error import HTTPError, URLError
 
 import pytest
 
@@ -64,12 +64,27 @@ def test_a_withheld_answer_fails_the_video_with_its_reason(reply):
         GenerateContentModel(URL, open_url=Service(reply)).connect()(REQUEST)
 
 
-@pytest.mark.parametrize("status, error", [(429, QuotaExceeded), (401, ScorerSetupError), (500, HTTPError)])
+@pytest.mark.parametrize("status, error", [
+    (429, QuotaExceeded), (401, ScorerSetupError), (403, ScorerSetupError), (404, ScorerSetupError), (500, HTTPError)
+])
 def test_statuses_ask_for_a_retry_stop_the_run_or_fail_one_video(status, error):
     with pytest.raises(error):
         GenerateContentModel(URL, open_url=Service(status)).connect()(REQUEST)
 
 
+@pytest.mark.parametrize("failure, error", [
+    (URLError("no route to host"), ScorerSetupError),
+    (HTTPError(URL, 403, "made-up failure", {}, io.BytesIO(b"cannot read a b/1.mp4")), HTTPError),
+    (TimeoutError("the reply took too long"), TimeoutError),
+])
+def test_an_unreachable_service_stops_the_run_but_an_unreadable_or_slow_video_does_not(failure, error):
+    def fail(call, timeout: float):
+        raise failure
+
+    with pytest.raises(error):
+        GenerateContentModel(URL, open_url=fail).connect()(REQUEST)
+
+
 def test_the_token_comes_from_the_executors_environment(monkeypatch):
     service = Service({"choices": [{"message": {"content": None}}]})
     model = ChatCompletionsModel(URL, "viewer", key_variable="MADE_UP_TOKEN", open_url=service)
