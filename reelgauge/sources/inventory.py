@@ -1,10 +1,12 @@
 """List a folder tree of any size from the executors, into a table like an object store's inventory."""
 
-from collections.abc import Iterator
-from functools import reduce
+import os
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
+from itertools import batched
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -15,7 +17,17 @@ from reelgauge.session import ship_package
 from reelgauge.sources.filesystem import arrow_uri
 from reelgauge.sources.inputs import small_frame
 
-_ENTRIES_PER_BATCH = 10_000
+ENTRIES_PER_PAGE = 10_000
+
+
+def _entries(filesystem: FileSystem, folder: str) -> Iterator[FileInfo]:
+    """What a folder holds. A mounted one is read in pages; of any other, Arrow offers only the whole list."""
+    if not isinstance(filesystem, LocalFileSystem):
+        yield from filesystem.get_file_info(FileSelector(folder, allow_not_found=True))
+    elif os.path.isdir(folder):
+        with os.scandir(folder) as names:
+            for page in batched(names, ENTRIES_PER_PAGE):
+                yield from filesystem.get_file_info([entry.path for entry in page])
 
 
 def _listed(folder: str, entry: FileInfo) -> dict:
@@ -23,6 +35,15 @@ def _listed(folder: str, entry: FileInfo) -> dict:
     return {"path": folder + name, "size_bytes": entry.size or 0, "updated_at": entry.mtime}
 
 
+def list_folders(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The entries of the folders below ``uri`` that the batches name in ``path``, a page at a time."""
+    filesystem, base = FileSystem.from_uri(uri)
+    layout = to_arrow_schema(MEDIA_FILES)
+    for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+        for page in batched(_entries(filesystem, f"{base}/{folder}"), ENTRIES_PER_PAGE):
+            yield pa.RecordBatch.from_pylist([_listed(folder, entry) for entry in page], layout)
+
+
 def take_inventory(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     """Everything below ``root``/``prefix``, named relative to ``root``; a folder's name ends in ``/``.
 
@@ -31,20 +52,11 @@ def take_inventory(spark: SparkSession, root: str, prefix: str = "") -> DataFram
     executors reach the store through Arrow, which takes its credentials from their environment.
     """
     ship_package(spark)
-    uri, layout = arrow_uri(spark, root), to_arrow_schema(MEDIA_FILES)
-
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = FileSystem.from_uri(uri)
-        for folder in (path for batch in batches for path in batch["path"].to_pylist()):
-            entries = filesystem.get_file_info(FileSelector(f"{base}/{folder}", allow_not_found=True))
-            for start in range(0, len(entries), _ENTRIES_PER_BATCH):
-                rows = [_listed(folder, entry) for entry in entries[start : start + _ENTRIES_PER_BATCH]]
-                yield pa.RecordBatch.from_pylist(rows, layout)
-
+    list_level = partial(list_folders, arrow_uri(spark, root))
     levels = []
     folders = small_frame(spark, [(prefix,)], "path string")
     while n_folders := folders.count():
         shared_out = folders.repartition(min(n_folders, spark.sparkContext.defaultParallelism), "path")
-        levels.append(materialize(shared_out.mapInArrow(list_folders, MEDIA_FILES)))
+        levels.append(materialize(shared_out.mapInArrow(list_level, MEDIA_FILES)))
         folders = levels[-1].where(F.col("path").endswith("/")).select("path")
     return reduce(DataFrame.unionByName, levels)

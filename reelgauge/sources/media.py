@@ -5,31 +5,10 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgauge import schemas
 from reelgauge.errors import EmptyBatchError, NoBatchError
 from reelgauge.operators.manifest import build_manifest, latest_batch
-from reelgauge.sources.filesystem import escape_glob, hadoop_path, qualified, subfolders
-from reelgauge.sources.inputs import small_frame
-
-
-def scan_tree(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
-    """List the files below ``root``/``prefix`` at any depth, named relative to ``root``.
-
-    No file is opened. Like every Spark file source, this passes over empty files and names that
-    start with ``.`` or ``_``.
-    """
-    base = qualified(spark, root).rstrip("/") + "/"
-    filesystem, folder = hadoop_path(spark, base + prefix)
-    if not filesystem.exists(folder):
-        return small_frame(spark, [], schemas.MEDIA_FILES)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(escape_glob(base + prefix))
-    listing = files.select(
-        F.substr("path", F.lit(len(base) + 1)).alias("path"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("updated_at"),
-    )
-    # Spark plans a task per few videos, by their size, although it reads none of their bytes.
-    return listing.coalesce(spark.sparkContext.defaultParallelism)
+from reelgauge.sources.filesystem import qualified, subfolders
+from reelgauge.sources.inventory import take_inventory
 
 
 class MediaStore(ABC):
@@ -66,10 +45,7 @@ class MediaStore(ABC):
 
 
 class ListedStore(MediaStore):
-    """A store known through a table of its object names, such as that of ``take_inventory``.
-
-    This is the one to use for millions of files, since the listing is read like any other table.
-    """
+    """A store known through a table of its object names, such as an object store's own inventory."""
 
     def __init__(self, listing: DataFrame, uri_root: str, prefix: str = ""):
         super().__init__(uri_root, prefix)
@@ -84,7 +60,7 @@ class ListedStore(MediaStore):
 
 
 class FolderStore(MediaStore):
-    """A store that is listed directly. Only the batch that is asked for is walked."""
+    """A store that the executors list, empty and hidden files included. Only the batch that is asked for is walked."""
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "", uri_root: str | None = None):
         super().__init__(uri_root or qualified(spark, root).rstrip("/") + "/", prefix)
@@ -92,7 +68,7 @@ class FolderStore(MediaStore):
         self.root = root.rstrip("/")
 
     def objects(self, prefix: str) -> DataFrame:
-        return scan_tree(self.spark, self.root, prefix)
+        return take_inventory(self.spark, self.root, prefix)
 
     def latest_batch(self) -> str | None:
         return max(subfolders(self.spark, f"{self.root}/{self.prefix}"), default=None)

@@ -1,9 +1,11 @@
 """Finding batches and videos, in a listing and in a real folder tree."""
 
+import pyarrow as pa
 import pytest
 
 from reelgauge.errors import EmptyBatchError, NoBatchError
-from reelgauge.sources.inventory import take_inventory
+from reelgauge.sources import inventory
+from reelgauge.sources.inventory import list_folders, take_inventory
 from reelgauge.sources.media import FolderStore, ListedStore, MediaStore
 from tests.building import listing, write_tree
 from tests.comparing import physical_plan, tuples
@@ -56,6 +58,23 @@ def test_a_missing_prefix_holds_no_videos(store_of):
 def test_no_file_content_is_read(spark, tmp_path):
     plan = physical_plan(FolderStore(spark, write_tree(tmp_path, "a/1.mp4")).manifest())
     assert "ReadSchema: struct<path:string>" in plan
+    assert "binaryFile" not in plan
+
+
+def test_a_folder_yields_its_empty_and_hidden_videos(spark, tmp_path):
+    root = write_tree(tmp_path, "a/1.mp4", "a/_retry/3.mp4", "a/_4.mp4")
+    (tmp_path / "a" / "2.mp4").touch()
+    assert tuples(FolderStore(spark, root).work_list(), "video_id") == [(None,), (1,), (2,), (3,)]
+
+
+def test_a_large_folder_is_read_a_page_at_a_time(tmp_path, monkeypatch):
+    monkeypatch.setattr(inventory, "ENTRIES_PER_PAGE", 2)
+    pages = list_folders(write_tree(tmp_path, *"abcde"), [pa.record_batch({"path": [""]})])
+    first = next(pages)
+    for file in tmp_path.iterdir():
+        file.write_text("")
+    assert all(first["size_bytes"].to_pylist())
+    assert [page["size_bytes"].to_pylist() for page in pages] == [[0, 0], [0]]
 
 
 def test_an_inventory_holds_folders_and_empty_and_hidden_files(spark, tmp_path):
