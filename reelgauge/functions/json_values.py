@@ -1,7 +1,7 @@
 """Typed readings of single JSON values.
 
 Values arrive as text, which is the fastest way to parse them but does not tell ``3.7`` from
-``"3.7"``. To find that out, the document is parsed again as a variant, which keeps the JSON types.
+``"3.7"``. To find that out, the document is parsed again into variants, which keep the JSON types.
 """
 
 from typing import NamedTuple
@@ -13,15 +13,10 @@ from reelgauge.functions.integers import written_integer
 
 
 class JsonValue(NamedTuple):
-    """The value at ``path`` in a JSON ``document``. ``text`` is a string decoded, or any other value's JSON."""
+    """A value of a JSON document. ``text`` is a string decoded, or any other value's JSON."""
 
     text: Column
-    document: Column
-    path: Column
-
-    @property
-    def variant(self) -> Column:
-        return F.try_variant_get(F.try_parse_json(self.document), self.path, "variant")
+    variant: Column
 
     @property
     def is_quoted(self) -> Column:
@@ -45,8 +40,10 @@ def coerce_integer(value: JsonValue) -> Column:
     other strings must spell a whole number. No range is enforced.
     """
     text = value.text
+    # Spark casts the double 2^63 to the greatest long instead of refusing it.
+    overflows = (F.schema_of_variant(value.variant) == "DOUBLE") & (value.variant.try_cast("double") == 2.0**63)
     return F.coalesce(
         written_integer(text),
         F.when(text.rlike(r"(?i)\A(?:true|false)\z"), text.try_cast("boolean").cast("long")),
-        F.when(text.rlike(r"\A-?[0-9]++[.eE]") & ~value.is_quoted, value.variant.try_cast("long")),
+        F.when(text.rlike(r"\A-?[0-9]++[.eE]") & ~value.is_quoted & ~overflows, value.variant.try_cast("long")),
     )

@@ -23,8 +23,6 @@ def with_json_object(rows: DataFrame, document: str, keys: Sequence[str]) -> Dat
     wins. It is null unless the document is exactly one JSON object, and ``json_problem`` then says
     why: ``not_object`` for other valid JSON, else ``bad_json``.
     """
-    # Repeated keys are valid JSON, and Spark offers no way to allow them for one expression only.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = f"xxhash64({document})"
     sealed = f"""concat('{{"items":[{{"_seal":', {seal}, '}},', {document}, ',{{"_seal":', {seal}, '}}]}}')"""
     item = ", ".join(f"{key}: string" for key in (*keys, "_seal"))
@@ -32,8 +30,10 @@ def with_json_object(rows: DataFrame, document: str, keys: Sequence[str]) -> Dat
     is_object = f"""
         _parsed.error IS NULL AND get(_parsed.items, 1) IS NOT NULL
         AND get(_parsed.items, 0)._seal = string({seal}) AND get(_parsed.items, 2)._seal = string({seal})"""
-    after_value = f"try_variant_get(try_parse_json(concat('[', {document}, ',', {seal}, ']')), '$[1]', 'bigint')"
-    problem = f"CASE WHEN {is_object} THEN NULL WHEN {after_value} = {seal} THEN 'not_object' ELSE 'bad_json' END"
+    strictly = f"map({', '.join(repr(word) for option in _STRICT.items() for word in option)})"
+    values = f"from_json(concat('[', {document}, ',', {seal}, ']'), 'array<string>', {strictly})"
+    is_one_value = f"get({values}, 1) = string({seal})"
+    problem = f"CASE WHEN {is_object} THEN NULL WHEN {is_one_value} THEN 'not_object' ELSE 'bad_json' END"
     # Filters are not pushed through a generator, so later ones cannot make Spark parse the text again.
     return rows.withColumn("_parsed", F.explode(F.array(parsed))).selectExpr(
         "* EXCEPT (_parsed)", f"IF({is_object}, get(_parsed.items, 1), NULL) AS json", f"{problem} AS json_problem"
@@ -56,12 +56,11 @@ def _with_values(
     """
 
     def per_key(template: str) -> Column:
-        return F.expr(f"array({', '.join(template.format(key=key, text=f'json.{key}') for key in keys)})")
+        return F.expr(f"array({', '.join(template.format(text=f'json.{key}') for key in keys)})")
 
-    def carefully(text: Column, path: Column) -> Column:
-        return careful_reading(JsonValue(text, F.col(document), path))
-
-    careful = F.zip_with(per_key("{text}"), per_key("'$.{key}'"), carefully)
+    typed = f"from_json({document}, '{', '.join(f'{key} variant' for key in keys)}')"
+    variants = F.expr(f"transform(array({typed}), typed -> array({', '.join(f'typed.{key}' for key in keys)}))[0]")
+    careful = F.zip_with(per_key("{text}"), variants, lambda text, variant: careful_reading(JsonValue(text, variant)))
     return parsed.withColumn("_values", F.when(is_usual, per_key(usual_reading)).otherwise(careful)).selectExpr(
         "* EXCEPT (_values)", *(f"_values[{place}] AS {key}" for place, key in enumerate(keys))
     )

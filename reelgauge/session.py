@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Repeated keys are valid JSON, also deep inside an answer.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # A speculative copy of a scoring task would pay for the same model calls twice.
     "spark.speculation": "false",
     # Multi-step jobs and micro-batches repeat their plans. These two let them reuse the compiled code.

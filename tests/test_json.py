@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from reelgauge.operators.feed import parse_feed
 from reelgauge.operators.replies import with_answers
 from reelgauge.rubric import DESCRIPTION, UNEXPECTEDNESS
+from reelgauge.session import session_settings
 from tests.building import BIG_ID, START, frame
 
 
@@ -34,9 +35,20 @@ def test_only_one_strict_object_is_a_reply(spark):
     assert read_replies(spark, expected, "json_problem") == expected
 
 
+def test_repeated_keys_need_no_session_setting_and_none_is_made(spark):
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    repeated = f'{{"{UNEXPECTEDNESS}": "1", "{UNEXPECTEDNESS}": 3.7, "b": {{"a": 1, "a": 2}}}}'
+    listed = '[{"a": 1, "a": 2}]'
+    with session_settings(spark, {setting: "false"}):
+        assert read_replies(spark, [repeated], UNEXPECTEDNESS) == {repeated: 3}
+        assert read_replies(spark, [listed], "json_problem") == {listed: "not_object"}
+        assert spark.conf.get(setting) == "false"
+
+
 def test_answers_are_read_as_the_integers_that_were_meant(spark):
     unusable = ['"3.7"', '"3.0"', '"1e2"', '"N/A"', '""', '" true"', '"4 s"', '"٣"', "[3]", "{}", "null", "1e999"]
-    oversized = [str(2**63), f'"{2**63}"', "1e19", f'"{"1_" * 50_000}1"', f'"{"1N/A" * 50_000}"']
+    oversized = [str(2**63), f'"{2**63}"', "1e19", "9.223372036854775808e18"]
+    oversized += [f'"{"1_" * 50_000}1"', f'"{"1N/A" * 50_000}"']
     values = dict.fromkeys(unusable + oversized) | {
         '" +03\\n"': 3, '"1_0"': 10, '"-2"': -2, '"\\u0034"': 4, "3.7": 3, "-3.7": -3, "-0.5": 0, "1e2": 100,
         "12345678.9": 12345678, "true": 1, '"TRUE"': 1, "false": 0, '"False"': 0, str(BIG_ID): BIG_ID,
