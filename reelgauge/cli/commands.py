@@ -9,20 +9,22 @@ from pyspark.sql import DataFrame
 from reelgauge import queries, schemas
 from reelgauge.cli import options
 from reelgauge.cli.options import Arguments, option
+from reelgauge.errors import InvalidInputError
 from reelgauge.models import prediction
-from reelgauge.operators.star import checked_metadata
+from reelgauge.operators.star import star_inputs
 from reelgauge.plans.metadata import MetadataStore, apply_feed, import_metadata, read_landed_feed
-from reelgauge.plans.nightly import backfill_unscored, score_latest_batch
+from reelgauge.plans.nightly import backfill_unscored, recover_refused, score_latest_batch
 from reelgauge.plans.refinement import refine_prompts
 from reelgauge.plans.report import engagement_report
 from reelgauge.plans.star import rebuild_star, recover_star, refresh_star
-from reelgauge.plans.validation import ValidationLog, validate_settings
+from reelgauge.plans.validation import ValidationLog, promote_best_setting, validate_settings
 from reelgauge.sources.inventory import take_inventory
 from reelgauge.streaming.agreement import live_agreement
 from reelgauge.streaming.monitoring import call_health, scoring_delay
 from reelgauge.streaming.scoring import clean_responses, score_new_media
 from reelgauge.streaming.sessions import scoring_sessions
 from reelgauge.streaming.warehouse import fact_append, latest_metadata
+from reelgauge.validation.benchmarks import human_benchmarks, rating_cases
 
 log = logging.getLogger(__name__)
 
@@ -64,6 +66,13 @@ def backfill(args: Arguments) -> None:
     backfill_unscored(args.open_store(), args.open_warehouse(), args.scoring(), args.run_instant())
 
 
+@command(options.URI_ROOT, *options.SCORING, *options.WAREHOUSE, options.RUN_AT)
+def retry_refused(args: Arguments) -> None:
+    """Call again, up to a greater --max-attempts, for the videos that were given up on for quota."""
+    fates = recover_refused(args.open_warehouse(), args.uri_root, args.scoring(), args.run_instant())
+    fates.fillna("recovered", ["reason"]).groupBy("reason").count().show()
+
+
 @command(options.MEDIA_ROOT, options.PREFIX, _RESULT_FOLDER)
 def inventory(args: Arguments) -> None:
     """List a media store from the executors, for use as a --listing."""
@@ -80,7 +89,8 @@ def load_results(args: Arguments) -> None:
 @command(*options.WAREHOUSE, options.METADATA, options.RUN_AT)
 def rebuild(args: Arguments) -> None:
     """Rebuild the star schema from the stored results, for example after a backfill."""
-    rebuild_star(args.open_warehouse(), checked_metadata(args.read_metadata()), args.run_instant())
+    warehouse = args.open_warehouse()
+    rebuild_star(warehouse, star_inputs(args.read_metadata(), warehouse.results.read()), args.run_instant())
 
 
 @command(*options.WAREHOUSE, options.METADATA)
@@ -130,11 +140,31 @@ def validate(args: Arguments) -> None:
     accuracy.orderBy("mae").show()
 
 
-@command(*options.SWEEP, options.OUT, options.RUN_AT)
+@command(
+    *options.SWEEP,
+    options.OUT,
+    options.RUN_AT,
+    option("--max-passes", "N", "stop after this many sweeps even if the error still falls", type=int, default=None),
+)
 def refine(args: Arguments) -> None:
     """Revise every setting's prompts until agreement with the humans stops improving."""
     out = ValidationLog(args.spark, args.out)
-    refine_prompts(args.read_validation_set(), out, args.sweep_scoring(), args.run_instant()).orderBy("mae").show()
+    passes = refine_prompts(args.read_validation_set(), out, args.sweep_scoring(), args.run_instant(), args.max_passes)
+    passes.orderBy("mae").show()
+
+
+@command(options.RATINGS, *options.VALIDATION_INPUTS, options.OUT)
+def promote(args: Arguments) -> None:
+    """Store the setting that did best in logged ratings, for --best-of. No model is called."""
+    benchmarks = human_benchmarks(args.table(args.labels, schemas.HUMAN_LABELS))
+    if not promote_best_setting(
+        rating_cases(args.table(args.ratings, schemas.VALIDATION_RATINGS), benchmarks),
+        args.table(args.configs, schemas.SCORING_CONFIGS),
+        args.table(args.prompts, schemas.RUBRIC_PROMPTS),
+        args.table(args.notes, schemas.KNOWLEDGE_DOCS),
+        ValidationLog(args.spark, args.out),
+    ):
+        raise InvalidInputError("no setting rated enough of the labelled videos")
 
 
 @command(
@@ -163,7 +193,7 @@ def predict(args: Arguments) -> None:
 
 @command(
     options.LANDED_OBJECTS,
-    option("--uri-root", "URI", "what goes before object names"),
+    options.URI_ROOT,
     options.PREFIX,
     *options.SCORING,
     options.OUT,
@@ -217,12 +247,7 @@ def stream_metadata(args: Arguments) -> None:
     latest_metadata(feed, args.live_tables(), args.stream_options()).awaitTermination()
 
 
-@command(
-    option("--labels", "FOLDER", "where labels land"),
-    option("--ratings", "TABLE", "the model's logged ratings"),
-    options.OUT,
-    *options.STREAM,
-)
+@command(option("--labels", "FOLDER", "where labels land"), options.RATINGS, options.OUT, *options.STREAM)
 def stream_agreement(args: Arguments) -> None:
     """Keep each setting's accuracy current as human labels arrive."""
     labels = args.landed(args.labels, schemas.HUMAN_LABELS)

@@ -16,13 +16,15 @@ from reelgauge.errors import InvalidInputError
 from reelgauge.functions.instants import REPORTING_ZONE, in_utc
 from reelgauge.operators.facts import SourceFacts
 from reelgauge.plans.metadata import MetadataStore
+from reelgauge.plans.validation import ValidationLog
 from reelgauge.scoring.calls import CallPolicy, Scorer, Scoring, Templates
 from reelgauge.scoring.context import nearest_notes
 from reelgauge.scoring.hosted import ChatCompletionsModel, GenerateContentModel
 from reelgauge.scoring.replay import REPLAY_POLICY, CallLogReplay, SweepReplay
 from reelgauge.scoring.requests import DEFAULT_PROMPTS, Prompt, RequestTemplate, load_prompts
-from reelgauge.sources.inputs import read_table
+from reelgauge.scoring.settings import load_setting
 from reelgauge.sources.media import FolderStore, ListedStore, MediaStore
+from reelgauge.sources.tables import read_table
 from reelgauge.sources.warehouse import Warehouse
 from reelgauge.streaming.runner import StreamOptions, read_landed
 from reelgauge.streaming.tables import LiveTables
@@ -35,7 +37,11 @@ _POLICY_OPTIONS = {
     "calls_per_second": (float, "the most calls that all workers together may make"),
     "workers": (int, "Spark tasks that call the model"),
     "threads": (int, "calls in flight per worker"),
-    "quota_wait": (float, "seconds before a refused call is retried"),
+    "max_attempts": (int, "calls per video in all"),
+    "quota_wait": (float, "seconds before a refused call is first retried"),
+    "wait_growth": (float, "the factor by which each further refusal lengthens the wait"),
+    "max_wait": (float, "the longest wait, in seconds"),
+    "jitter": (float, "the share of each wait that may be left out at random"),
     "pause": (float, "seconds between videos"),
     "save_every": (int, "videos between saves"),
 }
@@ -81,26 +87,29 @@ MEDIA = (
 WAREHOUSE = (
     option("--warehouse", "FOLDER", "the root of the warehouse"),
     option("--zone", "ZONE", "the time zone of analysis dates", default=REPORTING_ZONE),
+    option("--database", "NAME", "publish the results and the star in this database of the catalog", default=None),
 )
 METADATA = option("--metadata", "TABLE", "video metadata; by default the warehouse's own", default=None)
 RUN_AT = option("--run-at", "INSTANT", "the run's instant, with an offset; now by default", type=instant, default=None)
+URI_ROOT = option("--uri-root", "URI", "what goes before object names")
+RATINGS = option("--ratings", "TABLE", "the model's logged ratings")
 OUT = option("--out", "FOLDER", "where the output goes")
 SCORING = (
     _model_options(),
+    option("--best-of", "FOLDER", "a validation log, whose best setting replaces the next five options", default=None),
     option("--prompts", "TABLE", "prompts to use instead of the built-in ones", default=None),
     option("--prompt-version", "TEXT", "which version of those prompts", default=None),
     option("--notes", "TABLE", "background notes to add to those prompts; none by default", default=None),
     option("--temperature", "N", "sampling temperature", type=float, default=RequestTemplate.temperature),
     option("--top-p", "N", "nucleus sampling share", type=float, default=RequestTemplate.top_p),
 )
-SWEEP = (
-    *MEDIA,
-    _model_options(),
+VALIDATION_INPUTS = (
     option("--labels", "TABLE", "human labels"),
     option("--configs", "TABLE", "the model settings to try"),
     option("--prompts", "TABLE", "the versions of the prompts"),
     option("--notes", "TABLE", "background notes with embeddings"),
 )
+SWEEP = (*MEDIA, _model_options(), *VALIDATION_INPUTS)
 STREAM = (
     option("--checkpoint", "FOLDER", "where the stream saves its progress"),
     option("--interval", "TEXT", "keep running, such as '1 minute'; by default catch up and stop", default=None),
@@ -131,7 +140,7 @@ class Arguments(argparse.Namespace):
 
     def open_warehouse(self) -> Warehouse:
         """The warehouse that ``--warehouse`` names."""
-        return Warehouse(self.spark, self.warehouse, self.zone)
+        return Warehouse(self.spark, self.warehouse, self.zone, self.database)
 
     def open_store(self) -> MediaStore:
         """The media store, through its listing if there is one."""
@@ -159,7 +168,12 @@ class Arguments(argparse.Namespace):
 
     def scoring(self) -> Scoring:
         """The model, asked under one setting."""
-        return self._scoring(RequestTemplate(self._chosen_prompts(), self.temperature, self.top_p), CallLogReplay)
+        if self.best_of:
+            template = load_setting(ValidationLog(self.spark, self.best_of).best_setting)
+        else:
+            prompts = self._chosen_prompts()
+            template = RequestTemplate(prompts, self.temperature, self.top_p, prompt_version=self.prompt_version)
+        return self._scoring(template, CallLogReplay)
 
     def sweep_scoring(self) -> Scoring:
         """The model, asked under every setting in ``--configs``."""

@@ -1,21 +1,27 @@
 """Predict the plays and the share rate of new videos from what is known before anyone has seen them.
 
-Features are stateless expressions, so the saved MLlib model is all that is needed to score new videos.
+A saved MLlib pipeline holds the feature expressions and the languages' encoding beside the
+coefficients, so it is all that is needed to score new videos.
 """
 
+from collections.abc import Sequence
+from functools import partial
 from statistics import median
+from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelgauge.errors import InvalidInputError
 from reelgauge.functions.stats import log_count
 from reelgauge.operators.facts import Facts
 from reelgauge.rubric import LEVELS, RATING_COLUMNS, UNEXPECTEDNESS
-from reelgauge.scratch import cached, materialize
-
-_LANGUAGE_SLOTS = 32
+from reelgauge.scratch import materialize
+from reelgauge.session import run_together
+from reelgauge.sources.filesystem import finished_subfolders, subfolders, write_text
 
 # Lengths in seconds at which the effect of length may bend, and the length assumed when it is unknown.
 _DURATION_KNOTS = (0, 10, 15, 20, 25, 30, 45)
@@ -24,52 +30,91 @@ _USUAL_DURATION = 20
 _CORE = (UNEXPECTEDNESS, "log1p(greatest(user_followers, 0))", "double(user_followers IS NULL)")
 _RATINGS = tuple(f"IF({r} BETWEEN {LEVELS[0]} AND {LEVELS[-1]}, {r}, {median(LEVELS)})" for r in RATING_COLUMNS)
 _LENGTH = tuple(f"log1p(greatest(coalesce(duration, {_USUAL_DURATION}), {knot}))" for knot in _DURATION_KNOTS)
-_LANGUAGE = tuple(f"double(language_slot = {slot})" for slot in range(_LANGUAGE_SLOTS))
 
-# A saved model's features column tells which of these sets it was fitted on.
-_FEATURES = {
-    "core_features": _CORE,
-    "rubric_features": (*_CORE, *_RATINGS),
-    "all_features": (*_CORE, *_RATINGS, *_LENGTH, *_LANGUAGE),
+# One in this many training videos is held back to choose among the candidates, given enough of them to do so.
+_FOLDS = 4
+_MIN_VIDEOS_TO_CHOOSE = 100
+
+
+class _Features(NamedTuple):
+    """SQL expressions over ``video_features``, and whether each language has a feature of its own too."""
+
+    expressions: Sequence[str]
+    with_language: bool = False
+
+
+# From the simplest to the richest.
+_CANDIDATES = {
+    "gaussian": (_Features(_CORE), _Features((*_CORE, *_RATINGS, *_LENGTH), with_language=True)),
+    "binomial": (_Features([UNEXPECTEDNESS]), _Features(_CORE), _Features((*_CORE, *_RATINGS))),
 }
-_CANDIDATES = {"gaussian": ("core_features", "all_features"), "binomial": ("core_features", "rubric_features")}
 
 
 def video_features(facts: Facts, held_out_period: str | None = None) -> DataFrame:
     """One row per video. It is ``held_out`` if any of its posting times starts with ``held_out_period``."""
     is_new = F.coalesce(F.col("create_time_iso").startswith(F.lit(held_out_period)), F.lit(False))
-    slot = F.pmod(F.xxhash64("lang"), F.lit(_LANGUAGE_SLOTS))
-    videos = facts.derive(is_new=is_new, slot=slot).per_video(
+    videos = facts.derive(is_new=is_new).per_video(
         mean=[*RATING_COLUMNS, "user_followers", "duration", "video_plays"],
-        least=["slot"],
+        least=["lang"],
         greatest=["video_plays", "video_shares", "is_new"],
     )
-    return videos.withColumnsRenamed({"min_slot": "language_slot", "max_is_new": "held_out"})
+    return videos.withColumnsRenamed({"min_lang": "lang", "max_is_new": "held_out"})
 
 
-def _with_features(videos: DataFrame, name: str) -> DataFrame:
-    return videos.withColumn(name, array_to_vector(F.expr(f"array({', '.join(_FEATURES[name])})")))
+def _fit(training: DataFrame, family: str, features: _Features) -> PipelineModel:
+    inputs = [f"feature_{number}" for number in range(len(features.expressions))]
+    columns = ", ".join(f"{expression} AS {name}" for expression, name in zip(features.expressions, inputs))
+    # The prefix is there because MLlib refuses the empty text as a category.
+    stages = [SQLTransformer(statement=f"SELECT *, {columns}, concat('lang ', lang) AS lang_name FROM __THIS__")]
+    if features.with_language:
+        inputs.append("lang_vector")
+        stages += [
+            StringIndexer(inputCol="lang_name", outputCol="lang_no", handleInvalid="keep"),
+            OneHotEncoder(inputCol="lang_no", outputCol="lang_vector"),
+        ]
+    regression = LinearRegression if family == "gaussian" else partial(GeneralizedLinearRegression, family=family)
+    stages += [VectorAssembler(inputCols=inputs, outputCol="features"), regression(regParam=1e-3, tol=1e-3)]
+    return Pipeline(stages=stages).fit(training)
 
 
-def fit_model(training: DataFrame, family: str) -> GeneralizedLinearRegressionModel:
-    """Fit ``label`` on the core features and on a larger set, and keep the model with the better AIC.
+def fit_model(training: DataFrame, family: str) -> PipelineModel:
+    """Fit ``label`` on the simplest features that no richer ones clearly beat on held-back training videos.
 
-    With few videos the extra features would only fit noise, and the small model wins.
+    Clearly means that the squared error falls by over two standard errors.
     """
-    scored = []
-    for name in _CANDIDATES[family]:
-        with cached(_with_features(training, name).select(name, "label")) as examples:
-            model = GeneralizedLinearRegression(family=family, featuresCol=name, regParam=1e-3, tol=1e-3).fit(examples)
-            scored.append((model.summary.aic, model))
-    return min(scored, key=lambda entry: entry[0])[1]
-
-
-def predict(videos: DataFrame, model: GeneralizedLinearRegressionModel | str) -> DataFrame:
-    """Add ``prediction`` to the rated rows of ``video_features``, from a model or the path of a saved one."""
+    candidates, best = _CANDIDATES[family], 0
+    if training.count() >= _MIN_VIDEOS_TO_CHOOSE:
+        held_back = F.pmod(F.xxhash64("video_id"), F.lit(_FOLDS)) == 0
+        fits = (partial(_fit, training.where(~held_back), family, features) for features in candidates)
+        errors = training.where(held_back)
+        for number, model in enumerate(run_together(training.sparkSession, *fits)):
+            errors = predict(errors, model).selectExpr(*errors.columns, f"pow(prediction - label, 2) AS error_{number}")
+        for rival in range(1, len(candidates)):
+            gain = f"error_{best} - error_{rival}"
+            best = rival if errors.selectExpr(f"avg({gain}) > 2 * stddev({gain}) / sqrt(count(*))").first()[0] else best
+    return _fit(training, family, candidates[best])
+
+
+def save_model(spark: SparkSession, model: PipelineModel, folder: str) -> None:
+    """Save a model as the folder's next version. Readers keep getting the previous one until it is complete."""
+    version = 1 + max((int(name) for name in subfolders(spark, folder) if name.isdecimal()), default=0)
+    model.save(f"{folder}/{version}")
+    write_text(spark, f"{folder}/{version}/_SUCCESS", "")
+
+
+def load_model(spark: SparkSession, folder: str) -> PipelineModel:
+    """The latest complete version in a folder."""
+    versions = finished_subfolders(spark, folder, "[0-9]*")
+    if not versions:
+        raise InvalidInputError(f"{folder}: no saved model")
+    return PipelineModel.load(f"{folder}/{max(versions, key=int)}")
+
+
+def predict(videos: DataFrame, model: PipelineModel | str) -> DataFrame:
+    """Add ``prediction`` to the rated rows of ``video_features``, from a model or the folder of a saved one."""
     if isinstance(model, str):
-        model = GeneralizedLinearRegressionModel.load(model)
-    features = model.getFeaturesCol()
-    return model.transform(_with_features(videos.where(F.isnotnull(UNEXPECTEDNESS)), features)).drop(features)
+        model = load_model(videos.sparkSession, model)
+    return model.transform(videos.where(F.isnotnull(UNEXPECTEDNESS))).selectExpr(*videos.columns, "prediction")
 
 
 def _predict_held_out(videos: DataFrame, family: str, model_path: str, untrained: float | None) -> DataFrame:
@@ -78,7 +123,7 @@ def _predict_held_out(videos: DataFrame, family: str, model_path: str, untrained
     if training.isEmpty():
         return held_out.withColumn("prediction", F.lit(untrained).cast("double"))
     model = fit_model(training.withColumn("label", F.col("actual").cast("double")), family)
-    model.save(model_path)
+    save_model(videos.sparkSession, model, model_path)
     return predict(held_out, model)
 
 

@@ -1,4 +1,4 @@
-"""Inner joins that stay balanced when one key holds a large share of the rows.
+"""Joins that stay balanced when one key holds a large share of the rows.
 
 What is measured here only chooses a plan. Every plan gives the full result of the plain join.
 """
@@ -22,6 +22,7 @@ MAX_HOT_KEYS = 1000
 # How often a key of ROWS_PER_TASK rows shows up when key sizes are estimated rather than counted.
 _SIGHTINGS = 100
 
+_WORK = "double(n_left) * n_right"
 _PIECES = ("_left_pieces", "_right_pieces")
 _SALTS = ("_left_salt", "_right_salt")
 
@@ -38,12 +39,16 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _largest_keys(sizes: DataFrame) -> list[HotKey]:
-    """The keys, followed by ``n_left`` and ``n_right``, that would give one task too many rows."""
-    work = F.expr("double(n_left) * n_right")
+def is_hot() -> Column:
+    """Whether a key with ``n_left`` and ``n_right`` rows would give one task too many."""
+    return F.expr(_WORK) > ROWS_PER_TASK
+
+
+def largest_keys(sizes: DataFrame) -> list[HotKey]:
+    """The hot ones among keys that are followed by ``n_left`` and ``n_right``."""
     most_cells = 8 * _shuffle_partitions(sizes)
     hot = []
-    for *key, n_left, n_right in sizes.where(work > ROWS_PER_TASK).orderBy(work.desc()).take(MAX_HOT_KEYS):
+    for *key, n_left, n_right in sizes.where(is_hot()).orderBy(F.expr(_WORK).desc()).take(MAX_HOT_KEYS):
         cells = min(math.ceil(n_left * n_right / ROWS_PER_TASK), most_cells)
         # Of all grids with that many cells, this shape copies the fewest rows.
         left_pieces = min(max(round(math.sqrt(cells * n_left / n_right)), 1), cells)
@@ -58,14 +63,20 @@ def find_hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> lis
         F.expr("greatest(count_if(is_left), 1) AS n_left"),
         F.expr("greatest(count_if(NOT is_left), 1) AS n_right"),
     )
-    return _largest_keys(sizes)
+    return largest_keys(sizes)
 
 
 def find_frequent_keys(rows: DataFrame, keys: Sequence[str]) -> list[HotKey]:
     """The hot keys of a join with a lookup table. Their sizes are estimated, so next to nothing is shuffled."""
     share = min(_SIGHTINGS / ROWS_PER_TASK, 1.0)
     sightings = rows.select(*keys).sample(fraction=share, seed=0).dropna().groupBy(*keys).count()
-    return _largest_keys(sightings.selectExpr(*keys, f"count / {share}D AS n_left", "1 AS n_right"))
+    return largest_keys(sightings.selectExpr(*keys, f"count / {share}D AS n_left", "1 AS n_right"))
+
+
+def _grid(rows: DataFrame, keys: list[str], hot: list[HotKey]) -> DataFrame:
+    """The hot keys with their numbers of pieces, to be broadcast. There are at most ``MAX_HOT_KEYS``."""
+    columns = rows.selectExpr(*keys, *(f"1L AS {name}" for name in _PIECES)).schema
+    return F.broadcast(small_frame(rows.sparkSession, [(*key, *pieces) for key, *pieces in hot], columns))
 
 
 def _deal(rows: DataFrame, grid: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
@@ -92,9 +103,7 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], hot: lis
     hot = find_hot_keys(left, right, keys) if hot is None else hot
     if not hot:
         return left.join(right, keys)
-    grid_schema = left.selectExpr(*keys, *(f"1L AS {name}" for name in _PIECES)).schema
-    # The grid has at most MAX_HOT_KEYS rows.
-    grid = F.broadcast(small_frame(left.sparkSession, [(*key, *pieces) for key, *pieces in hot], grid_schema))
+    grid = _grid(left, keys, hot)
     ordinary = left.join(grid, keys, "left_anti").join(right.join(grid, keys, "left_anti"), keys)
     left_pieces, right_pieces = _deal(left, grid, keys, "left", "right"), _deal(right, grid, keys, "right", "left")
     return ordinary.unionByName(left_pieces.join(right_pieces, [*keys, *_SALTS]).drop(*_SALTS))
@@ -105,6 +114,24 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Data
     return salted_join(rows, lookup, keys, find_frequent_keys(rows, keys))
 
 
+def salted_for_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], spread: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of an outer or anti join with one ``lookup`` row per key, each with a ``_salt`` to join on as well.
+
+    Rows whose key is hot or null are dealt over tasks by ``spread``, a number that is always the same for a row.
+    """
+    grid = _grid(rows, keys, find_frequent_keys(rows, keys))
+    any_null = " OR ".join(f"{key} IS NULL" for key in keys)
+    dealt = rows.withColumn("_salt", spread).join(grid, keys, "left").withColumn(
+        "_salt", F.expr(f"if({any_null}, _salt, pmod(_salt, coalesce(_left_pieces, 1)))")
+    )
+    copied = lookup.join(grid, keys, "left").withColumn(
+        "_salt", F.expr("explode(sequence(0L, coalesce(_left_pieces, 1) - 1))")
+    )
+    return dealt.drop(*_PIECES), copied.drop(*_PIECES)
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
     return rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= MAX_BROADCAST_BYTES
 
@@ -133,3 +160,13 @@ def value_range(rows: DataFrame, column: Column | str) -> tuple[Any, Any]:
     # Arrow keeps the time zone of an instant, which ``collect`` would drop.
     ends = rows.agg(F.min(column).alias("least"), F.max(column).alias("greatest")).toArrow().to_pylist()[0]
     return ends["least"], ends["greatest"]
+
+
+def sorted_for_pruning(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows in the order of some columns, so that each written file covers a narrow range. A hot value spans several."""
+    return rows.repartitionByRange(*columns, F.xxhash64(*rows.columns)).sortWithinPartitions(*columns)
+
+
+def narrowed_to(rows: DataFrame, partner: DataFrame, key: str) -> DataFrame:
+    """As ``prefilter``, but a scan of sorted files also skips those outside the range of the partner's keys."""
+    return prefilter(rows.where(F.col(key).between(*value_range(partner, key))), partner, [key])

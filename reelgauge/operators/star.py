@@ -1,6 +1,7 @@
 """The star schema: three dimensions and a fact table built from metadata and model results."""
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +11,14 @@ from reelgauge import schemas
 from reelgauge.errors import InvalidInputError
 from reelgauge.functions.instants import REPORTING_ZONE, instant, local_date
 from reelgauge.functions.integers import plain_integer
-from reelgauge.operators.joins import HotKey, join_dimension, salted_join
+from reelgauge.operators.joins import HotKey, is_hot, join_dimension, largest_keys, salted_join
 from reelgauge.operators.ordering import with_surrogate_key
+from reelgauge.scratch import materialize
+from reelgauge.session import run_together
 from reelgauge.sources.inputs import require_columns
 
+_BAD_ID = "id IS NOT NULL AND video_id IS NULL"
+
 
 def with_metadata_key(metadata: DataFrame) -> DataFrame:
     """Add ``video_id``: the text or integer ``id`` as a 64-bit number, null if it is unreadable."""
@@ -22,15 +27,52 @@ def with_metadata_key(metadata: DataFrame) -> DataFrame:
     return metadata.withColumn("video_id", given.cast("long") if is_integer else plain_integer(given.cast("string")))
 
 
+def _keyed(metadata: DataFrame) -> DataFrame:
+    return with_metadata_key(require_columns(metadata, schemas.VIDEO_METADATA.names, "video metadata"))
+
+
 def checked_metadata(metadata: DataFrame) -> DataFrame:
     """As ``with_metadata_key``, but a missing column or an unreadable id is an error. A null id is not."""
-    posts = with_metadata_key(require_columns(metadata, schemas.VIDEO_METADATA.names, "video metadata"))
-    n_bad, example = posts.where("id IS NOT NULL AND video_id IS NULL").selectExpr("count(*)", "min(id)").first()
+    posts = _keyed(metadata)
+    n_bad, example = posts.where(_BAD_ID).selectExpr("count(*)", "min(id)").first()
     if n_bad:
         raise InvalidInputError(f"video metadata: {n_bad} ids are not 64-bit integers, such as {example!r}")
     return posts
 
 
+class StarInputs(NamedTuple):
+    """Checked and keyed metadata, its distinct languages, and the videos too large for one task of a join."""
+
+    posts: DataFrame
+    languages: DataFrame
+    hot_videos: list[HotKey]
+
+
+def star_inputs(metadata: DataFrame, results: DataFrame) -> StarInputs:
+    """Check the metadata as ``checked_metadata`` does, and learn what a rebuild needs in the same narrow pass.
+
+    ``results`` only serves to find the hot videos, so it may hold the ids of results that are yet to come.
+    """
+    posts = _keyed(metadata)
+    mentions = (
+        posts.selectExpr("video_id", "lang", f"explode(array(if({_BAD_ID}, 'bad_id', 'video'), 'lang')) AS about")
+        .selectExpr("about", "if(about = 'video', video_id, NULL)", "if(about = 'lang', lang, NULL)", "true")
+        .union(results.selectExpr("'video'", "video_id", "NULL", "false"))
+        .toDF("about", "video_id", "lang", "is_post")
+    )
+    tallies = mentions.groupBy("about", "video_id", "lang").agg(
+        F.expr("greatest(count_if(is_post), 1) AS n_left"), F.expr("greatest(count_if(NOT is_post), 1) AS n_right")
+    )
+    findings = materialize(tallies.where((F.col("about") != "video") | (F.isnotnull("video_id") & is_hot())))
+    ids_are_readable, hot_videos = run_together(
+        metadata.sparkSession,
+        findings.where("about = 'bad_id'").isEmpty,
+        lambda: largest_keys(findings.where("about = 'video'").select("video_id", "n_left", "n_right")),
+    )
+    languages = findings.where("about = 'lang'").select("lang")
+    return StarInputs(posts if ids_are_readable else checked_metadata(metadata), languages, hot_videos)
+
+
 def with_run_stamp(rows: DataFrame, run_at: datetime, zone: str | None = None) -> DataFrame:
     """Add the run's instant as ``created_at`` and, given a time zone, its date there as ``analysis_date``."""
     stamp = instant(run_at)

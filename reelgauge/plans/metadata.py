@@ -9,10 +9,11 @@ from reelgauge import schemas
 from reelgauge.errors import InvalidInputError
 from reelgauge.operators.feed import accepted, newest_per_video, parse_feed, refused
 from reelgauge.operators.history import profile_history
-from reelgauge.operators.joins import join_dimension, prefilter
+from reelgauge.operators.joins import join_dimension, narrowed_to, prefilter, sorted_for_pruning
 from reelgauge.operators.star import fact_rows, with_metadata_key
 from reelgauge.plans.star import extend_languages
 from reelgauge.scratch import cached, staged
+from reelgauge.session import run_together
 from reelgauge.sources.tables import Table
 from reelgauge.sources.warehouse import Warehouse
 
@@ -21,8 +22,8 @@ class MetadataStore:
     """The metadata tables under one root folder, which may be the warehouse's."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.records = Table(spark, f"{root}/feed_records", schemas.FEED_RECORDS)
-        self.quarantine = Table(spark, f"{root}/feed_quarantine", schemas.FEED_QUARANTINE)
+        self.records = Table(spark, f"{root}/feed_records", schemas.FEED_RECORDS, sort_by=["record_id"])
+        self.quarantine = Table(spark, f"{root}/feed_quarantine", schemas.FEED_QUARANTINE, sort_by=["record_id"])
         self.current = Table(spark, f"{root}/video_metadata", schemas.MERGED_METADATA, key=["video_id"])
         self.profile_history = Table(spark, f"{root}/creator_profile_history", schemas.PROFILE_HISTORY, key=["user_id"])
 
@@ -39,9 +40,9 @@ def read_landed_feed(spark: SparkSession, location: str) -> DataFrame:
 def load_feed(store: MetadataStore, feed: DataFrame) -> None:
     """Store each usable record typed, and quarantine the others. Records loaded before add nothing."""
     unseen = feed.select(*schemas.METADATA_FEED.names).dropDuplicates(["record_id"])
-    for table in (store.records, store.quarantine):
-        if table.exists():
-            unseen = unseen.join(table.read(), "record_id", "left_anti")
+    if store.records.exists():
+        seen = store.records.read().select("record_id").union(store.quarantine.read().select("record_id"))
+        unseen = unseen.join(narrowed_to(seen, feed, "record_id"), "record_id", "left_anti")
     with cached(parse_feed(unseen)) as parsed:
         if parsed.count():
             store.records.append(accepted(parsed))
@@ -50,45 +51,63 @@ def load_feed(store: MetadataStore, feed: DataFrame) -> None:
 
 def import_metadata(store: MetadataStore, metadata: DataFrame) -> None:
     """Start the current table from an export. Rows without a readable id stay, with a null ``video_id``."""
-    store.current.replace(with_metadata_key(metadata).selectExpr(
+    rows = with_metadata_key(metadata).selectExpr(
         "video_id", *schemas.DETAILS, "bigint(NULL) AS record_id", "timestamp(NULL) AS fetched_at", "'kept' AS outcome"
-    ))
+    )
+    store.current.replace(sorted_for_pruning(rows, ["video_id"]))
 
 
 def upsert_metadata(store: MetadataStore, records: DataFrame) -> None:
     """Put each video's newest record in the place of its stored rows, or insert it.
 
     A record that is no newer than what is stored changes nothing, so neither repeats nor the order
-    of arrival matter.
+    of arrival matter. Only the delivered videos' stored rows are looked at.
     """
-    stored = store.current.read().groupBy("video_id").agg(
-        F.expr("true AS is_known"), F.expr("max(fetched_at) AS stored_at"), F.expr("max(record_id) AS stored_id")
+    with staged(newest_per_video(records)) as newest:
+        stored = narrowed_to(store.current.read(), newest, "video_id").groupBy("video_id").agg(
+            F.expr("true AS is_known"), F.expr("max(fetched_at) AS stored_at"), F.expr("max(record_id) AS stored_id")
+        )
+        store.current.upsert(
+            newest.join(stored, "video_id", "left")
+            .where("stored_at IS NULL OR fetched_at > stored_at OR (fetched_at = stored_at AND record_id > stored_id)")
+            .withColumn("outcome", F.expr("IF(is_known, 'updated', 'inserted')"))
+        )
+
+
+def _not_yet_applied(newest: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The records newer than the last one applied to their video, and that one again if the fact was rebuilt."""
+    if not warehouse.applied_changes.exists():
+        return newest
+    applied = narrowed_to(warehouse.applied_changes.read(), newest, "video_id").selectExpr(
+        "video_id", "struct(fetched_at, record_id) AS applied", "build AS applied_to"
     )
-    changes = (
-        newest_per_video(records)
-        .join(stored, "video_id", "left")
-        .where("stored_at IS NULL OR fetched_at > stored_at OR (fetched_at = stored_at AND record_id > stored_id)")
-        .withColumn("outcome", F.expr("IF(is_known, 'updated', 'inserted')"))
+    offered = "struct(fetched_at, record_id)"
+    return newest.join(applied, "video_id", "left").where(
+        f"applied IS NULL OR {offered} > applied OR ({offered} = applied AND build <> applied_to)"
     )
-    store.current.upsert(changes)
 
 
 def merge_fact_changes(warehouse: Warehouse, records: DataFrame, results: DataFrame, run_at: datetime) -> None:
     """Rebuild the fact rows of the videos in ``records`` from each one's newest record, and no others.
 
-    Known languages keep their keys. The load is named after its records and the build that it
-    amends, so applying the same changes again, at any time, alters nothing.
+    Known languages keep their keys. The warehouse remembers the record last applied to each video,
+    so a repeated or older one alters nothing, whenever it comes.
     """
-    if not warehouse.fact.exists():
+    build = warehouse.fact.version()
+    if build is None:
         raise InvalidInputError(f"{warehouse.root}: there is no fact table to amend")
-    with staged(newest_per_video(records)) as changes:
+    with (
+        staged(newest_per_video(records).withColumn("build", F.lit(build))) as newest,
+        cached(_not_yet_applied(newest, warehouse)) as changes,
+    ):
         n_changes, fingerprint = changes.selectExpr("count(*)", "hex(bit_xor(xxhash64(record_id)))").first()
-        load_id = f"changes-{fingerprint}-to-{warehouse.fact.version()}"
-        if not n_changes or warehouse.fact.has(load_id):
-            return
-        languages = extend_languages(warehouse, changes, run_at)
-        rows = fact_rows(changes, prefilter(results, changes, ["video_id"]), languages, run_at, warehouse.zone)
-        warehouse.fact.replace_keys(changes, rows, load_id)
+        if n_changes:
+            load_id = f"changes-{fingerprint}-to-{build}"
+            languages = extend_languages(warehouse, changes, run_at)
+            rows = fact_rows(changes, prefilter(results, changes, ["video_id"]), languages, run_at, warehouse.zone)
+            warehouse.fact.replace_keys(changes, rows, load_id)
+            warehouse.applied_changes.upsert(changes, load_id)
+    warehouse.publish()
 
 
 def apply_feed(store: MetadataStore, warehouse: Warehouse, feed: DataFrame, run_at: datetime) -> None:
@@ -99,13 +118,19 @@ def apply_feed(store: MetadataStore, warehouse: Warehouse, feed: DataFrame, run_
     Every step can be repeated, so after a failure the same delivery is simply applied again.
     """
     load_feed(store, feed)
-    with staged(store.records.read().join(feed.select("record_id").distinct(), "record_id", "left_semi")) as delivered:
+    ids = feed.select("record_id").distinct()
+    with staged(narrowed_to(store.records.read(), ids, "record_id").join(ids, "record_id", "left_semi")) as delivered:
 
         def touched(table: Table, key: str) -> DataFrame:
             return join_dimension(table.read(), delivered.select(key).distinct(), [key])
 
-        upsert_metadata(store, delivered)
-        creators = delivered.select("user_id").distinct()
-        store.profile_history.replace_keys(creators, profile_history(touched(store.records, "user_id")))
-        if warehouse.fact.exists():
-            merge_fact_changes(warehouse, touched(store.current, "video_id"), warehouse.results.read(), run_at)
+        def update_videos() -> None:
+            upsert_metadata(store, delivered)
+            if warehouse.fact.exists():
+                merge_fact_changes(warehouse, touched(store.current, "video_id"), warehouse.results.read(), run_at)
+
+        def update_creators() -> None:
+            creators = delivered.select("user_id").distinct()
+            store.profile_history.replace_keys(creators, profile_history(touched(store.records, "user_id")))
+
+        run_together(warehouse.spark, update_videos, update_creators)

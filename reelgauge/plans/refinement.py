@@ -1,15 +1,18 @@
 """Revise prompts and notes from the model's mistakes, for as long as that brings it closer to the humans."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Container, Iterable, Mapping
 from dataclasses import replace
 from datetime import datetime
+from itertools import count, islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
 from reelgauge.plans.validation import ValidationLog, log_rows
 from reelgauge.scoring.calls import Scoring
+from reelgauge.scoring.requests import RequestTemplate
+from reelgauge.scoring.settings import save_setting
 from reelgauge.scratch import cached, materialize
 from reelgauge.sources.inputs import small_frame
 from reelgauge.sources.tables import Table
@@ -20,8 +23,9 @@ from reelgauge.validation.revision import Revision, diagnose, revise
 from reelgauge.validation.sweep import sweep_configs
 
 _PASSES = """config_id string, pass_no long, n_pairs long, coverage double, mae double, n_discrepancies long,
-             added_guidance string, kept boolean, is_best boolean"""
-_PROMPTS = "config_id string, prompt_no long, field_name string, prompt_text string, notes array<string>"
+             added_guidance string, kept boolean, is_best boolean, cut_short boolean"""
+_PROMPTS = """config_id string, prompt_version string, prompt_no long, field_name string, prompt_text string,
+              notes array<string>"""
 
 
 class Trial(NamedTuple):
@@ -54,17 +58,21 @@ def _try_revisions(
     return list(trials.values())
 
 
-def _prompt_rows(trials: Iterable[Trial]) -> list[tuple]:
+def _refined_template(trial: Trial, run_at: datetime) -> RequestTemplate:
+    """A trial's template, as a prompt version that is named after its setting and run."""
+    version = f"{trial.config_id}-{run_id_of(run_at)}"
+    return replace(trial.revision.template, config_id=trial.config_id, prompt_version=version)
+
+
+def _prompt_rows(templates: Iterable[RequestTemplate]) -> list[tuple]:
     return [
-        (trial.config_id, number, prompt.field, prompt.text, list(prompt.notes))
-        for trial in trials
-        for number, prompt in enumerate(trial.revision.template.prompts)
+        (template.config_id, template.prompt_version, number, prompt.field, prompt.text, list(prompt.notes))
+        for template in templates
+        for number, prompt in enumerate(template.prompts)
     ]
 
 
-def _pass_rows(trials: list[Trial]) -> list[tuple]:
-    qualified = (trial for trial in trials if trial.kept and trial.accuracy.coverage >= MIN_COVERAGE)
-    winner = min(qualified, key=lambda trial: (trial.standing(), trial.config_id), default=None)
+def _pass_rows(trials: list[Trial], winner: Trial | None, cut_short: Container[str]) -> list[tuple]:
     return [
         (
             trial.config_id,
@@ -73,6 +81,7 @@ def _pass_rows(trials: list[Trial]) -> list[tuple]:
             trial.revision.added_guidance,
             trial.kept,
             trial is winner,
+            trial.config_id in cut_short,
         )
         for trial in trials
     ]
@@ -83,19 +92,21 @@ def refine_prompts(
     log: ValidationLog,
     scoring: Scoring,
     run_at: datetime,
-    max_passes: int = 5,
+    max_passes: int | None = None,
     min_gain: float = 0.005,
 ) -> DataFrame:
     """Sweep, revise and sweep again, dropping each setting once a revision no longer cuts its error by ``min_gain``.
 
     Returns one logged row per setting and pass; ``kept`` marks the revisions that helped and
-    ``is_best`` the best of all. Each setting's best wording goes to ``log.refined_prompts``.
+    ``is_best`` the best of all. If the caller sets ``max_passes``, ``cut_short`` marks the settings
+    that still had a revision to try. Each setting's best wording goes to ``log.refined_prompts`` as
+    a prompt version, and the best of all becomes ``log.best_setting``.
     """
     videos = materialize(videos)
     revisions = {config_id: Revision(template) for config_id, template in scoring.template.items()}
     best: dict[str, Trial] = {}
     history: list[Trial] = []
-    for pass_no in range(1, max_passes + 1):
+    for pass_no in islice(count(1), max_passes):
         if not revisions:
             break
         outcomes = log.outcomes(f"{run_id_of(run_at)}-pass{pass_no}")
@@ -110,5 +121,11 @@ def refine_prompts(
                 revision = revise(trial.revision.template, trial.findings)
                 if revision.added_guidance:
                     revisions[trial.config_id] = revision
-    log_rows(log.refined_prompts, small_frame(log.spark, _prompt_rows(best.values()), _PROMPTS), run_at)
-    return log_rows(log.refinements, small_frame(log.spark, _pass_rows(history), _PASSES), run_at)
+
+    qualified = (trial for trial in history if trial.kept and trial.accuracy.coverage >= MIN_COVERAGE)
+    winner = min(qualified, key=lambda trial: (trial.standing(), trial.config_id), default=None)
+    if winner:
+        save_setting(log.best_setting, _refined_template(winner, run_at))
+    prompts = _prompt_rows(_refined_template(trial, run_at) for trial in best.values())
+    log_rows(log.refined_prompts, small_frame(log.spark, prompts, _PROMPTS), run_at)
+    return log_rows(log.refinements, small_frame(log.spark, _pass_rows(history, winner, revisions), _PASSES), run_at)

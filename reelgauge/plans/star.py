@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 
 from reelgauge.errors import ReelgaugeError
 from reelgauge.operators import star
-from reelgauge.operators.joins import HotKey, find_hot_keys
-from reelgauge.schemas import STAMPED_RESULTS
+from reelgauge.operators.star import StarInputs
+from reelgauge.schemas import RESULTS, STAMPED_RESULTS
 from reelgauge.scratch import cached
 from reelgauge.session import run_together
+from reelgauge.sources.inputs import conform
 from reelgauge.sources.tables import Table
 from reelgauge.sources.warehouse import Warehouse, run_id_of
 
@@ -34,47 +35,38 @@ def rebuild_dim_user(warehouse: Warehouse, metadata: DataFrame, run_at: datetime
     warehouse.dim_user.replace(star.user_dimension(metadata, run_at), run_id_of(run_at))
 
 
-def rebuild_dim_video(
-    warehouse: Warehouse, posts: DataFrame, results: DataFrame, run_at: datetime, hot: list[HotKey] | None = None
-) -> None:
-    """Replace the video dimension. ``posts`` comes from ``checked_metadata``."""
-    warehouse.dim_video.replace(star.video_dimension(posts, results, run_at, hot), run_id_of(run_at))
+def rebuild_dim_video(warehouse: Warehouse, inputs: StarInputs, results: DataFrame, run_at: datetime) -> None:
+    """Replace the video dimension."""
+    rows = star.video_dimension(inputs.posts, results, run_at, inputs.hot_videos)
+    warehouse.dim_video.replace(rows, run_id_of(run_at))
 
 
-def rebuild_fact(
-    warehouse: Warehouse, posts: DataFrame, results: DataFrame, run_at: datetime, hot: list[HotKey] | None = None
-) -> None:
+def rebuild_fact(warehouse: Warehouse, inputs: StarInputs, results: DataFrame, run_at: datetime) -> None:
     """Replace the fact table, with the keys of the language dimension that the same run has stored."""
     run_id = run_id_of(run_at)
     if warehouse.dim_lang.version() != run_id:
-        rebuild_dim_lang(warehouse, posts, run_at)
-    rows = star.fact_rows(posts, results, warehouse.dim_lang.read(), run_at, warehouse.zone, hot)
+        rebuild_dim_lang(warehouse, inputs.languages, run_at)
+    rows = star.fact_rows(inputs.posts, results, warehouse.dim_lang.read(), run_at, warehouse.zone, inputs.hot_videos)
     warehouse.fact.replace(rows, run_id)
 
 
-def rebuild_star(warehouse: Warehouse, posts: DataFrame, run_at: datetime) -> None:
-    """Replace the four star tables from the stored results, under one timestamp.
+def rebuild_star(warehouse: Warehouse, inputs: StarInputs, run_at: datetime) -> None:
+    """Replace the four star tables from the stored results, under one timestamp, and publish them.
 
-    ``posts`` comes from ``checked_metadata``. The fact goes last and marks the build as finished;
-    a finished build is not repeated.
+    The fact goes last and marks the build as finished; a finished build is not repeated.
     """
-    if warehouse.fact.has(run_id_of(run_at)):
-        return
-    results = warehouse.results.read()
-
-    def videos() -> list[HotKey]:
-        hot_videos = find_hot_keys(posts, results, ["video_id"])
-        rebuild_dim_video(warehouse, posts, results, run_at, hot_videos)
-        return hot_videos
-
-    hot, *_ = run_together(
-        warehouse.spark,
-        videos,
-        lambda: rebuild_dim_lang(warehouse, posts, run_at),
-        lambda: rebuild_dim_user(warehouse, posts, run_at),
-    )
-    rebuild_fact(warehouse, posts, results, run_at, hot)
-    log.info("%s rebuilt the star in %s, splitting %d hot videos", run_id_of(run_at), warehouse.root, len(hot))
+    run_id = run_id_of(run_at)
+    if not warehouse.fact.has(run_id):
+        results = warehouse.results.read()
+        run_together(
+            warehouse.spark,
+            lambda: rebuild_dim_video(warehouse, inputs, results, run_at),
+            lambda: rebuild_dim_lang(warehouse, inputs.languages, run_at),
+            lambda: rebuild_dim_user(warehouse, inputs.posts, run_at),
+        )
+        rebuild_fact(warehouse, inputs, results, run_at)
+        log.info("%s rebuilt the star in %s, splitting %d hot videos", run_id, warehouse.root, len(inputs.hot_videos))
+    warehouse.publish()
 
 
 def refresh_star(warehouse: Warehouse, metadata: DataFrame, new_results: DataFrame, run_at: datetime) -> None:
@@ -83,9 +75,9 @@ def refresh_star(warehouse: Warehouse, metadata: DataFrame, new_results: DataFra
     Bad metadata or results raise an error before any table changes. Repeating the call with the
     same ``run_at`` does only what an earlier call left undone.
     """
-    posts = star.checked_metadata(metadata)
+    inputs = star.star_inputs(metadata, warehouse.results.read().union(conform(new_results, RESULTS, "new results")))
     warehouse.results.append(new_results, run_id_of(run_at))
-    rebuild_star(warehouse, posts, run_at)
+    rebuild_star(warehouse, inputs, run_at)
 
 
 def recover_star(warehouse: Warehouse, metadata: DataFrame) -> datetime | None:
@@ -96,7 +88,7 @@ def recover_star(warehouse: Warehouse, metadata: DataFrame) -> datetime | None:
     """
     run_at = warehouse.unfinished_run()
     if run_at:
-        rebuild_star(warehouse, star.checked_metadata(metadata), run_at)
+        rebuild_star(warehouse, star.star_inputs(metadata, warehouse.results.read()), run_at)
     return run_at
 
 

@@ -12,8 +12,8 @@ from reelgauge.scoring.calls import Scoring
 from reelgauge.scoring.replay import REPLAY_POLICY, CallLogReplay, SweepReplay
 from reelgauge.scoring.requests import RequestTemplate, load_prompts
 from reelgauge.scratch import scratch_folder
-from reelgauge.sources.inputs import read_table
 from reelgauge.sources.media import ListedStore
+from reelgauge.sources.tables import read_table
 from reelgauge.validation.sweep import setting_templates
 
 MEDIA_URI_ROOT = "store://videos/"
@@ -59,7 +59,8 @@ class Dataset:
         return accepted(parse_feed(self["metadata_feed"]))
 
     def nightly_template(self) -> RequestTemplate:
-        return RequestTemplate(load_prompts(self["rubric_prompts"]).get(NIGHTLY_PROMPT_VERSION, ()))
+        prompts = load_prompts(self["rubric_prompts"]).get(NIGHTLY_PROMPT_VERSION, ())
+        return RequestTemplate(prompts, prompt_version=NIGHTLY_PROMPT_VERSION)
 
     def nightly_scoring(self) -> Scoring:
         """The nightly prompts, answered from the recorded call log."""

@@ -2,11 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelgauge.analysis.builds import diff_builds
 from reelgauge.operators import history
+from reelgauge.operators.star import star_inputs
 from reelgauge.plans import metadata
+from reelgauge.plans.star import rebuild_fact
 from reelgauge.queries import sql
-from reelgauge.queries.dataset import MERGE_AT, Dataset
+from reelgauge.queries.dataset import MERGE_AT, RUN_AT, Dataset
 from reelgauge.queries.warehouse import warehouse_with_fact
+from reelgauge.sources.warehouse import run_id_of
 
 _NEWEST = f"""{sql.FEED_RECORDS},
 newest AS (
@@ -61,6 +65,40 @@ SELECT video_id, user_id, {sql.MEASURE_LIST}, {sql.ANSWER_LIST},
 FROM newest JOIN ai_results USING (video_id) WHERE lang IS NOT NULL"""
 
 
+def diff_star_builds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The videos whose fact rows really differ after a full rebuild from the metadata with the feed merged in."""
+    data = Dataset(spark, data_dir)
+    warehouse, results = warehouse_with_fact(data), data["ai_results"]
+    merged = upsert_metadata(spark, data_dir).withColumnRenamed("video_id", "id")
+    rebuild_fact(warehouse, star_inputs(merged, results), results, MERGE_AT)
+    return diff_builds(warehouse.fact_with_lang(run_id_of(RUN_AT)), warehouse.fact_with_lang())
+
+
+_COMPARED = f"lang, user_id, {sql.MEASURE_LIST}, {sql.ANSWER_LIST}"
+
+DIFF_STAR_BUILDS_SQL = f"""
+WITH {sql.FACT},
+was AS (SELECT video_id, {_COMPARED} FROM fact),
+now AS (SELECT video_id, {_COMPARED} FROM ({UPSERT_METADATA_SQL}) JOIN ai_results USING (video_id) WHERE lang NOT NULL),
+tagged AS (
+    SELECT 'old' AS tag, * FROM was UNION ALL SELECT 'new', * FROM now
+    UNION ALL SELECT 'removed', * FROM (FROM was EXCEPT ALL FROM now)
+    UNION ALL SELECT 'added', * FROM (FROM now EXCEPT ALL FROM was)),
+one_sided AS (
+    SELECT DISTINCT video_id, name
+    FROM (SELECT tag, video_id, COLUMNS(* EXCLUDE (tag, video_id))::VARCHAR FROM tagged WHERE tag IN ('old', 'new'))
+    UNPIVOT INCLUDE NULLS (value FOR name IN ({_COMPARED})) GROUP BY video_id, name, value HAVING min(tag) = max(tag)),
+counts AS (
+    SELECT video_id, count(*) FILTER (tag = 'old') AS n_old, count(*) FILTER (tag = 'new') AS n_new,
+           count(*) FILTER (tag = 'removed') AS n_removed, count(*) FILTER (tag = 'added') AS n_added
+    FROM tagged GROUP BY video_id)
+SELECT video_id, CASE WHEN n_old = 0 THEN 'added' WHEN n_new = 0 THEN 'removed' ELSE 'changed' END AS change,
+       n_old, n_new, n_removed, n_added,
+       ARRAY(SELECT name FROM one_sided o WHERE o.video_id = c.video_id AND n_old * n_new > 0 ORDER BY name)
+           AS changed_columns
+FROM counts c WHERE n_removed + n_added > 0"""
+
+
 def creator_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of creator profiles, with one valid version per creator at any time."""
     data = Dataset(spark, data_dir)

@@ -32,9 +32,9 @@ FROM manifest WHERE video_id IS NOT NULL"""
 
 
 def attach_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three background notes closest to each rubric question."""
+    """The three background notes closest to each rubric question, by embeddings of 32 numbers."""
     data = Dataset(spark, data_dir)
-    return nearest_notes(data["rubric_prompts"], data["knowledge_docs"])
+    return nearest_notes(data["rubric_prompts"], data["knowledge_docs"], dimensions=32)
 
 
 _USABLE = """len(embedding) = 32 AND len(list_filter(embedding, lambda x: isfinite(x))) = 32

@@ -158,7 +158,7 @@ FROM ({DISTINCT_MEMBERS_SQL})"""
 def join_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every metadata row beside every result of its video, as one flat table."""
     data = Dataset(spark, data_dir)
-    posts = star.with_metadata_key(data["video_metadata"]).select("video_id", *DETAILS)
+    posts = star.checked_metadata(data["video_metadata"]).select("video_id", *DETAILS)
     return star.join_scores(posts, data["ai_results"])
 
 

@@ -1,14 +1,23 @@
 """The model against human raters: new sweeps, the log of past ones, and the raters themselves."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelgauge.plans import refinement
-from reelgauge.plans.validation import ValidationLog, run_sweep, validate_settings
+from reelgauge.plans.nightly import score_latest_batch
+from reelgauge.plans.validation import ValidationLog, promote_best_setting, run_sweep, validate_settings
 from reelgauge.queries import sql
 from reelgauge.queries.dataset import NIGHTLY_PROMPT_VERSION, RUN_AT, Dataset
-from reelgauge.rubric import HUMAN_FIELDS, MAIN_RATINGS
+from reelgauge.queries.scoring import ATTACH_CONTEXT_SQL
+from reelgauge.queries.warehouse import warehouse_with_results
+from reelgauge.rubric import ANSWER_COLUMNS, HUMAN_FIELDS, MAIN_RATINGS
 from reelgauge.scoring.requests import RequestTemplate
+from reelgauge.scoring.runs import recorded_fates, split_failures
+from reelgauge.scoring.settings import load_setting
 from reelgauge.sources.tables import Table
+from reelgauge.sources.warehouse import run_id_of
 from reelgauge.validation import agreement, benchmarks, calibration, raters
 
 _SETTING = "config_id, temperature, top_p, prompt_version, use_context"
@@ -124,6 +133,42 @@ FROM scoring_configs JOIN cases USING (config_id)
 GROUP BY {_SETTING} HAVING coverage >= 0.8 ORDER BY mae, config_id LIMIT 1"""
 
 
+def promote_best_config(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of a nightly run under the best logged setting, beside the setting as the run's log has it."""
+    data = Dataset(spark, data_dir)
+    log, warehouse, scoring = ValidationLog(spark, data.output), warehouse_with_results(data), data.nightly_scoring()
+    prompts, notes = data["rubric_prompts"], data["knowledge_docs"]
+    if promote_best_setting(_logged_cases(data), data["scoring_configs"], prompts, notes, log):
+        scoring = replace(scoring, template=load_setting(log.best_setting))
+    score_latest_batch(data.store, data["video_metadata"], warehouse, scoring, RUN_AT)
+
+    used = load_setting(warehouse.setting_used(run_id_of(RUN_AT)))
+    return split_failures(recorded_fates(warehouse.outcomes(run_id_of(RUN_AT)))).records.select(
+        "path",
+        "video_id",
+        F.lit(used.config_id).cast("string").alias("config_id"),
+        F.lit(used.prompt_version).alias("prompt_version"),
+        F.lit(used.temperature).alias("temperature"),
+        F.lit(used.top_p).alias("top_p"),
+        F.lit([prompt.text for prompt in used.prompts]).cast("array<string>").alias("instructions"),
+        F.lit(sum(len(prompt.notes) for prompt in used.prompts)).cast("long").alias("n_notes"),
+        *ANSWER_COLUMNS,
+    )
+
+
+PROMOTE_BEST_CONFIG_SQL = f"""
+WITH {sql.SCORED},
+chosen AS (
+    SELECT max(config_id) AS config_id, coalesce(max(prompt_version), 'v2') AS version, max(use_context) AS with_notes,
+           coalesce(max(temperature), 0.5) AS temperature, coalesce(max(top_p), 0.95) AS top_p
+    FROM ({BEST_CONFIG_SQL}))
+SELECT path, video_id, config_id, version AS prompt_version, temperature, top_p,
+       ARRAY(SELECT prompt_text FROM rubric_prompts WHERE prompt_version = version ORDER BY prompt_no) AS instructions,
+       (SELECT count(*) FROM ({ATTACH_CONTEXT_SQL}) JOIN chosen ON prompt_version = version AND with_notes) AS n_notes,
+       {sql.ANSWER_LIST}
+FROM scored, chosen WHERE batch = {sql.LATEST_BATCH}"""
+
+
 def rating_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which rating levels the model mistakes for which."""
     return agreement.rating_confusion(_logged_cases(Dataset(spark, data_dir)))
@@ -202,12 +247,14 @@ def rater_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return raters.rater_reliability(Dataset(spark, data_dir)["human_labels"])
 
 
-RATER_RELIABILITY_SQL = """
-WITH latest AS (
+_LATEST_LABELS = """latest AS (
     FROM human_labels UNPIVOT (value FOR field IN (unexpectedness, emotional_intensity))
     WHERE rater_id IS NOT NULL AND value BETWEEN 1 AND 5
     QUALIFY row_number() OVER (
-        PARTITION BY field, video_id, rater_id ORDER BY rated_at DESC NULLS LAST, value DESC) = 1),
+        PARTITION BY field, video_id, rater_id ORDER BY rated_at DESC NULLS LAST, value DESC) = 1)"""
+
+RATER_RELIABILITY_SQL = f"""
+WITH {_LATEST_LABELS},
 kept AS (SELECT *, count(*) OVER (PARTITION BY field, video_id) AS m FROM latest QUALIFY m >= 2),
 within_videos AS (
     SELECT field, sum(pow(a.value - b.value, 2) / (a.m - 1)) AS disagreement
@@ -218,6 +265,28 @@ FROM (SELECT unnest(['unexpectedness', 'emotional_intensity']) AS field)
 LEFT JOIN kept USING (field) LEFT JOIN within_videos USING (field) GROUP BY field, disagreement"""
 
 
+def model_vs_raters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the model could stand in for a rater: who comes closer to the other raters, when one is left out."""
+    data = Dataset(spark, data_dir)
+    return raters.model_vs_raters(data["validation_ratings"], data["human_labels"])
+
+
+MODEL_VS_RATERS_SQL = f"""
+WITH {_LATEST_LABELS},
+left_out AS (
+    SELECT field, video_id, one.value, list_sort(list(other.value))[(count(*) + 1) // 2] AS target
+    FROM latest one JOIN latest other USING (field, video_id) WHERE one.rater_id <> other.rater_id
+    GROUP BY field, video_id, one.rater_id, one.value),
+trials AS (
+    SELECT *, abs(value - target) AS human,
+           abs(if(field = 'unexpectedness', ai_unexpectedness_rating, ai_emotional_intensity) - target) AS model
+    FROM left_out JOIN validation_ratings USING (video_id) WHERE model IS NOT NULL)
+SELECT config_id, field, count(*) AS n_trials, count(DISTINCT video_id) AS n_videos,
+       avg(human) AS human_mae, avg(model) AS model_mae,
+       count(*) FILTER (model < human) AS n_model_closer, count(*) FILTER (human < model) AS n_human_closer
+FROM trials GROUP BY config_id, field"""
+
+
 def rater_bias_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's human rating, corrected for strict and lenient raters."""
     return raters.rater_bias_consensus(Dataset(spark, data_dir)["human_labels"])

@@ -68,4 +68,5 @@ FACT = schema(
 FEED_RECORDS = schema(record_id=LONG, fetched_at=TIMESTAMP, video_id=LONG, **DETAILS)
 FEED_QUARANTINE = schema(record_id=LONG, fetched_at=TIMESTAMP, payload=STRING, reason=STRING)
 MERGED_METADATA = schema(video_id=LONG, **DETAILS, record_id=LONG, fetched_at=TIMESTAMP, outcome=STRING)
+APPLIED_CHANGES = schema(video_id=LONG, fetched_at=TIMESTAMP, record_id=LONG, build=STRING)
 PROFILE_HISTORY = schema(user_id=LONG, version_no=LONG, **PROFILE, valid_from=TIMESTAMP, valid_to=TIMESTAMP)

@@ -1,5 +1,7 @@
 """Call a model from many tasks at once, under one shared quota."""
 
+import math
+import random
 import threading
 import time
 from abc import ABC, abstractmethod
@@ -24,34 +26,23 @@ Templates = RequestTemplate | Mapping[str, RequestTemplate]
 
 SCORER_INPUT = "scorer_input"
 
+# Work that has this column counts its calls on from that number.
+EARLIER_ATTEMPTS = "earlier_attempts"
+
 _OUTCOME = schema(status=STRING, attempts=LONG, response=STRING, error=STRING)
 _OUTCOME_TYPES = (pa.string(), pa.int64(), pa.string(), pa.string())
 
 
-class Scorer(ABC):
-    """The caller's model."""
-
-    @abstractmethod
-    def connect(self) -> Client:
-        """Make a client, once per task. An error here fails the run.
-
-        The client takes a ``Request`` and returns the reply's text. It raises ``QuotaExceeded`` to
-        be called again later, ``ScorerSetupError`` to stop the run, and anything else to fail that
-        one video.
-        """
-
-    def prepare(self, work: DataFrame) -> DataFrame:
-        """Optionally add a ``scorer_input`` column, which reaches the client with each request."""
-        return work
-
-
 @dataclass(frozen=True)
 class CallPolicy:
     """How hard the model may be pressed.
 
     Attributes:
         max_attempts: Calls per video in all; only quota refusals are retried.
-        quota_wait: Seconds between a refusal and its retry.
+        quota_wait: Seconds between a video's first refusal and its retry.
+        wait_growth: The factor by which each further refusal lengthens that wait.
+        max_wait: The longest that a wait gets.
+        jitter: Up to this share of each wait is left out at random, so that refused calls do not return together.
         pause: Seconds between one video and the next on the same thread.
         calls_per_second: A bound on all workers together; None leaves the rate open.
         workers: Spark tasks that call the model; one per core by default.
@@ -67,14 +58,43 @@ class CallPolicy:
     workers: int | None = None
     threads: int = 1
     save_every: int | None = 50_000
+    wait_growth: float = 1.0
+    max_wait: float = math.inf
+    jitter: float = 0.0
 
     def __post_init__(self):
         for name in ("max_attempts", "calls_per_second", "workers", "threads", "save_every"):
             value = getattr(self, name)
             if value is not None and value <= 0:
                 raise ValueError(f"{name} must be positive")
-        if self.quota_wait < 0 or self.pause < 0:
+        if min(self.quota_wait, self.max_wait, self.pause) < 0:
             raise ValueError("waits must not be negative")
+        if self.wait_growth < 1 or not 0 <= self.jitter <= 1:
+            raise ValueError("wait_growth must be at least 1, and jitter from 0 to 1")
+
+    def waits(self) -> Iterator[float]:
+        """The seconds to wait after each of one video's refusals."""
+        wait = min(self.quota_wait, self.max_wait)
+        while True:
+            yield wait * (1 - self.jitter * random.random())
+            wait = min(wait * self.wait_growth, self.max_wait)
+
+
+class Scorer(ABC):
+    """The caller's model."""
+
+    @abstractmethod
+    def connect(self) -> Client:
+        """Make a client, once per task. An error here fails the run.
+
+        The client takes a ``Request`` and returns the reply's text. It raises ``QuotaExceeded`` to
+        be called again later, ``ScorerSetupError`` to stop the run, and anything else to fail that
+        one video.
+        """
+
+    def prepare(self, work: DataFrame, policy: CallPolicy) -> DataFrame:
+        """Optionally add a ``scorer_input`` column, which reaches the client with each request."""
+        return work
 
 
 @dataclass(frozen=True)
@@ -108,9 +128,9 @@ class Caller:
 
     def ask(self, request: Request) -> Outcome:
         """Ask about one video, retrying only refusals."""
-        outcome = self._call(request)
+        outcome, waits = self._call(request), self.policy.waits()
         while outcome.status == "quota" and outcome.attempts < self.policy.max_attempts:
-            _sleep(self.policy.quota_wait)
+            _sleep(next(waits))
             outcome = self._call(request._replace(attempt=outcome.attempts + 1))
         _sleep(self.policy.pause)
         return outcome
@@ -150,7 +170,9 @@ def _requests(batch: pa.RecordBatch, template: Templates) -> Iterator[Request]:
     by_setting = isinstance(template, Mapping)
     templates = (template[name] for name in batch["config_id"].to_pylist()) if by_setting else repeat(template)
     inputs = batch[SCORER_INPUT].to_pylist() if SCORER_INPUT in batch.schema.names else repeat(None)
-    return map(Request, batch["uri"].to_pylist(), batch["mime_type"].to_pylist(), templates, repeat(1), inputs)
+    earlier = batch[EARLIER_ATTEMPTS].to_pylist() if EARLIER_ATTEMPTS in batch.schema.names else repeat(0)
+    attempts = (count + 1 for count in earlier)
+    return map(Request, batch["uri"].to_pylist(), batch["mime_type"].to_pylist(), templates, attempts, inputs)
 
 
 def work_key(work: DataFrame) -> list[str]:
@@ -161,15 +183,15 @@ def work_key(work: DataFrame) -> list[str]:
 def call_model(work: DataFrame, scoring: Scoring) -> DataFrame:
     """Ask the model about each row of prepared ``work``, adding the columns of an ``Outcome``.
 
-    ``uri``, ``mime_type`` and ``scorer_input`` are used up; other columns pass through. The prompts
-    travel once per task, not once per row. Every action on the result calls the model again, so
-    store it first, as ``score_pending`` does.
+    The columns that go into a ``Request`` are used up; others pass through. The prompts travel once
+    per task, not once per row. Every action on the result calls the model again, so store it first,
+    as ``score_pending`` does.
     """
     spark = work.sparkSession
     ship_package(spark)
     connect, template, policy = scoring.scorer.connect, scoring.template, scoring.policy
     workers = policy.workers or spark.sparkContext.defaultParallelism
-    kept = work.drop("uri", "mime_type", SCORER_INPUT).schema
+    kept = work.drop("uri", "mime_type", SCORER_INPUT, EARLIER_ATTEMPTS).schema
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         try:

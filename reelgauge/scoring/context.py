@@ -1,21 +1,40 @@
 """Retrieve the background notes that are closest to each rubric question."""
 
 from collections.abc import Iterator
+from statistics import mode
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelgauge.errors import InvalidInputError
 from reelgauge.session import ship_package
 from reelgauge.sources.inputs import collect_settings
 
 
-def _with_usable_embedding(rows: DataFrame, dimensions: int) -> DataFrame:
-    return rows.where(f"""
-        size(embedding) = {dimensions}
-        AND forall(embedding, x -> coalesce(abs(x) < double('Infinity'), false))
-        AND exists(embedding, x -> x <> 0)""")
+def _with_usable_embedding(rows: DataFrame) -> DataFrame:
+    is_finite = "forall(embedding, x -> coalesce(abs(x) < double('Infinity'), false))"
+    return rows.where(f"{is_finite} AND exists(embedding, x -> x <> 0)")
+
+
+def _question_vectors(rubric_prompts: DataFrame, dimensions: int | None) -> dict[tuple[str, int], list[float]]:
+    """The prompts' embeddings of the given length, or else of the commonest one, by version and number."""
+    usable = _with_usable_embedding(rubric_prompts).select("prompt_version", "prompt_no", "embedding")
+    vectors = {(version, number): vector for version, number, vector in collect_settings(usable, "rubric prompts")}
+    lengths = sorted(map(len, vectors.values()), reverse=True)
+    if lengths and dimensions not in (None, *lengths):
+        raise InvalidInputError(f"rubric prompts: no embedding has {dimensions} numbers")
+    wanted = dimensions or mode(lengths or [0])
+    return {prompt: vector for prompt, vector in vectors.items() if len(vector) == wanted}
+
+
+def _comparable_notes(notes: DataFrame, dimensions: int) -> DataFrame:
+    usable = _with_usable_embedding(notes.where("text IS NOT NULL"))
+    comparable = usable.where(F.size("embedding") == dimensions)
+    if dimensions and comparable.isEmpty() and not usable.isEmpty():
+        raise InvalidInputError(f"background notes: no embedding has {dimensions} numbers, as those of the prompts do")
+    return comparable
 
 
 def _cosines(questions: np.ndarray, notes: np.ndarray) -> np.ndarray:
@@ -28,15 +47,17 @@ def _cosines(questions: np.ndarray, notes: np.ndarray) -> np.ndarray:
     return dots / np.outer(np.sqrt(sum(questions.T**2)), np.sqrt(sum(notes.T**2)))
 
 
-def nearest_notes(rubric_prompts: DataFrame, notes: DataFrame, k: int = 3, dimensions: int = 32) -> DataFrame:
+def nearest_notes(rubric_prompts: DataFrame, notes: DataFrame, k: int = 3, dimensions: int | None = None) -> DataFrame:
     """The exact ``k`` most cosine-similar notes per prompt; ties go to the smaller ``doc_id``.
 
     The embeddings are scanned once and each batch passes on only its own best. Texts are fetched
-    for the winners alone. Embeddings of another length, not finite or all zero are left out.
+    for the winners alone. Embeddings have ``dimensions`` numbers, by default as many as most of the
+    prompts' have. Those of another length, not finite or all zero are left out, but it is an error
+    if the length alone rules out every prompt or every note.
     """
     ship_package(notes.sparkSession)
-    usable = _with_usable_embedding(rubric_prompts, dimensions).select("prompt_version", "prompt_no", "embedding")
-    questions = {(version, number): vector for version, number, vector in collect_settings(usable, "rubric prompts")}
+    questions = _question_vectors(rubric_prompts, dimensions)
+    dimensions = max(map(len, questions.values()), default=0)
 
     def best_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         question_vectors = np.array(list(questions.values()))
@@ -50,8 +71,7 @@ def nearest_notes(rubric_prompts: DataFrame, notes: DataFrame, k: int = 3, dimen
                     best.append((version, number, ids[row], cosines[row]))
             yield pa.record_batch(list(zip(*best)), names=["prompt_version", "prompt_no", "doc_id", "similarity"])
 
-    candidates = _with_usable_embedding(notes.where("text IS NOT NULL"), dimensions).where(F.lit(bool(questions)))
-    finalists = candidates.select("doc_id", "embedding").mapInArrow(
+    finalists = _comparable_notes(notes, dimensions).select("doc_id", "embedding").mapInArrow(
         best_of_batches, "prompt_version string, prompt_no long, doc_id long, similarity double"
     )
     rank = "bigint(row_number() OVER (PARTITION BY prompt_version, prompt_no ORDER BY similarity DESC, doc_id))"

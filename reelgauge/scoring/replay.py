@@ -39,14 +39,13 @@ class CallLogReplay(Scorer):
     """Call n for a file gets the log row with its ``path`` and ``attempt`` n, refusals included."""
 
     call_log: DataFrame
-    max_attempts: int = CallPolicy.max_attempts
 
-    def prepare(self, work: DataFrame) -> DataFrame:
+    def prepare(self, work: DataFrame, policy: CallPolicy) -> DataFrame:
         # A batch is one range of paths, so scoring it reads only its own part of the log.
         relevant = self.call_log.where(F.col("path").between(*value_range(work, "path")))
         # Redeliveries are exact copies, so each set has at most ``max_attempts`` members.
         calls = (
-            relevant.where(F.col("attempt").between(1, self.max_attempts))
+            relevant.where(F.col("attempt").between(1, policy.max_attempts))
             .groupBy("path")
             .agg(F.collect_set(F.struct("attempt", "status", "response")).alias(SCORER_INPUT))
         )
@@ -63,7 +62,7 @@ class SweepReplay(Scorer):
 
     replies: DataFrame
 
-    def prepare(self, work: DataFrame) -> DataFrame:
+    def prepare(self, work: DataFrame, policy: CallPolicy) -> DataFrame:
         replies = self.replies.selectExpr("config_id", "video_id", f"response AS {SCORER_INPUT}")
         return work.join(replies.dropDuplicates(["config_id", "video_id"]), ["config_id", "video_id"], "left")
 

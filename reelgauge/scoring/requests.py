@@ -27,7 +27,10 @@ DEFAULT_PROMPTS = (Prompt(PREAMBLE), *(Prompt(f"{q.column}: {q.wording}", q.colu
 
 @dataclass(frozen=True)
 class RequestTemplate:
-    """Everything in a request that is the same for all videos. The defaults are those in nightly use."""
+    """Everything in a request that is the same for all videos. The defaults are those in nightly use.
+
+    ``config_id`` and ``prompt_version`` are not sent. They name the setting in the record of a run.
+    """
 
     prompts: tuple[Prompt, ...] = DEFAULT_PROMPTS
     temperature: float = 0.5
@@ -35,6 +38,8 @@ class RequestTemplate:
     seed: int = 42
     max_output_tokens: int = 8000
     response_mime_type: str = "application/json"
+    config_id: str | None = None
+    prompt_version: str | None = None
 
     @cached_property
     def instructions(self) -> list[str]:
@@ -64,16 +69,21 @@ class Request(NamedTuple):
 
 
 def load_prompts(rubric_prompts: DataFrame, notes: DataFrame | None = None) -> dict[str, tuple[Prompt, ...]]:
-    """The prompts of each version in order. Background notes are attached, closest first, only if given."""
+    """The prompts of each version in order.
+
+    A prompt keeps any ``notes`` of its own, as refined ones have. Retrieved notes follow, closest first, if given.
+    """
     notes_of = defaultdict(list)
     if notes is not None:
         ranked = notes.select("doc_rank", "prompt_version", "prompt_no", "text")
         for _, version, number, text in sorted(collect_settings(ranked, "retrieved notes")):
             notes_of[version, number].append(text)
-    wording = rubric_prompts.select("prompt_no", "prompt_version", "prompt_text", "field_name")
+    own_notes = "coalesce(notes, array())" if "notes" in rubric_prompts.columns else "array()"
+    wording = rubric_prompts.selectExpr("prompt_no", "prompt_version", "prompt_text", "field_name", own_notes)
+    distinct = {(*row, tuple(own)) for *row, own in collect_settings(wording, "rubric prompts")}
     versions = defaultdict(list)
-    for number, version, text, field in sorted(set(collect_settings(wording, "rubric prompts"))):
-        versions[version].append(Prompt(text, field, tuple(notes_of[version, number])))
+    for number, version, text, field, own in sorted(distinct):
+        versions[version].append(Prompt(text, field, (*own, *notes_of[version, number])))
     return {version: tuple(prompts) for version, prompts in versions.items()}
 
 

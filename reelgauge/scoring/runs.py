@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.errors import ScorerSetupError
-from reelgauge.operators.json_text import with_json_object
 from reelgauge.operators.manifest import drop_invalid_ids
 from reelgauge.operators.ordering import with_surrogate_key
 from reelgauge.operators.replies import with_answers
+from reelgauge.schemas import REJECTS
 from reelgauge.scoring.calls import Scoring, call_model, work_key
 from reelgauge.scratch import staged
 from reelgauge.sources.tables import Table
@@ -47,7 +47,7 @@ def _setup_errors_unwrapped() -> Iterator[None]:
 @contextmanager
 def _chunks(pending: DataFrame, scoring: Scoring) -> Iterator[Iterable[DataFrame]]:
     """Prepared work in pieces of ``save_every`` rows, staged once so that each reads only its own files."""
-    size, prepared = scoring.policy.save_every, scoring.scorer.prepare(pending)
+    size, prepared = scoring.policy.save_every, scoring.scorer.prepare(pending, scoring.policy)
     if size is None:
         yield [prepared]
         return
@@ -66,7 +66,7 @@ def score_pending(
     asked after each save, for example to respect a deadline. After a stop or a crash, the same call
     carries on; only the calls of an unsaved chunk or of a lost task are made again.
     """
-    starts = {load.load_id.partition("-")[0] for load in outcomes.loads()}
+    starts = {load.load_id.partition("-")[0] for load in outcomes.loads() if load.load_id.startswith("start")}
     if starts:
         work = work.join(outcomes.read(), work_key(work), "left_anti")
         if work.isEmpty():
@@ -82,26 +82,39 @@ def score_pending(
     return outcomes.read()
 
 
-def split_failures(manifest: DataFrame, outcomes: DataFrame) -> Scored:
-    """Clean saved outcomes into records, and account for every other file with a stage and a reason."""
-    records = with_answers(outcomes.where("status = 'ok'")).where("json_problem IS NULL")
-    failed = with_json_object(outcomes, "response", keys=()).where("json_problem IS NOT NULL").selectExpr(
-        "path",
-        "IF(status = 'ok', 'parse', 'call') AS stage",
-        "IF(status = 'ok', json_problem, status) AS reason",
-        "attempts",
-        "response",
-        "error",
-    )
+def file_fates(manifest: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Every file of a manifest with its cleaned answers, or with the ``stage`` and ``reason`` of its failure."""
+    called = with_answers(outcomes).withColumns({
+        "stage": F.expr("CASE WHEN status <> 'ok' THEN 'call' WHEN json_problem IS NOT NULL THEN 'parse' END"),
+        "reason": F.expr("IF(status = 'ok', json_problem, status)"),
+        "response": F.expr("IF(json_problem IS NULL, NULL, response)"),
+    })
     unnamed = manifest.where("video_id IS NULL").selectExpr(
         "path", "'name' AS stage", "'bad_id' AS reason", "0L AS attempts"
     )
-    return Scored(
-        records.drop("status", "attempts", "response", "error", "run_no", "json_problem"),
-        failed.unionByName(unnamed, allowMissingColumns=True),
-    )
+    return called.drop("status", "run_no", "json_problem").unionByName(unnamed, allowMissingColumns=True)
+
+
+def split_failures(fates: DataFrame) -> Scored:
+    """Sort ``file_fates`` into records and rejects."""
+    records = fates.where("stage IS NULL").drop(*(name for name in REJECTS.names if name != "path"))
+    return Scored(records, fates.where("stage IS NOT NULL").select(*REJECTS.names))
+
+
+def _fates_beside(outcomes: Table) -> Table:
+    return Table(outcomes.spark, f"{outcomes.path}/_fates")
 
 
 def score_media(manifest: DataFrame, outcomes: Table, scoring: Scoring) -> Scored:
-    """Score a manifest. Files without a video id are rejected before they cost a call."""
-    return split_failures(manifest, score_pending(drop_invalid_ids(manifest), outcomes, scoring))
+    """Score a manifest. Files without a video id are rejected before they cost a call.
+
+    Each reply is parsed once, and every file's fate is stored beside the raw outcomes.
+    """
+    fates = _fates_beside(outcomes)
+    fates.replace(file_fates(manifest, score_pending(drop_invalid_ids(manifest), outcomes, scoring)))
+    return split_failures(fates.read())
+
+
+def recorded_fates(outcomes: Table) -> DataFrame:
+    """The ``file_fates`` that ``score_media`` last stored beside a table of outcomes."""
+    return _fates_beside(outcomes).read()

@@ -1,6 +1,8 @@
 """Look at folders through Hadoop, so that every scheme and credential Spark knows works here too."""
 
 import re
+from collections.abc import Sequence
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -37,7 +39,30 @@ def subfolders(spark: SparkSession, location: str) -> list[str]:
     return [entry.getPath().getName() for entry in filesystem.listStatus(path) if entry.isDirectory()]
 
 
+def _matches(spark: SparkSession, location: str, pattern: str) -> Sequence[JavaObject]:
+    filesystem, glob = hadoop_path(spark, f"{escape_glob(location)}/{pattern}")
+    return filesystem.globStatus(glob) or []
+
+
+def has_match(spark: SparkSession, location: str, pattern: str) -> bool:
+    """Whether anything under a location matches a glob pattern."""
+    return len(_matches(spark, location, pattern)) > 0
+
+
 def finished_subfolders(spark: SparkSession, location: str, pattern: str = "*") -> list[str]:
-    """The names that match ``pattern`` among the subfolders that a Spark job has marked as completely written."""
-    filesystem, markers = hadoop_path(spark, f"{escape_glob(location)}/{pattern}/_SUCCESS")
-    return [marker.getPath().getParent().getName() for marker in filesystem.globStatus(markers) or []]
+    """The relative paths that match ``pattern`` among the folders that are marked as completely written."""
+    markers = (marker.getPath().toString() for marker in _matches(spark, location, f"{pattern}/_SUCCESS"))
+    return ["/".join(marker.split("/")[-pattern.count("/") - 2 : -1]) for marker in markers]
+
+
+def total_bytes(spark: SparkSession, location: str) -> int:
+    """The size of all files under a location."""
+    filesystem, path = hadoop_path(spark, location)
+    return filesystem.getContentSummary(path).getLength()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small new file."""
+    filesystem, path = hadoop_path(spark, location)
+    with closing(filesystem.create(path, False)) as stream:
+        stream.write(text.encode())

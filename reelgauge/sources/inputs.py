@@ -1,4 +1,4 @@
-"""Read input tables and check their shape before any work is done."""
+"""Check the shape of input tables before any work is done, and move small ones in and out of Spark."""
 
 from collections.abc import Iterable, Sequence
 
@@ -11,16 +11,6 @@ from reelgauge.errors import InvalidInputError
 
 MAX_SETTINGS_ROWS = 10_000
 
-# Column names found in raw platform exports, with the names used here.
-_EXPORT_NAMES = {"user": "user_name", "createTimeISO": "create_time_iso"}
-
-
-def read_table(spark: SparkSession, source: str, required: Iterable[str] = ()) -> DataFrame:
-    """Read a catalog table by name, or Parquet by location if ``source`` holds a ``/``."""
-    rows = spark.read.parquet(source) if "/" in source else spark.table(source)
-    renames = {old: new for old, new in _EXPORT_NAMES.items() if old in rows.columns and new not in rows.columns}
-    return require_columns(rows.withColumnsRenamed(renames) if renames else rows, required, source)
-
 
 def require_columns(rows: DataFrame, required: Iterable[str], table: str) -> DataFrame:
     """Return ``rows``, or raise an error that names every missing column."""

@@ -1,14 +1,17 @@
 """Parquet tables partitioned by load, so that each write happens completely or not at all.
 
 Overwriting a Parquet folder destroys the old table before the new one exists, and appending to
-one cannot be repeated safely. So each load is an ordinary Spark write into a ``load=...`` partition
-of its own, and counts once Spark has put its ``_SUCCESS`` marker there. Nothing is renamed or
-deleted, which also holds up on object stores. A table has one writer at a time.
+one cannot be repeated safely. So each load is an ordinary Spark write into a folder of its own, and
+counts once Spark has put its ``_SUCCESS`` marker there. Nothing is renamed or deleted, which also
+holds up on object stores. A table has one writer at a time.
+
+A plain Parquet read of a table's location fails, as it could not tell live rows from replaced ones.
+Use ``read_table``, or a view that ``Table.publish`` has put in the catalog.
 """
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,34 +20,44 @@ from pyspark.sql.types import StructType
 
 from reelgauge import schemas
 from reelgauge.errors import InvalidInputError
-from reelgauge.sources.filesystem import escape_glob, finished_subfolders
-from reelgauge.sources.inputs import conform, small_frame
+from reelgauge.operators import joins
+from reelgauge.sources.filesystem import escape_glob, finished_subfolders, has_match, qualified, total_bytes, write_text
+from reelgauge.sources.inputs import conform, require_columns, small_frame
 
-# Merges that readers apply on the fly before the table is rewritten as a whole.
-MAX_PENDING_MERGES = 30
+# With more live loads than this, the recent small ones are folded into one.
+MAX_LIVE_LOADS = 12
 
 _LOAD_ID = r"[A-Za-z0-9_-]+"
-_PARTITION = re.compile(rf"load=(\d+)\.(replace|append|merge)\.({_LOAD_ID})\.[0-9a-f]+")
+_FOLDER = re.compile(rf"load=(\d+)/write=(\d+)\.(replace|append|merge)\.({_LOAD_ID})\.[0-9a-f]+")
 
 # Rows of a merge say in ``_change`` what they are: an ``upsert`` hides the earlier rows of its key,
 # a ``delete`` does only that, and an ``insert`` hides nothing.
-_BOOKKEEPING = schemas.schema(_change=schemas.STRING, load=schemas.STRING)
+_BOOKKEEPING = schemas.schema(_change=schemas.STRING, load=schemas.LONG, write=schemas.STRING)
+
+# Not being Parquet, this file is what makes a plain read fail.
+_NOTICE = "NOT-PLAIN-PARQUET.txt"
+_NOTICE_TEXT = "Read this table by its name in the catalog, or with reelgauge.sources.tables.read_table.\n"
+
+# Column names found in raw platform exports, with the names used here.
+_EXPORT_NAMES = {"user": "user_name", "createTimeISO": "create_time_iso"}
 
 
 class Load(NamedTuple):
-    """One finished write to a table."""
+    """One finished write to a table. It stands in for the loads from number ``since`` on, usually just itself."""
 
     number: int
+    since: int
     kind: str
     load_id: str
     folder: str
 
 
 class Table:
-    """A table at ``path``.
+    """A table at ``path``. Plain Parquet that another writer left there is taken over at the first write.
 
     ``schema`` is enforced on every write; without it the table takes that of its first rows.
-    ``not_null`` columns are checked before a write, and ``key`` is what merges match on.
+    ``not_null`` columns are checked before a write, and ``key`` is what merges match on. Folded loads
+    are sorted by ``sort_by``, or else by the key, so that filters on those columns skip most files.
     Appends and merges that repeat a ``load_id`` are skipped, which makes restarts safe.
     """
 
@@ -56,12 +69,15 @@ class Table:
         *,
         key: Sequence[str] = (),
         not_null: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.key = list(key)
         self.not_null = list(not_null)
+        self.sort_by = list(sort_by or key)
+        self._root = f"{self.path}/_loads"
         self._loads: list[Load] = []
 
     def loads(self) -> list[Load]:
@@ -69,13 +85,13 @@ class Table:
 
         A finished load never changes, so only those after the last known one are looked for.
         """
-        while newer := self._find_loads(f"load={self._loads[-1].number + 1:08d}.*" if self._loads else "*"):
+        while newer := self._find_loads(f"load={self._loads[-1].number + 1}" if self._loads else "*"):
             self._loads += newer
         return list(self._loads)
 
     def exists(self) -> bool:
-        """Whether any load has finished, even an empty one."""
-        return bool(self.loads())
+        """Whether any load has finished, even an empty one, or another writer's files are there."""
+        return bool(self.loads()) or self._is_plain_parquet()
 
     def has(self, load_id: str | None) -> bool:
         """Whether a load with this id has finished."""
@@ -83,38 +99,62 @@ class Table:
 
     def version(self) -> str | None:
         """The id of the load that the present contents start from."""
-        return next((load.load_id for load in self._contents()), None)
+        return next((load.load_id for load in self.live_loads()), None)
+
+    def live_loads(self, version: str | None = None) -> list[Load]:
+        """The last replacement, or the last one called ``version``, with the loads that build on it."""
+        versions: list[list[Load]] = []
+        for load in self.loads():
+            if load.kind == "replace" or not versions:
+                versions.append([])
+            versions[-1] = [*(earlier for earlier in versions[-1] if earlier.number < load.since), load]
+        matching = [loads for loads in versions if version in (None, loads[0].load_id)]
+        if version and not matching:
+            raise InvalidInputError(f"{self.path}: no version {version}")
+        return matching[-1] if matching else []
 
     def superseded(self) -> list[str]:
         """Folders that the present contents no longer need, for a retention policy to remove."""
-        needed = set(self._contents())
+        needed = set(self.live_loads())
         return [load.folder for load in self.loads() if load not in needed]
 
     def read(self, version: str | None = None) -> DataFrame:
         """A snapshot of the present contents, or of an earlier ``version``; later loads do not alter it."""
-        loads = self._contents(version)
-        schema = self._known_schema(loads)
-        if schema is None:
+        if loads := self.live_loads(version):
+            return self._rows(loads)
+        if self._is_plain_parquet():
+            plain = self.spark.read.parquet(escape_glob(self.path))
+            return conform(plain, self.schema or plain.schema, self.path)
+        if self.schema is None:
             raise InvalidInputError(f"{self.path}: no such table")
-        if not loads:
-            return small_frame(self.spark, [], schema)
-        rows = self._scan(loads)
-        if merges := [load for load in loads if load.kind == "merge"]:
-            stored = rows.where("_change IS DISTINCT FROM 'delete'").alias("stored")
-            changed = self._scan(merges).where("_change <> 'insert'").alias("changed")
-            same_key = " AND ".join(f"stored.{name} = changed.{name}" for name in self.key)
-            rows = stored.join(changed, F.expr(f"{same_key} AND stored.load < changed.load"), "left_anti")
-        return rows.drop(*_BOOKKEEPING.names)
+        return small_frame(self.spark, [], self.schema)
+
+    def publish(self, name: str, version: str | None = None) -> None:
+        """Put the snapshot that ``read`` would give in the catalog, as a view that takes nothing but SQL to read."""
+        loads = self.live_loads(version)
+        columns = ", ".join(map(_quoted, self._known_schema(loads).names))
+
+        def rows_of(load: Load) -> str:
+            files = _quoted(escape_glob(qualified(self.spark, load.folder)))
+            change = "_change" if load.kind == "merge" else "'insert'"
+            return f"SELECT {columns}, {change} AS _change, {load.number} AS load FROM parquet.{files}"
+
+        statement = f"WITH written AS ({' UNION ALL '.join(map(rows_of, loads))}) SELECT {columns} FROM written stored"
+        if any(load.kind == "merge" for load in loads):
+            changed = f"SELECT {', '.join(self.key)}, max(load) AS load FROM written WHERE _change <> 'insert'"
+            same_key = " AND ".join(f"stored.{column} = changed.{column}" for column in self.key)
+            statement += f" ANTI JOIN ({changed} GROUP BY ALL) changed ON {same_key} AND stored.load < changed.load"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {statement} WHERE _change <> 'delete'")
 
     def create(self) -> None:
-        """Create the table, empty and with its declared schema, unless it exists."""
-        if not self.exists():
+        """Create the table with its declared schema, unless it exists. Any plain Parquet in its place is kept."""
+        if not self.loads():
             self.replace(self.read())
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add rows, repeats included, creating the table if it is missing."""
         if not self.has(load_id):
-            self._write("append", self._checked(rows), load_id)
+            self._amend("append", self._checked(rows), load_id)
 
     def replace(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Swap in new contents. Readers see the old ones until the write has finished."""
@@ -126,39 +166,55 @@ class Table:
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, load_id: str | None = None) -> None:
         """Delete the stored rows of the distinct ``keys`` and add ``rows``, in one step."""
-        deletes = keys.select(*self.key, F.lit("delete").alias("_change"))
-        inserts = self._checked(rows).withColumn("_change", F.lit("insert"))
-        self._merge(inserts.unionByName(deletes, allowMissingColumns=True), load_id)
+        self._merge(self._as_changes(keys, self._checked(rows)), load_id)
 
     def compact(self) -> None:
         """Rewrite the present contents as one folder of evenly sized files."""
-        self._write("replace", self.read().hint("rebalance"), self.version())
+        self._write("replace", self._arranged(self.read()), self.version())
 
     def _find_loads(self, pattern: str) -> list[Load]:
-        matches = filter(None, map(_PARTITION.fullmatch, finished_subfolders(self.spark, self.path, pattern)))
-        return sorted(Load(int(m[1]), m[2], m[3], f"{self.path}/{m[0]}") for m in matches)
+        matches = filter(None, map(_FOLDER.fullmatch, finished_subfolders(self.spark, self._root, f"{pattern}/*")))
+        return sorted(Load(int(m[1]), int(m[2]), m[3], m[4], f"{self._root}/{m[0]}") for m in matches)
+
+    def _is_plain_parquet(self) -> bool:
+        return not has_match(self.spark, self.path, _NOTICE) and has_match(self.spark, self.path, "[!_.]*")
+
+    def _as_changes(self, keys: DataFrame, rows: DataFrame) -> DataFrame:
+        deletes = keys.select(*self.key, F.lit("delete").alias("_change"))
+        return rows.withColumn("_change", F.lit("insert")).unionByName(deletes, allowMissingColumns=True)
 
     def _merge(self, changes: DataFrame, load_id: str | None) -> None:
         """Store only the changes, so that a merge writes what changed and not the whole table."""
         if not self.key:
             raise ValueError(f"{self.path}: a merge needs a key")
-        if self.has(load_id):
-            return
-        self._write("merge", changes, load_id)
-        if sum(load.kind == "merge" for load in self._contents()) > MAX_PENDING_MERGES:
+        if not self.has(load_id):
+            self._amend("merge", changes, load_id)
+
+    def _amend(self, kind: str, rows: DataFrame, load_id: str | None) -> None:
+        if not self.loads() and self._is_plain_parquet():
+            self.create()
+        self._write(kind, rows, load_id)
+        if len(loads := self.live_loads()) > MAX_LIVE_LOADS:
+            self._fold(loads)
+
+    def _fold(self, loads: list[Load]) -> None:
+        """Rewrite the loads from the first that is no larger than all later ones together.
+
+        A row is thus rewritten only when the data around it has doubled, and a large table never for a few
+        changes. Each load that is left outweighs all later ones, so their number is logarithmic in the table's size.
+        """
+        sizes = [total_bytes(self.spark, load.folder) for load in loads]
+        tail = next((loads[first:] for first, size in enumerate(sizes) if size <= sum(sizes[first + 1 :])), [])
+        if tail == loads:
             self.compact()
+        elif merges := [load for load in tail if load.kind == "merge"]:
+            changes = self._as_changes(self._changed_keys(merges), self._rows(tail))
+            self._write("merge", self._arranged(changes), None, tail[0].since)
+        elif tail:
+            self._write("append", self._arranged(self._rows(tail)), None, tail[0].since)
 
-    def _contents(self, version: str | None = None) -> list[Load]:
-        """The last replacement, or the last one called ``version``, with the loads that build on it."""
-        versions: list[list[Load]] = []
-        for load in self.loads():
-            if load.kind == "replace" or not versions:
-                versions.append([])
-            versions[-1].append(load)
-        matching = [loads for loads in versions if version in (None, loads[0].load_id)]
-        if version and not matching:
-            raise InvalidInputError(f"{self.path}: no version {version}")
-        return matching[-1] if matching else []
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return joins.sorted_for_pruning(rows, self.sort_by) if self.sort_by else rows.hint("rebalance")
 
     def _known_schema(self, loads: list[Load]) -> StructType | None:
         if self.schema is None and loads:
@@ -166,21 +222,62 @@ class Table:
         return self.schema
 
     def _scan(self, loads: list[Load]) -> DataFrame:
-        reader = self.spark.read.schema(StructType([*self.schema, *_BOOKKEEPING])).option("basePath", self.path)
-        return reader.parquet(*(escape_glob(load.folder) for load in loads))
+        reader = self.spark.read.schema(StructType([*self._known_schema(loads), *_BOOKKEEPING]))
+        return reader.option("basePath", self._root).parquet(*(escape_glob(load.folder) for load in loads))
+
+    def _changed_keys(self, merges: list[Load]) -> DataFrame:
+        """Each key whose earlier rows are hidden, with the last load that hides them."""
+        if not self.key:
+            stored = self.spark.read.parquet(escape_glob(merges[0].folder))
+            self.key = stored.schema["_change"].metadata["key"]
+        return self._scan(merges).where("_change <> 'insert'").groupBy(*self.key).agg(F.max("load").alias("_hidden_by"))
+
+    def _rows(self, loads: list[Load]) -> DataFrame:
+        rows = self._scan(loads)
+        if merges := [load for load in loads if load.kind == "merge"]:
+            rows, changed = rows.where("_change IS DISTINCT FROM 'delete'"), self._changed_keys(merges)
+            if sum(total_bytes(self.spark, merge.folder) for merge in merges) <= joins.MAX_BROADCAST_BYTES:
+                changed = F.broadcast(changed)
+            else:
+                place_in_file = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+                rows, changed = joins.salted_for_lookup(rows, changed, self.key, place_in_file)
+            same_key = " AND ".join(f"stored.{name} = changed.{name}" for name in changed.drop("_hidden_by").columns)
+            is_hidden = F.expr(f"{same_key} AND load < _hidden_by")
+            rows = rows.alias("stored").join(changed.alias("changed"), is_hidden, "left_anti")
+        return rows.selectExpr(*map(_quoted, self.schema.names))
 
     def _checked(self, rows: DataFrame) -> DataFrame:
-        self.schema = self.schema or self._known_schema(self._contents()) or rows.schema
+        self.schema = self.schema or self._known_schema(self.live_loads()) or rows.schema
         rows = conform(rows, self.schema, self.path)
         for column in self.not_null:
             if not rows.where(F.isnull(column)).isEmpty():
                 raise InvalidInputError(f"{self.path}: column {column} must not be null")
         return rows
 
-    def _write(self, kind: str, rows: DataFrame, load_id: str | None) -> None:
+    def _write(self, kind: str, rows: DataFrame, load_id: str | None, since: int | None = None) -> None:
         if load_id and not re.fullmatch(_LOAD_ID, load_id):
             raise ValueError(f"load id {load_id!r} may hold only letters, digits, '_' and '-'")
+        if kind == "merge":
+            # This tells the key to readers who know only the table's location.
+            rows = rows.withMetadata("_change", {"key": self.key})
         attempt = uuid.uuid4().hex[:12]
         number = 1 + max((load.number for load in self.loads()), default=0)
-        folder = f"{self.path}/load={number:08d}.{kind}.{load_id or attempt}.{attempt}"
+        folder = f"{self._root}/load={number}/write={since or number}.{kind}.{load_id or attempt}.{attempt}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        if not has_match(self.spark, self.path, _NOTICE):
+            write_text(self.spark, f"{self.path}/{_NOTICE}", _NOTICE_TEXT)
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
+
+def read_table(spark: SparkSession, source: str, required: Iterable[str] = ()) -> DataFrame:
+    """Read a catalog table by name or, if ``source`` holds a ``/``, the ``Table`` or plain Parquet at that location."""
+    if "/" in source:
+        stored = Table(spark, source)
+        rows = stored.read() if stored.loads() else spark.read.parquet(source)
+    else:
+        rows = spark.table(source)
+    renames = {old: new for old, new in _EXPORT_NAMES.items() if old in rows.columns and new not in rows.columns}
+    return require_columns(rows.withColumnsRenamed(renames) if renames else rows, required, source)

@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from reelgauge import schemas
 from reelgauge.functions.instants import REPORTING_ZONE, in_utc
@@ -33,23 +34,47 @@ class Star(NamedTuple):
     fact_video_analytics: DataFrame
 
 
+class _Dimension(Table):
+    """A table that is replaced ahead of the fact table, which needs the earlier version until it follows."""
+
+    def __init__(self, path: str, schema: StructType, fact: Table):
+        super().__init__(fact.spark, path, schema)
+        self.fact = fact
+
+    def superseded(self) -> list[str]:
+        build = self.fact.version()
+        in_use = {load.folder for load in self.live_loads(build)} if self.has(build) else set()
+        return [folder for folder in super().superseded() if folder not in in_use]
+
+
 class Warehouse:
-    """The tables under one root folder. ``zone`` is the time zone of the fact's analysis dates."""
+    """The tables under one root folder. ``zone`` is the time zone of the fact's analysis dates.
 
-    def __init__(self, spark: SparkSession, root: str, zone: str = REPORTING_ZONE):
+    Given a ``database``, every job that changes the results or the star publishes them there when it ends.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, zone: str = REPORTING_ZONE, database: str | None = None):
+        if database is not None and not re.fullmatch(r"\w+", database, re.ASCII):
+            raise ValueError(f"database name {database!r} may hold only letters, digits and '_'")
         self.spark = spark
         self.root = root.rstrip("/")
         self.zone = zone
+        self.database = database
         self.results = Table(spark, f"{self.root}/ai_results", schemas.RESULTS, not_null=["video_id"])
-        self.rejects = Table(spark, f"{self.root}/scoring_rejects", schemas.STAMPED_REJECTS)
-        self.dim_lang = Table(spark, f"{self.root}/dim_lang", schemas.DIM_LANG)
-        self.dim_user = Table(spark, f"{self.root}/dim_user", schemas.DIM_USER)
-        self.dim_video = Table(spark, f"{self.root}/dim_video", schemas.DIM_VIDEO)
+        self.rejects = Table(spark, f"{self.root}/scoring_rejects", schemas.STAMPED_REJECTS, key=["path"])
         self.fact = Table(spark, f"{self.root}/fact_video_analytics", schemas.FACT, key=["video_id"])
+        self.dim_lang = _Dimension(f"{self.root}/dim_lang", schemas.DIM_LANG, self.fact)
+        self.dim_user = _Dimension(f"{self.root}/dim_user", schemas.DIM_USER, self.fact)
+        self.dim_video = _Dimension(f"{self.root}/dim_video", schemas.DIM_VIDEO, self.fact)
+        self.applied_changes = Table(spark, f"{self.root}/applied_changes", schemas.APPLIED_CHANGES, key=["video_id"])
 
     def outcomes(self, run_id: str) -> Table:
-        """The raw outcomes of one run's model calls."""
-        return Table(self.spark, f"{self.root}/scoring_outcomes/{run_id}")
+        """The raw outcomes of one run's model calls. Like all of a run's log, they lie outside the tables."""
+        return Table(self.spark, f"{self.root}/_runs/{run_id}/outcomes")
+
+    def setting_used(self, run_id: str) -> Table:
+        """The model setting under which a run made its calls."""
+        return Table(self.spark, f"{self.root}/_runs/{run_id}/setting")
 
     def unfinished_run(self) -> datetime | None:
         """The instant of the latest run that stored results, unless it or a later run has built the star."""
@@ -60,19 +85,33 @@ class Warehouse:
         """The last finished build.
 
         The fact is written last, so its version picks the dimensions that belong to it, even while
-        a newer build is under way or has failed.
+        a newer build is under way or has failed. If one of those is gone, that is an error.
         """
-        version = self.fact.version()
-        tables = (self.dim_lang, self.dim_user, self.dim_video, self.fact)
-        return Star(*(table.read(version if table.has(version) else None) for table in tables))
+        build = self.fact.version()
+        return Star(*(table.read(build if table.loads() else None) for table in self._star_tables()))
 
-    def fact_with_lang(self) -> DataFrame:
-        """The stored fact table, with each row's language looked up in its own ``dim_lang``."""
-        version = self.fact.version()
-        languages = self.dim_lang.read(version).select("lang_id", "lang")
-        return join_dimension(self.fact.read(version), languages, ["lang_id"]).selectExpr(*schemas.FACT.names, "lang")
+    def fact_with_lang(self, build: str | None = None) -> DataFrame:
+        """The fact table of the last or of an earlier ``build``, with each row's language from its own ``dim_lang``."""
+        build = build or self.fact.version()
+        languages = self.dim_lang.read(build).select("lang_id", "lang")
+        return join_dimension(self.fact.read(build), languages, ["lang_id"]).selectExpr(*schemas.FACT.names, "lang")
 
     def register_views(self) -> None:
-        """Expose the results and the star to ``spark.sql`` under their table names."""
+        """Expose the results and the star to this session's ``spark.sql`` under their table names."""
         for name, rows in {"ai_results": self.results.read(), **self.star()._asdict()}.items():
             rows.createOrReplaceTempView(name)
+
+    def publish(self) -> None:
+        """Point the table names in ``database``, which all sessions of the catalog see, at the present rows."""
+        if self.database is None:
+            return
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+        self.results.create()
+        self.results.publish(f"`{self.database}`.ai_results")
+        build = self.fact.version()
+        for name, table in zip(Star._fields, self._star_tables()):
+            if table.has(build):
+                table.publish(f"`{self.database}`.{name}", build)
+
+    def _star_tables(self) -> tuple[Table, ...]:
+        return self.dim_lang, self.dim_user, self.dim_video, self.fact

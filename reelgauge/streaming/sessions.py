@@ -27,8 +27,7 @@ def _slot_changes(calls: DataFrame, file_slots: DataFrame) -> DataFrame:
     to which. So each file with a new call is counted afresh (``sign`` 1), and what it counted for
     without the new calls is taken back (``sign`` -1).
     """
-    same_batches = file_slots.where(F.col("batch").between(*value_range(calls, "batch")))
-    earlier = same_batches.join(calls.select("path").distinct(), "path", "left_semi")
+    earlier = file_slots.join(calls.select("path").distinct(), "path", "left_semi")
     visits = (
         calls.withColumn("sign", F.lit(1))
         .unionByName(earlier.selectExpr("*", "explode(array(1, -1)) AS sign"), allowMissingColumns=True)
@@ -72,14 +71,20 @@ def _sessions(batch_slots: DataFrame, gap_micros: int) -> DataFrame:
 def scoring_sessions(
     calls: DataFrame, prefix: str, live: LiveTables, options: StreamOptions, gap: timedelta = timedelta(minutes=30)
 ) -> StreamingQuery:
-    """Keep ``live.scoring_sessions``: within a batch, a silence longer than ``gap`` starts a new session."""
+    """Keep ``live.scoring_sessions``: within a batch, a silence longer than ``gap`` starts a new session.
+
+    A micro-batch works out afresh only the sessions of the batches that it has calls of.
+    """
     gap_micros = gap // timedelta(microseconds=1)
 
     def store(new_calls: DataFrame, load_id: str) -> None:
+        nearby = F.col("batch").between(*value_range(new_calls, "batch"))
         # The changes are stored before the table that they are measured against, so a replay is safe.
-        live.batch_slots.append(_slot_changes(new_calls, live.file_slots.read()), load_id)
+        live.batch_slots.append(_slot_changes(new_calls, live.file_slots.read().where(nearby)), load_id)
         live.file_slots.append(new_calls.select("batch", "path", "slot").distinct(), load_id)
-        live.scoring_sessions.replace(_sessions(live.batch_slots.read(), gap_micros), load_id)
+        touched = new_calls.select("batch").distinct()
+        slots = live.batch_slots.read().where(nearby).join(touched, "batch", "left_semi")
+        live.scoring_sessions.replace_keys(touched, _sessions(slots, gap_micros), load_id)
 
     batched = with_batch(calls.select(*CALL_KEY, "called_at", "status"), prefix).where("batch IS NOT NULL")
     slot = F.expr(f"floor(unix_micros(called_at) / {gap_micros})")

@@ -52,11 +52,13 @@ class LiveTables:
         self.cleaned_replies = Table(spark, f"{root}/cleaned_replies", CLEANED_REPLIES)
         self.reply_quarantine = Table(spark, f"{root}/reply_quarantine", REPLY_QUARANTINE)
         self.call_health = Table(spark, f"{root}/call_health", CALL_HEALTH, key=["window_start"])
-        self.answer_times = Table(spark, f"{root}/answer_times", ANSWER_TIMES)
-        self.scoring_delays = Table(spark, f"{root}/scoring_delays", SCORING_DELAYS, key=["path"])
-        self.file_slots = Table(spark, f"{root}/file_slots", FILE_SLOTS)
-        self.batch_slots = Table(spark, f"{root}/batch_slots", BATCH_SLOTS)
-        self.scoring_sessions = Table(spark, f"{root}/scoring_sessions", SCORING_SESSIONS)
+        self.answer_times = Table(spark, f"{root}/answer_times", ANSWER_TIMES, sort_by=["answered_at"])
+        self.scoring_delays = Table(
+            spark, f"{root}/scoring_delays", SCORING_DELAYS, key=["path"], sort_by=["updated_at"]
+        )
+        self.file_slots = Table(spark, f"{root}/file_slots", FILE_SLOTS, sort_by=["batch"])
+        self.batch_slots = Table(spark, f"{root}/batch_slots", BATCH_SLOTS, sort_by=["batch"])
+        self.scoring_sessions = Table(spark, f"{root}/scoring_sessions", SCORING_SESSIONS, key=["batch"])
         self.latest_metadata = Table(spark, f"{root}/latest_metadata", LATEST_METADATA, key=["video_id"])
         self.record_quarantine = Table(spark, f"{root}/record_quarantine", FEED_QUARANTINE)
         self.benchmarks = Table(spark, f"{root}/benchmarks", BENCHMARKS, key=["video_id"])

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelgauge.operators.feed import newest_record, parse_feed
-from reelgauge.operators.joins import prefilter
+from reelgauge.operators.joins import narrowed_to, sorted_for_pruning
 from reelgauge.operators.star import fact_rows, with_metadata_key
 from reelgauge.plans.star import extend_languages
-from reelgauge.schemas import FEED_QUARANTINE
+from reelgauge.schemas import FEED_QUARANTINE, MEASURES
+from reelgauge.scratch import materialize, staged
 from reelgauge.sources.warehouse import Warehouse
 from reelgauge.streaming.runner import StreamOptions, first_deliveries, start_stream
 from reelgauge.streaming.tables import LiveTables
@@ -23,13 +24,19 @@ def fact_append(
 
     Languages keep their keys across restarts. Identical results are separate scorings and all count.
     Only the fact table grows: the next rebuild keeps these rows if the results table holds them too.
+
+    Each start copies the metadata in the order of its ids. A micro-batch then fetches its own rows
+    in one scan, which skips the files that lie outside its range of ids.
     """
     languages = extend_languages(warehouse, metadata, datetime.now(UTC))
-    posts = with_metadata_key(metadata)
+    needed = with_metadata_key(metadata).select("video_id", "user_id", "lang", *MEASURES)
+    posts = materialize(sorted_for_pruning(needed.dropna(subset=["video_id", "lang"]), ["video_id"]))
 
     def store(arrived: DataFrame, load_id: str) -> None:
-        their_posts = prefilter(posts, arrived, ["video_id"])
-        warehouse.fact.append(fact_rows(their_posts, arrived, languages, datetime.now(UTC), warehouse.zone), load_id)
+        with staged(narrowed_to(posts, arrived, "video_id")) as their_posts:
+            rows = fact_rows(their_posts, arrived, languages, datetime.now(UTC), warehouse.zone)
+            warehouse.fact.append(rows, load_id)
+        warehouse.publish()
 
     return start_stream(results, options, store)
 

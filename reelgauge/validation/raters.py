@@ -9,8 +9,8 @@ from reelgauge.errors import ReelgaugeError
 from reelgauge.functions.stats import on_scale
 from reelgauge.operators.cases import Cases
 from reelgauge.operators.joins import find_frequent_keys, salted_join
-from reelgauge.rubric import HUMAN_FIELDS
-from reelgauge.scratch import materialize
+from reelgauge.rubric import HUMAN_FIELDS, LEVELS
+from reelgauge.scratch import Generations, materialize
 
 log = logging.getLogger(__name__)
 
@@ -24,13 +24,18 @@ def _usable_values(labels: DataFrame) -> DataFrame:
     return values.where(on_scale("value"))
 
 
+def _latest_values(labels: DataFrame) -> DataFrame:
+    """Each rater's latest value ``v`` per field and video."""
+    return _usable_values(labels).groupBy(*_VIDEO, "rater_id").agg(F.expr("max(struct(rated_at, value)).value AS v"))
+
+
 def rater_reliability(labels: DataFrame) -> DataFrame:
     """Krippendorff's alpha for interval data per field, from each rater's latest rating of a video.
 
     The squared differences over all ordered pairs of m values add up to 2(m·Σv² − (Σv)²), so no
     pair is formed.
     """
-    latest = _usable_values(labels).groupBy(*_VIDEO, "rater_id").agg(F.expr("max(struct(rated_at, value)).value AS v"))
+    latest = _latest_values(labels)
     videos = latest.groupBy(*_VIDEO).agg(F.expr("count(*) AS m"), F.expr("sum(v) AS s"), F.expr("sum(v * v) AS ss"))
     n, s, ss = (f"CAST(sum({name}) AS decimal(19, 0))" for name in ("m", "s", "ss"))
     fields = videos.where("m >= 2").groupBy("case_no").agg(
@@ -43,6 +48,38 @@ def rater_reliability(labels: DataFrame) -> DataFrame:
     return _FIELDS.complete(with_alpha, ["n_videos", "n_values"])
 
 
+def model_vs_raters(ratings: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per setting and field, whether the model or a rater comes closer to the lower median of the other raters.
+
+    Every logged model rating meets every rater of its video. Raters who gave the same value have
+    the same others, so they are counted per level, and no trial is ever formed as a row.
+    """
+
+    def trial(level: int) -> str:
+        others_up_to = {limit: f"count_if(v <= {limit}) - {int(level <= limit)}" for limit in LEVELS}
+        steps = " ".join(f"WHEN 2 * ({count}) >= count(*) - 1 THEN {limit}" for limit, count in others_up_to.items())
+        return f"struct({level} AS v, count_if(v = {level}) AS n_raters, CASE {steps} END AS target)"
+
+    panels = _latest_values(labels).groupBy(*_VIDEO).agg(
+        F.count("*").alias("size"), F.expr(f"array({', '.join(map(trial, LEVELS))}) AS levels")
+    )
+    logged = Cases(["field"], HUMAN_FIELDS.values()).stack(ratings, ["rating"], keep=["config_id", "video_id"])
+    trials = (
+        logged.where("rating IS NOT NULL").groupBy(*_VIDEO, "config_id", "rating").count()
+        .join(panels.where("size >= 2"), _VIDEO)
+        .selectExpr("*", "inline(levels)")
+        .selectExpr("*", "count * n_raters AS n", "abs(v - target) AS human", "abs(double(rating) - target) AS model")
+    )
+    return _FIELDS.label(trials.groupBy("config_id", "case_no").agg(
+        F.expr("sum(n) AS n_trials"),
+        F.expr("count(DISTINCT video_id) AS n_videos"),
+        F.expr("sum(n * human) / sum(n) AS human_mae"),
+        F.expr("sum(n * model) / sum(n) AS model_mae"),
+        F.expr("sum(IF(model < human, n, 0)) AS n_model_closer"),
+        F.expr("sum(IF(human < model, n, 0)) AS n_human_closer"),
+    ))
+
+
 class _LabelGraph:
     """Who rated what, stored once: ``n`` labels adding up to ``total`` per field, video and rater."""
 
@@ -68,7 +105,8 @@ def _solve_biases(graph: _LabelGraph, shrinkage: float, tolerance: float, max_st
     Chronopoulos and Gear (1989), which needs only one pass and one reduction per step.
     """
     means = graph.edges.groupBy(*_VIDEO).agg(F.expr("sum(total) / sum(n) AS mean"))
-    state = materialize(graph.with_videos(means).groupBy(*_RATER).agg(
+    states = Generations()
+    state = states.advance(graph.with_videos(means).groupBy(*_RATER).agg(
         F.expr(f"sum(n) * {1 + shrinkage}D AS diagonal"),
         F.expr("sum(total - n * mean) AS residual"),
         *(F.expr(f"0D AS {name}") for name in ("bias", "direction", "direction_image")),
@@ -78,7 +116,7 @@ def _solve_biases(graph: _LabelGraph, shrinkage: float, tolerance: float, max_st
     for steps in range(max_steps):
         nudges = graph.with_raters(state.selectExpr(*_RATER, "residual / diagonal AS nudge"))
         echoes = graph.with_videos(nudges.groupBy(*_VIDEO).agg(F.expr("sum(n * nudge) / sum(n) AS mean")))
-        state = materialize(
+        state = states.advance(
             state.unionByName(echoes.selectExpr(*_RATER, "n * mean AS echo"), allowMissingColumns=True)
             .groupBy(*_RATER)
             .agg(*(F.expr(f"sum({name}) AS {name}") for name in carried), F.expr("sum(residual) - sum(echo) AS image"))

@@ -61,11 +61,11 @@ def _lessons(finding: Row) -> list[str]:
 
 
 def _revised_prompt(prompt: Prompt, finding: Row) -> tuple[Prompt, list[str]]:
-    """The revised prompt and its new sentences. Where there are notes, a lesson pushes out the least relevant."""
+    """The revised prompt and its new sentences. Lessons go ahead of its notes, or into its text if it has none."""
     said = " ".join((prompt.text, *prompt.notes))
     advice = [sentence for sentence in _advice(finding) if sentence not in said]
     lessons = [sentence for sentence in _lessons(finding) if sentence not in said]
-    notes = (*lessons, *prompt.notes)[: len(prompt.notes)]
+    notes = (*lessons, *prompt.notes) if prompt.notes else ()
     text = " ".join([prompt.text, *advice, *(lesson for lesson in lessons if lesson not in notes)])
     return replace(prompt, text=text, notes=notes), advice + lessons
 

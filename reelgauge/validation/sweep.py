@@ -1,6 +1,8 @@
 """Score the same videos under many model settings."""
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelgauge.operators.replies import with_answers
@@ -17,14 +19,20 @@ from reelgauge.sources.tables import Table
 def setting_templates(configs: DataFrame, rubric_prompts: DataFrame, notes: DataFrame) -> dict[str, RequestTemplate]:
     """The request template of each setting. Notes are retrieved only if some setting uses them."""
     settings = collect_settings(configs.select(*SCORING_CONFIGS.names), "scoring configs")
-    prompts = {
-        use_context: load_prompts(rubric_prompts, nearest_notes(rubric_prompts, notes) if use_context else None)
-        for use_context in {setting.use_context for setting in settings}
-    }
-    return {
-        s.config_id: RequestTemplate(prompts[s.use_context].get(s.prompt_version, ()), s.temperature, s.top_p)
-        for s in settings
-    }
+    retrieved = nearest_notes(rubric_prompts, notes) if any(setting.use_context for setting in settings) else None
+    versions = load_prompts(rubric_prompts, retrieved)
+
+    def template(setting: Row) -> RequestTemplate:
+        prompts = versions.get(setting.prompt_version, ())
+        return RequestTemplate(
+            prompts if setting.use_context else tuple(replace(prompt, notes=()) for prompt in prompts),
+            setting.temperature,
+            setting.top_p,
+            config_id=setting.config_id,
+            prompt_version=setting.prompt_version,
+        )
+
+    return {setting.config_id: template(setting) for setting in settings}
 
 
 def sweep_configs(videos: DataFrame, outcomes: Table, scoring: Scoring) -> DataFrame:

@@ -55,14 +55,23 @@ def test_loaded_results_feed_the_report_and_the_models(spark, warehouse, tiny, t
         assert column in shown
 
 
-def test_validate_marks_one_best_setting(spark, tiny, tmp_path):
+def test_validate_marks_one_best_setting_and_later_calls_are_made_under_it(spark, tiny, tmp_path, scorer, monkeypatch):
     tables = {
         "listing": "media_files", "labels": "human_labels", "configs": "scoring_configs", "prompts": "rubric_prompts",
         "notes": "knowledge_docs", "replay": "sweep_responses",
     }
     inputs = " ".join(f"--{option} {tiny}/{table}.parquet" for option, table in tables.items())
     assert run(f"validate --media store://videos --prefix samples/ {inputs} --out {tmp_path}") == 0
-    assert ValidationLog(spark, str(tmp_path)).accuracy.read().where("is_best").count() == 1
+    [best] = ValidationLog(spark, str(tmp_path)).accuracy.read().where("is_best").collect()
+
+    monkeypatch.setattr("tests.scorers.FolderScorer", lambda: scorer)
+    media = f"--media {write_tree(tmp_path / 'media', 'a/1.mp4')} --metadata {tiny}/video_metadata.parquet"
+    model = f"--scorer tests.scorers:FolderScorer --pause 0 --best-of {tmp_path}"
+    assert run(f"nightly {media} {model} --warehouse {tmp_path}/warehouse") == 0
+    [call] = scorer.calls()
+    prompts = spark.read.parquet(f"{tiny}/rubric_prompts.parquet").where(f"prompt_version = '{best.prompt_version}'")
+    assert (call["temperature"], call["top_p"]) == (best.temperature, best.top_p)
+    assert {text for (text,) in tuples(prompts, "prompt_text")} <= set(call["instructions"])
 
 
 def test_a_stream_command_catches_up_and_stops(spark, tiny, tmp_path):

@@ -93,6 +93,13 @@ def test_a_fact_merge_touches_only_changed_videos_and_keeps_language_keys(built,
     assert untouched <= set(built.fact.read().inputFiles())
 
 
+def test_a_record_that_comes_late_does_not_set_the_fact_back(built, records_of):
+    for record_id, minute, plays in [(1, 60, 900), (2, 0, 5), (0, 60, 6)]:
+        changes = records_of(feed_record(record_id, minute, id="2", lang="en", video_plays=plays))
+        merge_fact_changes(built, changes, built.results.read(), at(DAY))
+    assert tuples(built.fact.read().where("video_id = 2"), "video_plays") == [(900,)]
+
+
 def test_a_late_delivery_extends_the_history_but_does_not_set_the_fact_back(store, built, export, feed_of):
     import_metadata(store, export)
     for record_id, minute, name in [(1, 60, "new"), (2, 0, "old")]:

@@ -1,5 +1,7 @@
 """Fitted models against the same fits done in memory, and predictions against simple baselines."""
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -169,8 +171,9 @@ def test_share_rate_model_ranks_like_surprise_and_beats_the_base_rate(spark, man
     assert np.mean((found.probability - found.actual) ** 2) <= np.mean((old.actual.mean() - found.actual) ** 2)
 
 
-def test_a_saved_model_scores_videos_without_their_engagement_counts(spark, tiny, tmp_path):
+def test_the_last_saved_model_scores_videos_without_their_engagement_counts(spark, tiny, tmp_path):
     videos, path = prediction.video_features(Dataset(spark, tiny).facts, "2024"), str(tmp_path / "model")
+    prediction.predict_plays(videos.limit(20), path)
     evaluated = prediction.predict_plays(videos, path)
     unseen = videos.where("held_out").drop("video_plays", "max_video_plays", "max_video_shares")
     rescored = prediction.predict(unseen, path).selectExpr("video_id", "prediction AS predicted")
@@ -184,7 +187,7 @@ def test_predictions_stay_usable_with_next_to_no_training_videos(spark, tmp_path
         *(f"double(id % {place + 2}) AS {rating}" for place, rating in enumerate(RATINGS)),
         *(f"id + 1 AS {count}" for count in ("user_followers", "video_plays", "max_video_plays", "max_video_shares")),
         "double(NULL) AS duration",
-        "0 AS language_slot",
+        "'en' AS lang",
         f"id >= {n_training} AS held_out",
     )
     plays = tuples(prediction.predict_plays(videos, str(tmp_path / "plays")), "predicted")
@@ -194,6 +197,21 @@ def test_predictions_stay_usable_with_next_to_no_training_videos(spark, tmp_path
     assert all(0 <= value <= 1 for (value,) in chances)
 
 
+def test_every_language_has_an_effect_of_its_own(spark, tmp_path):
+    videos = spark.range(1200).selectExpr(
+        "id AS video_id",
+        *(f"double(id % {place + 7} % 5 + 1) AS {rating}" for place, rating in enumerate(RATINGS)),
+        "double(id) AS user_followers",
+        "double(id % 53) AS duration",
+        "IF(id = 1199, 'unheard of', string(id % 59)) AS lang",
+        "expm1(id % 59 / 5) AS video_plays",
+        "id >= 1100 AS held_out",
+    )
+    errors = tuples(prediction.predict_plays(videos, str(tmp_path / "plays")), "video_id", "abs(predicted - actual)")
+    assert max(error for _, error in errors[:-1]) < 0.05
+    assert np.isfinite(errors[-1][1])
+
+
 def test_topics_separate_kinds_of_surprise_and_ignore_stock_phrases(spark):
     # Made-up descriptions: videos 0-19 are about pets, 20-39 about baking, and the last two say nothing.
     plots = ["the dog howls at the kitten"] * 20 + ["the cake melts in the oven"] * 20
@@ -202,17 +220,28 @@ def test_topics_separate_kinds_of_surprise_and_ignore_stock_phrases(spark):
     points = spark.range(42).toDF("video_id").withColumns(
         dict.fromkeys((UNEXPECTEDNESS, *METRICS), F.expr("double(video_id div 20)"))
     )
-    pets, baking, silent = topics.description_topics(results, points, k=2, max_share=0.6, n_terms=3).orderBy(
-        "avg_plays"
-    ).collect()
+    pets, baking, silent = topics.description_topics(results, points, k=2, n_terms=3).orderBy("avg_plays").collect()
     assert (sorted(pets.top_terms), pets.n_videos, pets.avg_plays) == (["dog", "howls", "kitten"], 20, 0)
     assert (sorted(baking.top_terms), baking.n_videos, baking.avg_plays) == (["cake", "melts", "oven"], 20, 1)
     assert (silent.topic_id, silent.n_videos) == (None, 2)
 
 
 def test_every_video_is_in_a_topic_however_few_wordings_there_are(spark, awkward):
-    sizes = tuples(models.description_topics(spark, awkward), "n_videos")
-    assert sum(size for (size,) in sizes) >= len(video_means(awkward))
+    sizes = dict(tuples(models.description_topics(spark, awkward), "topic_id", "n_videos"))
+    assert sum(sizes.values()) >= len(video_means(awkward))
+    assert set(sizes) - {None}
+
+
+def test_the_commonest_plot_gets_a_topic_of_its_own_and_no_rare_word_is_cut(spark):
+    # Made-up descriptions: three in ten tell one plot, and the others have one of nine themes and four rare words.
+    words = ["".join(letters) for letters in product("bcdfghjk", repeat=4)]
+    accounts = ["A goat steals the trampoline."] * 300
+    accounts += [" ".join([words[-1 - n % 9], *words[4 * n : 4 * n + 4]]) for n in range(699)] + ["zzzz"]
+    results = frame(spark, "ai_results", [{"video_id": n, DESCRIPTION: text} for n, text in enumerate(accounts)])
+    points = spark.range(1000).toDF("video_id").withColumns(dict.fromkeys((UNEXPECTEDNESS, *METRICS), F.lit(1.0)))
+    found = topics.description_topics(results, points).collect()
+    assert all(topic.topic_id for topic in found)
+    assert [topic.n_videos for topic in found if topic.top_terms == ["goat", "steals", "trampoline"]] == [300]
 
 
 @pytest.mark.parametrize(

@@ -3,12 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from reelgauge.queries import catalog
 from reelgauge.session import session_settings
 from tests.comparing import physical_plan
 
 QUERIES = catalog()
+ACTIONS = ("collect", "count", "isEmpty", "toArrow")
 
 # Queries that leave their joins and windows to the plan that they return.
 LAZY = (
@@ -49,3 +51,21 @@ def test_reports_read_only_the_columns_that_they_use(plan_of):
 
 def test_the_latest_batch_is_picked_out_at_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*StringStartsWith\(path,samples/[^/]+/\)", plan_of("latest_batch_files"))
+
+
+def test_the_nightly_run_parses_each_reply_once_and_scans_the_metadata_four_times(spark, tiny, monkeypatch):
+    plans = []
+
+    def noting_plan(action):
+        def run(owner, *arguments, **options):
+            plans.append(physical_plan(owner._df if isinstance(owner, DataFrameWriter) else owner))
+            return action(owner, *arguments, **options)
+
+        return run
+
+    frames = type(spark.range(0))
+    for owner, name in [(DataFrameWriter, "parquet"), *((frames, name) for name in ACTIONS)]:
+        monkeypatch.setattr(owner, name, noting_plan(getattr(owner, name)))
+    QUERIES["score_latest_batch_to_star"](spark, tiny).collect()
+    assert sum("from_json" in plan for plan in plans) == 1
+    assert sum(plan.count("video_metadata.parquet") for plan in plans) == 4

@@ -4,9 +4,10 @@ import inspect
 
 import pytest
 
-from reelgauge.errors import NoBatchError
+from reelgauge.errors import InvalidInputError, NoBatchError
 from reelgauge.operators import joins
 from reelgauge.queries import catalog, correlation, engagement, metadata, steps, warehouse
+from tests.building import write_tables
 from tests.comparing import assert_same_rows, run_sql, tuples
 
 QUERIES = catalog()
@@ -57,6 +58,17 @@ def test_matches_sql_on_empty_tables(spark, empty, name):
     check(spark, name, empty)
 
 
+def test_each_language_is_looked_up_as_its_key_in_the_dimension(spark, awkward):
+    keys = tuples(warehouse.dim_lang(spark, awkward).dropna(), "lang", "lang_id")
+    assert sorted(set(tuples(steps.lookup_lang(spark, awkward), "lang", "lang_id"))) == keys
+    assert len({lang_id for _, lang_id in keys}) == len(keys) > 1
+
+
+def test_an_unreadable_metadata_id_fails_the_join(spark, tmp_path):
+    with pytest.raises(InvalidInputError, match="'abc'"):
+        steps.join_scores(spark, write_tables(tmp_path, {"video_metadata": [{"id": "abc"}]}))
+
+
 def test_nightly_run_on_an_empty_store_is_an_error(spark, empty):
     with pytest.raises(NoBatchError):
         warehouse.score_latest_batch_to_star(spark, empty)

@@ -4,7 +4,7 @@ import json
 import os
 import threading
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import islice, pairwise
 from pathlib import Path
 
 import pytest
@@ -14,10 +14,11 @@ from reelgauge.operators.manifest import build_manifest
 from reelgauge.rubric import ANSWER_COLUMNS, UNEXPECTEDNESS
 from reelgauge.scoring import calls
 from reelgauge.scoring.calls import Caller, CallPolicy, Client, Outcome, Scorer, Scoring
+from reelgauge.scoring.replay import CallLogReplay
 from reelgauge.scoring.requests import Request, RequestTemplate
 from reelgauge.scoring.runs import score_media, score_pending
 from reelgauge.sources.tables import Table
-from tests.building import BIG_ID, listing
+from tests.building import BIG_ID, frame, listing
 from tests.comparing import tuples
 from tests.scorers import NO_WAITS, RecordingScorer, UnreachableScorer, answer_by_folder
 
@@ -177,3 +178,19 @@ def test_a_lost_worker_neither_loses_nor_repeats_a_row(manifest_of, outcomes, tm
 def test_a_senseless_policy_is_refused(setting):
     with pytest.raises(ValueError, match="must"):
         CallPolicy(**{setting: -1})
+
+
+def test_waits_grow_up_to_a_limit_and_are_spread_at_random(monkeypatch):
+    slept = []
+    monkeypatch.setattr(calls, "_sleep", slept.append)
+    policy = CallPolicy(max_attempts=6, quota_wait=2, wait_growth=3, max_wait=30, pause=1)
+    Caller(answer_by_folder, policy, 0, 1).ask(request_in("refused"))
+    assert slept == [2, 6, 18, 30, 30, 1]
+    spread = list(islice(replace(policy, jitter=0.5).waits(), 3, 100))
+    assert 15 <= min(spread) < 20 < 25 < max(spread) <= 30
+
+
+def test_a_replay_goes_on_for_as_many_attempts_as_the_policy_allows(spark, manifest_of, outcomes):
+    log = [{"path": "1.mp4", "attempt": n, "status": "ok" if n == 8 else "quota"} for n in range(1, 9)]
+    scoring = Scoring(CallLogReplay(frame(spark, "model_responses", log)), policy=replace(NO_WAITS, max_attempts=10))
+    assert tuples(score_pending(manifest_of("1.mp4"), outcomes, scoring), "status", "attempts") == [("ok", 8)]

@@ -87,13 +87,18 @@ def test_a_table_is_broadcast_only_if_it_measures_small(spark, monkeypatch):
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-def test_reading_a_merged_table_lets_spark_split_a_hot_key(spark, tmp_path):
+def test_a_merged_table_is_read_in_balanced_tasks_without_adaptive_help(spark, tmp_path, monkeypatch):
     table = Table(spark, str(tmp_path), key=["key"])
-    table.append(spark.range(0, 30_000, 1, 8).selectExpr("IF(id % 2 = 0, 0, id) AS key", "xxhash64(id) AS value"))
-    table.upsert(spark.range(1, 100, 2).selectExpr("id AS key", "0L AS value"))
-    rows = table.read()
-    assert len(rows.collect()) == 30_000
-    assert "skew=true" in physical_plan(rows)
+    table.append(spark.range(30_000).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "1 AS value"))
+    table.upsert(spark.range(1, 300, 3).selectExpr("id AS key", "0 AS value"))
+    assert "BroadcastHashJoin" in physical_plan(table.read())
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert "SortMergeJoin" in physical_plan(table.read())
+        assert tuples(table.read(), "count(*)", "sum(value)") == [(30_000, 29_900)]
+        assert largest_task_share(table.read()) < 0.15
+        table.upsert(small_frame(spark, [(0, 0)], table.schema))
+        assert table.read().count() == 20_001
 
 
 def test_value_range_keeps_instants_exact(spark):

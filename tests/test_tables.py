@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from reelgauge.errors import InvalidInputError, ReelgaugeError
-from reelgauge.scratch import materialize, scratch_folder
+from reelgauge.scratch import Generations, materialize, scratch_folder
 from reelgauge.session import run_together, session_settings
 from reelgauge.sources import inputs, tables
-from reelgauge.sources.inputs import collect_settings, read_table, small_frame
-from reelgauge.sources.tables import Table
+from reelgauge.sources.inputs import collect_settings, small_frame
+from reelgauge.sources.tables import Table, read_table
 from tests.comparing import physical_plan, tuples
 
 COLUMNS = "id long, name string"
@@ -105,13 +105,59 @@ def test_merges_apply_in_order_with_a_single_join(table, rows):
 
 
 def test_many_merges_are_folded_into_one_folder_and_still_not_repeated(table, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_MERGES", 2)
+    monkeypatch.setattr(tables, "MAX_LIVE_LOADS", 2)
     for name in "abca":
         table.upsert(rows((1, name), (ord(name), name)), name)
     assert tuples(table.read()) == [(1, "c"), (97, "a"), (98, "b"), (99, "c")]
     assert "Join" not in physical_plan(table.read())
 
 
+@pytest.mark.parametrize("writes", [["append"], ["upsert", "append", "delete"]], ids=["appends", "merges"])
+def test_many_small_loads_leave_few_folders_and_never_rewrite_the_large_one(spark, table, rows, monkeypatch, writes):
+    monkeypatch.setattr(tables, "MAX_LIVE_LOADS", 3)
+    table.append(spark.range(20_000).selectExpr("id", "IF(id < 4, 'old', md5(string(id))) AS name"))
+    [large], expected = table.live_loads(), [(key, "old") for key in range(4)]
+    for number in range(9):
+        write, row = writes[number % len(writes)], (number % 4, str(number))
+        if write == "delete":
+            table.replace_keys(rows(row), rows())
+        else:
+            getattr(table, write)(rows(row))
+        expected = [kept for kept in expected if write == "append" or kept[0] != row[0]] + [row] * (write != "delete")
+        assert table.live_loads()[0] == large
+        assert len(table.live_loads()) <= max(3, 1 + (number + 1).bit_length())
+    assert tuples(read_table(spark, table.path).where("id < 4")) == sorted(expected)
+
+
+def test_other_readers_get_the_live_rows_or_an_error(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path / "my table"), key=["id"])
+    table.replace(rows((1, "replaced")))
+    table.replace(rows((1, "a"), (2, "b"), (3, "c"), (None, "keyless")))
+    table.upsert(rows((1, "A")))
+    table.replace_keys(rows((2, None)), rows())
+    table.publish("published")
+    for reader in (read_table(spark, table.path), spark.newSession().table("published")):
+        assert tuples(reader) == [(None, "keyless"), (1, "A"), (3, "c")]
+    for plain in (spark.read, spark.read.schema(COLUMNS), spark.read.option("recursiveFileLookup", True)):
+        with pytest.raises(Exception, match="NOT-PLAIN-PARQUET"):
+            plain.parquet(table.path).collect()
+
+
+@pytest.mark.parametrize("write", ["append", "upsert"])
+def test_plain_parquet_from_another_writer_is_taken_over(spark, table, rows, write):
+    rows((1, "theirs"), (1, "theirs")).write.parquet(table.path)
+    assert table.exists()
+    assert tuples(table.read()) == [(1, "theirs")] * 2
+    getattr(table, write)(rows((2, "ours")))
+    assert tuples(read_table(spark, table.path)) == [(1, "theirs"), (1, "theirs"), (2, "ours")]
+
+
+def test_plain_parquet_of_another_shape_is_refused(spark, table, rows):
+    spark.range(1).write.parquet(table.path)
+    with pytest.raises(InvalidInputError, match="missing column name"):
+        table.append(rows((2, "ours")))
+
+
 def test_tables_are_read_by_name_or_location_and_export_names_are_understood(spark, tmp_path):
     export = small_frame(spark, [("ada", "2024")], "user string, createTimeISO string")
     export.createOrReplaceTempView("export")
@@ -135,6 +181,14 @@ def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     assert all(file.startswith(f"file://{spark.conf.get('spark.checkpoint.dir')}/") for file in files)
 
 
+def test_an_iterative_job_keeps_only_its_latest_table(spark):
+    states = Generations()
+    first = states.advance(spark.range(3))
+    files = [Path(file.removeprefix("file://")) for file in first.inputFiles()]
+    assert tuples(states.advance(first.selectExpr("id + 1 AS id"))) == [(1,), (2,), (3,)]
+    assert not any(file.exists() for file in files)
+
+
 def test_only_a_local_session_may_do_without_a_shared_checkpoint_folder(spark, monkeypatch):
     bare = spark.newSession()
     bare.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")

@@ -7,13 +7,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from reelgauge.errors import InvalidInputError
 from reelgauge.operators.manifest import build_manifest
 from reelgauge.plans.refinement import refine_prompts
 from reelgauge.plans.validation import ValidationLog, validate_settings
 from reelgauge.queries import sql, validation
 from reelgauge.rubric import UNEXPECTEDNESS
 from reelgauge.scoring.calls import Scoring
-from reelgauge.scoring.requests import Prompt, Request, RequestTemplate
+from reelgauge.scoring.context import nearest_notes
+from reelgauge.scoring.requests import Prompt, Request, RequestTemplate, load_prompts
+from reelgauge.scoring.settings import load_setting
 from reelgauge.validation.benchmarks import validation_set
 from reelgauge.validation.sweep import setting_templates
 from tests.building import START, frame, listing
@@ -47,8 +50,13 @@ def too_generous_until_told(request: Request) -> str:
     return reply_off_by(0 if listens and "lower than you" in request.template.instructions[0] else 2, request)
 
 
+def one_more_right_per_hint(request: Request) -> str:
+    n_hints = request.template.instructions[0].count("lower than you")
+    return reply_off_by(int(int(request.uri.removesuffix("1.mp4")[-1]) >= n_hints), request)
+
+
 def direction(x: float, y: float) -> list[float]:
-    return [x, y] + [0.0] * 30
+    return [x, y] + [0.0] * 382
 
 
 def test_a_validation_run_sends_each_setting_its_own_request_and_logs_once(spark, videos, log, tmp_path):
@@ -94,7 +102,32 @@ def test_refinement_keeps_a_revision_that_helps_and_drops_one_that_does_not(vide
     deaf, heedful = log.refined_prompts.read().orderBy("config_id").collect()
     assert (deaf.prompt_text, deaf.notes) == ("How odd?", ["near", "far"])
     assert heedful.prompt_text == "How odd? People rate this about 2.0 lower than you tend to."
-    assert heedful.notes == ["Some clips that look like a 4 are a 2 to people; look again before giving 4.", "near"]
+    lesson = "Some clips that look like a 4 are a 2 to people; look again before giving 4."
+    assert heedful.notes == [lesson, "near", "far"]
+
+    best = load_setting(log.best_setting)
+    assert (best.config_id, best.temperature) == ("heedful", 0.1)
+    assert best.instructions == [heedful.prompt_text, *heedful.notes]
+    assert load_prompts(log.refined_prompts.read())[best.prompt_version] == best.prompts
+
+
+@pytest.mark.parametrize("max_passes, n_passes", [(None, 6), (1, 1)])
+def test_refinement_goes_on_while_it_helps_or_says_that_it_was_cut_short(spark, log, tmp_path, max_passes, n_passes):
+    manifest = build_manifest(listing(spark, *(f"a/{n}1.mp4" for n in range(5))).select("path"), "", "store://")
+    labels = frame(spark, "human_labels", [{"video_id": 10 * n + 1, "unexpectedness": 1} for n in range(5)])
+    templates = {"slow": RequestTemplate((Prompt("How odd?", UNEXPECTEDNESS),))}
+    scoring = Scoring(RecordingScorer(tmp_path / "calls", one_more_right_per_hint), templates, NO_WAITS)
+    passes = refine_prompts(validation_set(manifest, labels), log, scoring, START, max_passes)
+    assert tuples(passes, "pass_no", "round(5 * mae)", "kept", "cut_short") == [
+        (1 + n, 5 - n, True, max_passes is not None) for n in range(n_passes)
+    ]
+
+
+def test_notes_that_all_have_the_wrong_length_are_an_error(spark):
+    prompts = frame(spark, "rubric_prompts", [{"prompt_version": "v1", "prompt_no": 1, "embedding": direction(1, 0)}])
+    notes = frame(spark, "knowledge_docs", [{"doc_id": 1, "text": "short", "embedding": [1.0, 0.0]}])
+    with pytest.raises(InvalidInputError, match="no embedding has 384 numbers"):
+        nearest_notes(prompts, notes)
 
 
 def best_monotone_fit(means: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -1,5 +1,6 @@
 """The nightly run and the star schema: what is stored, and what a failure leaves behind."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -8,11 +9,12 @@ from pyspark.sql import DataFrame
 
 from reelgauge.errors import EmptyBatchError, InvalidInputError, ReelgaugeError
 from reelgauge.operators.star import checked_metadata
-from reelgauge.plans.nightly import backfill_unscored, score_latest_batch
+from reelgauge.plans.nightly import backfill_unscored, recover_refused, run_failures, score_latest_batch
 from reelgauge.plans.star import append_stamped, extend_languages, recover_star, refresh_star
 from reelgauge.rubric import UNEXPECTEDNESS
 from reelgauge.scoring.calls import Scoring
 from reelgauge.sources.media import ListedStore
+from reelgauge.sources.tables import read_table
 from reelgauge.sources.warehouse import Warehouse
 from tests.building import BIG_ID, at, frame, listing
 from tests.comparing import tuples
@@ -98,9 +100,10 @@ def test_bad_input_stops_the_run_before_any_call_or_write(spark, warehouse, meta
     assert not stored_files(warehouse)
 
 
-def test_without_a_usable_answer_only_the_rejects_are_recorded(warehouse, metadata, store_of, scoring):
-    assert not score_latest_batch(store_of("chatty/1.mp4"), metadata, warehouse, scoring, MONDAY)
-    assert {folder.name for folder in Path(warehouse.root).iterdir()} == {"scoring_outcomes", "scoring_rejects"}
+def test_without_a_usable_answer_the_failures_are_logged_and_no_table_changes(warehouse, metadata, store_of, scoring):
+    assert not score_latest_batch(store_of("chatty/1.mp4", "chatty/x.mp4"), metadata, warehouse, scoring, MONDAY)
+    assert [folder.name for folder in Path(warehouse.root).iterdir()] == ["_runs"]
+    assert tuples(run_failures(warehouse, MONDAY), "reason") == [("bad_id",), ("bad_json",)]
     assert warehouse.fact_with_lang().isEmpty()
 
 
@@ -124,16 +127,34 @@ def test_an_interrupted_rebuild_is_invisible_and_is_finished_without_a_second_ap
         refresh_star(warehouse, metadata, results_of(3), TUESDAY)
     assert stamps(warehouse) == {MONDAY.timestamp()}
     assert tuples(warehouse.fact_with_lang(), "video_id", "lang") == [(1, "en")] * 2
+    assert not warehouse.dim_lang.superseded()
     with pytest.raises(ReelgaugeError, match="interrupted"):
         extend_languages(warehouse, metadata, TUESDAY)
 
     assert recover_star(warehouse, metadata) == TUESDAY
     assert recover_star(warehouse, metadata) is None
+    assert len(warehouse.dim_lang.superseded()) == 2
     assert stamps(warehouse) == {TUESDAY.timestamp()}
     assert tuples(warehouse.results.read(), "video_id") == [(1,), (3,)]
     assert tuples(warehouse.fact_with_lang(), "video_id", "lang") == [(1, "en"), (1, "en"), (3, "")]
 
 
+def test_a_star_whose_dimension_is_gone_is_an_error_rather_than_a_mix_of_builds(warehouse):
+    warehouse.dim_lang.replace(warehouse.dim_lang.read(), "tuesday")
+    warehouse.fact.replace(warehouse.fact.read(), "monday")
+    with pytest.raises(InvalidInputError, match="no version monday"):
+        warehouse.star()
+
+
+def test_names_and_locations_give_the_live_rows_on_top_of_an_earlier_plain_table(spark, tmp_path, metadata, results_of):
+    warehouse, reader = Warehouse(spark, str(tmp_path), database="videos"), spark.newSession()
+    results_of(1, 3).write.parquet(warehouse.results.path)
+    for run_at, n_results in [(MONDAY, 3), (TUESDAY, 4)]:
+        refresh_star(warehouse, metadata, results_of(3), run_at)
+        for name, n_rows in {"ai_results": n_results, "dim_lang": 4, "fact_video_analytics": n_results + 1}.items():
+            assert reader.table(f"videos.{name}").count() == read_table(spark, f"{tmp_path}/{name}").count() == n_rows
+
+
 def test_refused_results_skip_the_rebuild(warehouse, metadata, results_of):
     mistyped = results_of(1).selectExpr("string(video_id) AS video_id", "* EXCEPT (video_id)")
     for results in (results_of(1, None), mistyped):
@@ -158,6 +179,22 @@ def test_backfill_sends_one_file_of_each_video_that_has_no_result(warehouse, res
     assert tuples(warehouse.results.read(), "video_id", UNEXPECTEDNESS) == [(1, 9), (2, 4)]
 
 
+def test_refused_videos_are_called_again_from_where_they_stopped(warehouse, store_of, scoring, monkeypatch):
+    def with_limit(max_attempts: int) -> Scoring:
+        return replace(scoring, policy=replace(NO_WAITS, max_attempts=max_attempts))
+
+    store = store_of("a/1.mp4", "a/busy/2.mp4", "a/refused/3.mp4", "a/broken/4.mp4")
+    backfill_unscored(store, warehouse, with_limit(2), MONDAY)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr(warehouse.rejects, "replace_keys", disk_full)
+        recover_refused(warehouse, "store://", with_limit(4), TUESDAY)
+    recover_refused(warehouse, "store://", with_limit(4), TUESDAY)
+    assert recover_refused(warehouse, "store://", with_limit(4), at(9000)).isEmpty()
+    assert scoring.scorer.asked() == ["1.mp4", *["2.mp4"] * 3, *["3.mp4"] * 4, "4.mp4"]
+    assert tuples(warehouse.results.read(), "video_id") == [(1,), (2,)]
+    assert tuples(warehouse.rejects.read(), "reason", "attempts") == [("error", 1), ("quota", 4)]
+
+
 def test_each_stamped_load_has_its_own_instant(tmp_path, results_of):
     append_stamped(results_of(1, 1), str(tmp_path), MONDAY)
     with pytest.raises(InvalidInputError):
