@@ -40,9 +40,11 @@ aladdin             aladdin              aladdin free public licen[cs]e
 apache              apache               apache (software licen[cs]e|licence|licen[cs]ed)
 apl                 adaptive             adaptive public licen[cs]e
 apsl                apple                apple public source licen[cs]e
+arphic              arphic               arphic public licen[cs]e
 artistic            artistic             (perl |clarified )?artistic licen[cs]e (version|v[12])
 beerware            beerware,beer        beerware|beer ware licen[cs]e
 bitstream-vera      bitstream            bitstream vera (fonts? )?(licen[cs]e|copyright)
+bittorrent          bittorrent           bittorrent open source licen[cs]e
 blueoak             oak                  blue oak model licen[cs]e
 bsd                 bsd                  bsd (style |like |type )?licen[cs]ed?
 bsd-1-clause        bsd                  (1|one) clause bsd( licen[cs]e)?|bsd (1|one) clause
@@ -56,11 +58,12 @@ bsd-4-clause        bsd                  (4|four) clause bsd( licen[cs]e)?|bsd (
 bsd-4-clause        bsd                  (original|old) bsd licen[cs]e
 bsl                 boost                boost software licen[cs]e
 busl                business             business source licen[cs]e
+bzip2               bzip2                bzip2 (and libbzip2 )?licen[cs]e
 c-uda               computational        computational use of data agreement
 cal                 cryptographic        cryptographic autonomy licen[cs]e
+cc-pdm              domain               public domain mark
 cc0                 cc0                  cc0( 1 0)?( universal)?
 cc0                 cc,commons           (cc|creative commons) zero
-cc-pdm              domain               public domain mark
 cddl                distribution         common development and distribution licen[cs]e
 cddl                cddl                 cddl licen[cs]ed?
 cdla-permissive     cdla,permissive      (cdla|community data licen[cs]e agreement) permissive
@@ -69,16 +72,21 @@ cecill              cecill               cecill
 cecill-b            cecill               cecill b
 cecill-c            cecill               cecill c
 cern-ohl            cern                 cern (ohl|open hardware licen[cs]e)
+cnri-python         cnri                 cnri (python |open source )licen[cs]e
 commons-clause      commons              commons clause (licen[cs]e|restriction)
+condor              condor               condor public licen[cs]e
 confluent-community confluent            confluent community licen[cs]e
 cpal                attribution          common public attribution licen[cs]e
 cpl                 license,licence      common public licen[cs]e
 cpol                cpol,license,licence cpol|code project open licen[cs]e
+curl                curl                 curl licen[cs]e
+design-science      design               design science licen[cs]e
 dl-de               datenlizenz          datenlizenz deutschland
 ecl                 educational          educational community licen[cs]e
 edl                 eclipse              eclipse distribution licen[cs]e
 efl                 eiffel               eiffel forum licen[cs]e
 elastic             elastic              elastic licen[cs]e
+entessa             entessa              entessa public licen[cs]e
 epl                 eclipse              eclipse public licen[cs]e
 erlpl               erlang               erlang public licen[cs]e
 etalab              ouverte,etalab       licence ouverte|etalab open licen[cs]e
@@ -93,17 +101,24 @@ gpl                 gpl                  gnu gpl|gpl licen[cs]ed?|under (the )?g
 gpl                 gnu                  gnu public licen[cs]e
 gpl                 générale             licence publique générale( gnu)?
 gpl                 licencia             licencia pública general( de)?( gnu)?
+gsoap               gsoap                gsoap public licen[cs]e
+gust-font           gust                 gust font licen[cs]e
 hippocratic         hippocratic          hippocratic licen[cs]e
 hpnd                historical           historical permission notice and disclaimer
 icu                 icu                  icu licen[cs]e
 ijg                 jpeg                 independent jpeg group( s)? licen[cs]e
 imagemagick         imagemagick          imagemagick licen[cs]e
+info-zip            zip                  info zip licen[cs]e
+intel               intel                intel open source licen[cs]e
+interbase           interbase            interbase public licen[cs]e
+iodl                iodl,italian         iodl|italian open data licen[cs]e
 ipa                 ipa                  ipa font licen[cs]e
 ipl                 ibm                  ibm public licen[cs]e
 isc                 isc                  isc licen[cs]ed?
 lgpl                lesser,library       (gnu )?(lesser|library) (gnu )?(general public licen[cs]e|gpl)
 lgpl                lgpl                 (gnu )?lgpl
 libpng              libpng               libpng licen[cs]e
+liliq               québec               licence libre du québec
 lpl                 lucent               lucent public licen[cs]e
 lppl                lppl,latex           lppl|latex project public licen[cs]e
 miros               miros                miros licen[cs]e
@@ -111,6 +126,7 @@ mit                 mit                  mit (licence|licen[cs]ed|lizenz|(style|
 mit                 mit                  (licen[cs]e|licencia|licen[cs]ed under( the)?) mit
 mit                 expat                expat licen[cs]e
 mit-0               attribution          mit no attribution
+motosoto            motosoto             motosoto (open source )?licen[cs]e
 mpl                 mozilla              mozilla public licen[cs]e
 ms-pl               microsoft            microsoft (public|permissive) licen[cs]e
 ms-rl               microsoft            microsoft reciprocal licen[cs]e
@@ -121,13 +137,16 @@ ngpl                nethack              nethack general public licen[cs]e
 nlod                norwegian            norwegian licen[cs]e for open government data
 nokia               nokia                nokia open source licen[cs]e
 npl                 netscape             netscape public licen[cs]e
+nposl               profit               non profit open software licen[cs]e
 o-uda               agreement            open use of data agreement
+oclc                oclc                 oclc research public licen[cs]e
 odbl                odbl,database        odbl|open database licen[cs]e
 odc-by              odc,commons          odc by|open data commons attribution
 ofl                 font,ofl             (sil )?open font licen[cs]e|sil ofl
 ogl                 government           open government licen[cs]e
 oldap               openldap             openldap public licen[cs]e
 open-game           game                 open game licen[cs]e
+open-parliament     parliament           open parliament licen[cs]e
 openrail            openrail,rail        openrail( m)?|open rail( m)? licen[cs]e
 openssl             openssl,ssleay       (openssl|ssleay) licen[cs]e
 opl                 publication          open publication licen[cs]e
@@ -145,8 +164,11 @@ qpl                 license,licence      q public licen[cs]e
 rpl                 reciprocal           reciprocal public licen[cs]e
 rpsl                realnetworks         realnetworks public source licen[cs]e
 ruby                ruby                 ruby( s)? licen[cs]e
+sendmail            sendmail             sendmail licen[cs]e
+sgi-b               sgi                  sgi free software licen[cs]e( b)?
 sissl               standards            sun industry standards source licen[cs]e
 sleepycat           sleepycat            sleepycat (public )?licen[cs]e
+solderpad           solderpad            solderpad hardware licen[cs]e
 spl                 license,licence      sun public licen[cs]e
 sspl                sspl,server          sspl|server side public licen[cs]e
 tapr-ohl            tapr                 tapr open hardware licen[cs]e
@@ -161,7 +183,9 @@ watcom              watcom               open watcom public licen[cs]e
 wtfpl               wtfpl                wtfpl
 wxwindows           wxwindows            wxwindows library licen[cs]e
 x11                 x11                  x11 licen[cs]e
+xfree86             xfree86              xfree86 licen[cs]e
 zend                zend                 zend engine licen[cs]e
+zimbra              zimbra               zimbra public licen[cs]e
 zlib                zlib                 zlib( libpng)? licen[cs]e
 zpl                 zope                 zope public licen[cs]e
 """
@@ -179,11 +203,14 @@ bsd-4-clause        advertising          all advertising materials mentioning fe
 bsl                 organization         to any person or organization obtaining a copy of the software
 cc0                 waived               has waived all copyright and related or neighbou?ring rights
 classpath-exception classpath            classpath exception
+fsfap               royalty              are permitted in any medium without royalty provided the copyright notice
+fsful               unlimited            gives unlimited permission to copy (and or )?distribute
 gcc-exception       gcc                  gcc runtime library exception
 gfdl                invariant            with no invariant sections
 hpnd                distribute           permission to use copy modify and distribute this software and its
 isc                 distribute           distribute this software for any purpose with or without fee is hereby granted
 json                evil                 the software shall be used for good not evil
+linux-syscall-note  syscall              with linux syscall note
 llvm-exception      llvm                 with llvm exceptions?
 mit                 hereby               permission is hereby granted free of charge to any person obtaining a copy
 mit                 substantial          included in all copies or substantial portions of the software
