@@ -1,9 +1,11 @@
-"""Build small corpora. Every text here is made up for the tests."""
+"""Build small corpora and check results. Every text here is made up for the tests."""
 
 import random
+from collections import Counter
 from collections.abc import Iterable, Sequence
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +38,28 @@ def prose(n_words: int, seed: int, syllables: str = "ba de fi go hu ka le mi no
     return " ".join("".join(chance.choices(pool, k=chance.randint(1, 3))) for _ in range(n_words))
 
 
+def junk(seed: int) -> str:
+    """Deliberately corrupted text, made up for the test: shouted, strewn with signs, or stuttering."""
+    words = prose(40, seed).split()
+    spoil = random.Random(seed).choice([lambda word: f"{word.upper()}!!", "{}###".format, lambda word: f"{word} " * 9])
+    return " ".join(map(spoil, words))
+
+
+def least_reachable(links: list[tuple[int, int]]) -> dict[int, int]:
+    least = {node: node for link in links for node in link}
+    while any(least[a] != least[b] for a, b in links):
+        for a, b in links:
+            least[a] = least[b] = min(least[a], least[b])
+    return least
+
+
+def assert_even_and_gapless(shards: DataFrame, n_shards: int) -> None:
+    places = tuples(shards, "shard", "slot")
+    sizes = Counter(shard for shard, _ in places)
+    assert places == [(shard, slot) for shard in range(n_shards) for slot in range(sizes[shard])]
+    assert np.ptp([sizes[shard] for shard in range(n_shards)]) <= 1
+
+
 def corpus_sql(statement: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over the corpus tables in a folder."""
     with duckdb.connect() as connection:

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 import corpus_pipeline
 from reelgauge.scratch import materialize
 from tests.comparing import tuples
-from tests.llm.corpus import prose, table, with_clashing_columns
-from tests.llm.test_quality import junk
-from tests.llm.test_sharding import assert_even_and_gapless
+from tests.llm.corpus import assert_even_and_gapless, junk, prose, table, with_clashing_columns
 
 COLUMNS = "doc_id long, text string, source string"
 QUESTION = prose(15, 500)

@@ -16,15 +16,7 @@ from reelgauge.llm.joins import Groups, join_by_id
 from reelgauge.llm.sampling import sample_ids
 from reelgauge.session import session_settings
 from tests.comparing import physical_plan, tuples
-from tests.llm.corpus import documents, table
-
-
-def least_reachable(links: list[tuple[int, int]]) -> dict[int, int]:
-    least = {node: node for link in links for node in link}
-    while any(least[a] != least[b] for a, b in links):
-        for a, b in links:
-            least[a] = least[b] = min(least[a], least[b])
-    return least
+from tests.llm.corpus import documents, least_reachable, table
 
 
 def test_small_batches_keep_every_row_whole_and_in_order():

@@ -1,7 +1,5 @@
 """The nearest-neighbour quality classifier."""
 
-import random
-
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -17,18 +15,11 @@ from reelgauge.llm.quality import (
 )
 from reelgauge.llm.quality_terms import FAMILIES, count_terms, unit_rows
 from tests.comparing import physical_plan, tuples
-from tests.llm.corpus import corpus_sql, documents, prose, table, with_clashing_columns
+from tests.llm.corpus import corpus_sql, documents, junk, prose, table, with_clashing_columns
 
 LABELS = "doc_id long, quality int"
 
 
-def junk(seed: int) -> str:
-    """Deliberately corrupted text, made up for the test: shouted, strewn with signs, or stuttering."""
-    words = prose(40, seed).split()
-    spoil = random.Random(seed).choice([lambda word: f"{word.upper()}!!", "{}###".format, lambda word: f"{word} " * 9])
-    return " ".join(map(spoil, words))
-
-
 @pytest.fixture(scope="module")
 def model(spark) -> QualityModel:
     texts = [junk(n) if n % 2 else prose(60, n) for n in range(160)] + [junk(1)] * 80 + [None]

@@ -3,20 +3,18 @@
 import random
 import re
 import zlib
-from collections import Counter
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.errors import InvalidInputError
 from reelgauge.llm import queries, sharding
 from reelgauge.llm.sharding import fisher_yates, shuffle_into_shards, write_shards
 from tests.comparing import physical_plan, tuples
-from tests.llm.corpus import corpus_sql, documents, prose, table, with_clashing_columns
+from tests.llm.corpus import assert_even_and_gapless, corpus_sql, documents, prose, table, with_clashing_columns
 
 
 def swapped_in_place(picks: list[int]) -> list[int]:
@@ -26,13 +24,6 @@ def swapped_in_place(picks: list[int]) -> list[int]:
     return values
 
 
-def assert_even_and_gapless(shards: DataFrame, n_shards: int) -> None:
-    places = tuples(shards, "shard", "slot")
-    sizes = Counter(shard for shard, _ in places)
-    assert places == [(shard, slot) for shard in range(n_shards) for slot in range(sizes[shard])]
-    assert np.ptp([sizes[shard] for shard in range(n_shards)]) <= 1
-
-
 def test_traced_shuffle_equals_swapping_in_place(spark):
     chance = random.Random(0)
     cases = [[chance.randint(0, step) for step in range(n)] for n in [*range(30), 5000]]

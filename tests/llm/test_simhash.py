@@ -12,8 +12,7 @@ from reelgauge.errors import InvalidInputError
 from reelgauge.llm import queries
 from reelgauge.llm.simhash import drop_near_duplicates, group_fingerprints, near_duplicate_groups, place_at_anchors
 from tests.comparing import tuples
-from tests.llm.corpus import corpus_sql, documents, prose, table, with_clashing_columns
-from tests.llm.test_helpers import least_reachable
+from tests.llm.corpus import corpus_sql, documents, least_reachable, prose, table, with_clashing_columns
 
 
 def plain_fingerprint(text: str | None) -> int:
