@@ -59,13 +59,13 @@ def _suppressed(priorities: Sequence[int]) -> Column:
     document = Window.partitionBy("doc_id").rowsBetween(Window.unboundedPreceding, -1)
     earlier = document.orderBy(start, end.desc(), "rule")
     later = document.orderBy(start.desc(), end, F.desc("rule"))
-    verdict = F.lit(False)
+    is_beaten = F.lit(False)
     for level in priorities:
         contained = F.max(F.when(priority == level, end)).over(earlier) >= end
         outranked_before = F.max(F.when(priority > level, end)).over(earlier) > start
         outranked_after = F.min(F.when(priority > level, start)).over(later) < end
-        verdict |= (priority == level) & (contained | outranked_before | outranked_after)
-    return F.coalesce(verdict, F.lit(False))
+        is_beaten |= (priority == level) & (contained | outranked_before | outranked_after)
+    return F.coalesce(is_beaten, F.lit(False))
 
 
 def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:

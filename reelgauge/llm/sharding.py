@@ -105,6 +105,8 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0, bucket_by
     ``bucket_bytes``, but not on partitioning. Nulls and empty texts pass through, a very long text
     merely makes its bucket larger, and each repeat of a row gets a slot of its own. Columns that are
     already called ``shard`` or ``slot`` are replaced. No rows give none.
+
+    The rows are also read to size and count the buckets, so store them first if they are costly to compute.
     """
     if n_shards < 1:
         raise InvalidInputError(f"n_shards must be at least 1, not {n_shards}")
