@@ -51,12 +51,14 @@ class Groups:
         return rows.select("*", route).join(F.broadcast(hot), "_route", "left").fillna(1, ["_pieces"]).drop("_route")
 
 
-def join_by_id(docs: DataFrame, notes: DataFrame, how: str = "inner") -> DataFrame:
+def join_by_id(docs: DataFrame, notes: DataFrame, how: str = "inner", weight: str = "1") -> DataFrame:
     """Join documents with a stored table of a few numbers per ``doc_id``, keeping the order of their columns.
 
     Up to ``MAX_BROADCAST_IDS`` notes are broadcast, so that no text moves. More are joined by a shuffle.
+    Where notes vary in length, the SQL in ``weight`` says for how many each one counts.
     """
-    joined = docs.join(F.broadcast(notes) if notes.count() <= MAX_BROADCAST_IDS else notes, "doc_id", how)
+    are_few = (notes.selectExpr(f"sum({weight})").first()[0] or 0) <= MAX_BROADCAST_IDS
+    joined = docs.join(F.broadcast(notes) if are_few else notes, "doc_id", how)
     names = dict.fromkeys([*docs.columns, *joined.columns])
     return joined.select(*(f"`{name.replace('`', '``')}`" for name in names))
 

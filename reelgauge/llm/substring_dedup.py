@@ -20,6 +20,7 @@ from xxhash import xxh3_64_intdigest, xxh32_intdigest
 
 from reelgauge.errors import InvalidInputError
 from reelgauge.llm.batches import concatenated_ranges, map_batches
+from reelgauge.llm.joins import join_by_id
 from reelgauge.llm.text import texts_of
 from reelgauge.scratch import materialize
 
@@ -159,7 +160,7 @@ def remove_shared_passages(docs: DataFrame, chunking: Chunking = Chunking()) ->
     between_copies = """zip_with(
         array_prepend(copies.end, 0), array_append(copies.start, octet_length(text)),
         (start, end) -> string(substring(binary(text), start + 1, end - start)))"""
-    return texts_of(docs).join(findings, "doc_id", "left").selectExpr(
+    return join_by_id(texts_of(docs), findings, "left", weight="1 + size(copies)").selectExpr(
         "doc_id",
         "copies IS NOT NULL AS shares_passage",
         "coalesce(copies, array()) AS removed",
