@@ -48,11 +48,15 @@ def small_batches(
 
 
 def map_batches(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, column: str = "text"
+    rows: DataFrame,
+    function: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+    column: str = "text",
+    budget: int = BATCH_BYTES,
 ) -> DataFrame:
     """Apply ``function`` to all rows, one small batch at a time."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: map(function, small_batches(batches, column)), schema)
+    return rows.mapInArrow(lambda batches: map(function, small_batches(batches, column, budget)), schema)
 
 
 def split_words(texts: pa.StringArray) -> Words:
