@@ -39,7 +39,9 @@ def test_no_table_is_broadcast_crossed_sent_to_one_task_or_to_python(plan_of, na
 def test_only_successful_calls_are_read_and_each_reply_is_cleaned_once(plan_of, name):
     plan = plan_of(name)
     assert "EqualTo(status,ok)" in plan
-    assert plan.count("from_json") == plan.count("zip_with") == 1
+    assert plan.count("from_json(StructField(items,") == plan.count("zip_with") == 1
+    # The other two parsers see only broken replies, and those with unusual values.
+    assert plan.count("from_json") == 3
 
 
 def test_reports_read_only_the_columns_that_they_use(plan_of):
