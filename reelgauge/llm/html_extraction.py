@@ -12,7 +12,7 @@ from reelgauge.llm.batches import map_batches
 from reelgauge.llm.chain_crf import Chain, ChainCrf, fit_crf
 from reelgauge.llm.html_blocks import CONTENT_PARTS, Block, describe_blocks, leaf_blocks
 from reelgauge.llm.html_layouts import example_pages
-from reelgauge.llm.sampling import sample_ids
+from reelgauge.llm.sampling import bounded_sample
 from reelgauge.sources.inputs import require_columns, small_frame
 
 # For training, a page is cut into chains of at most this many blocks.
@@ -49,13 +49,13 @@ def _declared_text(html: str | None) -> str | None:
 
 
 def label_by_markup(pages: DataFrame, max_pages: int = 400) -> DataFrame:
-    """``html`` and ``text`` of those among ``max_pages`` pages, chosen by ``page_id``, that mark up their article."""
+    """``html`` and ``text`` of the pages that mark up their article, among up to ``max_pages`` chosen by id."""
 
     def label(batch: pa.RecordBatch) -> pa.RecordBatch:
         return batch.append_column("text", pa.array(map(_declared_text, batch["html"].to_pylist()), pa.string()))
 
     usable = require_columns(pages, ["page_id", "html"], "pages").select("page_id", "html")
-    chosen = usable.join(F.broadcast(sample_ids(usable, "page_id", max_pages)), "page_id", "left_semi")
+    chosen = bounded_sample(usable, "page_id", max_pages)
     return map_batches(chosen.select("html"), label, "html string, text string", "html").where("text IS NOT NULL")
 
 

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from reelgauge.functions.text import lower_case
 from reelgauge.llm.batches import concatenated_ranges, cut_bytes, flat_bytes, map_batches, split_words
-from reelgauge.llm.joins import join_by_id
-from reelgauge.llm.sampling import sample_ids
+from reelgauge.llm.sampling import bounded_sample
 from reelgauge.llm.text import texts_of
 from reelgauge.scratch import staged
 from reelgauge.sources.inputs import collect_settings, small_frame
@@ -87,8 +86,7 @@ def fit_language_model(
     """
     labelled = texts_of(docs, "lang").where("lang IS NOT NULL")
     if max_documents is not None:
-        with staged(sample_ids(labelled, "doc_id", max_documents, per="lang")) as chosen:
-            return fit_language_model(join_by_id(labelled, chosen, "left_semi"), None, max_gram, max_entries)
+        labelled = bounded_sample(labelled, "doc_id", max_documents, per="lang")
     with staged(_count_features(labelled, max_gram)) as counts:
         sums = counts.groupBy("lang", "length").agg(F.sum("count").alias("total"))
         totals = collect_settings(sums, "languages")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reelgauge.llm.batches import map_batches, small_batches
 from reelgauge.llm.joins import join_by_id
 from reelgauge.llm.quality_terms import N_TERMS, count_terms, term_vectors, unit_rows
-from reelgauge.llm.sampling import sample_ids
+from reelgauge.llm.sampling import bounded_sample
 from reelgauge.llm.text import texts_of
 from reelgauge.scratch import materialize, staged
 from reelgauge.session import ship_package
@@ -99,7 +99,7 @@ def fit_quality_model(
     known = require_columns(labels, ["doc_id", "quality"], "labels").where("quality IS NOT NULL")
     marks = known.groupBy("doc_id").agg(F.avg("quality").alias("label")).join(texts, "doc_id", "left_semi")
     with staged(marks) as usable:
-        chosen = usable.join(F.broadcast(sample_ids(usable, "doc_id", max_examples)), "doc_id")
+        chosen = bounded_sample(usable, "doc_id", max_examples)
         matrix, marked = _labelled_vectors(texts.join(F.broadcast(chosen), "doc_id"), idf)
     basis = leading_directions(matrix, dimensions)
     return QualityModel(idf, basis, unit_rows(matrix @ basis), marked)

@@ -3,7 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelgauge.sources.inputs import collect_settings, small_frame
+from reelgauge.sources.inputs import collect_settings
+
+# Hashes are counted in this many tiers per doubling, so a sample falls short of its limit by about 2% at most.
+_TIERS_PER_DOUBLING = 32
 
 
 def in_fold(key: str, folds: int, fold: int) -> Column:
@@ -11,16 +14,19 @@ def in_fold(key: str, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string")) % folds == fold, F.lit(False))
 
 
-def sample_ids(rows: DataFrame, key: str, limit: int, per: str | None = None) -> DataFrame:
-    """The ``limit`` ids with the least hashes, in all or for each of the few non-null values of ``per``.
+def bounded_sample(rows: DataFrame, key: str, limit: int, per: str | None = None) -> DataFrame:
+    """Up to ``limit`` rows whose ids have the least hashes, in all or for each of the few values of ``per``.
 
-    The choice does not depend on how the rows are partitioned. Ids whose hash is far too great to
-    be chosen are left at the scan, so only about twice as many as are wanted get ranked.
+    A histogram of the hashes gives the threshold, so no row is ranked or shuffled, and the choice does
+    not depend on partitioning. Rows in which the id or ``per`` is null are never chosen.
     """
-    ids = rows.select(key, (F.col(per) if per else F.lit(0)).alias("stratum")).dropna()
-    counts = ids.groupBy("stratum").count()
-    sizes = small_frame(rows.sparkSession, collect_settings(counts, f"values of {per}"), counts.schema)
-    draw = F.xxhash64(key) / 2.0**64 + 0.5
-    likely = ids.join(F.broadcast(sizes), "stratum").where(draw * F.col("count") <= 2 * limit + 100)
-    rank = F.row_number().over(Window.partitionBy("stratum").orderBy(draw, key))
-    return likely.withColumn("rank", rank).where(F.col("rank") <= limit).select(key)
+    tier = F.floor(F.log2(F.shiftrightunsigned(F.xxhash64(key), 1) + 1.0) * _TIERS_PER_DOUBLING)
+    stratum, named = F.col(per) if per else F.lit(True), rows.where(F.isnotnull(key))
+    thresholds = (
+        named.select(stratum.alias("stratum"), tier.alias("tier")).dropna().groupBy("stratum", "tier").count()
+        .withColumn("up_to", F.sum("count").over(Window.partitionBy("stratum").orderBy("tier")))
+        .where(F.col("up_to") <= limit)
+        .groupBy("stratum").max("tier")
+    )
+    last_tiers = [F.lit(value) for pair in collect_settings(thresholds, f"values of {per}") for value in pair]
+    return named.where(tier <= F.create_map(*last_tiers)[stratum] if last_tiers else F.lit(False))

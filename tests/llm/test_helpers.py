@@ -13,7 +13,7 @@ from reelgauge.llm import joins
 from reelgauge.llm.batches import small_batches, split_words
 from reelgauge.llm.components import connected_components, spanning_links
 from reelgauge.llm.joins import Groups, join_by_id
-from reelgauge.llm.sampling import sample_ids
+from reelgauge.llm.sampling import bounded_sample
 from reelgauge.session import session_settings
 from tests.comparing import physical_plan, tuples
 from tests.llm.corpus import documents, least_reachable, table
@@ -51,9 +51,9 @@ def test_ids_are_broadcast_only_if_there_are_few(spark, monkeypatch, limit):
 
 def test_a_sample_is_bounded_per_stratum_and_does_not_depend_on_partitioning(spark):
     rows = spark.range(3000).selectExpr("id", "CASE WHEN id < 4 THEN 'rare' WHEN id > 9 THEN 'common' END AS lang")
-    one, many = (tuples(sample_ids(rows.repartition(n), "id", 50, per="lang")) for n in (1, 5))
+    one, many = (tuples(bounded_sample(rows.repartition(n), "id", 500, per="lang"), "id") for n in (1, 5))
     assert one == many
-    assert len(one) == 54
+    assert 480 < len(one) - 4 <= 500
     assert one[:4] == [(0,), (1,), (2,), (3,)]
 
 
