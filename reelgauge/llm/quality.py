@@ -5,6 +5,7 @@ TF-IDF matrix. The labelled vectors are broadcast, and each task multiplies its
 them block by block, so the neighbours are exact and no text is shuffled.
 """
 
+import zlib
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -25,8 +26,11 @@ from reelgauge.sources.inputs import require_columns
 # Few enough that a kind of junk with only a handful of labels can still carry the vote.
 NEIGHBOURS = 7
 
+# Counting terms takes dozens of times the memory of the text.
+_BATCH_BYTES = 1024 * 1024
+
 # Documents are multiplied with the examples in blocks of at most this many products.
-_BLOCK_PRODUCTS = 2_000_000
+_BLOCK_PRODUCTS = 500_000
 
 # Similarities that are closer than this count as tied.
 _TIE = 1e-6
@@ -47,7 +51,7 @@ class QualityModel(NamedTuple):
 def _document_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many of a task's documents each term occurs, and last how many documents there are."""
     counts = np.zeros(N_TERMS + 1, np.int64)
-    for batch in small_batches(batches):
+    for batch in small_batches(batches, budget=_BATCH_BYTES):
         counts += np.append(np.count_nonzero(count_terms(batch["text"]), axis=0), batch.num_rows)
     yield pa.record_batch({"term": np.arange(len(counts)), "n": counts})
 
@@ -66,23 +70,32 @@ def _labelled_vectors(examples: DataFrame, idf: np.ndarray) -> tuple[np.ndarray,
     """The distinct term vectors of a bounded table of ``text`` and ``label``, and the mean label of each."""
 
     def vectorize(batch: pa.RecordBatch) -> pa.RecordBatch:
-        vectors = term_vectors(batch["text"], idf).astype("<f2")
-        return pa.record_batch({"vector": [vector.tobytes() for vector in vectors], "label": batch["label"]})
+        # Most terms of a vector are 0, so it compresses several times over.
+        vectors = [zlib.compress(vector, 1) for vector in term_vectors(batch["text"], idf).astype("<f2")]
+        return pa.record_batch({"vector": vectors, "label": batch["label"]})
+
+    vectors = map_batches(examples, vectorize, "vector binary, label double", budget=_BATCH_BYTES)
+    distinct = sorted(vectors.groupBy("vector").agg(F.avg("label")).collect())
+    matrix = np.empty((len(distinct), N_TERMS), np.float16)
+    for row, (vector, _) in zip(matrix, distinct):
+        row[:] = np.frombuffer(zlib.decompress(vector), "<f2")
+    return matrix, np.array([label for _, label in distinct])
+
 
-    vectors = map_batches(examples, vectorize, "vector binary, label double")
-    table = vectors.groupBy("vector").agg(F.avg("label").alias("label")).toArrow().sort_by("vector")
-    matrix = np.frombuffer(b"".join(table["vector"].to_pylist()), "<f2").reshape(-1, N_TERMS)
-    return matrix.astype(np.float32), table["label"].to_numpy()
+def _row_blocks(matrix: np.ndarray) -> Iterator[np.ndarray]:
+    """A half-precision matrix in full precision, a few hundred rows at a time."""
+    return (block.astype(np.float64) for block in np.array_split(matrix, len(matrix) // 256 + 1))
 
 
 def leading_directions(matrix: np.ndarray, dimensions: int) -> np.ndarray:
     """The leading right singular vectors as columns, by randomized subspace iteration (Halko et al., 2011)."""
     if not len(matrix):
         return np.zeros((matrix.shape[1], 0))
-    span = np.random.default_rng(0).standard_normal((matrix.shape[1], 2 * dimensions), np.float32)
+    span = np.random.default_rng(0).standard_normal((matrix.shape[1], 2 * dimensions))
     for _ in range(3):
-        span = np.linalg.qr(matrix.T @ (matrix @ span)).Q
-    return (span @ np.linalg.svd(matrix @ span, full_matrices=False).Vh[:dimensions].T).astype(np.float64)
+        span = np.linalg.qr(sum(block.T @ (block @ span) for block in _row_blocks(matrix))).Q
+    projected = np.vstack([block @ span for block in _row_blocks(matrix)])
+    return span @ np.linalg.svd(projected, full_matrices=False).Vh[:dimensions].T
 
 
 def fit_quality_model(
@@ -102,7 +115,7 @@ def fit_quality_model(
         chosen = bounded_sample(usable, "doc_id", max_examples)
         matrix, marked = _labelled_vectors(texts.join(F.broadcast(chosen), "doc_id"), idf)
     basis = leading_directions(matrix, dimensions)
-    return QualityModel(idf, basis, unit_rows(matrix @ basis), marked)
+    return QualityModel(idf, basis, unit_rows(np.vstack([block @ basis for block in _row_blocks(matrix)])), marked)
 
 
 def vote(model: QualityModel, vectors: np.ndarray, neighbours: int) -> np.ndarray:
@@ -135,8 +148,12 @@ def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = NEIGHB
     if not len(model.labels):
         return texts_of(docs).select("doc_id", F.lit(0.5).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = "doc_id long, score double"
-    return map_batches(texts_of(docs), lambda batch: _score_batch(batch, shared.value, neighbours), schema)
+    return map_batches(
+        texts_of(docs),
+        lambda batch: _score_batch(batch, shared.value, neighbours),
+        "doc_id long, score double",
+        budget=_BATCH_BYTES,
+    )
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float, neighbours: int = NEIGHBOURS) -> DataFrame:
