@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelgauge.errors import InvalidInputError
 from reelgauge.llm.joins import partition_starts
+from reelgauge.scratch import staged
 from reelgauge.sources.filesystem import escape_glob
 
 BUCKET_BYTES = 32 * 1024 * 1024
@@ -23,6 +24,9 @@ _RECORD_OVERHEAD_BYTES = 256
 # The repeats of one row are numbered in runs of this many, each of which can go to a task of its own.
 _REPEATS_PER_RUN = 4096
 
+# By default JSON would drop microseconds, and rows that differ only in those would get one digest.
+_EXACT_JSON = {"timeZone": "UTC", **dict.fromkeys(("timestampFormat", "timestampNTZFormat"), "G y-M-d H:m:s.SSSSSS")}
+
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once. Merely naming it would let Spark repeat it for each element of an array."""
@@ -70,17 +74,27 @@ def fisher_yates(picks: Column) -> Column:
     return _let(picks, shuffle)
 
 
-def _number_repeats(records: DataFrame, most_repeats: int) -> DataFrame:
-    """Tell identical records apart by a ``repeat`` number, so that they are scattered independently."""
-    if most_repeats <= 1:
-        return records.withColumn("repeat", F.lit(0).cast("long"))
-    runs = records.groupBy("record").count().selectExpr(
-        "*", f"explode(sequence(0L, count - 1, {_REPEATS_PER_RUN})) AS first"
+def _measured(rows: DataFrame) -> DataFrame:
+    """Each row as one ``record``, with its ``bytes`` and a 128-bit ``digest`` of all its values."""
+    records = rows.select(F.struct("*").alias("record"))
+    return records.withColumn("json", F.to_json("record", _EXACT_JSON)).selectExpr(
+        "record",
+        "struct(xxhash64(json), xxhash64(1, json)) AS digest",
+        f"octet_length(json) + {_RECORD_OVERHEAD_BYTES} AS bytes",
     )
+
+
+def _number_repeats(counted: DataFrame, most_repeats: int) -> DataFrame:
+    """Make ``count`` rows of each, told apart by a ``repeat`` number so that they are scattered independently."""
+    runs = counted.selectExpr("*", f"explode(sequence(0L, count - 1, {_REPEATS_PER_RUN})) AS first")
     if most_repeats > _REPEATS_PER_RUN:
-        runs = runs.repartition(F.col("record").cast("string"), "first")
-    last = f"least(first + {_REPEATS_PER_RUN}, count) - 1"
-    return runs.selectExpr("record", f"explode(sequence(first, {last})) AS repeat")
+        runs = runs.repartition("digest", "first")
+    return runs.selectExpr("*", f"explode(sequence(first, least(first + {_REPEATS_PER_RUN}, count) - 1)) AS repeat")
+
+
+def _scatter(numbered: DataFrame, n_buckets: int, seed: int) -> DataFrame:
+    ticket = F.xxhash64(F.lit(seed), "digest", "repeat")
+    return numbered.withColumns({"ticket": ticket, "bucket": F.pmod(ticket, F.lit(n_buckets)).cast("int")})
 
 
 def _shuffle_buckets(scattered: DataFrame, n_buckets: int, seed: int) -> DataFrame:
@@ -106,26 +120,20 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0, bucket_by
     merely makes its bucket larger, and each repeat of a row gets a slot of its own. Columns that are
     already called ``shard`` or ``slot`` are replaced. No rows give none.
 
-    The rows are also read to size and count the buckets, so store them first if they are costly to compute.
+    The rows are read once beforehand to size the buckets, so store them first if they are costly to compute.
     """
     if n_shards < 1:
         raise InvalidInputError(f"n_shards must be at least 1, not {n_shards}")
-    records = rows.drop("shard", "slot").select(F.struct("*").alias("record"))
-    content = F.col("record").cast("string")
-    n_rows, n_bytes, most_repeats = (
-        records.select(F.xxhash64(content).alias("hash"), F.octet_length(content).alias("bytes"))
-        .groupBy("hash").agg(F.count("*").alias("n"), F.sum(F.col("bytes") + _RECORD_OVERHEAD_BYTES).alias("bytes"))
-        .agg(F.sum("n"), F.sum("bytes"), F.max("n")).fillna(0).first()
-    )
-    n_buckets = max(math.ceil(n_bytes / bucket_bytes), n_shards)
-    scattered = (
-        _number_repeats(records, most_repeats)
-        .select("record", F.xxhash64(F.lit(seed), content, "repeat").alias("ticket"))
-        .withColumn("bucket", F.pmod("ticket", F.lit(n_buckets)).cast("int"))
-    )
+    records = _measured(rows.drop("shard", "slot"))
+    with staged(records.groupBy("digest").agg(F.count("*").alias("count"), F.sum("bytes").alias("bytes"))) as census:
+        n_rows, n_bytes, most_repeats = census.agg(F.sum("count"), F.sum("bytes"), F.max("count")).fillna(0).first()
+        n_buckets = max(math.ceil(n_bytes / bucket_bytes), n_shards)
+        starts = partition_starts(_scatter(_number_repeats(census, most_repeats), n_buckets, seed), "bucket")
+
+    counted = records.groupBy("digest", "record").count() if most_repeats > 1 else records.withColumn("count", F.lit(1))
     return (
-        _shuffle_buckets(scattered, n_buckets, seed)
-        .join(partition_starts(scattered, "bucket"), "bucket")
+        _shuffle_buckets(_scatter(_number_repeats(counted, most_repeats), n_buckets, seed), n_buckets, seed)
+        .join(starts, "bucket")
         .withColumn("shard", F.expr(f"int((start + place) * {n_shards} div {max(n_rows, 1)})"))
         .selectExpr("record.*", "shard", f"start + place - (shard * {n_rows}L + {n_shards - 1}) div {n_shards} AS slot")
     )
