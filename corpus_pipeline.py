@@ -18,22 +18,29 @@ from reelgauge.llm.recipe import read_corpus_table
 from reelgauge.llm.sharding import shuffle_into_shards
 from reelgauge.llm.simhash import drop_near_duplicates
 from reelgauge.scratch import Generations
+from reelgauge.session import session_settings
+
+# By default, both an executor and its Python workers would buffer ten thousand texts at a time.
+_FEW_TEXTS_AT_ONCE = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that their labelled neighbours vote down. With no usable label, all stay."""
-    model = recipe.quality_model(docs, read_corpus_table(spark, data_dir, "labels"))
-    return drop_low_quality(docs, model, recipe.MIN_QUALITY)
+    with session_settings(spark, _FEW_TEXTS_AT_ONCE):
+        model = recipe.quality_model(docs, read_corpus_table(spark, data_dir, "labels"))
+        return drop_low_quality(docs, model, recipe.MIN_QUALITY)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near duplicates."""
-    return drop_near_duplicates(docs, recipe.SHINGLE_WORDS, recipe.MAX_BIT_DISTANCE)
+    with session_settings(spark, _FEW_TEXTS_AT_ONCE):
+        return drop_near_duplicates(docs, recipe.SHINGLE_WORDS, recipe.MAX_BIT_DISTANCE)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that quote a benchmark item."""
-    return drop_contaminated(docs, read_corpus_table(spark, data_dir, "benchmark"), recipe.PHRASE_WORDS)
+    with session_settings(spark, _FEW_TEXTS_AT_ONCE):
+        return drop_contaminated(docs, read_corpus_table(spark, data_dir, "benchmark"), recipe.PHRASE_WORDS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -45,6 +45,8 @@ def small_batches(
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for rows in bounded_slices(np.maximum(sizes, _LEAST_ROW_BYTES), budget):
             yield batch[rows]
+    # The worker outlives the task, and Arrow would keep what it has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def map_batches(
