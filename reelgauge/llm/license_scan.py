@@ -17,6 +17,9 @@ from reelgauge.llm.text import BARE_WORD, ascii_lower, texts_of
 # Rules are matched against ``<0>first<1>second<2>``, so that a match spells out where it starts and ends.
 _GAP = r"<\d+>"
 
+# The digest keeps apart the texts that share an id or have none.
+_DOCUMENT = ("doc_id", "digest")
+
 
 def _rule_table(rules: Sequence[Rule]) -> Column:
     """The rules as one constant array. Looking ahead lets a pattern find matches that overlap each other."""
@@ -35,18 +38,19 @@ def _matches(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     gated = F.filter(_rule_table(rules), lambda rule: F.arrays_overlap(rule["keywords"], "present"))
     return (
         texts_of(docs)
-        .select("doc_id", F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(BARE_WORD), 0).alias("words"))
+        .withColumn("digest", F.xxhash64("text"))
+        .select(*_DOCUMENT, F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(BARE_WORD), 0).alias("words"))
         .withColumn("present", F.array_intersect("words", F.split(F.lit(" ".join(keywords)), " ")))
         .select(
-            "doc_id",
+            *_DOCUMENT,
             F.size("words").cast("long").alias("n_words"),
             F.when(F.size("present") > 0, F.expr(numbered)).alias("numbered"),
             F.when(F.size("present") > 0, gated).alias("rules"),
         )
-        .selectExpr("doc_id", "n_words", "numbered", "inline_outer(rules)")
+        .selectExpr(*_DOCUMENT, "n_words", "numbered", "inline_outer(rules)")
         .selectExpr("*", "explode_outer(regexp_extract_all(numbered, pattern)) AS found")
         .selectExpr(
-            "doc_id", "n_words", "rule", "label", "priority", "lasting",
+            *_DOCUMENT, "n_words", "rule", "label", "priority", "lasting",
             "bigint(regexp_extract(found, '^<([0-9]+)>')) AS start",
             "bigint(regexp_extract(found, '<([0-9]+)>$')) AS end",
         )
@@ -56,7 +60,7 @@ def _matches(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def _suppressed(priorities: Sequence[int]) -> Column:
     """Whether a detection overlaps one of higher priority, or lies within one of equal priority that comes first."""
     start, end, priority = F.col("start"), F.col("end"), F.col("priority")
-    document = Window.partitionBy("doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    document = Window.partitionBy(*_DOCUMENT).rowsBetween(Window.unboundedPreceding, -1)
     earlier = document.orderBy(start, end.desc(), "rule")
     later = document.orderBy(start.desc(), end, F.desc("rule"))
     is_beaten = F.lit(False)
@@ -76,15 +80,15 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     label stands if some detection of it is lasting or not suppressed. The score is the highest priority
     found, as a share of 100, or 0.
 
-    Long texts are scanned in full, and null and empty ones have no words. Repeated rows give one row,
-    and so do all rows without an id. No rows give none.
+    Long texts are scanned in full, and null and empty ones have no words. Repeated rows give one row.
+    Different texts get a row each, also if they share an id or have none. No rows give none.
     """
     detection = F.struct("start", "end", "label", "priority", "lasting", "suppressed")
     standing = "filter(detections, found -> found.lasting OR NOT found.suppressed)"
     return (
-        _matches(docs, rules).repartition("doc_id").distinct()
+        _matches(docs, rules).repartition(*_DOCUMENT).distinct()
         .withColumn("suppressed", _suppressed(sorted({rule.priority for rule in rules})))
-        .groupBy("doc_id").agg(
+        .groupBy(*_DOCUMENT).agg(
             F.max("n_words").alias("n_words"),
             F.sort_array(F.collect_list(F.when(F.isnotnull("start"), detection))).alias("detections"),
         )

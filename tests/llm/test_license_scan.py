@@ -73,6 +73,13 @@ def test_odd_rows(spark):
     assert scan_licenses(documents(spark, [])).isEmpty()
 
 
+def test_texts_that_share_an_id_or_have_none_keep_their_own_labels(spark):
+    docs = table(spark, [(doc_id, text) for doc_id in (None, 1) for text in ("WTFPL", "MIT License", "no such notice")])
+    findings = [(1, ["wtfpl"]), (2, ["mit"]), (3, [])]
+    expected = [(doc_id, *found) for doc_id in (None, 1) for found in findings]
+    assert tuples(scan_licenses(docs), "doc_id", "n_words", "labels") == expected
+
+
 @pytest.mark.usefixtures("as_in_production")
 def test_query_matches_sql_and_keeps_the_base_labels(spark, small):
     scanned = queries.license_scan(spark, small)
