@@ -11,6 +11,13 @@ _TEXT_DETAILS = [name for name, kind in DETAILS.items() if kind == STRING]
 _INTEGER_DETAILS = [name for name, kind in DETAILS.items() if kind != STRING]
 
 
+def _video_id() -> Column:
+    """The payload's id, if it is written in digits only."""
+    # The parser reads -0 as 0. So where it finds a zero, it is asked again with -1 in the place of any -0.
+    written = "if(json.id = '0', from_json(replace(payload, '-0', '-1'), 'id string').id, json.id)"
+    return unsigned_integer(F.expr(written))
+
+
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Add ``video_id``, the typed details and the ``reason`` why a record is unusable, null if it is fine.
 
@@ -21,7 +28,7 @@ def parse_feed(feed: DataFrame) -> DataFrame:
         with_json_object(feed, "payload", ["id", *DETAILS])
         .transform(with_json_strings, "payload", _TEXT_DETAILS)
         .transform(with_json_integers, "payload", _INTEGER_DETAILS)
-        .withColumn("video_id", unsigned_integer(F.col("json.id")))
+        .withColumn("video_id", _video_id())
     )
     reason = """
         CASE WHEN fetched_at IS NULL THEN 'no_fetch_time'

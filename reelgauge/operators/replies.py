@@ -18,13 +18,20 @@ def parse_replies(calls: DataFrame) -> DataFrame:
     return with_json_object(calls, "response", ANSWER_COLUMNS)
 
 
+def _description() -> str:
+    """SQL for the description's text. The parser spells a number beyond doubles as infinite, so that is read anew."""
+    as_written = rf"""regexp_extract_all(response, r'"{DESCRIPTION}"\s*+:\s*+(-?[0-9][0-9.eE+-]*+)')"""
+    overflows = f"""json.{DESCRIPTION} IN ('"Infinity"', '"-Infinity"')"""
+    return f"coalesce(IF({overflows}, try_element_at({as_written}, -1), NULL), json.{DESCRIPTION}, '{NOT_AVAILABLE}')"
+
+
 def coerce_answers(parsed: DataFrame) -> DataFrame:
     """Add the answer columns to parsed replies; they are all null where there is a ``json_problem``.
 
     An unusable number becomes null. A missing description becomes ``N/A``, and one that is not a
     string is kept as its JSON text.
     """
-    description = f"IF(json IS NULL, NULL, coalesce(json.{DESCRIPTION}, '{NOT_AVAILABLE}')) AS {DESCRIPTION}"
+    description = f"IF(json IS NULL, NULL, {_description()}) AS {DESCRIPTION}"
     return with_coerced_integers(parsed, "response", INTEGER_COLUMNS).selectExpr(
         f"* EXCEPT ({', '.join(INTEGER_COLUMNS)})",
         *(description if name == DESCRIPTION else name for name in ANSWER_COLUMNS),

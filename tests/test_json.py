@@ -67,16 +67,19 @@ def test_descriptions_are_kept_whole(spark):
     values = {
         '" a\\u00e9\\n"': " aé\n", '""': "", "null": "N/A", "5": "5", "true": "true", '[ "a", 1 ]': '["a",1]',
         '{"b": 1, "a": "é"}': '{"b":1,"a":"é"}', f'"{long_text}"': long_text,
+        "1e999": "1e999", "-2.5E+400": "-2.5E+400", '"Infinity"': "Infinity", r'"\"Infinity\""': '"Infinity"',
     }
     expected = {f'{{"{DESCRIPTION}": {value}}}': text for value, text in values.items()} | {"{}": "N/A", "[]": None}
     assert read_replies(spark, expected, DESCRIPTION) == expected
 
 
 def test_feed_records_need_an_id_in_digits(spark):
-    bad_ids = ["null", "1.0", "1e2", "-1", '"+1"', '" 1"', '"abc"', '""', "true", "[1]", str(2**63)]
+    bad_ids = ["null", "1.0", "1e2", "-1", "-0", '"-0"', '"+1"', '" 1"', '"abc"', '""', "true", "[1]", str(2**63)]
     expected = {f'{{"id": {value}}}': (None, "bad_id") for value in bad_ids} | {
         f'{{"id": {BIG_ID}}}': (BIG_ID, None),
         f'{{"id": "x", "id": "00{BIG_ID}"}}': (BIG_ID, None),
+        '{"id": -0, "id": 0, "day": "2024-01-02", "inner": {"id": -0}}': (0, None),
+        '{"id": 0, "id": -0}': (None, "bad_id"),
         '{"ID": 1}': (None, "bad_id"),
         '[{"id": 1}]': (None, "not_object"),
         '{"id": 1': (None, "bad_json"),
