@@ -4,8 +4,8 @@ Each stage takes ``(spark, docs, data_dir)``, where ``data_dir`` also holds the
 tables. Its result is written as Parquet and read again by the next, so a lost executor costs at most
 part of one stage. All stages but the last return the columns that they were given.
 
-Null texts count as empty, and an empty table stays empty. Rows without an id pass the three filters
-unjudged and are not drawn into the mix. Repeats of a row share its fate there, and are mixed as one document.
+Null texts count as empty, and an empty table stays empty. Rows without an id are judged only on quality,
+and are not drawn into the mix. Repeats of a row share its fate in the filters, and are mixed as one document.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -11,15 +11,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgauge.llm.batches import map_batches, small_batches
-from reelgauge.llm.joins import join_by_id
 from reelgauge.llm.quality_terms import N_TERMS, count_terms, term_vectors, unit_rows
 from reelgauge.llm.sampling import bounded_sample
 from reelgauge.llm.text import texts_of
-from reelgauge.scratch import materialize, staged
+from reelgauge.scratch import staged
 from reelgauge.session import ship_package
 from reelgauge.sources.inputs import require_columns
 
@@ -130,11 +129,26 @@ def vote(model: QualityModel, vectors: np.ndarray, neighbours: int) -> np.ndarra
     return np.divide(in_favour, in_all, out=np.full(len(vectors), model.labels.mean()), where=in_all > 0)
 
 
-def _score_batch(batch: pa.RecordBatch, model: QualityModel, neighbours: int) -> pa.RecordBatch:
-    vectors = model.embed(batch["text"])
+def _score_texts(texts: pa.StringArray, model: QualityModel, neighbours: int) -> pa.DoubleArray:
+    vectors = model.embed(texts)
     step = max(_BLOCK_PRODUCTS // len(model.labels), 1)
     scores = [vote(model, vectors[start : start + step], neighbours) for start in range(0, len(vectors), step)]
-    return pa.record_batch({"doc_id": batch["doc_id"], "score": np.concatenate(scores).round(9)})
+    return pa.array(np.concatenate(scores).round(9))
+
+
+def _score(spark: SparkSession, model: QualityModel, neighbours: int) -> Column:
+    """The score of the column ``text``."""
+    if not len(model.labels):
+        return F.lit(0.5)
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.arrow_udf("double")
+    def vote_on(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in small_batches((pa.record_batch({"text": texts}) for texts in columns), budget=_BATCH_BYTES):
+            yield _score_texts(batch["text"], shared.value, neighbours)
+
+    ship_package(spark)
+    return vote_on(F.coalesce("text", F.lit("")))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = NEIGHBOURS) -> DataFrame:
@@ -145,18 +159,12 @@ def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = NEIGHB
     score alike. A text that resembles no example gets the examples' mean label, and with no
     examples every text gets 0.5. No rows give none.
     """
-    if not len(model.labels):
-        return texts_of(docs).select("doc_id", F.lit(0.5).alias("score"))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    return map_batches(
-        texts_of(docs),
-        lambda batch: _score_batch(batch, shared.value, neighbours),
-        "doc_id long, score double",
-        budget=_BATCH_BYTES,
-    )
+    return texts_of(docs).select("doc_id", _score(docs.sparkSession, model, neighbours).alias("score"))
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float, neighbours: int = NEIGHBOURS) -> DataFrame:
-    """The documents, with all their columns, that score at least ``min_score``. Rows without an id stay."""
-    rejected = score_quality(docs, model, neighbours).where(F.col("score") < min_score).select("doc_id")
-    return join_by_id(docs, materialize(rejected), "left_anti")
+    """The rows, with all their columns, to which ``score_quality`` gives at least ``min_score``.
+
+    Each is judged where it is read, so nothing is shuffled however many are dropped.
+    """
+    return require_columns(docs, ["text"], "documents").where(_score(docs.sparkSession, model, neighbours) >= min_score)

@@ -70,10 +70,20 @@ def test_odd_rows(spark, model):
     nameless, null, empty, clean, long, twice, again = (score for _, score in tuples(scored))
     assert 0 <= null == empty <= 1
     assert clean > 0.9 > 0.1 > max(nameless, long, twice) >= again == twice
-    assert tuples(drop_low_quality(docs.where("text <> ''"), model, 0.3), "doc_id") == [(None,), (3,)]
+    assert tuples(drop_low_quality(docs.where("text <> ''"), model, 0.3), "doc_id") == [(3,)]
     assert score_quality(documents(spark, []), model).isEmpty()
 
 
+def test_the_filter_judges_each_row_by_its_own_text_in_one_pass(spark, model):
+    clean = prose(70, 900)
+    docs = with_clashing_columns(table(spark, [(doc_id, text) for doc_id in (None, 1) for text in (clean, junk(901))]))
+    kept = drop_low_quality(docs, model, 0.3)
+    plan = physical_plan(kept)
+    assert (plan.count("Exchange"), plan.count("EvalPython")) == (0, 1)
+    assert kept.dtypes == docs.dtypes
+    assert tuples(kept, "doc_id", "text") == [(None, clean), (1, clean)]
+
+
 def test_without_labels_every_text_is_undecided(spark):
     untrained = fit_quality_model(documents(spark, []), table(spark, [], LABELS))
     assert tuples(score_quality(documents(spark, ["words", None]), untrained)) == [(0, 0.5), (1, 0.5)]
