@@ -164,4 +164,8 @@ def arrange(docs: DataFrame, mix: Mix) -> DataFrame:
     records = docs.select("doc_id", F.struct("*").alias("record"))
     if docs.where("doc_id IS NOT NULL").count() > mix.documents.count():
         records = records.distinct()
-    return join_by_id(records, mix.draws.select("doc_id", "step")).orderBy("step").select("record.*")
+    # Steps have no gaps, so their ranges are known. ``orderBy`` would read all texts once more to sample them.
+    n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    task = F.expr(f"int(step * {n_tasks} div {max(mix.draws.count(), 1)})")
+    drawn = join_by_id(records, mix.draws.select("doc_id", "step"))
+    return drawn.repartitionById(n_tasks, task).sortWithinPartitions("step").select("record.*")
