@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelgauge.errors import InvalidInputError
-from reelgauge.llm.joins import partition_starts
-from reelgauge.scratch import staged
+from reelgauge.operators.ordering import with_cumulative_weight
+from reelgauge.scratch import materialize, staged
 from reelgauge.sources.filesystem import escape_glob
 
 BUCKET_BYTES = 32 * 1024 * 1024
@@ -97,19 +97,34 @@ def _scatter(numbered: DataFrame, n_buckets: int, seed: int) -> DataFrame:
     return numbered.withColumns({"ticket": ticket, "bucket": F.pmod(ticket, F.lit(n_buckets)).cast("int")})
 
 
-def _shuffle_buckets(scattered: DataFrame, n_buckets: int, seed: int) -> DataFrame:
-    """Each ``record`` with its ``bucket`` and its shuffled ``place`` there. A task holds one bucket."""
+def _bucket_starts(scattered: DataFrame, n_buckets: int) -> DataFrame:
+    """A stored table of each ``bucket`` with its ``start``, the number of records in the buckets before it."""
+    sizes = scattered.groupBy("bucket").count().selectExpr(
+        "0 AS corpus", f"bucket div {math.isqrt(n_buckets)} AS slice", "bucket", "count AS weight"
+    )
+    with staged(sizes) as sliced:
+        return materialize(with_cumulative_weight(sliced, ["corpus"], "bucket").selectExpr("bucket", "below AS start"))
+
+
+def _shuffle_buckets(scattered: DataFrame, starts: DataFrame, n_buckets: int, seed: int) -> DataFrame:
+    """Each ``record`` with its ``place`` in the shuffled corpus. A task holds one bucket.
+
+    There are more buckets the larger the corpus is, so their starts are not broadcast but sent along with the records.
+    """
     # Records arrive in any order. Sorting them first makes a repeated task shuffle them the same way.
     by_ticket = "(a, b) -> CASE WHEN a.ticket < b.ticket THEN -1 WHEN a.ticket > b.ticket THEN 1 ELSE 0 END"
-    loaded = scattered.repartitionById(n_buckets, "bucket").groupBy("bucket").agg(
-        F.expr(f"array_sort(collect_list(struct(ticket, record)), {by_ticket}).record").alias("records")
+    arrived = "collect_list(struct(ticket, record)) FILTER (WHERE start IS NULL)"
+    sent = scattered.unionByName(starts, allowMissingColumns=True).repartitionById(n_buckets, "bucket")
+    loaded = sent.groupBy("bucket").agg(
+        F.max("start").alias("start"), F.expr(f"array_sort({arrived}, {by_ticket}).record").alias("records")
     )
 
     def shuffled(records: Column) -> Column:
         picks = F.transform(records, lambda _, step: F.pmod(F.xxhash64(F.lit(seed), "bucket", step), step + 1))
         return F.transform(fisher_yates(picks), lambda index: records[index])
 
-    return loaded.select("bucket", F.posexplode(_let(F.col("records"), shuffled)).alias("place", "record"))
+    placed = loaded.select("start", F.posexplode(_let(F.col("records"), shuffled)).alias("index", "record"))
+    return placed.selectExpr("record", "start + index AS place")
 
 
 def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -128,14 +143,13 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0, bucket_by
     with staged(records.groupBy("digest").agg(F.count("*").alias("count"), F.sum("bytes").alias("bytes"))) as census:
         n_rows, n_bytes, most_repeats = census.agg(F.sum("count"), F.sum("bytes"), F.max("count")).fillna(0).first()
         n_buckets = max(math.ceil(n_bytes / bucket_bytes), n_shards)
-        starts = partition_starts(_scatter(_number_repeats(census, most_repeats), n_buckets, seed), "bucket")
+        starts = _bucket_starts(_scatter(_number_repeats(census, most_repeats), n_buckets, seed), n_buckets)
 
     counted = records.groupBy("digest", "record").count() if most_repeats > 1 else records.withColumn("count", F.lit(1))
     return (
-        _shuffle_buckets(_scatter(_number_repeats(counted, most_repeats), n_buckets, seed), n_buckets, seed)
-        .join(starts, "bucket")
-        .withColumn("shard", F.expr(f"int((start + place) * {n_shards} div {max(n_rows, 1)})"))
-        .selectExpr("record.*", "shard", f"start + place - (shard * {n_rows}L + {n_shards - 1}) div {n_shards} AS slot")
+        _shuffle_buckets(_scatter(_number_repeats(counted, most_repeats), n_buckets, seed), starts, n_buckets, seed)
+        .withColumn("shard", F.expr(f"int(place * {n_shards} div {max(n_rows, 1)})"))
+        .selectExpr("record.*", "shard", f"place - (shard * {n_rows}L + {n_shards - 1}) div {n_shards} AS slot")
     )
 
 

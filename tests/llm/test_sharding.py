@@ -48,7 +48,7 @@ def test_odd_rows_come_back_unchanged_and_repeats_are_scattered(spark, monkeypat
     rows = [(None, None), (None, None), (1, ""), (1, None), (2, prose(50_000, 0)), *[(3, "again")] * 100]
     docs = with_clashing_columns(table(spark, rows)).withColumns({"shard": F.lit("old"), "tags": F.expr("map(1, 2)")})
     shards = shuffle_into_shards(docs, 5)
-    assert not re.findall("Python|Arrow|Pandas|SinglePartition", physical_plan(shards))
+    assert not re.findall("Python|Arrow|Pandas|SinglePartition|Broadcast", physical_plan(shards))
     assert tuples(shards.drop("shard", "slot", "tags")) == tuples(docs.drop("shard", "tags"))
     assert_even_and_gapless(shards, 5)
     assert len(set(tuples(shards.selectExpr("text", "spark_partition_id()").where("text = 'again'")))) == 5
