@@ -47,6 +47,11 @@ class QualityModel(NamedTuple):
         return unit_rows(term_vectors(texts, self.idf).astype(np.float64) @ self.basis)
 
 
+def _valid_text() -> Column:
+    """The column ``text`` as terms can be counted in it: never null, and with U+FFFD for bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
+
+
 def _document_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many of a task's documents each term occurs, and last how many documents there are."""
     counts = np.zeros(N_TERMS + 1, np.int64)
@@ -59,7 +64,7 @@ def inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
     """The smoothed weight of every term, from all documents."""
     ship_package(docs.sparkSession)
     counts = np.zeros(N_TERMS + 1)
-    partial_counts = texts_of(docs).select("text").mapInArrow(_document_frequencies, "term long, n long")
+    partial_counts = texts_of(docs).select(_valid_text()).mapInArrow(_document_frequencies, "term long, n long")
     for term, n in partial_counts.groupBy("term").agg(F.sum("n")).collect():
         counts[term] = n
     return (1 + np.log((1 + counts[-1]) / (1 + counts[:-1]))).astype(np.float32)
@@ -73,7 +78,8 @@ def _labelled_vectors(examples: DataFrame, idf: np.ndarray) -> tuple[np.ndarray,
         vectors = [zlib.compress(vector, 1) for vector in term_vectors(batch["text"], idf).astype("<f2")]
         return pa.record_batch({"vector": vectors, "label": batch["label"]})
 
-    vectors = map_batches(examples, vectorize, "vector binary, label double", budget=_BATCH_BYTES)
+    texts = examples.select(_valid_text(), "label")
+    vectors = map_batches(texts, vectorize, "vector binary, label double", budget=_BATCH_BYTES)
     distinct = sorted(vectors.groupBy("vector").agg(F.avg("label")).collect())
     matrix = np.empty((len(distinct), N_TERMS), np.float16)
     for row, (vector, _) in zip(matrix, distinct):
@@ -148,7 +154,7 @@ def _score(spark: SparkSession, model: QualityModel, neighbours: int) -> Column:
             yield _score_texts(batch["text"], shared.value, neighbours)
 
     ship_package(spark)
-    return vote_on(F.coalesce("text", F.lit("")))
+    return vote_on(_valid_text())
 
 
 def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = NEIGHBOURS) -> DataFrame:
@@ -157,7 +163,7 @@ def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = NEIGHB
     Only the text decides, all of it however long, so repeated rows and rows without an id are like
     any other. Examples that tie with the last of the ``neighbours`` all vote. Null and empty texts
     score alike. A text that resembles no example gets the examples' mean label, and with no
-    examples every text gets 0.5. No rows give none.
+    examples every text gets 0.5. Bytes that are not UTF-8 are read as U+FFFD. No rows give none.
     """
     return texts_of(docs).select("doc_id", _score(docs.sparkSession, model, neighbours).alias("score"))
 

@@ -84,6 +84,16 @@ def test_the_filter_judges_each_row_by_its_own_text_in_one_pass(spark, model):
     assert tuples(kept, "doc_id", "text") == [(None, clean), (1, clean)]
 
 
+def test_bytes_that_are_not_utf8_are_read_as_replacement_characters_and_kept(spark):
+    # Deliberately corrupted for the test.
+    texts = [prose(60, 1).encode() + b" a\xff", junk(2).encode() + b"\xc3", f"{prose(60, 1)} a\ufffd".encode()]
+    docs = documents(spark, map(bytes.hex, texts)).selectExpr("doc_id", "string(unhex(text)) AS text")
+    fitted = fit_quality_model(docs, table(spark, [(0, 1), (1, 0)], LABELS))
+    assert tuples(score_quality(docs, fitted, neighbours=1)) == [(0, 1), (1, 0), (2, 1)]
+    kept = drop_low_quality(docs, fitted, 0.3, neighbours=1)
+    assert tuples(kept, "doc_id", "binary(text)") == [(0, texts[0]), (2, texts[2])]
+
+
 def test_without_labels_every_text_is_undecided(spark):
     untrained = fit_quality_model(documents(spark, []), table(spark, [], LABELS))
     assert tuples(score_quality(documents(spark, ["words", None]), untrained)) == [(0, 0.5), (1, 0.5)]
