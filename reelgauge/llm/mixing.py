@@ -11,7 +11,7 @@ import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelgauge.errors import InvalidInputError
@@ -31,13 +31,27 @@ class Mix(NamedTuple):
     draws: DataFrame
 
 
+def _size(text: str) -> Column:
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(SPACED_WORD)).cast("long")
+
+
 def measure_documents(docs: DataFrame) -> DataFrame:
     """A stored table of ``doc_id``, ``source`` and ``size``, the number of words between ASCII white space.
 
-    Null and empty texts have size 0, repeated rows count once, and rows without an id are left out.
+    Null and empty texts have size 0, and rows without an id are left out. Rows that share an id, repeated
+    or not, are one document. That with the most words stands for it, and of several that with the last source.
     """
-    size = F.regexp_count("text", F.lit(SPACED_WORD)).cast("long").alias("size")
-    return materialize(texts_of(docs, "source").where("doc_id IS NOT NULL").select("doc_id", "source", size).distinct())
+    versions = texts_of(docs, "source").where("doc_id IS NOT NULL").withColumn("size", _size("text"))
+    longest = versions.groupBy("doc_id").agg(F.max(F.struct("size", "source")).alias("longest"))
+    return materialize(longest.select("doc_id", "longest.source", "longest.size"))
+
+
+def _one_per_id(records: DataFrame) -> DataFrame:
+    """The ``record`` that ``measure_documents`` measured for each id. Each task picks its own before the shuffle."""
+    # Spark cannot compare maps or variants, but it can write them as JSON.
+    order = _size("record.text"), F.col("record.source"), F.xxhash64(F.to_json("record"))
+    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(*(value.desc() for value in order)))
+    return records.withColumn("rank", rank).where("rank = 1").drop("rank")
 
 
 def _knots(schedule: Schedule) -> list[float]:
@@ -160,10 +174,10 @@ def summarize_mix(mix: Mix) -> DataFrame:
 
 
 def arrange(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The documents with all their columns, once per draw and in training order."""
+    """The documents with all their columns, whatever their names and types, once per draw and in training order."""
     records = docs.select("doc_id", F.struct("*").alias("record"))
     if docs.where("doc_id IS NOT NULL").count() > mix.documents.count():
-        records = records.distinct()
+        records = _one_per_id(records)
     # Steps have no gaps, so their ranges are known. ``orderBy`` would read all texts once more to sample them.
     n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     task = F.expr(f"int(step * {n_tasks} div {max(mix.draws.count(), 1)})")

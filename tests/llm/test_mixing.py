@@ -75,6 +75,15 @@ def test_odd_rows_are_arranged_in_training_order_with_all_their_columns(spark):
     assert [row.doc_id for row in arranged.collect()] == [doc_id for _, doc_id in tuples(mix.draws, "step", "doc_id")]
 
 
+def test_the_longest_row_of_an_id_stands_for_it_whatever_the_other_columns_hold(spark):
+    rows = [(1, "short", "a"), *[(1, "a bit longer", "a")] * 2, (2, "one two", None), (2, "three four", "a")]
+    docs = table(spark, rows, COLUMNS).selectExpr("*", "map('k', text) AS tags", "parse_json('[1]') AS extra")
+    mix = recipe.curriculum(docs)
+    assert tuples(summarize_mix(mix), "doc_id", "source", "size", "taken") == [(1, "a", 3, 3), (2, "a", 2, 2)]
+    arranged = tuples(arrange(docs, mix), "doc_id", "tags['k']", "to_json(extra)")
+    assert arranged == [(1, "a bit longer", "[1]"), (2, "three four", "[1]")]
+
+
 def test_no_documents_give_an_empty_mix(spark):
     assert summarize_mix(recipe.curriculum(table(spark, [], COLUMNS))).isEmpty()
 
