@@ -84,6 +84,13 @@ def _measured(rows: DataFrame) -> DataFrame:
     )
 
 
+def _count_repeats(records: DataFrame) -> DataFrame:
+    """Each distinct record with its ``count``. Spark cannot compare variants, so with those the digest decides."""
+    if '"variant"' in records.schema.json():
+        return records.groupBy("digest").agg(F.first("record").alias("record"), F.count("*").alias("count"))
+    return records.groupBy("digest", "record").count()
+
+
 def _number_repeats(counted: DataFrame, most_repeats: int) -> DataFrame:
     """Make ``count`` rows of each, told apart by a ``repeat`` number so that they are scattered independently."""
     runs = counted.selectExpr("*", f"explode(sequence(0L, count - 1, {_REPEATS_PER_RUN})) AS first")
@@ -145,7 +152,7 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0, bucket_by
         n_buckets = max(math.ceil(n_bytes / bucket_bytes), n_shards)
         starts = _bucket_starts(_scatter(_number_repeats(census, most_repeats), n_buckets, seed), n_buckets)
 
-    counted = records.groupBy("digest", "record").count() if most_repeats > 1 else records.withColumn("count", F.lit(1))
+    counted = _count_repeats(records) if most_repeats > 1 else records.withColumn("count", F.lit(1))
     return (
         _shuffle_buckets(_scatter(_number_repeats(counted, most_repeats), n_buckets, seed), starts, n_buckets, seed)
         .withColumn("shard", F.expr(f"int(place * {n_shards} div {max(n_rows, 1)})"))

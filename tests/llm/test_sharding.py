@@ -54,6 +54,13 @@ def test_odd_rows_come_back_unchanged_and_repeats_are_scattered(spark, monkeypat
     assert len(set(tuples(shards.selectExpr("text", "spark_partition_id()").where("text = 'again'")))) == 5
 
 
+def test_repeated_rows_may_hold_variants(spark):
+    texts = ["[1]", "[1]", "[1]", "[2]", None]
+    shards = shuffle_into_shards(documents(spark, texts).selectExpr("parse_json(text) AS extra"), 2)
+    assert tuples(shards, "to_json(extra)") == tuples(documents(spark, texts), "text")
+    assert_even_and_gapless(shards, 2)
+
+
 @pytest.mark.parametrize("n_docs", [0, 2, 90])
 def test_written_files_hold_each_shard_in_order(spark, tmp_path, n_docs):
     docs = documents(spark, map(str, range(n_docs)))
