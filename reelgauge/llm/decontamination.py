@@ -18,7 +18,8 @@ def _newly_covered(counts: Column) -> Column:
 def summarize_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     """Add to each of the ``indexed_documents`` what ``find_passages`` found in it."""
     hits = (
-        passages.withColumns({"hit": _newly_covered(F.col("exact")), "near": _newly_covered(F.lit(True))})
+        passages.where("doc_id IS NOT NULL")
+        .withColumns({"hit": _newly_covered(F.col("exact")), "near": _newly_covered(F.lit(True))})
         .groupBy("doc_id").agg(
             F.sum("hit").alias("n_hit"),
             F.sum("near").alias("n_near"),

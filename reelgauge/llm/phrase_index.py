@@ -15,6 +15,7 @@ from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
@@ -32,10 +33,11 @@ from reelgauge.llm.batches import (
     split_words,
 )
 from reelgauge.llm.text import BARE_WORD, texts_of
+from reelgauge.scratch import materialize
 from reelgauge.session import ship_package
 from reelgauge.sources.inputs import require_columns
 
-# Items are searched for, and broadcast, in blocks of about this much text.
+# Items are searched for, and broadcast, in blocks of about this much text, one block at a time.
 ITEM_BLOCK_BYTES = 4 * 1024 * 1024
 
 # A task checks about this many possible places at a time.
@@ -110,7 +112,9 @@ def _phrases(items: pa.Table, phrase_words: int) -> _Phrases:
     firsts = concatenated_ranges(np.cumsum(lengths) - lengths, n_phrases)
     offsets = np.minimum(np.arange(phrase_words), lengths[owners, None] - 1).astype(np.int32)
     terms = codes[firsts[:, None] + offsets].astype(np.int32)
-    return _Phrases(vocabulary, items["item_id"].combine_chunks(), owners, terms, offsets)
+    # An item such as a table of zeros has one phrase many times over, and each would match at the same places.
+    is_new = ~pd.DataFrame(terms).assign(item=owners).duplicated().to_numpy()
+    return _Phrases(vocabulary, items["item_id"].combine_chunks(), owners[is_new], terms[is_new], offsets[is_new])
 
 
 class _Postings:
@@ -200,15 +204,17 @@ def _search_segment(rows: pa.Table, phrases: _Phrases, slop: int) -> pa.Table:
 
 
 def _search_block(index: DataFrame, items: DataFrame, phrase_words: int, slop: int) -> DataFrame:
+    """The passages of one block of items. They are stored, so that its broadcast can be freed before the next one."""
     spark = index.sparkSession
     phrases = _phrases(items.toArrow(), phrase_words)
     wanted = spark.createDataFrame(pa.table({"term": pa.concat_arrays([phrases.vocabulary, pa.array([_CONTENTS])])}))
     shared = spark.sparkContext.broadcast(phrases)
     schema = f"doc_id long, item_id {dict(items.dtypes)['item_id']}, start long, end long, exact boolean"
-    return (
-        index.join(F.broadcast(wanted), "term", "left_semi")
-        .groupBy("segment").applyInArrow(lambda rows: _search_segment(rows, shared.value, slop), schema)
-    )
+    segments = index.join(F.broadcast(wanted), "term", "left_semi").groupBy("segment")
+    try:
+        return materialize(segments.applyInArrow(lambda rows: _search_segment(rows, shared.value, slop), schema))
+    finally:
+        shared.destroy()
 
 
 def find_passages(

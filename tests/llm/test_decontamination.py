@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark import Broadcast, SparkContext
 
 from reelgauge.llm import queries
 from reelgauge.llm.decontamination import drop_contaminated, measure_contamination, summarize_passages
@@ -62,6 +63,22 @@ def test_passages_say_where_and_how_exactly_an_item_is_quoted(spark):
     assert tuples(find_passages(materialize(index), items, 3, slop=1)) == [(0, "q", 1, 6, True), (1, "q", 0, 4, False)]
 
 
+def test_only_one_block_of_items_is_broadcast_at_a_time(spark, monkeypatch):
+    events, broadcast, destroy = [], SparkContext.broadcast, Broadcast.destroy
+    monkeypatch.setattr(SparkContext, "broadcast", lambda *arguments: events.append("sent") or broadcast(*arguments))
+    monkeypatch.setattr(Broadcast, "destroy", lambda shared: events.append("freed") or destroy(shared))
+    index = materialize(build_index(documents(spark, ["a b c d"])))
+    passages = find_passages(index, table(spark, enumerate(["a b", "b c", "c d"]), ITEMS), block_bytes=3)
+    assert events == ["sent", "freed"] * 3
+    assert tuples(passages, "item_id", "start") == [(0, 0), (1, 1), (2, 2)]
+
+
+def test_an_item_and_a_text_that_repeat_one_word_throughout(spark):
+    items = table(spark, [(1, "0 " * 5000), (2, "0 " * 3)], ITEMS)
+    measured = measure_contamination(documents(spark, ["0 " * 100_000]), items)
+    assert tuples(measured, "n_hit", "item_ids") == [(100_000, [1, 2])]
+
+
 def test_odd_rows(spark):
     item = prose(12, 1, "x y z")
     rows = [(1, None), (2, "..."), (3, f"{prose(60_000, 2)} {item}"), (4, "É"), (4, "É"), (5, "é"), (None, item)]
