@@ -3,9 +3,10 @@
 import re
 from collections import Counter
 from functools import lru_cache
-from html.parser import HTMLParser
 from typing import NamedTuple
 
+from reelgauge.llm.html_tokens import END, START, read_attributes, tokens
+
 # Elements by how a browser lays them out. Containers are the blocks that group other blocks.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("""
@@ -17,6 +18,9 @@ _BLOCKS = _CONTAINERS | frozenset("""
     legend li ol p pre summary table tbody tfoot th thead tr ul
 """.split())
 
+# The tags that an element remembers of its ancestors. A page may invent any number of others.
+_REMEMBERED = _BLOCKS | _UNSEEN | {"a"}
+
 # The open blocks that a start tag ends, besides a paragraph.
 _ENDED_BY = {
     "li": {"li"},
@@ -94,37 +98,37 @@ def _part(tag: str, names: str) -> str | None:
     return next((part for part, known in _PART_WORDS.items() if words & known or part == by_tag), by_tag)
 
 
-class _BlockParser(HTMLParser):
+class _BlockBuilder:
     """Keeps the stack of open elements, and puts up with end tags that are missing or stray."""
 
     def __init__(self) -> None:
-        super().__init__()
         self.blocks: list[Block] = []
         self._open = [Element("", 0, frozenset(), (), False, "body", 0, 0, 0)]
+        self._n_open: Counter[str] = Counter()
         self._n_elements = 0
         self._pieces: list[tuple[str, Element]] = []
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS and self._open[-1].tags.isdisjoint(_UNSEEN):
             self.end_block()
             while (around := self._open[-1]).block_tag == "p" or around.block_tag in _ENDED_BY.get(tag, ()):
-                del self._open[around.block_depth :]
+                while len(self._open) > around.block_depth:
+                    self._close_innermost()
         if tag == "br":
-            self.handle_data(" ")
+            self.add_text(" ")
         elif tag not in _VOID:
-            self._open.append(self._element(tag, dict(attrs)))
+            self._open.append(self._element(tag, attributes))
+            self._n_open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
-        if tag not in self._open[-1].tags:
-            return
-        while True:
-            closed = self._open.pop()
+    def end(self, tag: str) -> None:
+        while self._n_open[tag]:
+            closed = self._close_innermost()
             if closed.tag in _BLOCKS and not closed.unseen:
                 self.end_block()
             if closed.tag == tag:
                 return
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         if not self._open[-1].unseen:
             self._pieces.append((data, self._open[-1]))
 
@@ -138,32 +142,43 @@ class _BlockParser(HTMLParser):
             around = min((element for data, element in pieces if data.strip()), key=lambda element: element.depth)
             self.blocks.append(Block(text, min(linked / len(text), 1), around))
 
-    def _element(self, tag: str, attributes: dict[str, str | None]) -> Element:
+    def _close_innermost(self) -> Element:
+        closed = self._open.pop()
+        self._n_open[closed.tag] -= 1
+        return closed
+
+    def _element(self, tag: str, attributes: str) -> Element:
         _, depth, tags, parts, unseen, block_tag, block_depth, container, outer_container = self._open[-1]
         self._n_elements += 1
         names = ""
         if attributes:
-            names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-            unseen = unseen or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+            values = read_attributes(attributes)
+            names = " ".join([values.get(name, "") for name in ("class", "id", "role", "itemprop")])
+            unseen = unseen or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
         if part := _part(tag, names):
             parts = (*(outer for outer in parts if outer != part), part)
         if tag in _BLOCKS:
             block_tag, block_depth = tag, depth + 1
         if tag in _CONTAINERS:
             container, outer_container = self._n_elements, container
-        tags = tags if tag in tags else tags | {tag}
+        if tag in _REMEMBERED and tag not in tags:
+            tags |= {tag}
         unseen = unseen or tag in _UNSEEN
         return Element(tag, depth + 1, tags, parts, unseen, block_tag, block_depth, container, outer_container)
 
 
 def leaf_blocks(html: str | None) -> list[Block]:
     """The visible text of a page, block by block, with references decoded and white space made single spaces."""
-    parser = _BlockParser()
-    # To a browser a marked section is just a comment, whereas the parser refuses those that it does not know.
-    parser.feed((html or "").replace("<![", "<!"))
-    parser.close()
-    parser.end_block()
-    return parser.blocks
+    builder = _BlockBuilder()
+    for kind, value, attributes in tokens(html or ""):
+        if kind == START:
+            builder.start(value, attributes)
+        elif kind == END:
+            builder.end(value)
+        else:
+            builder.add_text(value)
+    builder.end_block()
+    return builder.blocks
 
 
 @lru_cache(maxsize=4096)

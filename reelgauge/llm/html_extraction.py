@@ -18,6 +18,9 @@ from reelgauge.sources.inputs import require_columns, small_frame
 # For training, a page is cut into chains of at most this many blocks.
 CHAIN_BLOCKS = 40
 
+# A crawl holds pages in other encodings, and pages cut off within a character.
+_VALID_HTML = "make_valid_utf8(html) AS html"
+
 _N_JOINTS = 3
 _CHAIN_COLUMNS = pa.schema({
     "features": pa.list_(pa.list_(pa.string())),
@@ -54,7 +57,7 @@ def label_by_markup(pages: DataFrame, max_pages: int = 400) -> DataFrame:
     def label(batch: pa.RecordBatch) -> pa.RecordBatch:
         return batch.append_column("text", pa.array(map(_declared_text, batch["html"].to_pylist()), pa.string()))
 
-    usable = require_columns(pages, ["page_id", "html"], "pages").select("page_id", "html")
+    usable = require_columns(pages, ["page_id", "html"], "pages").selectExpr("page_id", _VALID_HTML)
     chosen = bounded_sample(usable, "page_id", max_pages)
     return map_batches(chosen.select("html"), label, "html string, text string", "html").where("text IS NOT NULL")
 
@@ -77,7 +80,8 @@ def fit_extractor(labelled: DataFrame, n_layouts: int = 500, max_chains: int = 2
     The executors parse and describe the pages. The model is fitted on at most ``max_chains`` chains
     of ``CHAIN_BLOCKS`` blocks, chosen by their hashes. Rows whose ``text`` is null teach nothing.
     """
-    own = require_columns(labelled, ["html", "text"], "labelled pages").select("html", "text").where("text IS NOT NULL")
+    own = require_columns(labelled, ["html", "text"], "labelled pages").where("text IS NOT NULL")
+    own = own.selectExpr(_VALID_HTML, "make_valid_utf8(text) AS text")
     pages = own.union(small_frame(labelled.sparkSession, example_pages(n_layouts), "html string, text string"))
     schema = "features array<array<string>>, joints array<int>, labels array<int>, before int"
     chains = map_batches(pages, _chain_batch, schema, "html")
@@ -96,7 +100,8 @@ def extract_main_text(pages: DataFrame, model: ChainCrf) -> DataFrame:
     """For every row: ``page_id``, ``url`` and the ``text`` of its article, without any shuffle.
 
     The whole page is read, however long, deeply nested or ill-formed it is. A page that is null, empty
-    or without an article gives an empty text. Ids and addresses pass through, null or repeated. No rows give none.
+    or without an article gives an empty text, and bytes that are not UTF-8 become U+FFFD. Ids and addresses
+    pass through, null or repeated, and other columns are ignored. No rows give none.
     """
     shared = pages.sparkSession.sparkContext.broadcast(model)
 
@@ -104,5 +109,6 @@ def extract_main_text(pages: DataFrame, model: ChainCrf) -> DataFrame:
         texts = pa.array([main_text(html, shared.value) for html in batch["html"].to_pylist()], pa.string())
         return batch.drop_columns("html").append_column("text", texts)
 
-    rows = require_columns(pages, ["page_id", "url", "html"], "pages").selectExpr("bigint(page_id)", "url", "html")
+    require_columns(pages, ["page_id", "url", "html"], "pages")
+    rows = pages.selectExpr("bigint(page_id)", "url", _VALID_HTML)
     return map_batches(rows, extract, "page_id long, url string, text string", "html")

@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 from itertools import product
 
 import numpy as np
@@ -49,11 +50,22 @@ def model(spark) -> ChainCrf:
     ("<![odd[ no ]]><p title='a>b'>1 < 2 &nonsense;", ["1 < 2 &nonsense;"]),
     ("<div>" * 20_000 + "deep", ["deep"]),
     (None, []),
-], ids=["unseen", "inline", "unclosed", "hidden", "stray", "deep", "null"])
+    ("<svg/>a<SCRIPT src='x'/>b<Script>'</scripts><p>no'</SCRIPT >c<!-->d", ["abcd"]),
+    ("<a HIDDEN href=/no/>no</a><p style = 'display:none' style=''>no</p>yes<a href='cut off", ["yes"]),
+    (f"&#{'9' * 5000};&#{'0' * 5000}65;", ["\ufffdA"]),
+], ids=["unseen", "inline", "unclosed", "hidden", "stray", "deep", "null", "self-closing", "attributes", "numbers"])
 def test_blocks_hold_just_the_visible_text(markup, texts):
     assert [block.text for block in leaf_blocks(markup)] == texts
 
 
+@pytest.mark.parametrize("piece", ["<a ", "<a b='", "<a =", "<!--", "</", "<?", "<script>", "<x{}>", "<b></i>"])
+def test_endlessly_ill_formed_markup_holds_up_no_task(piece):
+    markup = "<p>text</p>" + "".join(map(piece.format, range(50_000)))
+    started = time.process_time()
+    assert [block.text for block in leaf_blocks(markup)] == ["text"]
+    assert time.process_time() - started < 5
+
+
 def test_viterbi_and_marginals_equal_trying_every_labelling():
     chance = np.random.default_rng(0)
     weights, transitions, joints = chance.normal(size=7), chance.normal(size=(2, 2, 2)), chance.integers(2, size=7)
@@ -101,6 +113,14 @@ def test_odd_rows(spark, model):
     assert extract_main_text(table(spark, [], PAGES), model).isEmpty()
 
 
+def test_bytes_that_are_not_utf8_are_replaced(spark, model):
+    # Deliberately corrupted for the test.
+    page = LAYOUTS["tags"].encode().replace(b"Otters", b"Ott\xffers")
+    pages = table(spark, [(1, "a", page.hex())], PAGES).selectExpr("page_id", "url", "string(unhex(html)) AS html")
+    expected = [("\n".join(STORY).replace("Otters", "Ott\ufffders"),)]
+    assert tuples(extract_main_text(pages, model), "text") == tuples(label_by_markup(pages), "text") == expected
+
+
 @pytest.mark.usefixtures("as_in_production")
 def test_query_gives_the_text_of_each_article_element(spark, small):
     expected = []
