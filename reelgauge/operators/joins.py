@@ -80,11 +80,16 @@ def _grid(rows: DataFrame, keys: list[str], hot: list[HotKey]) -> DataFrame:
 
 
 def _deal(rows: DataFrame, grid: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
-    """Put each row of a hot key in one piece of its ``own`` side, and copy it to every piece of the ``other``."""
+    """Put each row in one piece of its ``own`` side, and copy it to every piece of the ``other``.
+
+    An ordinary key has one piece on each side. Rows with a null key match nothing, and are not sent anywhere.
+    """
+    split_row = F.when(F.col(f"_{own}_pieces") > 1, F.struct(*rows.columns))
     return (
-        rows.join(grid, keys)
+        rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+        .join(grid, keys, "left").fillna(1, list(_PIECES))
         # Sorting first makes a recomputed partition deal its rows exactly as the lost one did.
-        .sortWithinPartitions(F.xxhash64(*rows.columns), *rows.columns)
+        .sortWithinPartitions(F.xxhash64(split_row), split_row)
         .withColumn(f"_{own}_salt", F.expr(f"monotonically_increasing_id() % _{own}_pieces"))
         .withColumn(f"_{other}_salt", F.expr(f"explode(sequence(0L, _{other}_pieces - 1))"))
         .drop(*_PIECES)
@@ -97,16 +102,16 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], hot: lis
 
     Each side's rows of a hot key are dealt into pieces, and every left piece meets every right
     piece in a task of its own. Unlike adaptive skew handling, which looks at input bytes, this also
-    catches a key whose few input rows multiply into a huge output. All other keys take a plain join.
+    catches a key whose few input rows multiply into a huge output. Each side is read once. With a hot key
+    all its columns are shuffled, so select those that are needed beforehand.
     """
     keys = list(keys)
     hot = find_hot_keys(left, right, keys) if hot is None else hot
     if not hot:
         return left.join(right, keys)
     grid = _grid(left, keys, hot)
-    ordinary = left.join(grid, keys, "left_anti").join(right.join(grid, keys, "left_anti"), keys)
     left_pieces, right_pieces = _deal(left, grid, keys, "left", "right"), _deal(right, grid, keys, "right", "left")
-    return ordinary.unionByName(left_pieces.join(right_pieces, [*keys, *_SALTS]).drop(*_SALTS))
+    return left_pieces.join(right_pieces, [*keys, *_SALTS]).drop(*_SALTS)
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:

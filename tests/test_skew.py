@@ -57,6 +57,15 @@ def test_a_key_that_is_hot_on_both_sides_is_joined_in_many_tasks(spark):
     assert largest_task_share(salted) < 0.2
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_salted_join_reads_each_side_once_and_leaves_null_keys_at_the_scan(spark, tmp_path):
+    for name in "ab":
+        a_third_copies(spark, 600, name).write.parquet(f"{tmp_path}/{name}")
+    plan = physical_plan(joins.salted_join(*(spark.read.parquet(f"{tmp_path}/{name}") for name in "ab"), ["key"]))
+    assert "salt" in plan
+    assert plan.count("ReadSchema") == plan.count("PushedFilters: [IsNotNull(key)]") == 2
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_hot_keys_beyond_those_that_are_split_are_still_joined_in_full(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 1)
