@@ -16,6 +16,8 @@ log = logging.getLogger(__name__)
 
 _FIELDS = Cases(["field"], HUMAN_FIELDS)
 _VIDEO, _RATER = ["case_no", "video_id"], ["case_no", "rater_id"]
+# Joins sort by their keys, which is faster when the first of them tells most rows apart.
+_BY_VIDEO, _BY_RATER = _VIDEO[::-1], _RATER[::-1]
 _SCORE = "sum(total - n * bias) / sum(n) AS score"
 
 
@@ -81,20 +83,24 @@ def model_vs_raters(ratings: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 class _LabelGraph:
-    """Who rated what, stored once: ``n`` labels adding up to ``total`` per field, video and rater."""
+    """Who rated what, stored once: ``n`` labels adding up to ``total`` per field, video and rater.
+
+    Its joins never broadcast. Spark judges a stored table by its compressed size, so it would take a
+    million edges for a small table, and gather them all on one machine again in every step of the solver.
+    """
 
     def __init__(self, labels: DataFrame):
         self.edges = materialize(_usable_values(labels.distinct()).groupBy(*_VIDEO, "rater_id").agg(
             F.expr("count(*) AS n"), F.expr("sum(value) AS total"), F.expr("sum(value * value) AS squares")
         ))
-        self.hot_raters = find_frequent_keys(self.edges, _RATER)
-        self.hot_videos = find_frequent_keys(self.edges, _VIDEO)
+        self.hot_raters = find_frequent_keys(self.edges, _BY_RATER)
+        self.hot_videos = find_frequent_keys(self.edges, _BY_VIDEO)
 
     def with_raters(self, raters: DataFrame) -> DataFrame:
-        return salted_join(self.edges, raters, _RATER, self.hot_raters)
+        return salted_join(self.edges, raters, _BY_RATER, self.hot_raters, may_broadcast=False)
 
     def with_videos(self, videos: DataFrame) -> DataFrame:
-        return salted_join(self.edges, videos, _VIDEO, self.hot_videos)
+        return salted_join(self.edges, videos, _BY_VIDEO, self.hot_videos, may_broadcast=False)
 
 
 def _solve_biases(graph: _LabelGraph, shrinkage: float, tolerance: float, max_steps: int) -> DataFrame:
@@ -173,4 +179,5 @@ def rater_scorecard(
         F.expr("sum(squares - 2 * total * score + n * score * score) / sum(n) AS mean_squared_gap"),
     )
     noise = "sqrt(greatest(mean_squared_gap - 2 * bias * mean_gap + bias * bias, 0)) AS noise"
-    return _FIELDS.label(raters.join(biases, _RATER).selectExpr(*_RATER, "n_labels", "raw_mean", "bias", noise))
+    with_biases = raters.join(biases.hint("merge"), _BY_RATER)
+    return _FIELDS.label(with_biases.selectExpr(*_RATER, "n_labels", "raw_mean", "bias", noise))

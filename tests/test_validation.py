@@ -1,13 +1,16 @@
 """Sweeps, prompt refinement, calibration and the rater model."""
 
 import json
+import re
 from itertools import product
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from reelgauge.errors import InvalidInputError
+from reelgauge.operators import joins
 from reelgauge.operators.manifest import build_manifest
 from reelgauge.plans.refinement import refine_prompts
 from reelgauge.plans.validation import ValidationLog, validate_settings
@@ -19,8 +22,8 @@ from reelgauge.scoring.requests import Prompt, Request, RequestTemplate, load_pr
 from reelgauge.scoring.settings import load_setting
 from reelgauge.validation.benchmarks import validation_set
 from reelgauge.validation.sweep import setting_templates
-from tests.building import START, frame, listing
-from tests.comparing import run_sql, tuples
+from tests.building import START, frame, listing, write_tables
+from tests.comparing import physical_plan, run_sql, tuples
 from tests.scorers import NO_WAITS, RecordingScorer
 
 
@@ -200,6 +203,42 @@ def test_rater_scorecard_reports_the_same_models_biases_and_residuals(spark, awk
     ]
 
 
+@pytest.fixture(params=[joins.ROWS_PER_TASK, 5], ids=["plain", "salted"])
+def lopsided(request, tmp_path, monkeypatch) -> str:
+    """Rater 0 labels every video, and every rater labels video 0. In tasks of five rows, both keys are hot."""
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", request.param)
+    return write_tables(tmp_path, {"human_labels": [
+        {"video_id": video, "rater_id": rater, "unexpectedness": 1 + (video + 2 * rater) % 5}
+        for video, rater in product(range(12), repeat=2) if video == 0 or rater in (0, video)
+    ]})
+
+
+def inner_joins(rows: DataFrame) -> set[str]:
+    """How Spark ran the inner joins of these rows, once it had seen their sizes."""
+    rows.collect()
+    return set(re.findall(r"(\w+Join)\b.*\bInner\b", physical_plan(rows)))
+
+
+@pytest.fixture
+def stored_joins(as_in_production, monkeypatch) -> set[str]:
+    """Gathers the ``inner_joins`` of every table that is written."""
+    found, write = set(), DataFrameWriter.parquet
+
+    def noting_joins(writer, *arguments, **options):
+        found.update(inner_joins(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_joins)
+    return found
+
+
+def test_rater_scorecard_broadcasts_no_labels_videos_or_raters(spark, lopsided, stored_joins):
+    scorecard = validation.rater_scorecard(spark, lopsided)
+    assert stored_joins == inner_joins(scorecard) == {"SortMergeJoin"}
+    biases = plain_rater_model(lopsided).groupby("rater_id").bias.mean().to_dict()
+    assert dict(tuples(scorecard, "rater_id", "bias")) == pytest.approx(biases, abs=1e-4)
+
+
 @pytest.mark.parametrize(
     "query", [validation.rater_bias_consensus, validation.calibrated_results, validation.refine_prompts]
 )
