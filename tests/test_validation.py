@@ -239,6 +239,13 @@ def test_rater_scorecard_broadcasts_no_labels_videos_or_raters(spark, lopsided,
     assert dict(tuples(scorecard, "rater_id", "bias")) == pytest.approx(biases, abs=1e-4)
 
 
+def test_consensus_broadcasts_no_labels_videos_or_raters(spark, lopsided, stored_joins):
+    consensus = validation.rater_bias_consensus(spark, lopsided)
+    assert stored_joins == inner_joins(consensus) == {"SortMergeJoin"}
+    scores = plain_rater_model(lopsided).groupby("video_id").score.mean().to_dict()
+    assert dict(tuples(consensus, "video_id", "score")) == pytest.approx(scores, abs=1e-4)
+
+
 @pytest.mark.parametrize(
     "query", [validation.rater_bias_consensus, validation.calibrated_results, validation.refine_prompts]
 )
